@@ -125,11 +125,12 @@ class TableStore:
 
     # ------------------------------------------------------------ writing
     def stage(self, table: str, df: DataFrame, kind: str = "snapshot", key: str | None = None,
-              metrics: dict[str, Column] | None = None) -> Staged:
+              metrics: dict[str, Column] | None = None, columns: list[str] | None = None) -> Staged:
         """Write ``df`` to a new data folder of ``table`` without publishing it.
 
         ``metrics`` are aggregate columns observed while writing (no second pass);
-        a row count is always observed as ``rows``.
+        a row count is always observed as ``rows``. When ``columns`` is given, the
+        metrics see all of ``df`` but only those columns are written.
         """
         if kind not in KINDS:
             raise ValueError(f"unknown commit kind {kind!r}")
@@ -139,6 +140,8 @@ class TableStore:
         exprs.update(metrics or {})
         obs = Observation(f"{table}-{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, *[expr.alias(name) for name, expr in exprs.items()])
+        if columns is not None:
+            observed = observed.select(*columns)
         path = f"{self.root}/data/{table}/{uuid.uuid4().hex}"
         observed.write.parquet(path)
         return Staged(table, path, kind, key, dict(obs.get))
@@ -157,9 +160,9 @@ class TableStore:
 
     def write(self, table: str, df: DataFrame, kind: str = "snapshot", key: str | None = None,
               metrics: dict[str, Column] | None = None, skip_empty: bool = False,
-              txn: str | None = None) -> Staged | None:
+              txn: str | None = None, columns: list[str] | None = None) -> Staged | None:
         """Stage and commit one table. With ``skip_empty``, an empty result is not committed."""
-        staged = self.stage(table, df, kind, key, metrics)
+        staged = self.stage(table, df, kind, key, metrics, columns)
         if skip_empty and staged.rows == 0:
             self.discard(staged)
             return None
