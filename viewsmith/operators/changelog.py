@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewsmith.model import LOG_COLUMNS
+from viewsmith.session import work_root
 
 ACK_SCHEMA = T.StructType([T.StructField("id", T.LongType(), True),
                            T.StructField("processed_at", T.TimestampType(), True)])
@@ -121,8 +122,15 @@ def assign_sequence(df: DataFrame, order_cols: list[str], start: Column, name: s
     its offset (one row per partition, so that small table is broadcast), and a
     row number within the partition completes the sequence. ``order_cols`` must
     identify rows uniquely for the numbering to be repeatable.
+
+    The partitioned rows are checkpointed (to the cluster's checkpoint folder)
+    because range bounds are sampled: two evaluations of a shuffled input could
+    partition differently, and the sizes must describe the very partitions that
+    are numbered.
     """
-    ranged = df.repartitionByRange(partitions, *order_cols).withColumn("_part", F.spark_partition_id())
+    work_root(df.sparkSession)
+    ranged = (df.repartitionByRange(partitions, *order_cols)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
