@@ -1,0 +1,41 @@
+"""Structured Streaming versions of the maintenance jobs.
+
+Sources are file streams of appended Parquet files read with the declared
+schema. Every query keeps its progress in a checkpoint under the store's root,
+so a stopped query resumes where it left off. Queries that write through the
+store tag each commit with the micro-batch id and skip a batch already
+committed, so a batch replayed after a failure is applied once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files appearing under ``path``.
+
+    ``glob`` keeps only matching file names (for a folder that also holds other
+    tables); ``max_files_per_trigger`` bounds each micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
+def run_query(writer, available_now: bool = True, processing_time: str | None = None,
+              timeout_s: float | None = None):
+    """Start a stream writer. With ``available_now`` it processes what is there and
+    stops; otherwise it runs on a processing-time trigger until stopped."""
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        return query
+    return writer.trigger(processingTime=processing_time or "10 seconds").start()
