@@ -122,7 +122,8 @@ def compact_target(target: DataFrame) -> DataFrame:
 def keyed_upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Rows of ``delta`` replace target rows with the same key entirely; new keys
     are added and other target rows stay as they are."""
-    return target.join(delta.select(key), key, "left_anti").unionByName(delta)
+    kept = target.join(delta.select(key), key, "left_anti").select(*target.columns)
+    return kept.unionByName(delta)
 
 
 def target_type_violations(lines: DataFrame) -> DataFrame:

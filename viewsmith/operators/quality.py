@@ -53,11 +53,20 @@ def violating_rows(df: DataFrame, check: Check, parents: dict[str, DataFrame]) -
     return result
 
 
-def violation_counts(rows: DataFrame, key: str = "id") -> DataFrame:
-    """``(rule, column_name, violations)``: duplicate keys count distinct values,
-    every other rule counts rows."""
-    return rows.groupBy("rule", "column_name").agg(
-        F.when(F.col("rule") == "duplicate_key", F.countDistinct(key))
+def quarantine_rows(rows: DataFrame, table: str, key: str = "id") -> DataFrame:
+    """Violating rows in one shape for every table: ``(table_name, rule,
+    column_name, key, row)``, the whole row kept as JSON text."""
+    payload = [c for c in rows.columns if c not in ("rule", "column_name")]
+    return rows.select(F.lit(table).alias("table_name"), "rule", "column_name",
+                       F.col(key).cast("bigint").alias("key"),
+                       F.to_json(F.struct(*payload)).alias("row"))
+
+
+def violation_counts(quarantined: DataFrame) -> DataFrame:
+    """``(table_name, column_name, rule, violations)`` from quarantined rows:
+    duplicate keys count distinct key values, every other rule counts rows."""
+    return quarantined.groupBy("table_name", "column_name", "rule").agg(
+        F.when(F.col("rule") == "duplicate_key", F.countDistinct("key"))
         .otherwise(F.count(F.lit(1))).alias("violations"))
 
 

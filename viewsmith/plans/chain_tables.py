@@ -39,7 +39,7 @@ def log_changes(state: ChainState, changes: DataFrame, run_ts: str) -> DataFrame
     entries = clog.entries_from_changes(changes, first_id, run_stamp_utc(run_ts),
                                         default_partitions(state.spark))
     staged = state.store.write(LOG_APPENDS, entries, kind="append")
-    return state.spark.read.parquet(staged.path)
+    return state.store.read_staged(staged)
 
 
 def apply_updates(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE,
@@ -60,7 +60,7 @@ def apply_updates(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE,
         store.discard(updates)
         return spark.createDataFrame([], "source_table string, id bigint, old_value string, "
                                          "new_value string, updated_at timestamp")
-    named = spark.read.parquet(updates.path)
+    named = store.read_staged(updates)
     reports, rows = [], {}
     for level in CHAIN_LEVELS:
         changed, report = apply_value_updates(state.table(level.table), level.table, level.value, named, stamp)
@@ -75,7 +75,7 @@ def apply_updates(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE,
         if staged_report.metrics.get(table):
             publish.append(store.stage(table, changed, kind="upsert", key="id"))
     store.commit(publish)
-    written = spark.read.parquet(staged_report.path)
+    written = store.read_staged(staged_report)
     log_changes(state, written.select("source_table", F.col("id").alias("pk_id"),
                                       F.lit("UPDATE").alias("op")), run_ts)
     return written
@@ -109,7 +109,7 @@ def delete_cascade(state: ChainState, targets: DataFrame) -> DataFrame:
     tables = {name: state.table(name) for name in CHAIN_NAMES}
     report = store.stage("deleted_rows", cascade(tables, targets), kind="append",
                          metrics=_per_table_counts("table_name"))
-    removed = spark.read.parquet(report.path)
+    removed = store.read_staged(report)
     publish = [report]
     for name, table in tables.items():
         if report.metrics.get(name):

@@ -138,7 +138,7 @@ def refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str
     if acks.rows == 0:
         store.discard(acks)
         return Run(None, 0, 0)
-    claimed = state.spark.read.parquet(acks.path)
+    claimed = store.read_staged(acks)
     a, b, c, d, e = state.chain()
     leaves = impacted_leaves(claimed, b, c, d, e)
     rows = view_rows(state, leaves, run_ts)
@@ -150,7 +150,7 @@ def refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str
         store.discard(upsert)
     store.commit(publish)
     log.info("refresh processed %d entries, upserted %d view rows", acks.rows, upsert.rows)
-    result = state.spark.read.parquet(upsert.path) if upsert.rows else rows.limit(0)
+    result = store.read_staged(upsert) if upsert.rows else rows.limit(0)
     return Run(result, acks.rows, upsert.rows)
 
 
@@ -160,50 +160,53 @@ def drain(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str |
     Rows are recomputed from the current sources, so the order and size of the
     batches cannot change the final view: the union of all batches' upserts is
     the view rows of every leaf impacted by any pending entry. The job therefore
-    claims all pending entries at once (numbering them into batches for the
-    report), computes their impact in one pass, and publishes the upsert with all
-    acknowledgements in one commit. Entries that arrive meanwhile are picked up
-    by the next round; it stops when a round finds nothing pending.
+    claims all pending entries at once, computes their impact in one pass, and
+    publishes the upsert with all acknowledgements in one commit. Entries that
+    arrive meanwhile are picked up by the next round; it stops when a round
+    finds nothing pending. ``details["per_batch"]`` reports entries and rows per
+    batch of ``batch_size`` (computed only when read).
     """
     run_ts = _stamp(run_ts)
     stamp = run_stamp_utc(run_ts)
     store = state.store
     spark = state.spark
     total_entries = total_rows = 0
-    written: list[str] = []
-    claimed_paths: list[str] = []
+    written: list = []
+    claimed_parts: list = []
     while True:
-        pending = clog.dedup_log(state.pending())
-        numbered = clog.assign_sequence(pending.select("id", "source_table", "pk_id"), ["id"],
-                                        F.lit(0), "_seq", default_partitions(spark))
-        acks = store.stage(LOG_ACKS, numbered.select(
-            "id", "source_table", "pk_id", stamp.alias("processed_at"),
-            F.floor(F.col("_seq") / batch_size).cast("bigint").alias("batch")), kind="append")
+        pending = state.pending()
+        if claimed_parts and pending.isEmpty():
+            break
+        acks = store.stage(LOG_ACKS, clog.dedup_log(pending).select(
+            "id", "source_table", "pk_id", stamp.alias("processed_at")), kind="append")
         if acks.rows == 0:
             store.discard(acks)
             break
-        claimed = spark.read.parquet(acks.path)
+        claimed = store.read_staged(acks)
         a, b, c, d, e = state.chain()
         rows = view_rows(state, impacted_leaves(claimed, b, c, d, e), run_ts)
         upsert = store.stage(VIEW, rows, kind="upsert", key="e_id")
         publish = [acks]
         if upsert.rows:
             publish.insert(0, upsert)
-            written.append(upsert.path)
+            written.append(upsert)
         else:
             store.discard(upsert)
         store.commit(publish)
-        claimed_paths.append(acks.path)
+        claimed_parts.append(acks)
         total_entries += acks.rows
         total_rows += upsert.rows
         log.info("drain round processed %d entries, upserted %d view rows", acks.rows, upsert.rows)
-    result = (spark.read.schema(MV_JOINED.schema).parquet(*written) if written
-              else spark.createDataFrame([], MV_JOINED.schema))
-    if len(written) > 1:
-        result = result.dropDuplicates(["e_id"])
+    if written:
+        result = spark.read.schema(written[0].schema).parquet(*[w.path for w in written])
+        if len(written) > 1:
+            result = result.dropDuplicates(["e_id"])
+    else:
+        result = spark.createDataFrame([], MV_JOINED.schema)
     per_batch = None
-    if claimed_paths:
-        per_batch = batch_report(state, spark.read.parquet(*claimed_paths))
+    if claimed_parts:
+        claimed_all = spark.read.schema(claimed_parts[0].schema).parquet(*[p.path for p in claimed_parts])
+        per_batch = batch_report(state, claimed_all, batch_size)
     return Run(result, total_entries, total_rows, {"per_batch": per_batch})
 
 
@@ -225,12 +228,16 @@ def drain_by_refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE,
                {"batches": counts})
 
 
-def batch_report(state: ChainState, claimed: DataFrame) -> DataFrame:
+def batch_report(state: ChainState, claimed: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Per batch of a drain: entries processed and view rows that batch writes.
 
-    Lazy; runs only when the caller asks for it.
+    Batches are consecutive runs of ``batch_size`` claimed ids in ascending
+    order, as a refresh loop would take them. Lazy; runs only when read.
     """
     _, b, c, d, e = state.chain()
+    numbered = clog.assign_sequence(claimed.select("id", "source_table", "pk_id"), ["id"], F.lit(0),
+                                    "_seq", default_partitions(state.spark))
+    claimed = numbered.withColumn("batch", F.floor(F.col("_seq") / batch_size).cast("bigint"))
     entries = claimed.groupBy("batch").agg(F.count(F.lit(1)).alias("entries"))
     pairs = impact_pairs(claimed, b, c, d, e)
     by_batch = claimed.select("batch", "source_table", "pk_id").distinct()

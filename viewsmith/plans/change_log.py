@@ -22,7 +22,7 @@ def dedup_change_log(spark: SparkSession, folder: str, store: TableStore | None
     """Write the log with one row per entry id as a new snapshot; returns it."""
     store = store or TableStore.fresh(spark, "dedup_change_log")
     staged = store.write("change_triggers", clog.dedup_log(_log(spark, folder)), kind="snapshot")
-    return spark.read.schema(CHANGE_TRIGGERS.schema).parquet(staged.path)
+    return store.read_staged(staged)
 
 
 def backlog_age(spark: SparkSession, folder: str) -> DataFrame:

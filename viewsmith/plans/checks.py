@@ -1,7 +1,7 @@
 """Constraint checks of both models and the change log, and the key skew report.
 
-Each check writes the violating rows to a quarantine folder (one table per
-checked table, tagged with rule and column) and leaves the sources unchanged.
+Each check writes the violating rows to a quarantine table (tagged with table,
+rule and column, the row itself kept as JSON) and leaves the sources unchanged.
 The counts are then taken from the quarantine, which is small, rather than from
 another pass over the sources.
 """
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewsmith.model import CHAIN_TABLES, LOG_OPS, LOG_TABLE_NAMES
-from viewsmith.operators.quality import (Check, rank_within_edge, top_referenced, violating_rows,
-                                         violation_counts)
+from viewsmith.operators.quality import (Check, quarantine_rows, rank_within_edge, top_referenced,
+                                         violating_rows, violation_counts)
 from viewsmith.sources.store import TableStore
 from viewsmith.sources.tables import Sources
 
@@ -43,20 +43,15 @@ FANOUT_EDGES = (
 
 def run_checks(spark: SparkSession, sources: Sources, checks: tuple[Check, ...],
                store: TableStore) -> DataFrame:
-    """Quarantine each table's violating rows, all in one commit, and return
-    ``(table_name, column_name, rule, violations)`` for rules with violations."""
-    staged = []
+    """Write every violating row to the quarantine table in one job and one
+    commit, then count ``(table_name, column_name, rule, violations)`` from it."""
+    tagged = None
     for check in checks:
         parents = {parent: sources[parent] for _, parent in check.foreign_keys}
-        rows = violating_rows(sources[check.table], check, parents)
-        staged.append(store.stage(f"quarantine_{check.table}", rows, kind="snapshot"))
-    store.commit(staged)
-    summary = None
-    for check, part in zip(checks, staged):
-        counts = violation_counts(spark.read.parquet(part.path), check.key).select(
-            F.lit(check.table).alias("table_name"), "column_name", "rule", "violations")
-        summary = counts if summary is None else summary.unionByName(counts)
-    return summary
+        rows = quarantine_rows(violating_rows(sources[check.table], check, parents), check.table, check.key)
+        tagged = rows if tagged is None else tagged.unionByName(rows)
+    staged = store.write("quarantine", tagged, kind="snapshot")
+    return violation_counts(store.read_staged(staged))
 
 
 def constraint_check_orders(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:

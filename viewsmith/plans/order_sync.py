@@ -143,7 +143,7 @@ def sync(state: OrderState, run_ts: str | None = None, run_id: int | None = None
     new_mark = staged.metrics["new_mark"]
     state.store.commit([staged, _mark_row(state, run_id, new_mark, run_ts, staged.rows)])
     log.info("sync run %d wrote %d rows; mark %s -> %s", run_id, staged.rows, mark, new_mark)
-    result = state.spark.read.schema(ORDER_ANALYTICS.schema).parquet(staged.path)
+    result = state.store.read_staged(staged)
     return SyncRun(result, run_id, mark, str(new_mark), staged.rows)
 
 
@@ -167,19 +167,19 @@ def sync_merge(state: OrderState, run_ts: str | None = None, run_id: int | None
     if delta.rows == 0:
         state.store.discard(delta)
         return SyncRun(state.spark.createDataFrame([], ORDER_ANALYTICS.schema), run_id, mark, mark, 0)
-    delta_rows = state.spark.read.schema(ORDER_ANALYTICS.schema).parquet(delta.path)
+    delta_rows = state.store.read_staged(delta)
     merged = ops.keyed_upsert(ops.compact_target(state.target()), delta_rows, "item_id")
     snapshot = state.store.stage(TARGET, merged, kind="snapshot")
     new_mark = delta.metrics["new_mark"]
     state.store.commit([snapshot, delta, _mark_row(state, run_id, new_mark, run_ts, delta.rows)])
-    result = state.spark.read.schema(ORDER_ANALYTICS.schema).parquet(snapshot.path)
+    result = state.store.read_staged(snapshot)
     return SyncRun(result, run_id, mark, str(new_mark), delta.rows)
 
 
 def compact(state: OrderState) -> DataFrame:
     """Replace the target by its latest row per line, as one new snapshot."""
     staged = state.store.write(TARGET, ops.compact_target(state.target()), kind="snapshot")
-    return state.spark.read.schema(ORDER_ANALYTICS.schema).parquet(staged.path)
+    return state.store.read_staged(staged)
 
 
 def cluster(state: OrderState, partitions: int | None = None) -> DataFrame:
@@ -193,7 +193,7 @@ def cluster(state: OrderState, partitions: int | None = None) -> DataFrame:
     keys = ["order_id", "created_at"]
     ordered = state.target().repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     staged = state.store.write(TARGET, ordered, kind="snapshot")
-    return state.spark.read.schema(ORDER_ANALYTICS.schema).parquet(staged.path)
+    return state.store.read_staged(staged)
 
 
 # ---------------------------------------------------------------- queries over a folder

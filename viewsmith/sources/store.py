@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,17 @@ COMMIT_SCHEMA = T.StructType([
 KINDS = ("snapshot", "append", "upsert")
 
 
+class CommitEntry(NamedTuple):
+    seq: int
+    pos: int
+    table_name: str
+    kind: str
+    path: str | None
+    key: str | None
+    txn: str | None
+    committed_at: dt.datetime
+
+
 @dataclass
 class Staged:
     """Data files written for ``table`` but not yet committed."""
@@ -58,6 +70,7 @@ class Staged:
     kind: str
     key: str | None = None
     metrics: dict = field(default_factory=dict)
+    schema: T.StructType | None = None
 
     @property
     def rows(self) -> int:
@@ -97,7 +110,7 @@ class TableStore:
                     rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
                 except AnalysisException:
                     rows = []
-            self._entries = sorted(rows, key=lambda r: (r.seq, r.pos))
+            self._entries = sorted((CommitEntry(*r) for r in rows), key=lambda r: (r.seq, r.pos))
         return self._entries
 
     def tables(self) -> set[str]:
@@ -115,12 +128,13 @@ class TableStore:
         staged = [s for s in staged if s is not None]
         if not staged:
             return None
-        seq = max((e.seq for e in self.entries(refresh=True)), default=0) + 1
+        seq = max((e.seq for e in self.entries()), default=0) + 1
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(seq, i, s.table, s.kind, s.path, s.key, txn, now) for i, s in enumerate(staged)]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.commits_path))
-        self._entries = None
+        if self._entries is not None:
+            self._entries = self._entries + [CommitEntry(*row) for row in rows]
         return seq
 
     # ------------------------------------------------------------ writing
@@ -144,7 +158,11 @@ class TableStore:
             observed = observed.select(*columns)
         path = f"{self.root}/data/{table}/{uuid.uuid4().hex}"
         observed.write.parquet(path)
-        return Staged(table, path, kind, key, dict(obs.get))
+        return Staged(table, path, kind, key, dict(obs.get), observed.schema)
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """Read back what :meth:`stage` wrote (committed or not), without schema inference."""
+        return self.spark.read.schema(staged.schema).parquet(staged.path)
 
     def discard(self, staged: Staged) -> None:
         """Remove a staged folder this store wrote and never committed."""
@@ -220,7 +238,8 @@ class TableStore:
             if base is None:
                 base = latest
             else:
-                base = base.join(latest.select(key), key, "left_anti").unionByName(latest)
+                kept = base.join(latest.select(key), key, "left_anti").select(*base.columns)
+                base = kept.unionByName(latest)
         return base
 
     def compact(self, table: str) -> Staged:

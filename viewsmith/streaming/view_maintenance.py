@@ -37,7 +37,7 @@ def apply_log_batch(state: ChainState, batch: DataFrame, batch_id: int, query_na
     if acks.rows == 0:
         store.discard(acks)
         return 0
-    claimed = state.spark.read.parquet(acks.path)
+    claimed = store.read_staged(acks)
     _, b, c, d, e = state.chain()
     upsert = store.stage(VIEW, view_rows(state, impacted_leaves(claimed, b, c, d, e), run_ts),
                          kind="upsert", key="e_id")
