@@ -140,7 +140,7 @@ def refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str
         return Run(None, 0, 0)
     claimed = store.read_staged(acks)
     a, b, c, d, e = state.chain()
-    leaves = impacted_leaves(claimed, b, c, d, e)
+    leaves = impacted_leaves(claimed, b, c, d, e, distinct=False)
     rows = view_rows(state, leaves, run_ts)
     upsert = store.stage(VIEW, rows, kind="upsert", key="e_id")
     publish = [acks]
@@ -184,7 +184,7 @@ def drain(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str |
             break
         claimed = store.read_staged(acks)
         a, b, c, d, e = state.chain()
-        rows = view_rows(state, impacted_leaves(claimed, b, c, d, e), run_ts)
+        rows = view_rows(state, impacted_leaves(claimed, b, c, d, e, distinct=False), run_ts)
         upsert = store.stage(VIEW, rows, kind="upsert", key="e_id")
         publish = [acks]
         if upsert.rows:

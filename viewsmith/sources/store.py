@@ -5,9 +5,9 @@ jobs need all three: a rebuilt view must replace the old one only once it is
 complete, and a refresh must upsert view rows and acknowledge change entries
 together. This store gets there with one rule: data files are written first, to
 a folder nobody reads yet, and become part of a table only when a row naming
-them lands in the ``_commits`` table. A commit is a single small Parquet file
-written by Spark's output committer, so it appears whole or not at all, and it
-may name several tables at once.
+them lands in the ``_commits`` folder. A commit is one small JSON-lines file,
+written under a temporary name and renamed into place, so it appears whole or
+not at all, and it may name several tables at once.
 
 Each table is a sequence of commits since its latest snapshot:
 
@@ -25,6 +25,7 @@ Where Delta Lake or Iceberg is available, ``MERGE INTO`` plays the same role.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -36,17 +37,6 @@ from pyspark.sql.utils import AnalysisException
 
 from viewsmith.session import work_root
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType(), False),
-    T.StructField("pos", T.IntegerType(), False),
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("kind", T.StringType(), False),
-    T.StructField("path", T.StringType(), True),
-    T.StructField("key", T.StringType(), True),
-    T.StructField("txn", T.StringType(), True),
-    T.StructField("committed_at", T.TimestampType(), False),
-])
-
 KINDS = ("snapshot", "append", "upsert")
 
 
@@ -58,7 +48,7 @@ class CommitEntry(NamedTuple):
     path: str | None
     key: str | None
     txn: str | None
-    committed_at: dt.datetime
+    committed_at: str
 
 
 @dataclass
@@ -94,25 +84,78 @@ class TableStore:
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _exists(self, path: str) -> bool:
+    def _fs(self):
+        """The Hadoop file system of the store's root, or None without a JVM gateway."""
         try:
             jvm = self.spark._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            return bool(hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hpath))
+            path = jvm.org.apache.hadoop.fs.Path(self.root)
+            return jvm, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         except Exception:
+            return None
+
+    def _exists(self, path: str) -> bool:
+        handle = self._fs()
+        if handle is None:
             return True
+        jvm, fs = handle
+        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
 
     def entries(self, refresh: bool = False) -> list:
+        """All commit records in order. Each commit is one small JSON-lines file
+        named by its number; readers skip anything else (such as temp files)."""
         if self._entries is None or refresh:
-            rows = []
-            if self._exists(self.commits_path):
-                try:
-                    rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
-                except AnalysisException:
-                    rows = []
-            self._entries = sorted((CommitEntry(*r) for r in rows), key=lambda r: (r.seq, r.pos))
+            self._entries = sorted(self._read_commits(), key=lambda r: (r.seq, r.pos))
         return self._entries
 
+    def _read_commits(self) -> list[CommitEntry]:
+        handle = self._fs()
+        if handle is None:
+            try:
+                return [CommitEntry(**json.loads(r.value)) for r in
+                        self.spark.read.text(f"{self.commits_path}/*.json").collect()]
+            except AnalysisException:
+                return []
+        jvm, fs = handle
+        folder = jvm.org.apache.hadoop.fs.Path(self.commits_path)
+        if not fs.exists(folder):
+            return []
+        out = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if not name.endswith(".json") or name.startswith(("_", ".")):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                line = reader.readLine()
+                while line is not None:
+                    if line.strip():
+                        out.append(CommitEntry(**json.loads(line)))
+                    line = reader.readLine()
+            finally:
+                stream.close()
+        return out
+
+    def _write_commit(self, seq: int, lines: list[str]) -> None:
+        body = "\n".join(lines) + "\n"
+        final = f"{self.commits_path}/{seq:020d}.json"
+        handle = self._fs()
+        if handle is None:
+            (self.spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1)
+             .write.mode("errorifexists").text(final))
+            return
+        jvm, fs = handle
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.commits_path}/_tmp-{uuid.uuid4().hex}")
+        target = jvm.org.apache.hadoop.fs.Path(final)
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(body.encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(target) or not fs.rename(tmp, target):
+            fs.delete(tmp, False)
+            raise RuntimeError(f"commit {seq} of {self.root} was taken by another writer")
+
     def tables(self) -> set[str]:
         return {e.table_name for e in self.entries()}
 
@@ -124,17 +167,21 @@ class TableStore:
         return any(e.txn == txn for e in self.entries(refresh=True))
 
     def commit(self, staged: list[Staged], txn: str | None = None) -> int | None:
-        """Publish staged writes together. Returns the commit number, or None if nothing to do."""
+        """Publish staged writes together. Returns the commit number, or None if nothing to do.
+
+        The commit record is written under a temporary name and renamed into
+        place; a rename onto an existing number fails, so two writers cannot both
+        take the same commit number.
+        """
         staged = [s for s in staged if s is not None]
         if not staged:
             return None
         seq = max((e.seq for e in self.entries()), default=0) + 1
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(seq, i, s.table, s.kind, s.path, s.key, txn, now) for i, s in enumerate(staged)]
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.commits_path))
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        records = [CommitEntry(seq, i, s.table, s.kind, s.path, s.key, txn, now) for i, s in enumerate(staged)]
+        self._write_commit(seq, [json.dumps(r._asdict()) for r in records])
         if self._entries is not None:
-            self._entries = self._entries + [CommitEntry(*row) for row in rows]
+            self._entries = self._entries + records
         return seq
 
     # ------------------------------------------------------------ writing

@@ -39,7 +39,7 @@ def apply_log_batch(state: ChainState, batch: DataFrame, batch_id: int, query_na
         return 0
     claimed = store.read_staged(acks)
     _, b, c, d, e = state.chain()
-    upsert = store.stage(VIEW, view_rows(state, impacted_leaves(claimed, b, c, d, e), run_ts),
+    upsert = store.stage(VIEW, view_rows(state, impacted_leaves(claimed, b, c, d, e, distinct=False), run_ts),
                          kind="upsert", key="e_id")
     publish = [upsert, acks] if upsert.rows else [acks]
     if not upsert.rows:
