@@ -13,12 +13,16 @@ its batch processed in the same commit as its view upsert.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewsmith.model import LOG_COLUMNS
-from viewsmith.session import work_root
+from viewsmith.operators.ordering import assign_sequence, first_n
+
+LOG_SCHEMA = T.StructType([T.StructField(c, t, True) for c, t in (
+    ("id", T.LongType()), ("source_table", T.StringType()), ("pk_id", T.LongType()), ("op", T.StringType()),
+    ("created_at", T.TimestampType()), ("processed_at", T.TimestampType()), ("error", T.StringType()))])
 
 ACK_SCHEMA = T.StructType([T.StructField("id", T.LongType(), True),
                            T.StructField("processed_at", T.TimestampType(), True)])
@@ -64,13 +68,13 @@ def pending_entries(log: DataFrame, acks: DataFrame | None = None) -> DataFrame:
 def next_change_batch(pending: DataFrame, batch_size: int = 1000) -> DataFrame:
     """The ``batch_size`` pending entries with the lowest ids, one row per id.
 
-    Only ids are de-duplicated and ranked (a partial aggregation, then a top-k
-    that keeps ``batch_size`` rows per partition); full rows are fetched back by
-    a semi-join with that bounded id set.
+    Only ids are de-duplicated and ranked (a partial aggregation, then
+    :func:`first_n`); full rows are fetched back by a semi-join with that
+    bounded id set.
     """
     if batch_size <= 0:
         raise ValueError("batch_size must be positive")
-    ids = pending.select("id").distinct().orderBy("id").limit(batch_size)
+    ids = first_n(pending.select("id").distinct(), ["id"], batch_size)
     if batch_size <= BROADCAST_BATCH_LIMIT:
         ids = F.broadcast(ids)
     return pending.join(ids, "id", "left_semi").dropDuplicates(["id"])
@@ -113,33 +117,6 @@ def backlog_totals(log: DataFrame) -> DataFrame:
     )
 
 
-def assign_sequence(df: DataFrame, order_cols: list[str], start: Column, name: str,
-                    partitions: int) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in ``order_cols`` order, without a
-    single-partition window.
-
-    Rows are range-partitioned on the order columns; each partition's size gives
-    its offset (one row per partition, so that small table is broadcast), and a
-    row number within the partition completes the sequence. ``order_cols`` must
-    identify rows uniquely for the numbering to be repeatable.
-
-    The partitioned rows are checkpointed (to the cluster's checkpoint folder)
-    because range bounds are sampled: two evaluations of a shuffled input could
-    partition differently, and the sizes must describe the very partitions that
-    are numbered.
-    """
-    work_root(df.sparkSession)
-    ranged = (df.repartitionByRange(partitions, *order_cols)
-              .withColumn("_part", F.spark_partition_id()).checkpoint())
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(*order_cols)
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (start + F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
-            .drop("_part", "_offset"))
-
-
 def snapshot_diff(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
     """``(pk_id, op)`` for rows of ``after`` that are new (INSERT) or differ from
     their ``before`` version in any column, nulls comparing equal (UPDATE)."""

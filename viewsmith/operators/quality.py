@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewsmith.operators.ordering import first_n
+
 
 @dataclass(frozen=True)
 class Check:
@@ -79,7 +81,7 @@ def top_referenced(child: DataFrame, column: str, edge: str, k: int) -> DataFram
     """
     counts = (child.where(F.col(column).isNotNull()).groupBy(column)
               .agg(F.count(F.lit(1)).alias("children")))
-    top = counts.orderBy(F.desc("children"), F.asc(column)).limit(k)
+    top = first_n(counts.withColumn("_neg", -F.col("children")), ["_neg", column], k).drop("_neg")
     return top.select(F.lit(edge).alias("edge"), F.col(column).alias("parent_id"), "children")
 
 

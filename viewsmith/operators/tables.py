@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from viewsmith.functions.columns import change_label, stable_hash
 from viewsmith.model import CHAIN_LEVELS
+from viewsmith.operators.ordering import first_n
 
 
 def value_updates(batch: DataFrame) -> DataFrame:
@@ -69,11 +70,10 @@ def sample_by_hash(df: DataFrame, n: int, seed: int, key: str = "id") -> DataFra
     """``min(n, rows)`` rows chosen by a seeded hash of the key.
 
     Every key is equally likely to be chosen, and the choice depends only on the
-    seed and the keys, never on partitioning. Planned as a top-k: each partition
-    keeps ``n`` candidates and one task merges them.
+    seed and the keys, never on partitioning or cluster size.
     """
-    h = stable_hash(seed, F.col(key))
-    return df.withColumn("_h", h).orderBy("_h", key).limit(n).drop("_h")
+    hashed = df.withColumn("_h", stable_hash(seed, F.col(key)))
+    return first_n(hashed, ["_h", key], n).drop("_h")
 
 
 def max_key(df: DataFrame, key: str = "id", default: int = 0) -> Column:

@@ -81,6 +81,33 @@ def apply_updates(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE,
     return written
 
 
+def write_rows(state: ChainState, table: str, rows: DataFrame, run_ts: str | None = None) -> DataFrame:
+    """Insert or update chain rows and log each one, as a database trigger would.
+
+    Rows without ``updated_at`` get the run time. A row whose id the table
+    already has is an UPDATE, otherwise an INSERT (an update that changes
+    nothing is still logged). The rows are published first, as a new version of
+    the table; their log entries follow in a second commit. Returns the entries.
+    """
+    run_ts = run_ts or now_text()
+    if "updated_at" not in rows.columns:
+        rows = rows.withColumn("updated_at", run_stamp_utc(run_ts))
+    columns = state.table(table).columns
+    rows = rows.select(*columns)
+    existing = state.table(table).select("id", F.lit(True).alias("_exists"))
+    staged = state.store.stage(table, rows, kind="upsert", key="id")
+    if staged.rows == 0:
+        state.store.discard(staged)
+        return state.spark.createDataFrame([], clog.LOG_SCHEMA)
+    written = state.store.read_staged(staged)
+    changes = written.select("id").join(existing, "id", "left").select(
+        F.lit(table).alias("source_table"), F.col("id").alias("pk_id"),
+        F.when(F.col("_exists"), F.lit("UPDATE")).otherwise(F.lit("INSERT")).alias("op"))
+    changes_staged = state.store.stage("write_batches", changes, kind="append")
+    state.store.commit([staged, changes_staged])
+    return log_changes(state, state.store.read_staged(changes_staged), run_ts)
+
+
 def capture(state: ChainState, before: dict[str, DataFrame], run_ts: str | None = None) -> DataFrame:
     """Log the differences between ``before`` and the current chain tables.
 
