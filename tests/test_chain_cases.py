@@ -137,13 +137,14 @@ def test_drain_equals_refresh_loop(spark, scratch):
     entries = [("chain_e", 1), ("chain_b", 12), ("chain_e", 1), ("chain_d", 1001), ("chain_x", 5),
                ("chain_a", 3), ("chain_c", 100)]
     write_tables(spark, scratch, {**tree(), "change_triggers": log_rows(*entries)})
-    loop = ChainState(spark, scratch, TableStore(spark, f"{scratch}/loop"))
+    loop = ChainState(spark, scratch, TableStore(spark, f"{scratch}/loop"), compact_every=2)
     looped = chain_view.drain_by_refresh(loop, batch_size=2, run_ts="2024-05-01 00:00:00")
     assert looped.details["batches"] == [(2, 2), (2, 2), (2, 0), (1, 2)]
     once = ChainState(spark, scratch, TableStore(spark, f"{scratch}/once"))
     drained = chain_view.drain(once, batch_size=2, run_ts="2024-05-01 00:00:00")
     assert drained.entries == 7
     assert sorted(looped.result.collect()) == sorted(drained.result.collect())
+    assert loop.store.deltas_since_snapshot(chain_view.VIEW) < 2  # compacted on the way
     report = sorted(tuple(r) for r in drained.details["per_batch"].collect())
     assert report == [(0, 2, 2), (1, 2, 2), (2, 2, 0), (3, 1, 2)]
 

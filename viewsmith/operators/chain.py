@@ -62,10 +62,14 @@ def impacted_leaves(entries: DataFrame, b: DataFrame, c: DataFrame, d: DataFrame
     if that leaf exists. Intermediate rows must exist; the changed row itself
     need not. Other table names impact nothing and ``op`` is ignored.
 
-    Semi-joins do not care about repeated keys, so the key sets are never
+    The changed keys are de-duplicated once, up front: a row named by a large
+    share of the entries collapses in the partial aggregation before any
+    shuffle, and all five levels reuse that one exchange instead of rereading
+    the log. Semi-joins do not care about repeated keys, so nothing else is
     de-duplicated on the way down; with ``distinct=False`` the result may repeat
     a leaf (enough for counting sketches, and it saves the final shuffle).
     """
+    entries = entries.select("source_table", "pk_id").distinct()
     keys_b = (b.join(_entries_for(entries, A.table).withColumnRenamed("id", "a_id"), "a_id", "left_semi")
               .select("id").unionByName(_entries_for(entries, B.table)))
     keys_c = (c.join(keys_b.withColumnRenamed("id", "b_id"), "b_id", "left_semi")

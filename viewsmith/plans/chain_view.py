@@ -50,13 +50,24 @@ class ChainState:
 
     Source tables come from the store when it holds a newer version, otherwise
     from ``folder``. The log is the given log plus entries appended to the store,
-    with the store's acknowledgements applied.
+    with the store's acknowledgements applied. After ``compact_every`` upserts
+    the view is folded into a new snapshot, so reads never merge an unbounded
+    number of deltas.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, store: TableStore):
+    def __init__(self, spark: SparkSession, folder: str | None, store: TableStore,
+                 compact_every: int = 64):
         self.spark = spark
         self.store = store
         self.sources = Sources(spark, folder, store)
+        self.compact_every = compact_every
+
+    def maybe_compact(self) -> None:
+        """Fold the view's deltas (and the acknowledgements) into a snapshot once
+        there are ``compact_every`` of them."""
+        for table in (VIEW, LOG_ACKS):
+            if self.store.deltas_since_snapshot(table) >= self.compact_every:
+                self.store.compact(table)
 
     def table(self, name: str) -> DataFrame:
         return self.sources.table(name)
@@ -149,6 +160,7 @@ def refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str
     else:
         store.discard(upsert)
     store.commit(publish)
+    state.maybe_compact()
     log.info("refresh processed %d entries, upserted %d view rows", acks.rows, upsert.rows)
     result = store.read_staged(upsert) if upsert.rows else rows.limit(0)
     return Run(result, acks.rows, upsert.rows)

@@ -289,6 +289,14 @@ class TableStore:
                 base = kept.unionByName(latest)
         return base
 
+    def deltas_since_snapshot(self, table: str) -> int:
+        """Upsert and append commits a read of ``table`` must merge."""
+        count = 0
+        for e in self.entries():
+            if e.table_name == table:
+                count = 0 if e.kind == "snapshot" else count + 1
+        return count
+
     def compact(self, table: str) -> Staged:
         """Fold appends and upserts into a new snapshot of ``table``."""
         return self.write(table, self.read(table), kind="snapshot")

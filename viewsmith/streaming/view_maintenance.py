@@ -45,6 +45,7 @@ def apply_log_batch(state: ChainState, batch: DataFrame, batch_id: int, query_na
     if not upsert.rows:
         store.discard(upsert)
     store.commit(publish, txn=txn)
+    state.maybe_compact()
     return upsert.rows
 
 
