@@ -7,8 +7,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import write_tables
+from helpers import data_dir, write_tables
 from test_chain_cases import T0, tree
 from viewsmith.operators.changelog import assign_sequence
 from viewsmith.operators.tables import sample_by_hash

@@ -12,7 +12,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import write_tables
+from helpers import data_dir, write_tables
 from viewsmith.plans import chain_tables, chain_view
 from viewsmith.plans.chain_view import ChainState
 from viewsmith.sources.store import TableStore
@@ -151,7 +151,6 @@ def test_drain_equals_refresh_loop(spark, scratch):
 
 def test_updates_then_drain_equal_a_rebuild(spark):
     import os
-    from conftest import data_dir
     folder = os.path.join(data_dir(), "sf0.01")
     state = ChainState(spark, folder, TableStore.fresh(spark, "invariant"))
     chain_view.rebuild(state, "2024-05-01 00:00:00")

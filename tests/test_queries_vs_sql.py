@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
-from helpers import assert_same, duck
+from helpers import data_dir, assert_same, duck
 from viewsmith.plans import chain_tables, chain_view, change_log, checks, order_sync
 from viewsmith.streaming import log_ingest, order_stream, view_maintenance
 

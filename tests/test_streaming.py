@@ -5,8 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from conftest import data_dir
-from helpers import duck, sql_rows, spark_rows
+from helpers import data_dir, duck, sql_rows, spark_rows
 from viewsmith.plans import chain_view, change_log, order_sync
 from viewsmith.plans.chain_view import ChainState
 from viewsmith.sources.store import TableStore

@@ -62,3 +62,10 @@ def stable_hash(seed: int, c: str | Column) -> Column:
     the first 15 hex digits of md5("{seed}:{key}") as a BIGINT."""
     text = F.concat(F.lit(f"{seed}:"), col(c).cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+
+
+def sql_with_naive_times(sql: str, columns: list[str]) -> str:
+    """Wrap reference SQL so zoned timestamp columns come out as UTC wall-clock
+    TIMESTAMP values, as Spark returns TIMESTAMP columns to Python."""
+    replaced = ", ".join(f"CAST({c} AS TIMESTAMP) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replaced}) FROM ({sql})"

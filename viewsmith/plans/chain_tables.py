@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewsmith.functions.columns import now_text, run_stamp_utc
+from viewsmith.functions.columns import now_text, run_stamp_utc, sql_with_naive_times
 from viewsmith.model import CHAIN_LEVELS, CHAIN_NAMES
 from viewsmith.operators import changelog as clog
 from viewsmith.operators.tables import apply_value_updates, cascade, max_key, sample_by_hash, value_updates
@@ -182,13 +182,13 @@ UNION ALL SELECT 'chain_e', id FROM re
 """
 
 # Rows chosen by the seeded hash: the first 15 hex digits of md5('7:' || id).
-HASH_SAMPLE_SQL = """
+HASH_SAMPLE_SQL = sql_with_naive_times("""
 SELECT id, d_id, value_e, updated_at FROM chain_e
 ORDER BY ('0x' || substr(md5('7:' || id::VARCHAR), 1, 15))::BIGINT, id
 LIMIT 100
-"""
+""", ["updated_at"])
 
-UPDATED_VALUES_SQL = f"""
+UPDATED_VALUES_SQL = sql_with_naive_times(f"""
 WITH batch AS (SELECT DISTINCT id, source_table, pk_id FROM change_triggers
                WHERE processed_at IS NULL ORDER BY id LIMIT {DEFAULT_BATCH_SIZE}),
 named AS (SELECT source_table, pk_id, max(id) AS n FROM batch GROUP BY source_table, pk_id),
@@ -201,4 +201,4 @@ SELECT o.source_table, o.id, o.old_value,
        o.source_table || '_' || o.id::VARCHAR || '_u' || n.n::VARCHAR AS new_value,
        TIMESTAMPTZ '{REPLAY_RUN_TS}+00' AS updated_at
 FROM named n JOIN old o ON o.source_table = n.source_table AND o.id = n.pk_id
-"""
+""", ["updated_at"])

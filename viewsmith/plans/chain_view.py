@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewsmith.functions.columns import now_text, run_stamp_utc
+from viewsmith.functions.columns import now_text, run_stamp_utc, sql_with_naive_times
 from viewsmith.model import CHAIN_NAMES, LOG_COLUMNS, MV_JOINED
 from viewsmith.operators import changelog as clog
 from viewsmith.operators.chain import (chain_denormalize, dropped_leaves, fanout_by_root as _fanout,
@@ -406,7 +406,8 @@ _IMPACTED_SQL = f"SELECT DISTINCT e_id FROM ({_IMPACT_PAIRS_SQL})"
 _PENDING_SQL = ("SELECT DISTINCT id, source_table, pk_id, op, created_at, error FROM change_triggers "
                 "WHERE processed_at IS NULL")
 
-REBUILT_VIEW_SQL = _VIEW_SELECT.format(run_ts=REPLAY_RUN_TS)
+_VIEW_TIMES = ["source_updated_at", "synced_at"]
+REBUILT_VIEW_SQL = sql_with_naive_times(_VIEW_SELECT.format(run_ts=REPLAY_RUN_TS), _VIEW_TIMES)
 
 REFRESHED_BATCH_ROWS_SQL = f"""
 WITH x AS (SELECT * FROM ({_PENDING_SQL}) ORDER BY id LIMIT {DEFAULT_BATCH_SIZE}),
@@ -464,7 +465,8 @@ SELECT (SELECT count(*) FROM hit)::DOUBLE AS impacted,
             THEN (SELECT count(*) FROM hit)::DOUBLE / (SELECT count(*) FROM chain_e) ELSE 0.0 END AS share
 """
 
-NEXT_BATCH_SQL = f"SELECT * FROM ({_PENDING_SQL}) ORDER BY id LIMIT {DEFAULT_BATCH_SIZE}"
+NEXT_BATCH_SQL = sql_with_naive_times(
+    f"SELECT * FROM ({_PENDING_SQL}) ORDER BY id LIMIT {DEFAULT_BATCH_SIZE}", ["created_at"])
 
 STATUS_SQL = f"""
 SELECT 'chain_a' AS table_name, count(*) AS row_count, NULL::BIGINT AS pending FROM chain_a

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewsmith.model import CHANGE_TRIGGERS
+from viewsmith.functions.columns import sql_with_naive_times
 from viewsmith.operators import changelog as clog
 from viewsmith.sources.store import TableStore
 from viewsmith.sources.tables import Sources
@@ -40,20 +40,21 @@ def change_counts(spark: SparkSession, folder: str) -> DataFrame:
     return clog.change_counts(_log(spark, folder))
 
 
-DEDUPED_LOG_SQL = "SELECT DISTINCT * FROM change_triggers"
+DEDUPED_LOG_SQL = sql_with_naive_times("SELECT DISTINCT * FROM change_triggers",
+                                       ["created_at", "processed_at"])
 
-BACKLOG_AGE_SQL = """
+BACKLOG_AGE_SQL = sql_with_naive_times("""
 SELECT source_table, count(*) AS pending, count(error) AS with_error,
        min(created_at) AS oldest_created_at, max(created_at) AS newest_created_at
 FROM (SELECT DISTINCT * FROM change_triggers WHERE processed_at IS NULL)
 GROUP BY source_table
-"""
+""", ["oldest_created_at", "newest_created_at"])
 
-LATE_ENTRIES_SQL = """
+LATE_ENTRIES_SQL = sql_with_naive_times("""
 SELECT DISTINCT id, source_table, pk_id, op, created_at FROM change_triggers
 WHERE processed_at IS NULL
   AND id < (SELECT max(id) FROM change_triggers WHERE processed_at IS NOT NULL)
-"""
+""", ["created_at"])
 
 CHANGE_COUNTS_SQL = """
 SELECT source_table, op, count(*) AS entries, count(*) FILTER (WHERE processed_at IS NULL) AS pending
