@@ -45,6 +45,8 @@ CASES = {
     "sync_delta_by_source": (order_sync.sync_delta_by_source, order_sync.DELTA_BY_SOURCE_SQL, ()),
     "stream_dedup_change_log": (log_ingest.stream_dedup_change_log, change_log.DEDUPED_LOG_SQL, ()),
     "stream_change_counts": (log_ingest.stream_change_counts, change_log.CHANGE_COUNTS_SQL, ()),
+    # One file, so one micro-batch: no entry can be later than the watermark.
+    "stream_log_volume": (log_ingest.stream_log_volume, change_log.HOURLY_VOLUME_SQL, ()),
     # The micro-batch time is not fixed, so synced_at is left out of these two.
     "stream_view_maintenance": (view_maintenance.stream_view_maintenance, chain_view.DRAINED_ROWS_SQL,
                                 ("synced_at",)),
@@ -75,3 +77,15 @@ def test_impact_estimate_within_bounds(spark, connections, folder):
     assert abs(row.impacted - exact[0]) <= 0.05 * exact[0]
     assert row.leaves == exact[1]
     assert abs(row.share - exact[2]) <= 0.10 * exact[2]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_refresh_latency_within_sketch_error(spark, connections, folder):
+    got = {r.source_table: r for r in change_log.refresh_latency(spark, os.path.join(data_dir(), folder)).collect()}
+    exact = connections[folder].sql(change_log.REFRESH_LATENCY_SQL).fetchall()
+    assert sorted(got) == sorted(r[0] for r in exact)
+    for table, processed, p50_low, p50_high, p95_low, p95_high, top in exact:
+        row = got[table]
+        assert row.processed == processed and abs(row.max_seconds - top) < 1e-6
+        assert p50_low - 1e-6 <= row.p50_seconds <= p50_high + 1e-6
+        assert p95_low - 1e-6 <= row.p95_seconds <= p95_high + 1e-6

@@ -109,6 +109,25 @@ def change_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def refresh_latency(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per table name: processed entries and how long they waited, in seconds,
+    from creation to processing (median, 95th percentile, maximum).
+
+    Percentiles come from mergeable sketches (``percentile_approx``), combined
+    across partitions, so a table with most of the entries never sends them all
+    to one task; rank error is about 1/``accuracy``.
+    """
+    done = dedup_log(log.where(F.col("processed_at").isNotNull()))
+    wait = F.unix_micros("processed_at") - F.unix_micros("created_at")
+    seconds = (wait / F.lit(1_000_000.0)).alias("_wait")
+    return done.select("source_table", seconds).groupBy("source_table").agg(
+        F.count(F.lit(1)).alias("processed"),
+        F.percentile_approx("_wait", 0.5, accuracy).alias("p50_seconds"),
+        F.percentile_approx("_wait", 0.95, accuracy).alias("p95_seconds"),
+        F.max("_wait").alias("max_seconds"),
+    )
+
+
 def backlog_totals(log: DataFrame) -> DataFrame:
     """One row: distinct entries and distinct pending entries."""
     return dedup_log(log).agg(

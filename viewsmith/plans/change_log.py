@@ -35,6 +35,11 @@ def late_log_entries(spark: SparkSession, folder: str) -> DataFrame:
     return clog.late_entries(_log(spark, folder))
 
 
+def refresh_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long processed entries waited before a refresh took them, per table name."""
+    return clog.refresh_latency(_log(spark, folder))
+
+
 def change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct entries and pending entries per (table name, op), as a batch job."""
     return clog.change_counts(_log(spark, folder))
@@ -61,3 +66,23 @@ SELECT source_table, op, count(*) AS entries, count(*) FILTER (WHERE processed_a
 FROM (SELECT DISTINCT * FROM change_triggers)
 GROUP BY source_table, op
 """
+
+# Exact percentiles (with a band of +-1% in rank around each), for checking the
+# sketch-based report within its error.
+REFRESH_LATENCY_SQL = """
+SELECT source_table, count(*) AS processed,
+       quantile_disc(w, 0.49) AS p50_low, quantile_disc(w, 0.51) AS p50_high,
+       quantile_disc(w, 0.94) AS p95_low, quantile_disc(w, 0.96) AS p95_high,
+       max(w) AS max_seconds
+FROM (SELECT DISTINCT id, source_table,
+             epoch_us(processed_at) / 1e6 - epoch_us(created_at) / 1e6 AS w
+      FROM change_triggers WHERE processed_at IS NOT NULL)
+GROUP BY source_table
+"""
+
+HOURLY_VOLUME_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, created_at::TIMESTAMP) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, created_at::TIMESTAMP) + INTERVAL 1 HOUR AS window_end,
+       source_table, count(DISTINCT id) AS entries
+FROM change_triggers GROUP BY ALL
+"""

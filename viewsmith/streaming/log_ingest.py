@@ -67,6 +67,55 @@ def counts_stream(spark: SparkSession, log_path: str, store: TableStore, checkpo
     return run_query(writer, available_now)
 
 
+VOLUME = "hourly_volume"
+
+
+def _publish_volume(store: TableStore, rows: DataFrame, batch_id: int, query_name: str) -> None:
+    txn = f"{query_name}:{batch_id}"
+    if not store.committed_txn(txn):
+        store.write(VOLUME, rows, kind="upsert", key="_window_key", txn=txn, skip_empty=True)
+
+
+def volume_stream(spark: SparkSession, log_path: str, store: TableStore, checkpoint: str,
+                  lateness: str = "6 hours", glob: str | None = None, available_now: bool = True,
+                  max_files_per_trigger: int | None = None, query_name: str = "hourly_volume"):
+    """Entries per hour of ``created_at`` and table name, as a windowed stream.
+
+    The watermark lets each hour's state be dropped once entries more than
+    ``lateness`` older than the newest seen can no longer arrive; entries later
+    than that are not counted. Repeated deliveries are dropped within the same
+    watermark. Each micro-batch upserts the windows it changed (update mode).
+    """
+    stream = file_stream(spark, log_path, CHANGE_TRIGGERS.schema, glob, max_files_per_trigger)
+    timed = stream.withWatermark("created_at", lateness)
+    counts = (timed.dropDuplicatesWithinWatermark(["id"])
+              .groupBy(F.window("created_at", "1 hour"), "source_table")
+              .agg(F.count(F.lit(1)).alias("entries")))
+    rows = counts.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "source_table", "entries",
+        F.concat_ws("|", F.col("window.start").cast("string"), F.coalesce("source_table", F.lit("\u0000")))
+        .alias("_window_key"))
+    writer = (rows.writeStream.outputMode("update").queryName(query_name)
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: _publish_volume(store, df, batch_id, query_name)))
+    return run_query(writer, available_now)
+
+
+def stream_log_volume(spark: SparkSession, folder: str, store: TableStore | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the folder's log into hourly volumes per table name; returns them."""
+    store = store or TableStore.fresh(spark, "stream_log_volume")
+    volume_stream(spark, folder, store, f"{store.root}/checkpoints/volume",
+                  glob=table_path("", "change_triggers").lstrip("/"),
+                  max_files_per_trigger=max_files_per_trigger)
+    store.entries(refresh=True)
+    schema = "window_start timestamp, window_end timestamp, source_table string, entries bigint"
+    if not store.has(VOLUME):
+        return spark.createDataFrame([], schema)
+    return store.read(VOLUME).select("window_start", "window_end", "source_table", "entries")
+
+
 def stream_dedup_change_log(spark: SparkSession, folder: str, store: TableStore | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the folder's log through deduplication; returns the first deliveries."""
