@@ -1,6 +1,5 @@
 """Store commits, key assignment, sampling, write capture, catalog DDL, generators."""
 
-import datetime as dt
 import os
 
 import pytest

@@ -103,8 +103,8 @@ def test_compaction_keys(spark, scratch):
     again = order_sync.sync(fresh, run_ts="2024-05-01 00:20:00", run_id=3)
     target = state.target().unionByName(again.result)
     assert items(ops.compact_target(target)) == [1, 2]
-    by_reference_key = ops.latest_per_key(target, ["order_id", "created_at"], ["run_id", "item_id"])
-    assert items(by_reference_key) == [2]
+    by_order_and_time = ops.latest_per_key(target, ["order_id", "created_at"], ["run_id", "item_id"])
+    assert items(by_order_and_time) == [2]
 
 
 def test_merge_replaces_lines_by_key(spark, scratch):

@@ -65,7 +65,7 @@ def stable_hash(seed: int, c: str | Column) -> Column:
 
 
 def sql_with_naive_times(sql: str, columns: list[str]) -> str:
-    """Wrap reference SQL so zoned timestamp columns come out as UTC wall-clock
+    """Wrap a SQL statement so zoned timestamp columns come out as UTC wall-clock
     TIMESTAMP values, as Spark returns TIMESTAMP columns to Python."""
     replaced = ", ".join(f"CAST({c} AS TIMESTAMP) AS {c}" for c in columns)
     return f"SELECT * REPLACE ({replaced}) FROM ({sql})"

@@ -369,7 +369,7 @@ def status_report(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in plain SQL
 
 _VIEW_SELECT = """
 SELECT e.id AS e_id, d.id AS d_id, c.id AS c_id, b.id AS b_id, a.id AS a_id,

@@ -9,7 +9,6 @@ another pass over the sources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewsmith.model import CHAIN_TABLES, LOG_OPS, LOG_TABLE_NAMES
 from viewsmith.operators.quality import (Check, quarantine_rows, rank_within_edge, top_referenced,

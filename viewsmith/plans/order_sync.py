@@ -281,7 +281,7 @@ def sync_delta_by_source(spark: SparkSession, folder: str, mark: str = EPOCH) ->
     return ops.sync_delta_by_source(lines, m)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in plain SQL
 
 _LINES_FROM = """
 FROM order_items i
