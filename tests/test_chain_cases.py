@@ -10,6 +10,7 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from helpers import data_dir, write_tables
@@ -163,3 +164,35 @@ def test_updates_then_drain_equal_a_rebuild(spark):
     maintained = state.view().drop("synced_at")
     assert maintained.exceptAll(rebuilt).count() == 0
     assert rebuilt.exceptAll(maintained).count() == 0
+
+
+def test_catch_up_rebuilds_when_most_of_the_view_is_touched(spark, scratch):
+    state = setup(spark, scratch, [("chain_a", 1), ("chain_a", 2)])
+    run = chain_view.catch_up(state, rebuild_above=0.5, run_ts="2024-05-01 00:00:00")
+    assert run.details["rebuilt"] and run.entries == 2
+    assert state.pending().count() == 0
+    assert {r.synced_at for r in state.view().collect()} == {dt.datetime(2024, 5, 1)}
+
+
+def test_catch_up_drains_a_small_backlog(spark, scratch):
+    state = setup(spark, scratch, [("chain_e", 4)])
+    run = chain_view.catch_up(state, rebuild_above=0.5, run_ts="2024-05-01 00:00:00")
+    assert "rebuilt" not in run.details and ids(run.result) == [4]
+
+
+ENTRY = st.tuples(st.sampled_from(["chain_a", "chain_b", "chain_c", "chain_d", "chain_e", "Chain_E"]),
+                  st.sampled_from([1, 2, 3, 10, 11, 12, 100, 101, 102, 1000, 1001, 1002, 1003, 4, 99]))
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(ENTRY, min_size=1, max_size=8), st.integers(min_value=1, max_value=4))
+def test_batch_size_and_order_do_not_change_the_view(spark, entries, batch_size):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="viewsmith-prop-")
+    write_tables(spark, folder, {**tree(), "change_triggers": log_rows(*entries)})
+    looped = ChainState(spark, folder, TableStore(spark, f"{folder}/loop"))
+    chain_view.drain_by_refresh(looped, batch_size=batch_size, run_ts="2024-05-01 00:00:00")
+    write_tables(spark, f"{folder}/rev", {**tree(), "change_triggers": log_rows(*reversed(entries))})
+    once = ChainState(spark, f"{folder}/rev", TableStore(spark, f"{folder}/once"))
+    chain_view.drain(once, batch_size=batch_size, run_ts="2024-05-01 00:00:00")
+    assert sorted(looped.view().collect()) == sorted(once.view().collect())

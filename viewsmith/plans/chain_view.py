@@ -222,6 +222,30 @@ def drain(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str |
     return Run(result, total_entries, total_rows, {"per_batch": per_batch})
 
 
+def catch_up(state: ChainState, rebuild_above: float = 0.3, batch_size: int = DEFAULT_BATCH_SIZE,
+             run_ts: str | None = None) -> Run:
+    """Bring the view up to date by the cheaper route.
+
+    When the pending log touches less than ``rebuild_above`` of the leaves (a
+    sketch-based estimate; see :func:`impact_estimate`), drain it incrementally.
+    Otherwise rebuild the whole view and acknowledge every pending entry, in one
+    commit: recomputing most of the view through the change log would cost more
+    than the join itself.
+    """
+    run_ts = _stamp(run_ts)
+    a, b, c, d, e = state.chain()
+    share = estimate_share(state.pending(), b, c, d, e).first().share
+    if share < rebuild_above:
+        return drain(state, batch_size, run_ts)
+    store = state.store
+    acks = store.stage(LOG_ACKS, clog.dedup_log(state.pending()).select(
+        "id", "source_table", "pk_id", run_stamp_utc(run_ts).alias("processed_at")), kind="append")
+    view = store.stage(VIEW, view_rows(state, None, run_ts), kind="snapshot")
+    store.commit([view, acks] if acks.rows else [view])
+    log.info("catch-up rebuilt the view (%d rows) for %d entries, share %.2f", view.rows, acks.rows, share)
+    return Run(state.view(), acks.rows, view.rows, {"rebuilt": True, "share": share})
+
+
 def drain_by_refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE,
                      run_ts: str | None = None) -> Run:
     """Drain by repeating :func:`refresh` until it processes nothing.
@@ -322,17 +346,16 @@ def view_dropped_leaves(spark: SparkSession, folder: str) -> DataFrame:
     return dropped_leaves(*(src[n] for n in CHAIN_NAMES))
 
 
-def impact_estimate(spark: SparkSession, folder: str, relative_sd: float = 0.01) -> DataFrame:
-    """One row: estimated impacted leaves, leaves, and their ratio.
+def estimate_share(pending: DataFrame, b: DataFrame, c: DataFrame, d: DataFrame, e: DataFrame,
+                   relative_sd: float = 0.01) -> DataFrame:
+    """One row ``(impacted, leaves, share)`` for the entries in ``pending``.
 
     The impacted set is estimated with HyperLogLog++ sketches merged across
     partitions (no shuffle of leaf ids, no distinct); ``relative_sd`` 0.01 puts
     a 5% error at five standard deviations. Leaves are counted exactly, which
     Parquet answers from file metadata.
     """
-    src = _given(spark, folder)
-    _, b, c, d, e = (src[n] for n in CHAIN_NAMES)
-    reached = impacted_leaves(clog.pending_entries(src["change_triggers"]), b, c, d, e, distinct=False)
+    reached = impacted_leaves(pending, b, c, d, e, distinct=False)
     impacted = reached.agg(F.approx_count_distinct("e_id", relative_sd).cast("double").alias("impacted"))
     leaves = e.agg(F.count(F.lit(1)).cast("double").alias("leaves"))
     return leaves.select(
@@ -342,6 +365,14 @@ def impact_estimate(spark: SparkSession, folder: str, relative_sd: float = 0.01)
              .otherwise(F.lit(0.0)).alias("share"))
 
 
+def impact_estimate(spark: SparkSession, folder: str, relative_sd: float = 0.01) -> DataFrame:
+    """One row: estimated leaves impacted by the pending log, leaves, and their ratio,
+    to choose between an incremental refresh and a full rebuild."""
+    src = _given(spark, folder)
+    _, b, c, d, e = (src[n] for n in CHAIN_NAMES)
+    return estimate_share(clog.pending_entries(src["change_triggers"]), b, c, d, e, relative_sd)
+
+
 def next_change_batch(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The next batch a refresh would claim: lowest pending ids, one row each."""
     src = _given(spark, folder)

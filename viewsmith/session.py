@@ -45,9 +45,10 @@ def build_session(app_name: str = "viewsmith", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder where jobs keep their stores and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. When the session names none
-    (a local run), a private temporary folder is created and registered as the
-    checkpoint folder, so later calls in the same session agree.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session that names
+    none gets a private temporary folder (registered as its checkpoint folder, so
+    later calls agree); on a cluster a missing setting is an error, since a
+    folder on the driver's disk is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -56,6 +57,12 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        try:
+            local = spark.sparkContext.master.startswith("local")
+        except Exception:
+            local = False
+        if not local:
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
         root = tempfile.mkdtemp(prefix="viewsmith-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         try:
