@@ -149,10 +149,11 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str = "id") -> DataF
 
 
 def entries_from_changes(changes: DataFrame, first_id: Column, created_at: Column,
-                         partitions: int) -> DataFrame:
+                         partitions: int, stable_input: bool = False) -> DataFrame:
     """Log entries for ``(source_table, pk_id, op)`` changes: ids from
     ``first_id`` upward in (source_table, pk_id) order, created now, pending."""
-    numbered = assign_sequence(changes, ["source_table", "pk_id"], first_id, "id", partitions)
+    numbered = assign_sequence(changes, ["source_table", "pk_id"], first_id, "id", partitions,
+                               stable_input)
     return numbered.select(
         "id", "source_table", "pk_id", "op", created_at.alias("created_at"),
         F.lit(None).cast("timestamp").alias("processed_at"),

@@ -18,7 +18,7 @@ TOP_K_LIMIT = 100_000
 
 
 def assign_sequence(df: DataFrame, order_cols: list[str], start: Column, name: str,
-                    partitions: int) -> DataFrame:
+                    partitions: int, stable_input: bool = False) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_cols`` order, without a
     single-partition window.
 
@@ -27,14 +27,17 @@ def assign_sequence(df: DataFrame, order_cols: list[str], start: Column, name: s
     row number within the partition completes the sequence. ``order_cols`` must
     identify rows uniquely for the numbering to be repeatable.
 
-    The partitioned rows are checkpointed (to the cluster's checkpoint folder)
-    because range bounds are sampled: two evaluations of a shuffled input could
-    partition differently, and the sizes must describe the very partitions that
-    are numbered.
+    Range bounds are sampled, and the sizes must describe the very partitions
+    that are numbered. A shuffled input can arrive in a different order on each
+    evaluation and so partition differently; it is checkpointed first (to the
+    cluster's checkpoint folder). With ``stable_input`` (a scan of written
+    files, which reads the same way every time) that step is skipped.
     """
-    work_root(df.sparkSession)
     ranged = (df.repartitionByRange(partitions, *order_cols)
-              .withColumn("_part", F.spark_partition_id()).checkpoint())
+              .withColumn("_part", F.spark_partition_id()))
+    if not stable_input:
+        work_root(df.sparkSession)
+        ranged = ranged.checkpoint()
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))

@@ -29,15 +29,16 @@ def _per_table_counts(column: str = "source_table") -> dict:
     return {t: F.count(F.when(F.col(column) == F.lit(t), F.lit(1))) for t in CHAIN_NAMES}
 
 
-def log_changes(state: ChainState, changes: DataFrame, run_ts: str) -> DataFrame:
+def log_changes(state: ChainState, changes: DataFrame, run_ts: str, stable_input: bool = False) -> DataFrame:
     """Append ``(source_table, pk_id, op)`` changes to the log as pending entries.
 
     Entry ids continue from the highest id in the log, one apart, in
-    (source_table, pk_id) order.
+    (source_table, pk_id) order. ``stable_input`` says ``changes`` is a scan of
+    written files.
     """
     first_id = max_key(state.raw_log(), "id") + 1
     entries = clog.entries_from_changes(changes, first_id, run_stamp_utc(run_ts),
-                                        default_partitions(state.spark))
+                                        default_partitions(state.spark), stable_input)
     staged = state.store.write(LOG_APPENDS, entries, kind="append")
     return state.store.read_staged(staged)
 
@@ -77,7 +78,7 @@ def apply_updates(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE,
     store.commit(publish)
     written = store.read_staged(staged_report)
     log_changes(state, written.select("source_table", F.col("id").alias("pk_id"),
-                                      F.lit("UPDATE").alias("op")), run_ts)
+                                      F.lit("UPDATE").alias("op")), run_ts, stable_input=True)
     return written
 
 
@@ -105,7 +106,7 @@ def write_rows(state: ChainState, table: str, rows: DataFrame, run_ts: str | Non
         F.when(F.col("_exists"), F.lit("UPDATE")).otherwise(F.lit("INSERT")).alias("op"))
     changes_staged = state.store.stage("write_batches", changes, kind="append")
     state.store.commit([staged, changes_staged])
-    return log_changes(state, state.store.read_staged(changes_staged), run_ts)
+    return log_changes(state, state.store.read_staged(changes_staged), run_ts, stable_input=True)
 
 
 def capture(state: ChainState, before: dict[str, DataFrame], run_ts: str | None = None) -> DataFrame:

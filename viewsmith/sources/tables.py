@@ -62,11 +62,20 @@ class Sources:
         self.folder = folder
         self.store = store
         self.overrides = dict(overrides or {})
+        self._given: dict[str, DataFrame] = {}
+
+    def given(self, name: str) -> DataFrame | None:
+        """The table as found in the folder (read once; the given files do not change)."""
+        if self.folder is None:
+            return None
+        if name not in self._given:
+            self._given[name] = read_table(self.spark, self.folder, name)
+        return self._given[name]
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        given = read_table(self.spark, self.folder, name) if self.folder is not None else None
+        given = self.given(name)
         if self.store is not None and self.store.has(name):
             return self.store.read(name, base=given)
         if given is None:
