@@ -51,10 +51,10 @@ def test_first_run_is_a_full_load_then_nothing_changes(spark, scratch):
     row = first.result.where(F.col("item_id") == 1).collect()[0]
     assert row.created_at == dt.datetime(2024, 3, 1, 9, 30, 15)  # cut to whole seconds
     assert row.price == 10.5 and row.quantity == 2
-    assert first.mark_after == str(OLD)  # the latest time read, not the wall clock
+    assert first.mark_after == OLD.strftime("%Y-%m-%d %H:%M:%S.%f")  # latest time read, not the clock
     second = order_sync.sync(state, run_ts="2024-05-01 00:05:00")
     assert second.rows_written == 0 and second.mark_after == first.mark_after
-    assert state.mark().startswith(str(OLD)[:19])
+    assert state.mark() == first.mark_after
 
 
 @pytest.mark.parametrize("changes,expected", [
@@ -65,15 +65,14 @@ def test_first_run_is_a_full_load_then_nothing_changes(spark, scratch):
 ])
 def test_incremental_runs_pick_changed_lines(spark, scratch, changes, expected):
     store = TableStore(spark, f"{scratch}/store")
-    # A previous run left the mark at MARK.
-    mark_row = spark.createDataFrame([(1, MARK, MARK, 2)], order_sync.MARK_SCHEMA)
-    store.write(order_sync.MARKS, mark_row, kind="append")
+    # A previous run (run 1) left the mark at MARK.
+    store.set_properties({order_sync.MARK: str(MARK), order_sync.RUN_ID: 1})
     state = state_at(spark, scratch, store, **changes)
     run = order_sync.sync(state, run_ts="2024-05-01 00:00:00")
     assert items(run.result) == expected
     assert run.run_id == 2
     if expected:
-        assert run.mark_after == str(NEW)
+        assert run.mark_after == NEW.strftime("%Y-%m-%d %H:%M:%S.%f")
     else:
         assert run.mark_after == run.mark_before
 

@@ -26,7 +26,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewsmith.functions.columns import EPOCH, now_text, run_stamp_ntz
 from viewsmith.model import ORDER_ANALYTICS, TARGET_COLUMNS
@@ -42,13 +41,9 @@ log = logging.getLogger(__name__)
 REPLAY_RUN_TS = "2024-05-01 00:00:00"
 
 TARGET = ORDER_ANALYTICS.name
-MARKS = "sync_marks"
-MARK_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType(), False),
-    T.StructField("mark", T.TimestampNTZType(), False),
-    T.StructField("run_ts", T.TimestampNTZType(), False),
-    T.StructField("rows", T.LongType(), False),
-])
+# Commit properties holding the sync state.
+MARK = "sync_mark"
+RUN_ID = "sync_run_id"
 
 
 class OrderState:
@@ -76,21 +71,19 @@ class OrderState:
             return self.store.read(TARGET)
         return self.spark.createDataFrame([], ORDER_ANALYTICS.schema)
 
-    def last_run(self):
-        """The stored mark and the run counter, read from the tiny marks table."""
-        if not self.store.has(MARKS):
-            return None
-        rows = self.store.read(MARKS).orderBy(F.desc("run_id")).limit(1).collect()
-        return rows[0] if rows else None
-
     def mark(self) -> str:
-        last = self.last_run()
-        return last.mark.strftime("%Y-%m-%d %H:%M:%S.%f") if last else EPOCH
+        """The stored mark: the latest qualifying time read by the last run that
+        wrote rows, kept in that run's commit; the epoch when none is stored."""
+        return self.store.latest_property(MARK) or EPOCH
+
+    def set_mark(self, mark: str) -> None:
+        """Move the stored mark, e.g. to sync again from an earlier time."""
+        self.store.set_properties({MARK: mark})
 
     def next_run_id(self) -> int:
-        last = self.last_run()
+        last = self.store.latest_property(RUN_ID)
         if last is not None:
-            return int(last.run_id) + 1
+            return int(last) + 1
         if self.given_target:
             top = self.target().agg(F.max("run_id")).collect()[0][0]
             return int(top or 0) + 1
@@ -115,10 +108,9 @@ def _lines(state: OrderState, mark: str, lookback: dt.timedelta | None = None) -
     return ops.sync_lines(o, c, i, p, F.lit(read_from).cast("timestamp_ntz"), incremental)
 
 
-def _mark_row(state: OrderState, run_id: int, mark, run_ts: str, rows: int):
-    df = state.spark.createDataFrame(
-        [(run_id, mark, dt.datetime.fromisoformat(run_ts), rows)], MARK_SCHEMA)
-    return state.store.stage(MARKS, df, kind="append")
+def _run_properties(run_id: int, new_mark, run_ts: str, rows: int) -> dict:
+    mark = new_mark.strftime("%Y-%m-%d %H:%M:%S.%f") if hasattr(new_mark, "strftime") else str(new_mark)
+    return {MARK: mark, RUN_ID: run_id, "sync_run_ts": run_ts, "sync_rows": rows}
 
 
 def sync(state: OrderState, run_ts: str | None = None, run_id: int | None = None,
@@ -140,11 +132,10 @@ def sync(state: OrderState, run_ts: str | None = None, run_id: int | None = None
         state.store.discard(staged)
         log.info("sync run %d: nothing changed after %s", run_id, mark)
         return SyncRun(state.spark.createDataFrame([], ORDER_ANALYTICS.schema), run_id, mark, mark, 0)
-    new_mark = staged.metrics["new_mark"]
-    state.store.commit([staged, _mark_row(state, run_id, new_mark, run_ts, staged.rows)])
-    log.info("sync run %d wrote %d rows; mark %s -> %s", run_id, staged.rows, mark, new_mark)
-    result = state.store.read_staged(staged)
-    return SyncRun(result, run_id, mark, str(new_mark), staged.rows)
+    props = _run_properties(run_id, staged.metrics["new_mark"], run_ts, staged.rows)
+    state.store.commit([staged], properties=props)
+    log.info("sync run %d wrote %d rows; mark %s -> %s", run_id, staged.rows, mark, props[MARK])
+    return SyncRun(state.store.read_staged(staged), run_id, mark, props[MARK], staged.rows)
 
 
 def sync_merge(state: OrderState, run_ts: str | None = None, run_id: int | None = None,
@@ -170,10 +161,9 @@ def sync_merge(state: OrderState, run_ts: str | None = None, run_id: int | None
     delta_rows = state.store.read_staged(delta)
     merged = ops.keyed_upsert(ops.compact_target(state.target()), delta_rows, "item_id")
     snapshot = state.store.stage(TARGET, merged, kind="snapshot")
-    new_mark = delta.metrics["new_mark"]
-    state.store.commit([snapshot, delta, _mark_row(state, run_id, new_mark, run_ts, delta.rows)])
-    result = state.store.read_staged(snapshot)
-    return SyncRun(result, run_id, mark, str(new_mark), delta.rows)
+    props = _run_properties(run_id, delta.metrics["new_mark"], run_ts, delta.rows)
+    state.store.commit([snapshot, delta], properties=props)
+    return SyncRun(state.store.read_staged(snapshot), run_id, mark, props[MARK], delta.rows)
 
 
 def compact(state: OrderState) -> DataFrame:

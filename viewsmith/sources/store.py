@@ -38,6 +38,7 @@ from pyspark.sql.utils import AnalysisException
 from viewsmith.session import work_root
 
 KINDS = ("snapshot", "append", "upsert")
+PROPERTIES = "_properties"
 
 
 class CommitEntry(NamedTuple):
@@ -49,6 +50,7 @@ class CommitEntry(NamedTuple):
     key: str | None
     txn: str | None
     committed_at: str
+    properties: dict | None = None
 
 
 @dataclass
@@ -156,8 +158,25 @@ class TableStore:
             fs.delete(tmp, False)
             raise RuntimeError(f"commit {seq} of {self.root} was taken by another writer")
 
+    def set_properties(self, properties: dict) -> int:
+        """Commit properties without data, e.g. to move a sync mark by hand."""
+        seq = max((e.seq for e in self.entries()), default=0) + 1
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        record = CommitEntry(seq, 0, PROPERTIES, "append", None, None, None, now, properties)
+        self._write_commit(seq, [json.dumps(record._asdict())])
+        if self._entries is not None:
+            self._entries = self._entries + [record]
+        return seq
+
+    def latest_property(self, name: str):
+        """The value of property ``name`` in the latest commit that set it, or None."""
+        for e in reversed(self.entries()):
+            if e.properties and name in e.properties:
+                return e.properties[name]
+        return None
+
     def tables(self) -> set[str]:
-        return {e.table_name for e in self.entries()}
+        return {e.table_name for e in self.entries() if e.table_name != PROPERTIES}
 
     def has(self, name: str) -> bool:
         return name in self.tables()
@@ -166,19 +185,23 @@ class TableStore:
         """True when a commit tagged ``txn`` exists (makes stream batches idempotent)."""
         return any(e.txn == txn for e in self.entries(refresh=True))
 
-    def commit(self, staged: list[Staged], txn: str | None = None) -> int | None:
+    def commit(self, staged: list[Staged], txn: str | None = None,
+               properties: dict | None = None) -> int | None:
         """Publish staged writes together. Returns the commit number, or None if nothing to do.
 
-        The commit record is written under a temporary name and renamed into
-        place; a rename onto an existing number fails, so two writers cannot both
-        take the same commit number.
+        ``properties`` (JSON-serialisable) are stored with the commit, for state
+        that must change atomically with the data, such as a sync mark. The
+        commit record is written under a temporary name and renamed into place; a
+        rename onto an existing number fails, so two writers cannot both take the
+        same commit number.
         """
         staged = [s for s in staged if s is not None]
         if not staged:
             return None
         seq = max((e.seq for e in self.entries()), default=0) + 1
         now = dt.datetime.now(dt.timezone.utc).isoformat()
-        records = [CommitEntry(seq, i, s.table, s.kind, s.path, s.key, txn, now) for i, s in enumerate(staged)]
+        records = [CommitEntry(seq, i, s.table, s.kind, s.path, s.key, txn, now, properties)
+                   for i, s in enumerate(staged)]
         self._write_commit(seq, [json.dumps(r._asdict()) for r in records])
         if self._entries is not None:
             self._entries = self._entries + records
