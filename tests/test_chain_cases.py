@@ -196,3 +196,15 @@ def test_batch_size_and_order_do_not_change_the_view(spark, entries, batch_size)
     once = ChainState(spark, f"{folder}/rev", TableStore(spark, f"{folder}/once"))
     chain_view.drain(once, batch_size=batch_size, run_ts="2024-05-01 00:00:00")
     assert sorted(looped.view().collect()) == sorted(once.view().collect())
+
+
+def test_audit_finds_stale_then_nothing_then_extra(spark, scratch):
+    state = setup(spark, scratch, [])
+    rows = spark.createDataFrame([(2, 1000, "e2 changed")], "id bigint, d_id bigint, value_e string")
+    chain_tables.write_rows(state, "chain_e", rows, run_ts="2024-04-02 00:00:00")
+    assert sorted(tuple(r) for r in chain_view.audit(state).collect()) == [(2, "stale")]
+    chain_view.drain(state, run_ts="2024-04-03 00:00:00")
+    assert chain_view.audit(state).count() == 0
+    targets = spark.createDataFrame([("chain_a", 2)], "table_name string, id bigint")
+    chain_tables.delete_cascade(state, targets)
+    assert sorted(tuple(r) for r in chain_view.audit(state).collect()) == [(4, "extra")]

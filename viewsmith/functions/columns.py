@@ -47,11 +47,6 @@ def whole_seconds(c: str | Column) -> Column:
     return F.to_timestamp_ntz(F.substring(col(c).cast("string"), 1, 19))
 
 
-def utc_wall_clock(c: str | Column) -> Column:
-    """An instant as UTC wall-clock TIMESTAMP_NTZ, independent of the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col(c).cast("timestamp_ntz"))
-
-
 def change_label(table: str | Column, key: str | Column, suffix: str | Column) -> Column:
     """``{table}_{key}_{suffix}``; null when any part is null."""
     return F.concat(col(table), F.lit("_"), col(key).cast("string"), F.lit("_"), col(suffix))

@@ -124,7 +124,6 @@ CHAIN_LEVELS = (
     Level("chain_e", "value_e", "d_id", "e_id"),
 )
 CHAIN_NAMES = tuple(level.table for level in CHAIN_LEVELS)
-LEVEL_BY_TABLE = {level.table: level for level in CHAIN_LEVELS}
 
 
 def _chain_spec(level: Level, parent: str | None) -> TableSpec:

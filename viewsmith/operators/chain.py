@@ -144,3 +144,17 @@ def dropped_leaves(a: DataFrame, b: DataFrame, c: DataFrame, d: DataFrame, e: Da
             up = (up.join(parent.select(F.col("id").alias("_k"), F.col(next_key).alias("_next")), "_k")
                   .select("e_id", F.col("_next").alias("_k")))
     return result
+
+
+def view_drift(view: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``(e_id, status)`` for leaves whose maintained view row differs from a fresh
+    join: 'missing' (joins now, absent from the view), 'extra' (in the view, no
+    longer joins) or 'stale' (any column other than ``synced_at`` differs)."""
+    compared = [c for c in VIEW_COLUMNS if c not in ("e_id", "synced_at")]
+    now = fresh.select("e_id", F.struct(*compared).alias("_now"))
+    kept = view.select("e_id", F.struct(*compared).alias("_kept"))
+    joined = now.join(kept, "e_id", "full")
+    status = (F.when(F.col("_kept").isNull(), F.lit("missing"))
+              .when(F.col("_now").isNull(), F.lit("extra"))
+              .when(~F.col("_now").eqNullSafe(F.col("_kept")), F.lit("stale")))
+    return joined.select("e_id", status.alias("status")).where(F.col("status").isNotNull())

@@ -24,9 +24,6 @@ LOG_SCHEMA = T.StructType([T.StructField(c, t, True) for c, t in (
     ("id", T.LongType()), ("source_table", T.StringType()), ("pk_id", T.LongType()), ("op", T.StringType()),
     ("created_at", T.TimestampType()), ("processed_at", T.TimestampType()), ("error", T.StringType()))])
 
-ACK_SCHEMA = T.StructType([T.StructField("id", T.LongType(), True),
-                           T.StructField("processed_at", T.TimestampType(), True)])
-
 # Batches up to this many ids are broadcast when joined back to the log; the
 # batch size is a parameter, so this bound is known before the job runs.
 BROADCAST_BATCH_LIMIT = 1_000_000

@@ -28,7 +28,7 @@ from viewsmith.functions.columns import now_text, run_stamp_utc, sql_with_naive_
 from viewsmith.model import CHAIN_NAMES, LOG_COLUMNS, MV_JOINED
 from viewsmith.operators import changelog as clog
 from viewsmith.operators.chain import (chain_denormalize, dropped_leaves, fanout_by_root as _fanout,
-                                       impact_pairs, impacted_leaves)
+                                       impact_pairs, impacted_leaves, view_drift)
 from viewsmith.session import default_partitions
 from viewsmith.sources.store import TableStore
 from viewsmith.sources.tables import Sources
@@ -246,6 +246,12 @@ def catch_up(state: ChainState, rebuild_above: float = 0.3, batch_size: int = DE
     return Run(state.view(), acks.rows, view.rows, {"rebuilt": True, "share": share})
 
 
+def audit(state: ChainState) -> DataFrame:
+    """Leaves whose maintained view row is missing, extra or stale against the
+    current sources (a refresh skipped, or a delete that never reached the view)."""
+    return view_drift(state.view(), view_rows(state, None, REPLAY_RUN_TS))
+
+
 def drain_by_refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE,
                      run_ts: str | None = None) -> Run:
     """Drain by repeating :func:`refresh` until it processes nothing.
