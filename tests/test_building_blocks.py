@@ -112,3 +112,15 @@ def test_generated_tables_are_consistent(spark, scratch):
     labels = sorted(r.value_b for r in src["chain_b"].where(F.col("a_id") == 2).collect())
     assert labels == ["b_2_0", "b_2_1", "b_2_2"]
     assert src["chain_a"].where(F.col("id") == 1).first().name == "a_0"
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.integers(min_value=-10**15, max_value=10**15), min_size=0, max_size=80),
+       st.integers(min_value=1, max_value=12))
+def test_lowest_distinct_matches_sorted_set(spark, values, n):
+    from viewsmith.operators.ordering import lowest_distinct
+    # repeat some values many times, as repeated deliveries do
+    rows = [(v,) for v in values] + [(values[0],)] * 50 if values else []
+    df = spark.createDataFrame(rows, "id bigint").repartition(4)
+    got = [r.id for r in lowest_distinct(df, "id", n).orderBy("id").collect()]
+    assert got == sorted(set(values))[:n]

@@ -145,7 +145,7 @@ def test_drain_equals_refresh_loop(spark, scratch):
     drained = chain_view.drain(once, batch_size=2, run_ts="2024-05-01 00:00:00")
     assert drained.entries == 7
     assert sorted(looped.result.collect()) == sorted(drained.result.collect())
-    assert loop.store.deltas_since_snapshot(chain_view.VIEW) < 2  # compacted on the way
+    assert loop.store.deltas_since_snapshot(chain_view.VIEW)[0] < 2  # compacted on the way
     report = sorted(tuple(r) for r in drained.details["per_batch"].collect())
     assert report == [(0, 2, 2), (1, 2, 2), (2, 2, 0), (3, 1, 2)]
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewsmith.model import LOG_COLUMNS
-from viewsmith.operators.ordering import assign_sequence, first_n
+from viewsmith.operators.ordering import TOP_K_LIMIT, assign_sequence, first_n, lowest_distinct
 
 LOG_SCHEMA = T.StructType([T.StructField(c, t, True) for c, t in (
     ("id", T.LongType()), ("source_table", T.StringType()), ("pk_id", T.LongType()), ("op", T.StringType()),
@@ -65,13 +65,17 @@ def pending_entries(log: DataFrame, acks: DataFrame | None = None) -> DataFrame:
 def next_change_batch(pending: DataFrame, batch_size: int = 1000) -> DataFrame:
     """The ``batch_size`` pending entries with the lowest ids, one row per id.
 
-    Only ids are de-duplicated and ranked (a partial aggregation, then
-    :func:`first_n`); full rows are fetched back by a semi-join with that
-    bounded id set.
+    Only ids are ranked: each partition keeps its ``batch_size`` lowest
+    distinct ids (:func:`lowest_distinct`), so the backlog is never shuffled to
+    claim a batch. Full rows are fetched back by a semi-join with that bounded
+    id set.
     """
     if batch_size <= 0:
         raise ValueError("batch_size must be positive")
-    ids = first_n(pending.select("id").distinct(), ["id"], batch_size)
+    if batch_size <= TOP_K_LIMIT:
+        ids = lowest_distinct(pending, "id", batch_size)
+    else:
+        ids = first_n(pending.select("id").distinct(), ["id"], batch_size)
     if batch_size <= BROADCAST_BATCH_LIMIT:
         ids = F.broadcast(ids)
     return pending.join(ids, "id", "left_semi").dropDuplicates(["id"])

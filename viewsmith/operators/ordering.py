@@ -6,6 +6,8 @@ so both hold at any data size.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,3 +56,23 @@ def first_n(df: DataFrame, order_cols: list[str], n: int) -> DataFrame:
         return df.orderBy(*order_cols).limit(n)
     ranked = assign_sequence(df, order_cols, F.lit(0), "_rank", default_partitions(df.sparkSession))
     return ranked.where(F.col("_rank") < n).drop("_rank")
+
+
+def lowest_distinct(df: DataFrame, column: str, n: int) -> DataFrame:
+    """The ``n`` smallest distinct non-null values of a BIGINT ``column``.
+
+    Each partition keeps only its own ``n`` smallest distinct values (Arrow
+    batches, a running numpy merge, memory bounded by ``n``), so at most ``n``
+    values per partition reach the final merge: the whole column is never
+    shuffled, and a value repeated by a large share of the rows costs nothing.
+    """
+    def keep_lowest(batches):
+        best = np.empty(0, dtype=np.int64)
+        for batch in batches:
+            values = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+            best = np.unique(np.concatenate([best, values]))[:n]
+        yield pa.RecordBatch.from_arrays([pa.array(best, type=pa.int64())], names=[column])
+
+    values = df.select(F.col(column).cast("bigint").alias(column)).where(F.col(column).isNotNull())
+    local = values.mapInArrow(keep_lowest, f"{column} bigint")
+    return first_n(local.distinct(), [column], n)

@@ -51,22 +51,25 @@ class ChainState:
     Source tables come from the store when it holds a newer version, otherwise
     from ``folder``. The log is the given log plus entries appended to the store,
     with the store's acknowledgements applied. After ``compact_every`` upserts
-    the view is folded into a new snapshot, so reads never merge an unbounded
-    number of deltas.
+    the view is folded into a new snapshot, or sooner once the upserted rows
+    exceed ``compact_share`` of the snapshot, so a read never merges an
+    unbounded number or volume of deltas.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, store: TableStore,
-                 compact_every: int = 64):
+                 compact_every: int = 64, compact_share: float = 0.2):
         self.spark = spark
         self.store = store
         self.sources = Sources(spark, folder, store)
         self.compact_every = compact_every
+        self.compact_share = compact_share
 
     def maybe_compact(self) -> None:
         """Fold the view's deltas (and the acknowledgements) into a snapshot once
-        there are ``compact_every`` of them."""
+        there are too many or they hold too many rows."""
         for table in (VIEW, LOG_ACKS):
-            if self.store.deltas_since_snapshot(table) >= self.compact_every:
+            count, delta_rows, base_rows = self.store.deltas_since_snapshot(table)
+            if count >= self.compact_every or (base_rows and delta_rows > self.compact_share * base_rows):
                 self.store.compact(table)
 
     def table(self, name: str) -> DataFrame:

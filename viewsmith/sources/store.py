@@ -51,6 +51,7 @@ class CommitEntry(NamedTuple):
     txn: str | None
     committed_at: str
     properties: dict | None = None
+    rows: int | None = None
 
 
 @dataclass
@@ -200,7 +201,7 @@ class TableStore:
             return None
         seq = max((e.seq for e in self.entries()), default=0) + 1
         now = dt.datetime.now(dt.timezone.utc).isoformat()
-        records = [CommitEntry(seq, i, s.table, s.kind, s.path, s.key, txn, now, properties)
+        records = [CommitEntry(seq, i, s.table, s.kind, s.path, s.key, txn, now, properties, s.rows)
                    for i, s in enumerate(staged)]
         self._write_commit(seq, [json.dumps(r._asdict()) for r in records])
         if self._entries is not None:
@@ -312,13 +313,17 @@ class TableStore:
                 base = kept.unionByName(latest)
         return base
 
-    def deltas_since_snapshot(self, table: str) -> int:
-        """Upsert and append commits a read of ``table`` must merge."""
-        count = 0
+    def deltas_since_snapshot(self, table: str) -> tuple[int, int, int]:
+        """(commits, rows) a read of ``table`` must merge onto its snapshot, and
+        the snapshot's rows (0 when there is none)."""
+        count = delta_rows = base_rows = 0
         for e in self.entries():
             if e.table_name == table:
-                count = 0 if e.kind == "snapshot" else count + 1
-        return count
+                if e.kind == "snapshot":
+                    count, delta_rows, base_rows = 0, 0, e.rows or 0
+                else:
+                    count, delta_rows = count + 1, delta_rows + (e.rows or 0)
+        return count, delta_rows, base_rows
 
     def compact(self, table: str) -> Staged:
         """Fold appends and upserts into a new snapshot of ``table``."""
