@@ -45,8 +45,9 @@ def cascade(tables: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
     The named rows that exist are removed, then, level by level, every row whose
     parent key is a removed id of the level above. Rows whose parent was already
     missing are not touched. One semi-join per level, whatever the number of
-    targets; repeated keys are harmless to semi-joins, so only the final list
-    is de-duplicated.
+    targets. Each level's ids are de-duplicated, which also gives every level
+    one exchange that the deeper levels and the final union reuse instead of
+    recomputing the chain above them.
     """
     removed = None
     parts = []
@@ -59,12 +60,12 @@ def cascade(tables: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
             below = table.join(removed.withColumnRenamed("id", level.parent_key), level.parent_key,
                                "left_semi").select("id")
             here = here.unionByName(below)
-        removed = here
+        removed = here.distinct()
         parts.append(removed.select(F.lit(level.table).alias("table_name"), "id"))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
-    return result.distinct()
+    return result
 
 
 def sample_by_hash(df: DataFrame, n: int, seed: int, key: str = "id") -> DataFrame:
