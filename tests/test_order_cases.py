@@ -138,3 +138,33 @@ def test_cluster_writes_disjoint_sorted_files(spark, scratch):
     ranges.sort()
     assert len(ranges) > 1
     assert all(prev[1] < nxt[0] for prev, nxt in zip(ranges, ranges[1:]))
+
+
+def test_repeated_syncs_read_through_compaction_equal_the_join(spark):
+    import os
+    from helpers import data_dir
+    folder = os.path.join(data_dir(), "sf0.01")
+    state = OrderState(spark, folder, TableStore.fresh(spark, "sync-invariant"))
+    first = order_sync.sync(state, run_ts="2024-05-01 00:00:00")
+    assert first.rows_written > 0
+    later = "2024-05-02 00:00:00"
+    # made-up changes after the first run: a renamed customer, a new order with two lines
+    state.write_rows("customers", spark.createDataFrame([(1, "Renamed Customer", "Oslo")],
+                                                        "id bigint, name string, city string"), later)
+    state.write_rows("shop_orders", spark.createDataFrame([(9_000_000_001, 1)], "id bigint, customer_id bigint"),
+                     later)
+    state.write_rows("order_items", spark.createDataFrame(
+        [(9_000_000_011, 9_000_000_001, 7, 3, decimal.Decimal("12.34")),
+         (9_000_000_012, 9_000_000_001, 8, 1, decimal.Decimal("5.00"))],
+        "id bigint, order_id bigint, product_id bigint, quantity int, price decimal(18,2)"), later)
+    second = order_sync.sync(state, run_ts="2024-05-03 00:00:00")
+    assert 0 < second.rows_written < first.rows_written  # only what changed
+    assert second.mark_after.startswith("2024-05-02 00:00:00")
+    o, c, i, p = state.tables()
+    current = ops.to_target(ops.order_lines(o, c, i, p), F.lit(0), F.lit(None).cast("timestamp_ntz"))
+    compacted = ops.compact_target(state.target())
+    keep = ["item_id", "order_id", "customer_name", "city", "product_name", "category", "quantity",
+            "price", "created_at"]
+    assert compacted.select(*keep).exceptAll(current.select(*keep)).count() == 0
+    assert current.select(*keep).exceptAll(compacted.select(*keep)).count() == 0
+    assert order_sync.sync(state, run_ts="2024-05-04 00:00:00").rows_written == 0

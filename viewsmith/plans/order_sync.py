@@ -76,6 +76,26 @@ class OrderState:
         wrote rows, kept in that run's commit; the epoch when none is stored."""
         return self.store.latest_property(MARK) or EPOCH
 
+    def write_rows(self, table: str, rows: DataFrame, run_ts: str | None = None) -> int:
+        """Insert or update rows of an order-model source table by id.
+
+        Columns the rows lack are filled as the table's defaults would: time
+        columns with the write time, others with null. The rows become a new
+        version of the table, visible to the next sync. Returns rows written.
+        """
+        run_ts = run_ts or now_text()
+        current = self.sources[table]
+        filled = []
+        for field_ in current.schema.fields:
+            if field_.name in rows.columns:
+                filled.append(F.col(field_.name).cast(field_.dataType).alias(field_.name))
+            elif field_.name in ("created_at", "updated_at"):
+                filled.append(run_stamp_ntz(run_ts).alias(field_.name))
+            else:
+                filled.append(F.lit(None).cast(field_.dataType).alias(field_.name))
+        staged = self.store.write(table, rows.select(*filled), kind="upsert", key="id", skip_empty=True)
+        return staged.rows if staged else 0
+
     def set_mark(self, mark: str) -> None:
         """Move the stored mark, e.g. to sync again from an earlier time."""
         self.store.set_properties({MARK: mark})
