@@ -75,17 +75,34 @@ def changed_items(orders: DataFrame, customers: DataFrame, items: DataFrame, pro
     )
 
 
+def lines_for_items(orders: DataFrame, customers: DataFrame, items: DataFrame,
+                    products: DataFrame) -> DataFrame:
+    """:func:`order_lines` for a small set of lines: only the orders, customers
+    and products those lines reference take part in the joins, each narrowed by
+    a semi-join against the lines' keys, so no large table is shuffled whole."""
+    needed_orders = orders.join(items.select(F.col("order_id").alias("id")), "id", "left_semi")
+    needed_customers = customers.join(needed_orders.select(F.col("customer_id").alias("id")), "id",
+                                      "left_semi")
+    needed_products = products.join(items.select(F.col("product_id").alias("id")), "id", "left_semi")
+    return order_lines(needed_orders, needed_customers, items, needed_products)
+
+
 def sync_lines(orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame,
-               mark: Column, incremental: bool = True) -> DataFrame:
+               mark: Column, incremental: bool = True, candidates: DataFrame | None = None) -> DataFrame:
     """Joined lines where any of the four source times is strictly after ``mark``.
 
     A null time never qualifies. With ``incremental`` the lines are first
-    narrowed by :func:`changed_items`; a first run (mark at the epoch) joins
-    everything directly. Adds ``_changed_at``, the latest qualifying time.
+    narrowed by :func:`changed_items` (or to ``candidates``, those lines already
+    written out) and joined with :func:`lines_for_items`; a first run (mark at
+    the epoch) joins everything directly. Adds ``_changed_at``, the latest
+    qualifying time.
     """
+    if incremental and candidates is None:
+        candidates = changed_items(orders, customers, items, products, mark)
     if incremental:
-        items = changed_items(orders, customers, items, products, mark)
-    lines = order_lines(orders, customers, items, products)
+        lines = lines_for_items(orders, customers, candidates, products)
+    else:
+        lines = order_lines(orders, customers, items, products)
     changed_at = latest_time("_uo", "_uc", "_up", "_ui")
     return lines.withColumn("_changed_at", changed_at).where(F.col("_changed_at") > mark)
 

@@ -119,13 +119,23 @@ class SyncRun:
     rows_written: int
 
 
-def _lines(state: OrderState, mark: str, lookback: dt.timedelta | None = None) -> DataFrame:
+def _lines(state: OrderState, mark: str, lookback: dt.timedelta | None = None) -> tuple[DataFrame, object]:
+    """The run's changed lines, and the scratch files to discard afterwards.
+
+    An incremental run first writes the candidate lines (one scan of the lines
+    table against the changed key sets), so the joins that follow read a small
+    file instead of recomputing that scan for each table they narrow.
+    """
     read_from = mark
     if lookback:
         read_from = (dt.datetime.fromisoformat(mark) - lookback).strftime("%Y-%m-%d %H:%M:%S.%f")
     o, c, i, p = state.tables()
-    incremental = read_from > EPOCH
-    return ops.sync_lines(o, c, i, p, F.lit(read_from).cast("timestamp_ntz"), incremental)
+    m = F.lit(read_from).cast("timestamp_ntz")
+    if read_from <= EPOCH:
+        return ops.sync_lines(o, c, i, p, m, incremental=False), None
+    scratch = state.store.stage("sync_candidates", ops.changed_items(o, c, i, p, m), kind="append")
+    lines = ops.sync_lines(o, c, i, p, m, candidates=state.store.read_staged(scratch))
+    return lines, scratch
 
 
 def _run_properties(run_id: int, new_mark, run_ts: str, rows: int) -> dict:
@@ -144,10 +154,12 @@ def sync(state: OrderState, run_ts: str | None = None, run_id: int | None = None
     run_ts = run_ts or now_text()
     run_id = run_id or state.next_run_id()
     mark = state.mark()
-    lines = _lines(state, mark, lookback)
+    lines, scratch = _lines(state, mark, lookback)
     rows = ops.to_target(lines, F.lit(run_id), run_stamp_ntz(run_ts), keep=("_changed_at",))
     staged = state.store.stage(TARGET, rows, kind="append", columns=TARGET_COLUMNS,
                                metrics={"new_mark": F.max("_changed_at")})
+    if scratch is not None:
+        state.store.discard(scratch)
     if staged.rows == 0:
         state.store.discard(staged)
         log.info("sync run %d: nothing changed after %s", run_id, mark)
@@ -171,10 +183,12 @@ def sync_merge(state: OrderState, run_ts: str | None = None, run_id: int | None
     run_ts = run_ts or now_text()
     run_id = run_id or state.next_run_id()
     mark = state.mark()
-    lines = _lines(state, mark, lookback)
+    lines, scratch = _lines(state, mark, lookback)
     rows = ops.to_target(lines, F.lit(run_id), run_stamp_ntz(run_ts), keep=("_changed_at",))
     delta = state.store.stage("sync_deltas", rows, kind="append", columns=TARGET_COLUMNS,
                               metrics={"new_mark": F.max("_changed_at")})
+    if scratch is not None:
+        state.store.discard(scratch)
     if delta.rows == 0:
         state.store.discard(delta)
         return SyncRun(state.spark.createDataFrame([], ORDER_ANALYTICS.schema), run_id, mark, mark, 0)
