@@ -31,7 +31,7 @@ from viewsmith.operators.chain import (chain_denormalize, dropped_leaves, fanout
                                        impact_pairs, impacted_leaves, view_drift)
 from viewsmith.session import default_partitions
 from viewsmith.sources.store import TableStore
-from viewsmith.sources.tables import Sources
+from viewsmith.sources.tables import Sources, input_bytes
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,10 @@ log = logging.getLogger(__name__)
 REPLAY_RUN_TS = "2024-05-01 00:00:00"
 DEFAULT_BATCH_SIZE = 1000
 
+# Above this size of chain tables, incremental jobs narrow the tables through
+# written key sets (several small writes) rather than joining them whole.
+NARROW_ABOVE_BYTES = 256 * 1024 * 1024
+
 VIEW = MV_JOINED.name
 LOG_APPENDS = "log_appends"
 LOG_ACKS = "log_acks"
@@ -57,12 +61,25 @@ class ChainState:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, store: TableStore,
-                 compact_every: int = 64, compact_share: float = 0.2):
+                 compact_every: int = 64, compact_share: float = 0.2,
+                 narrow_above_bytes: int | None = NARROW_ABOVE_BYTES):
         self.spark = spark
         self.store = store
         self.sources = Sources(spark, folder, store)
         self.compact_every = compact_every
         self.compact_share = compact_share
+        self.narrow_above_bytes = narrow_above_bytes
+        self._narrow: bool | None = None
+
+    def narrow(self) -> bool:
+        """Whether incremental jobs should narrow the chain tables through written
+        key sets: when the chain tables' files exceed ``narrow_above_bytes``
+        (None: never). Checked once, from file sizes."""
+        if self._narrow is None:
+            limit = self.narrow_above_bytes
+            self._narrow = limit is not None and sum(
+                input_bytes(t) for t in self.chain()) > limit
+        return self._narrow
 
     def maybe_compact(self) -> None:
         """Fold the view's deltas (and the acknowledgements) into a snapshot once
@@ -120,6 +137,49 @@ def view_rows(state: ChainState, leaves: DataFrame | None, run_ts: str) -> DataF
     return chain_denormalize(a, b, c, d, e, run_stamp_utc(run_ts))
 
 
+def impacted_view_rows(state: ChainState, claimed: DataFrame, run_ts: str) -> tuple[DataFrame, list]:
+    """View rows of the leaves the ``claimed`` entries impact, and scratch files
+    to discard once the rows are written.
+
+    For large chain tables (see :meth:`ChainState.narrow`) every step is a
+    semi-join against a key set written just before it: down the tree to find
+    the impacted leaves, then up from those leaves to their ancestors. Spark
+    sizes each written set from its files, so small sets are broadcast and no
+    chain table is shuffled whole for a small batch; large sets still join by
+    shuffle. Small tables skip the writes and use one plan.
+    """
+    a, b, c, d, e = state.chain()
+    if not state.narrow():
+        return view_rows(state, impacted_leaves(claimed, b, c, d, e, distinct=False), run_ts), []
+    scratch: list = []
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        staged = state.store.stage(f"scratch_{name}", df, kind="append")
+        scratch.append(staged)
+        return state.store.read_staged(staged)
+
+    named = written("named", claimed.select("source_table", "pk_id").distinct())
+
+    def named_for(table: str) -> DataFrame:
+        return named.where(F.col("source_table") == F.lit(table)).select(F.col("pk_id").alias("id"))
+
+    keys = named_for("chain_a")
+    for table, child, parent_key in (("chain_b", b, "a_id"), ("chain_c", c, "b_id"), ("chain_d", d, "c_id")):
+        below = child.join(keys.withColumnRenamed("id", parent_key), parent_key, "left_semi").select("id")
+        keys = written(f"keys_{table}", below.unionByName(named_for(table)))
+    leaves = (e.join(keys.withColumnRenamed("id", "d_id"), "d_id", "left_semi")
+              .unionByName(e.join(named_for("chain_e"), "id", "left_semi")))
+    rows = {"chain_e": written("rows_chain_e", leaves.dropDuplicates(["id"]))}
+    for table, parent, key in (("chain_d", d, "d_id"), ("chain_c", c, "c_id"), ("chain_b", b, "b_id")):
+        child_rows = rows[list(rows)[-1]]
+        needed = parent.join(child_rows.select(F.col(key).alias("id")), "id", "left_semi")
+        rows[table] = written(f"rows_{table}", needed)
+    ancestors = a.join(rows["chain_b"].select(F.col("a_id").alias("id")), "id", "left_semi")
+    view = chain_denormalize(ancestors, rows["chain_b"], rows["chain_c"], rows["chain_d"], rows["chain_e"],
+                             run_stamp_utc(run_ts))
+    return view, scratch
+
+
 # ---------------------------------------------------------------- jobs
 
 def rebuild(state: ChainState, run_ts: str | None = None) -> Run:
@@ -153,10 +213,10 @@ def refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str
         store.discard(acks)
         return Run(None, 0, 0)
     claimed = store.read_staged(acks)
-    a, b, c, d, e = state.chain()
-    leaves = impacted_leaves(claimed, b, c, d, e, distinct=False)
-    rows = view_rows(state, leaves, run_ts)
+    rows, scratch = impacted_view_rows(state, claimed, run_ts)
     upsert = store.stage(VIEW, rows, kind="upsert", key="e_id")
+    for part in scratch:
+        store.discard(part)
     publish = [acks]
     if upsert.rows:
         publish.insert(0, upsert)
@@ -198,9 +258,10 @@ def drain(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str |
             store.discard(acks)
             break
         claimed = store.read_staged(acks)
-        a, b, c, d, e = state.chain()
-        rows = view_rows(state, impacted_leaves(claimed, b, c, d, e, distinct=False), run_ts)
+        rows, scratch = impacted_view_rows(state, claimed, run_ts)
         upsert = store.stage(VIEW, rows, kind="upsert", key="e_id")
+        for part in scratch:
+            store.discard(part)
         publish = [acks]
         if upsert.rows:
             publish.insert(0, upsert)

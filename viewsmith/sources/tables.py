@@ -28,6 +28,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads (0 when it reads none or sizes are unknown)."""
+    spark = df.sparkSession
+    try:
+        jvm = spark._jvm
+        conf = spark._jsc.hadoopConfiguration()
+        total = 0
+        for name in df.inputFiles():
+            path = jvm.org.apache.hadoop.fs.Path(name)
+            total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        return total
+    except Exception:
+        return 0
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, *, properties: Mapping[str, str] | None = None,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from viewsmith.functions.columns import now_text, run_stamp_utc
 from viewsmith.model import CHANGE_TRIGGERS, MV_JOINED
 from viewsmith.operators import changelog as clog
-from viewsmith.operators.chain import impacted_leaves
-from viewsmith.plans.chain_view import LOG_ACKS, VIEW, ChainState, view_rows
+from viewsmith.plans.chain_view import LOG_ACKS, VIEW, ChainState, impacted_view_rows
 from viewsmith.sources.store import TableStore
 from viewsmith.sources.tables import table_path
 from viewsmith.streaming import file_stream, run_query
@@ -38,9 +37,10 @@ def apply_log_batch(state: ChainState, batch: DataFrame, batch_id: int, query_na
         store.discard(acks)
         return 0
     claimed = store.read_staged(acks)
-    _, b, c, d, e = state.chain()
-    upsert = store.stage(VIEW, view_rows(state, impacted_leaves(claimed, b, c, d, e, distinct=False), run_ts),
-                         kind="upsert", key="e_id")
+    rows, scratch = impacted_view_rows(state, claimed, run_ts)
+    upsert = store.stage(VIEW, rows, kind="upsert", key="e_id")
+    for part in scratch:
+        store.discard(part)
     publish = [upsert, acks] if upsert.rows else [acks]
     if not upsert.rows:
         store.discard(upsert)
