@@ -51,3 +51,10 @@ def test_narrowed_cases(spark, scratch, entries, expected):
     state = setup(spark, scratch, entries)
     state.narrow_above_bytes, state._narrow = 0, None
     assert ids(chain_view.refresh(state, run_ts="2024-05-01 00:00:00").result) == expected
+
+
+def test_narrowed_cascade_matches_sql(spark, con):
+    from viewsmith.plans import chain_tables
+    state = narrowed(spark, "narrow-cascade")
+    targets = spark.createDataFrame([("chain_a", 1)], "table_name string, id bigint")
+    assert_same(chain_tables.delete_cascade(state, targets), con, chain_tables.CASCADE_FROM_ROOT_ONE_SQL)

@@ -39,29 +39,30 @@ def apply_value_updates(table: DataFrame, table_name: str, value_col: str, updat
     return changed, report
 
 
+def cascade_level(table: DataFrame, table_name: str, targets: DataFrame, removed_above: DataFrame | None,
+                  parent_key: str | None) -> DataFrame:
+    """``(table_name, id)`` of the rows of one level that a cascading delete removes:
+    the rows ``targets`` name at this level, and the rows whose parent key is an
+    id removed at the level above. Rows whose parent was already missing are not
+    touched."""
+    named = targets.where(F.col("table_name") == F.lit(table_name)).select("id")
+    here = table.join(named, "id", "left_semi").select("id")
+    if removed_above is not None and parent_key:
+        below = table.join(removed_above.select(F.col("id").alias(parent_key)), parent_key,
+                           "left_semi").select("id")
+        here = here.unionByName(below)
+    return here.distinct().select(F.lit(table_name).alias("table_name"), "id")
+
+
 def cascade(tables: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
-    """``(table_name, id)`` of every row removed by deleting ``targets``.
-
-    The named rows that exist are removed, then, level by level, every row whose
-    parent key is a removed id of the level above. Rows whose parent was already
-    missing are not touched. One semi-join per level, whatever the number of
-    targets. Each level's ids are de-duplicated, which also gives every level
-    one exchange that the deeper levels and the final union reuse instead of
-    recomputing the chain above them.
-    """
+    """``(table_name, id)`` of every row removed by deleting ``targets`` and all
+    their descendants, level by level from the root (one semi-join per level,
+    whatever the number of targets)."""
     removed = None
     parts = []
     for level in CHAIN_LEVELS:
-        table = tables[level.table]
-        named = (targets.where(F.col("table_name") == F.lit(level.table))
-                 .select(F.col("id").alias("id")))
-        here = table.join(named, "id", "left_semi").select("id")
-        if removed is not None and level.parent_key:
-            below = table.join(removed.withColumnRenamed("id", level.parent_key), level.parent_key,
-                               "left_semi").select("id")
-            here = here.unionByName(below)
-        removed = here.distinct()
-        parts.append(removed.select(F.lit(level.table).alias("table_name"), "id"))
+        removed = cascade_level(tables[level.table], level.table, targets, removed, level.parent_key)
+        parts.append(removed)
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

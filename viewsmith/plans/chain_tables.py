@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from viewsmith.functions.columns import now_text, run_stamp_utc, sql_with_naive_times
 from viewsmith.model import CHAIN_LEVELS, CHAIN_NAMES
 from viewsmith.operators import changelog as clog
-from viewsmith.operators.tables import apply_value_updates, cascade, max_key, sample_by_hash, value_updates
+from viewsmith.operators.tables import (apply_value_updates, cascade, cascade_level, max_key, sample_by_hash,
+                                        value_updates)
 from viewsmith.plans.chain_view import (DEFAULT_BATCH_SIZE, LOG_APPENDS, REPLAY_RUN_TS, ChainState)
 from viewsmith.session import default_partitions
 from viewsmith.sources.store import TableStore
@@ -128,19 +129,30 @@ def capture(state: ChainState, before: dict[str, DataFrame], run_ts: str | None
 def delete_cascade(state: ChainState, targets: DataFrame) -> DataFrame:
     """Delete ``targets`` (``table_name, id``) and all their descendants.
 
-    The removed keys are computed once and written as a report; each table that
-    loses rows is rewritten without them, and the report and the new table
-    versions are published in one commit. Nothing is logged and the view is
-    left alone: deletes do not propagate to it.
+    For large chain tables (see :meth:`ChainState.narrow`) each level's removed
+    ids are written before the next level is computed, so every step is one
+    semi-join against a set Spark sizes from its files; small tables are done
+    in one plan. Each table that loses rows is rewritten without them; the
+    report and the new table versions are published in one commit. Nothing is
+    logged and the view is left alone: deletes do not propagate to it.
     """
     store, spark = state.store, state.spark
     tables = {name: state.table(name) for name in CHAIN_NAMES}
-    report = store.stage("deleted_rows", cascade(tables, targets), kind="append",
-                         metrics=_per_table_counts("table_name"))
-    removed = store.read_staged(report)
-    publish = [report]
+    if state.narrow():
+        report, removed_above = [], None
+        for level in CHAIN_LEVELS:
+            rows = cascade_level(tables[level.table], level.table, targets, removed_above, level.parent_key)
+            report.append(store.stage("deleted_rows", rows, kind="append",
+                                      metrics=_per_table_counts("table_name")))
+            removed_above = store.read_staged(report[-1])
+        removed = spark.read.schema(report[0].schema).parquet(*[part.path for part in report])
+    else:
+        report = [store.stage("deleted_rows", cascade(tables, targets), kind="append",
+                              metrics=_per_table_counts("table_name"))]
+        removed = store.read_staged(report[0])
+    publish = list(report)
     for name, table in tables.items():
-        if report.metrics.get(name):
+        if sum(part.metrics.get(name) or 0 for part in report):
             gone = removed.where(F.col("table_name") == F.lit(name)).select("id")
             publish.append(store.stage(name, table.join(gone, "id", "left_anti"), kind="snapshot"))
     store.commit(publish)
