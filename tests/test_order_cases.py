@@ -168,3 +168,23 @@ def test_repeated_syncs_read_through_compaction_equal_the_join(spark):
     assert compacted.select(*keep).exceptAll(current.select(*keep)).count() == 0
     assert current.select(*keep).exceptAll(compacted.select(*keep)).count() == 0
     assert order_sync.sync(state, run_ts="2024-05-04 00:00:00").rows_written == 0
+
+
+def test_later_merges_are_keyed_upserts(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    write_tables(spark, scratch, {**tables(), "order_analytics": [
+        (1, 9, 4, "gone", "Nice", "pen", "food", 1, 1.0, dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 6))]})
+    state = OrderState(spark, scratch, store, given_target=True)
+    first = order_sync.sync_merge(state, run_ts="2024-05-01 00:00:00")
+    assert sorted(r.item_id for r in first.result.collect()) == [1, 2, 9]
+    # made-up change after the first merge: product 2 renamed
+    state.sources.overrides["products"] = spark.createDataFrame(
+        [(1, "lamp", "tech", OLD), (2, "shawl", "fashion", NEW)], "id bigint, name string, category string, "
+        "updated_at timestamp_ntz")
+    second = order_sync.sync_merge(state, run_ts="2024-05-02 00:00:00")
+    assert second.rows_written == 1 and second.run_id == 3
+    kinds = [e.kind for e in store.entries() if e.table_name == "order_analytics"]
+    assert kinds == ["snapshot", "upsert"]
+    rows = {r.item_id: r for r in second.result.collect()}
+    assert sorted(rows) == [1, 2, 9] and rows[2].product_name == "shawl" and rows[2].run_id == 3
+    assert rows[1].run_id == 2

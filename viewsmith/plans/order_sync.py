@@ -44,6 +44,8 @@ TARGET = ORDER_ANALYTICS.name
 # Commit properties holding the sync state.
 MARK = "sync_mark"
 RUN_ID = "sync_run_id"
+# Set once the target holds one row per line, so merges can be keyed upserts.
+COMPACTED = "target_compacted"
 
 
 class OrderState:
@@ -176,9 +178,11 @@ def sync_merge(state: OrderState, run_ts: str | None = None, run_id: int | None
     the same lines (all columns, unconditionally), new lines are added, and the
     rest of the compacted target is kept, including lines deleted at the source.
 
-    The run's lines are staged first; if there are none nothing is written.
-    Otherwise the merged target is staged as a new snapshot and committed with
-    the new mark, so readers switch to it only when it is complete.
+    The run's lines are staged first; if there are none nothing is written. The
+    first merge into a target compacts it and writes the merged rows as a new
+    snapshot; later merges publish only the run's lines as a keyed upsert of
+    that snapshot (merged on read, folded by :func:`compact`), so a run costs
+    its own size rather than the target's. Rows and mark are one commit.
     """
     run_ts = run_ts or now_text()
     run_id = run_id or state.next_run_id()
@@ -192,17 +196,22 @@ def sync_merge(state: OrderState, run_ts: str | None = None, run_id: int | None
     if delta.rows == 0:
         state.store.discard(delta)
         return SyncRun(state.spark.createDataFrame([], ORDER_ANALYTICS.schema), run_id, mark, mark, 0)
+    props = _run_properties(run_id, delta.metrics["new_mark"], run_ts, delta.rows)
     delta_rows = state.store.read_staged(delta)
+    if state.store.latest_property(COMPACTED):
+        upsert = state.store.stage(TARGET, delta_rows, kind="upsert", key="item_id")
+        state.store.commit([upsert, delta], properties=props)
+        return SyncRun(state.target(), run_id, mark, props[MARK], delta.rows)
     merged = ops.keyed_upsert(ops.compact_target(state.target()), delta_rows, "item_id")
     snapshot = state.store.stage(TARGET, merged, kind="snapshot")
-    props = _run_properties(run_id, delta.metrics["new_mark"], run_ts, delta.rows)
-    state.store.commit([snapshot, delta], properties=props)
+    state.store.commit([snapshot, delta], properties={**props, COMPACTED: True})
     return SyncRun(state.store.read_staged(snapshot), run_id, mark, props[MARK], delta.rows)
 
 
 def compact(state: OrderState) -> DataFrame:
     """Replace the target by its latest row per line, as one new snapshot."""
-    staged = state.store.write(TARGET, ops.compact_target(state.target()), kind="snapshot")
+    staged = state.store.stage(TARGET, ops.compact_target(state.target()), kind="snapshot")
+    state.store.commit([staged], properties={COMPACTED: True})
     return state.store.read_staged(staged)
 
 
