@@ -79,6 +79,13 @@ class Sources:
         self.overrides = dict(overrides or {})
         self._given: dict[str, DataFrame] = {}
 
+    def refresh(self) -> None:
+        """Forget the tables read so far, so the next read lists their files again
+        (for long-running jobs such as streams, once per micro-batch)."""
+        self._given.clear()
+        if self.store is not None:
+            self.store.entries(refresh=True)
+
     def given(self, name: str) -> DataFrame | None:
         """The table as found in the folder (read once; the given files do not change)."""
         if self.folder is None:

@@ -2,8 +2,9 @@
 orders, customers and products, and appended to the analytics target.
 
 Each micro-batch re-reads the three dimension tables as they stand when it runs
-and joins its lines to them (inner joins: a line whose order, customer or
-product is missing is dropped, as in the batch sync). The rows are appended
+and joins its lines to the rows of them it references (inner joins: a line
+whose order, customer or product is missing is dropped, as in the batch sync).
+The rows are appended
 through the store in a commit tagged with the batch id, so a replayed batch is
 applied once and a restarted query neither loses nor repeats lines.
 """
@@ -26,12 +27,23 @@ STREAM_COLUMNS = [c for c in ORDER_ANALYTICS.columns if c != "run_id"]
 
 def sync_line_batch(sources: Sources, store: TableStore, lines: DataFrame, batch_id: int,
                     query_name: str) -> int:
+    """Join one micro-batch of lines to the dimension tables as they stand now.
+
+    Only the orders, customers and products the batch references take part
+    (semi-joins against the batch's keys), so a batch never shuffles the
+    dimension tables whole. The batch is cached while it is used four times.
+    """
     txn = f"{query_name}:{batch_id}"
     if store.committed_txn(txn):
         return 0
-    joined = ops.order_lines(sources["shop_orders"], sources["customers"], lines, sources["products"])
-    rows = ops.to_target(joined, F.lit(batch_id), run_stamp_ntz(now_text()))
-    staged = store.stage(TARGET, rows, kind="append")
+    sources.refresh()
+    lines = lines.persist()
+    try:
+        joined = ops.lines_for_items(sources["shop_orders"], sources["customers"], lines, sources["products"])
+        rows = ops.to_target(joined, F.lit(batch_id), run_stamp_ntz(now_text()))
+        staged = store.stage(TARGET, rows, kind="append")
+    finally:
+        lines.unpersist()
     if staged.rows == 0:
         store.discard(staged)
         return 0

@@ -29,6 +29,7 @@ def apply_log_batch(state: ChainState, batch: DataFrame, batch_id: int, query_na
     txn = f"{query_name}:{batch_id}"
     if store.committed_txn(txn):
         return 0
+    state.sources.refresh()
     run_ts = now_text()
     pending = clog.dedup_log(batch.where(F.col("processed_at").isNull()))
     acks = store.stage(LOG_ACKS, pending.select("id", "source_table", "pk_id",
