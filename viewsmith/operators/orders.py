@@ -146,13 +146,21 @@ def keyed_upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
 def target_type_violations(lines: DataFrame) -> DataFrame:
     """``(item_id, column_name, rule)`` for values the target cannot store: a null
     in a NOT NULL column, or an unsigned 32-bit column out of range."""
-    checks = []
+    checks, failing = [], []
     for name in TARGET_NOT_NULL:
+        broken = F.col(name).isNull()
         rule = F.when(F.col(name).isNull(), F.lit("null"))
         if name in TARGET_UINT32:
-            rule = rule.when((F.col(name) < 0) | (F.col(name) > F.lit(UINT32_MAX)), F.lit("range"))
+            out_of_range = (F.col(name) < 0) | (F.col(name) > F.lit(UINT32_MAX))
+            rule = rule.when(out_of_range, F.lit("range"))
+            broken = broken | out_of_range
+        failing.append(broken)
         checks.append(F.struct(F.lit(name).alias("column_name"), rule.alias("rule")))
-    return (lines.select("item_id", F.explode(F.array(*checks)).alias("_c"))
+    any_failure = failing[0]
+    for cond in failing[1:]:
+        any_failure = any_failure | cond
+    # Only failing lines are exploded into one row per check.
+    return (lines.where(any_failure).select("item_id", F.explode(F.array(*checks)).alias("_c"))
             .select("item_id", "_c.column_name", "_c.rule")
             .where(F.col("rule").isNotNull()))
 
