@@ -417,25 +417,26 @@ def view_dropped_leaves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimate_share(pending: DataFrame, b: DataFrame, c: DataFrame, d: DataFrame, e: DataFrame,
-                   relative_sd: float = 0.01) -> DataFrame:
+                   relative_sd: float = 0.02) -> DataFrame:
     """One row ``(impacted, leaves, share)`` for the entries in ``pending``.
 
     The impacted set is estimated with HyperLogLog++ sketches merged across
-    partitions (no shuffle of leaf ids, no distinct); ``relative_sd`` 0.01 puts
-    a 5% error at five standard deviations. Leaves are counted exactly, which
-    Parquet answers from file metadata.
+    partitions (no shuffle of leaf ids, no distinct); ``relative_sd`` 0.02 puts
+    a 5% error at 2.5 standard deviations (about 99% of estimates fall inside),
+    with a sketch a quarter the size of a 1% one. Leaves are counted exactly.
     """
     reached = impacted_leaves(pending, b, c, d, e, distinct=False)
-    impacted = reached.agg(F.approx_count_distinct("e_id", relative_sd).cast("double").alias("impacted"))
-    leaves = e.agg(F.count(F.lit(1)).cast("double").alias("leaves"))
-    return leaves.select(
-        impacted.scalar().alias("impacted"), "leaves"
-    ).select("impacted", "leaves",
-             F.when(F.col("leaves") > 0, F.col("impacted") / F.col("leaves"))
-             .otherwise(F.lit(0.0)).alias("share"))
+    none = F.lit(None).cast("double")
+    impacted = reached.agg(F.approx_count_distinct("e_id", relative_sd).cast("double").alias("impacted"),
+                           none.alias("leaves"))
+    leaves = e.agg(none.alias("impacted"), F.count(F.lit(1)).cast("double").alias("leaves"))
+    both = impacted.unionByName(leaves).agg(F.max("impacted").alias("impacted"), F.max("leaves").alias("leaves"))
+    return both.select("impacted", "leaves",
+                       F.when(F.col("leaves") > 0, F.col("impacted") / F.col("leaves"))
+                       .otherwise(F.lit(0.0)).alias("share"))
 
 
-def impact_estimate(spark: SparkSession, folder: str, relative_sd: float = 0.01) -> DataFrame:
+def impact_estimate(spark: SparkSession, folder: str, relative_sd: float = 0.02) -> DataFrame:
     """One row: estimated leaves impacted by the pending log, leaves, and their ratio,
     to choose between an incremental refresh and a full rebuild."""
     src = _given(spark, folder)
