@@ -57,17 +57,19 @@ def test_first_run_is_a_full_load_then_nothing_changes(spark, scratch):
     assert state.mark() == first.mark_after
 
 
+@pytest.mark.parametrize("narrow_above", [None, 0])
 @pytest.mark.parametrize("changes,expected", [
     ({"customer_at": NEW}, [1, 2]),
     ({"product2_at": NEW}, [2]),
     ({"item1_at": MARK}, []),
     ({"item1_at": None, "product1_at": NEW}, [1]),
 ])
-def test_incremental_runs_pick_changed_lines(spark, scratch, changes, expected):
+def test_incremental_runs_pick_changed_lines(spark, scratch, changes, expected, narrow_above):
     store = TableStore(spark, f"{scratch}/store")
     # A previous run (run 1) left the mark at MARK.
     store.set_properties({order_sync.MARK: str(MARK), order_sync.RUN_ID: 1})
     state = state_at(spark, scratch, store, **changes)
+    state.narrow_above_bytes = narrow_above
     run = order_sync.sync(state, run_ts="2024-05-01 00:00:00")
     assert items(run.result) == expected
     assert run.run_id == 2
@@ -140,11 +142,12 @@ def test_cluster_writes_disjoint_sorted_files(spark, scratch):
     assert all(prev[1] < nxt[0] for prev, nxt in zip(ranges, ranges[1:]))
 
 
-def test_repeated_syncs_read_through_compaction_equal_the_join(spark):
+@pytest.mark.parametrize("narrow_above", [None, 0])
+def test_repeated_syncs_read_through_compaction_equal_the_join(spark, narrow_above):
     import os
     from helpers import data_dir
     folder = os.path.join(data_dir(), "sf0.01")
-    state = OrderState(spark, folder, TableStore.fresh(spark, "sync-invariant"))
+    state = OrderState(spark, folder, TableStore.fresh(spark, "sync-invariant"), narrow_above_bytes=narrow_above)
     first = order_sync.sync(state, run_ts="2024-05-01 00:00:00")
     assert first.rows_written > 0
     later = "2024-05-02 00:00:00"

@@ -32,7 +32,7 @@ from viewsmith.model import ORDER_ANALYTICS, TARGET_COLUMNS
 from viewsmith.operators import orders as ops
 from viewsmith.session import default_partitions
 from viewsmith.sources.store import TableStore
-from viewsmith.sources.tables import Sources
+from viewsmith.sources.tables import Sources, input_bytes
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,9 @@ log = logging.getLogger(__name__)
 REPLAY_RUN_TS = "2024-05-01 00:00:00"
 
 TARGET = ORDER_ANALYTICS.name
+# Above this size of order tables, incremental runs narrow the joins through
+# written candidate lines.
+NARROW_ABOVE_BYTES = 256 * 1024 * 1024
 # Commit properties holding the sync state.
 MARK = "sync_mark"
 RUN_ID = "sync_run_id"
@@ -56,11 +59,19 @@ class OrderState:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, store: TableStore,
-                 given_target: bool = False):
+                 given_target: bool = False, narrow_above_bytes: int | None = NARROW_ABOVE_BYTES):
         self.spark = spark
         self.store = store
         self.sources = Sources(spark, folder, store)
         self.given_target = given_target
+        self.narrow_above_bytes = narrow_above_bytes
+
+    def narrow(self) -> bool:
+        """Whether incremental runs should first write their candidate lines and
+        narrow the other tables to them: when the order tables' files exceed
+        ``narrow_above_bytes`` (None: never). Smaller tables use one plan."""
+        limit = self.narrow_above_bytes
+        return limit is not None and sum(input_bytes(t) for t in self.tables()) > limit
 
     def tables(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         s = self.sources
@@ -124,16 +135,17 @@ class SyncRun:
 def _lines(state: OrderState, mark: str, lookback: dt.timedelta | None = None) -> tuple[DataFrame, object]:
     """The run's changed lines, and the scratch files to discard afterwards.
 
-    An incremental run first writes the candidate lines (one scan of the lines
-    table against the changed key sets), so the joins that follow read a small
-    file instead of recomputing that scan for each table they narrow.
+    Over large tables an incremental run first writes the candidate lines (one
+    scan of the lines table against the changed key sets), so the joins that
+    follow read a small file instead of recomputing that scan for each table
+    they narrow. A first run, or small tables, use one plan: join, then filter.
     """
     read_from = mark
     if lookback:
         read_from = (dt.datetime.fromisoformat(mark) - lookback).strftime("%Y-%m-%d %H:%M:%S.%f")
     o, c, i, p = state.tables()
     m = F.lit(read_from).cast("timestamp_ntz")
-    if read_from <= EPOCH:
+    if read_from <= EPOCH or not state.narrow():
         return ops.sync_lines(o, c, i, p, m, incremental=False), None
     scratch = state.store.stage("sync_candidates", ops.changed_items(o, c, i, p, m), kind="append")
     lines = ops.sync_lines(o, c, i, p, m, candidates=state.store.read_staged(scratch))
