@@ -31,7 +31,7 @@ from viewsmith.operators.chain import (chain_denormalize, dropped_leaves, fanout
                                        impact_pairs, impacted_leaves, view_drift)
 from viewsmith.session import default_partitions
 from viewsmith.sources.store import TableStore
-from viewsmith.sources.tables import Sources, input_bytes
+from viewsmith.sources.tables import Sources, larger_than
 
 log = logging.getLogger(__name__)
 
@@ -76,9 +76,7 @@ class ChainState:
         key sets: when the chain tables' files exceed ``narrow_above_bytes``
         (None: never). Checked once, from file sizes."""
         if self._narrow is None:
-            limit = self.narrow_above_bytes
-            self._narrow = limit is not None and sum(
-                input_bytes(t) for t in self.chain()) > limit
+            self._narrow = larger_than(list(self.chain()), self.narrow_above_bytes)
         return self._narrow
 
     def maybe_compact(self) -> None:

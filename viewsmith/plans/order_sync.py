@@ -32,7 +32,7 @@ from viewsmith.model import ORDER_ANALYTICS, TARGET_COLUMNS
 from viewsmith.operators import orders as ops
 from viewsmith.session import default_partitions
 from viewsmith.sources.store import TableStore
-from viewsmith.sources.tables import Sources, input_bytes
+from viewsmith.sources.tables import Sources, larger_than
 
 log = logging.getLogger(__name__)
 
@@ -70,8 +70,7 @@ class OrderState:
         """Whether incremental runs should first write their candidate lines and
         narrow the other tables to them: when the order tables' files exceed
         ``narrow_above_bytes`` (None: never). Smaller tables use one plan."""
-        limit = self.narrow_above_bytes
-        return limit is not None and sum(input_bytes(t) for t in self.tables()) > limit
+        return larger_than(list(self.tables()), self.narrow_above_bytes)
 
     def tables(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         s = self.sources

@@ -28,8 +28,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` reads (0 when it reads none or sizes are unknown)."""
+def input_bytes(df: DataFrame, stop_above: int | None = None) -> int:
+    """Total size of the files ``df`` reads (0 when it reads none or sizes are
+    unknown). With ``stop_above`` the sum stops once it passes that size, so a
+    table of very many files costs only the few lookups that decide."""
     spark = df.sparkSession
     try:
         jvm = spark._jvm
@@ -38,11 +40,25 @@ def input_bytes(df: DataFrame) -> int:
         for name in df.inputFiles():
             path = jvm.org.apache.hadoop.fs.Path(name)
             total += path.getFileSystem(conf).getFileStatus(path).getLen()
+            if stop_above is not None and total > stop_above:
+                break
         return total
     except Exception:
         return 0
 
 
+def larger_than(tables: list[DataFrame], limit: int | None) -> bool:
+    """Whether the tables' files together exceed ``limit`` bytes (never, for None)."""
+    if limit is None:
+        return False
+    total = 0
+    for table in tables:
+        total += input_bytes(table, stop_above=limit - total)
+        if total > limit:
+            return True
+    return False
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, *, properties: Mapping[str, str] | None = None,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
