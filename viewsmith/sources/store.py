@@ -52,6 +52,7 @@ class CommitEntry(NamedTuple):
     committed_at: str
     properties: dict | None = None
     rows: int | None = None
+    schema: str | None = None
 
 
 @dataclass
@@ -201,7 +202,8 @@ class TableStore:
             return None
         seq = max((e.seq for e in self.entries()), default=0) + 1
         now = dt.datetime.now(dt.timezone.utc).isoformat()
-        records = [CommitEntry(seq, i, s.table, s.kind, s.path, s.key, txn, now, properties, s.rows)
+        records = [CommitEntry(seq, i, s.table, s.kind, s.path, s.key, txn, now, properties, s.rows,
+                               s.schema.json() if s.schema is not None else None)
                    for i, s in enumerate(staged)]
         self._write_commit(seq, [json.dumps(r._asdict()) for r in records])
         if self._entries is not None:
@@ -275,6 +277,8 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         start = max((i for i, e in enumerate(entries) if e.kind == "snapshot"), default=None)
         base_entries = entries[start:] if start is not None else entries
+        if schema is None and entries[-1].schema:
+            schema = T.StructType.fromJson(json.loads(entries[-1].schema))
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         if start is not None:
             base = None
