@@ -33,6 +33,7 @@ CASES = {
     "top_fanout_keys": (checks.top_fanout_keys, checks.TOP_FANOUT_SQL, ()),
     "order_denormalize": (order_sync.order_denormalize, order_sync.DENORMALIZED_LINES_SQL, ()),
     "watermark_sync": (order_sync.watermark_sync, order_sync.FIRST_SYNC_ROWS_SQL, ()),
+    "incremental_sync": (order_sync.incremental_sync, order_sync.INCREMENTAL_SYNC_ROWS_SQL, ()),
     "sync_upsert": (order_sync.sync_upsert, order_sync.MERGED_TARGET_SQL, ()),
     "compact_analytics": (order_sync.compact_analytics, order_sync.COMPACTED_TARGET_SQL, ()),
     "compact_analytics_reference_key": (order_sync.compact_analytics_reference_key,

@@ -263,6 +263,19 @@ def watermark_sync(spark: SparkSession, folder: str, store: TableStore | None =
     return sync(state, run_ts, run_id).result
 
 
+# A mark inside the given data, for replaying an incremental run.
+REPLAY_MARK = "2024-04-20 00:00:00"
+
+
+def incremental_sync(spark: SparkSession, folder: str, store: TableStore | None = None,
+                     mark: str = REPLAY_MARK, run_ts: str | None = REPLAY_RUN_TS) -> DataFrame:
+    """One sync run that starts from a stored ``mark`` (an earlier run's), over
+    the tables in ``folder``; returns the rows it appended."""
+    state = OrderState(spark, folder, store or TableStore.fresh(spark, "incremental_sync"))
+    state.set_mark(mark)
+    return sync(state, run_ts).result
+
+
 def sync_upsert(spark: SparkSession, folder: str, store: TableStore | None = None,
                 run_ts: str | None = REPLAY_RUN_TS, run_id: int | None = None) -> DataFrame:
     """Merge one sync run into the folder's analytics target by line key; returns
@@ -356,6 +369,9 @@ WHERE o.updated_at > TIMESTAMP '{mark}' OR c.updated_at > TIMESTAMP '{mark}'
 FIRST_SYNC_ROWS_SQL = (_TARGET_SELECT.format(run_id=1, run_ts=REPLAY_RUN_TS) + _LINES_FROM
                        + _CHANGED_AFTER.format(mark=EPOCH))
 
+INCREMENTAL_SYNC_ROWS_SQL = (_TARGET_SELECT.format(run_id=1, run_ts=REPLAY_RUN_TS) + _LINES_FROM
+                             + _CHANGED_AFTER.format(mark=REPLAY_MARK))
+
 MERGED_TARGET_SQL = f"""
 WITH delta AS ({_TARGET_SELECT.format(run_id="(SELECT max(run_id) + 1 FROM order_analytics)",
                                       run_ts=REPLAY_RUN_TS)} {_LINES_FROM} {_CHANGED_AFTER.format(mark=EPOCH)}),
