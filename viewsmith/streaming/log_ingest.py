@@ -70,10 +70,16 @@ def counts_stream(spark: SparkSession, log_path: str, store: TableStore, checkpo
 VOLUME = "hourly_volume"
 
 
+# Upserts of the volume table folded into a snapshot after this many.
+COMPACT_EVERY = 64
+
+
 def _publish_volume(store: TableStore, rows: DataFrame, batch_id: int, query_name: str) -> None:
     txn = f"{query_name}:{batch_id}"
     if not store.committed_txn(txn):
         store.write(VOLUME, rows, kind="upsert", key="_window_key", txn=txn, skip_empty=True)
+        if store.deltas_since_snapshot(VOLUME)[0] >= COMPACT_EVERY:
+            store.compact(VOLUME)
 
 
 def volume_stream(spark: SparkSession, log_path: str, store: TableStore, checkpoint: str,
