@@ -235,7 +235,7 @@ def drain(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str |
     the view rows of every leaf impacted by any pending entry. The job therefore
     claims all pending entries at once, computes their impact in one pass, and
     publishes the upsert with all acknowledgements in one commit. Entries that
-    arrive meanwhile are picked up by the next round; it stops when a round
+    arrive meanwhile are picked up by the next pass; it stops when a pass
     finds nothing pending. ``details["per_batch"]`` reports entries and rows per
     batch of ``batch_size`` (computed only when read).
     """
@@ -270,7 +270,7 @@ def drain(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str |
         claimed_parts.append(acks)
         total_entries += acks.rows
         total_rows += upsert.rows
-        log.info("drain round processed %d entries, upserted %d view rows", acks.rows, upsert.rows)
+        log.info("drain pass processed %d entries, upserted %d view rows", acks.rows, upsert.rows)
     if written:
         result = spark.read.schema(written[0].schema).parquet(*[w.path for w in written])
         if len(written) > 1:
