@@ -25,3 +25,13 @@ def test_jobs_from_the_command_line(spark, scratch, capsys):
     assert again["rows_written"] == 0 and again["mark_after"] == first["mark_after"]
     checked = run(capsys, "check-log", "--sources", sources, "--store", f"{scratch}/checks")
     assert {v["rule"] for v in checked["violations"]} <= {"duplicate_key", "bad_value", "null_value"}
+
+
+def test_catch_up_merge_and_compact_from_the_command_line(spark, scratch, capsys):
+    sources = os.path.join(data_dir(), "sf0.001")
+    caught = run(capsys, "catch-up", "--sources", sources, "--store", f"{scratch}/view")
+    assert caught["entries"] > 0 and caught["rows_written"] > 0
+    assert run(capsys, "catch-up", "--sources", sources, "--store", f"{scratch}/view")["entries"] == 0
+    merged = run(capsys, "sync-merge", "--sources", sources, "--store", f"{scratch}/target")
+    assert merged["rows_written"] > 0 and merged["run_id"] > 1
+    assert run(capsys, "compact", "--sources", sources, "--store", f"{scratch}/target") == {"job": "compact"}
