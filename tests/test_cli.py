@@ -35,3 +35,11 @@ def test_catch_up_merge_and_compact_from_the_command_line(spark, scratch, capsys
     merged = run(capsys, "sync-merge", "--sources", sources, "--store", f"{scratch}/target")
     assert merged["rows_written"] > 0 and merged["run_id"] > 1
     assert run(capsys, "compact", "--sources", sources, "--store", f"{scratch}/target") == {"job": "compact"}
+
+
+def test_stream_view_from_the_command_line(spark, scratch, capsys):
+    sources = os.path.join(data_dir(), "sf0.001")
+    assert run(capsys, "stream-view", "--sources", sources, "--store", f"{scratch}/view") == {"job": "stream-view"}
+    from viewsmith.plans.chain_view import VIEW
+    from viewsmith.sources.store import TableStore
+    assert TableStore(spark, f"{scratch}/view").read(VIEW).count() > 0
