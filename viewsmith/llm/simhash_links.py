@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewsmith.llm.components import connected_components, smallest_reachable
-from viewsmith.llm.tables import written
+from viewsmith.llm.tables import grouped, whole_groups, written
 from viewsmith.sources.tables import read_table
 
 BITS = 64
@@ -150,29 +150,15 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     """Links ``(a, b)`` that join all distinct ``fingerprint`` values within ``distance``
     bits, directly or over other links; at most one per value and pair of blocks."""
     def search(batches):
-        """Whole buckets arrive one after the other; the last one of a batch may go on."""
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            keys = held["bucket"].to_numpy()
-            done = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if done:
-                yield links(keys[:done], held["fingerprint"].to_numpy()[:done])
-                held = held.slice(done)
-        if held is not None and held.num_rows:
-            yield links(held["bucket"].to_numpy(), held["fingerprint"].to_numpy())
-
-    def links(bucket, codes):
-        a, b = bucket_links(bucket, codes.view(np.uint64), distance)
-        return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+        for table in whole_groups(batches, "bucket"):
+            a, b = bucket_links(table["bucket"].to_numpy(), table["fingerprint"].to_numpy().view(np.uint64), distance)
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
     keys = F.array(*[F.struct(F.lit(i).alias("pair"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
                      for i, mask in enumerate(block_masks(distance))])
     buckets = (prints.select("fingerprint", F.explode(keys).alias("key"))
                .select("fingerprint", F.xxhash64("key.pair", "key.bits").alias("bucket")))
-    return (buckets.repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(search, "a bigint, b bigint"))
+    return grouped(buckets, "bucket").mapInArrow(search, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
@@ -195,6 +181,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_first(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """The document with the smallest doc_id of each near-duplicate group, all columns
+    unchanged. Of rows with equal doc_id one stays; a null doc_id counts as the hash of
+    the text."""
+    packed = docs.select(F.struct(*docs.columns).alias("row"), "text",
+                         F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"))
+    groups = near_duplicates(packed.select("doc_id", "text"), shingle, distance)
+    first = written(groups.where("doc_id = component_id").select("doc_id").distinct(), "first-documents")
+    return packed.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document of ``documents``: three-word shingles,
     up to three differing bits, fingerprints as 16 hexadecimal digits."""

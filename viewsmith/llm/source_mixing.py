@@ -77,7 +77,11 @@ def mix(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: int = SEED
     return repeated.withColumn("place", place).repartition("place").sortWithinPartitions("place").select("row.*")
 
 
+def mix_tempered(docs: DataFrame) -> DataFrame:
+    """:func:`mix` to :func:`tempered_weights`."""
+    return mix(docs, written(tempered_weights(docs), "source-weights"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """``documents`` mixed to tempered source weights, about as long as before."""
-    docs = read_table(spark, folder, "documents")
-    return mix(docs, written(tempered_weights(docs), "source-weights"))
+    return mix_tempered(read_table(spark, folder, "documents"))

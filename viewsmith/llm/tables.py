@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from viewsmith.session import work_root
@@ -18,3 +21,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_root(df.sparkSession)}/viewsmith/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def grouped(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with all rows of a key in one partition, one after the other."""
+    return df.repartition(key).sortWithinPartitions(key)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables of whole groups from a partition that :func:`grouped` made: many small
+    groups at once, or a large one. ``key`` is a BIGINT without nulls."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        keys = held[key].to_numpy()
+        done = int(np.searchsorted(keys, keys[-1]))
+        if done:
+            yield held.slice(0, done)
+            held = held.slice(done)
+    if held is not None:
+        yield held
