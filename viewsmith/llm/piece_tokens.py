@@ -25,17 +25,18 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewsmith.sources.tables import read_table
 
 NEVER = math.inf
 MARK = "▁"  # stands for a space in pieces
-REMEMBERED = 400_000  # words kept for reuse by a worker, twice
+REMEMBERED = 200_000  # pairs of pieces, and twice as many words, that a worker keeps for reuse
 LONGEST_REMEMBERED = 64  # characters
+ROWS_AT_ONCE = 200
 
 
 class PieceEncoder:
@@ -59,6 +60,7 @@ class PieceEncoder:
         self.shorter = {piece: self.next_shorter(piece) for piece in self.ids}
         self.words: dict[str, bytes | None] = {}
         self.older_words: dict[str, bytes | None] = {}
+        self.pairs: dict[tuple[str, str], bool] = {}
         self.made_of: dict[str, tuple[str, str]] = {}
 
     def next_shorter(self, piece: str) -> str | None:
@@ -85,9 +87,17 @@ class PieceEncoder:
         return self.made_of[piece]
 
     def may_follow(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces yields these two again.
+        """Whether merging the characters of both pieces yields these two again."""
+        pair = left, right
+        found = self.pairs.get(pair)
+        if found is None:
+            if len(self.pairs) >= REMEMBERED:
+                self.pairs.clear()
+            found = self.pairs[pair] = self.stay_apart(left, right)
+        return found
 
-        The merges at the seam are taken back, the latest first. The pieces that then
+    def stay_apart(self, left: str, right: str) -> bool:
+        """The merges at the seam are taken back, the latest first. The pieces that then
         meet there were neighbours until that merge, so the two stay apart only if
         merging them would have come later. Of equal merges the left one comes first.
         """
@@ -181,26 +191,26 @@ def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encoded(text: Column, model: bytes) -> Column:
-    """Ids (ARRAY<INT>) of a column of texts, closed by the model's end id. Null and
-    empty texts have the end id only."""
-    @F.pandas_udf("array<int>")
-    def of(texts: pd.Series) -> pd.Series:
+def tokenize(docs: DataFrame, model: bytes, decode: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` (ARRAY<INT>, closed by the model's end id) of every row of
+    ``docs``, and with ``decode`` also ``decoded``, the text that the ids stand for.
+    Null and empty texts have the end id only. Other columns are ignored."""
+    def encode(batches):
         pieces = encoder(model)
-        end = pieces.model.eos_id()
-        return pd.Series([np.append(pieces.encode(x or ""), np.int32(end)) for x in texts])
-
-    return of.asNondeterministic()(text)  # so that no later column encodes again
-
-
-def decoded(ids: Column, model: bytes) -> Column:
-    """Texts that a column of ids stands for; begin and end ids are silent."""
-    @F.pandas_udf("string")
-    def of(sequences: pd.Series) -> pd.Series:
-        decode = encoder(model).model.decode
-        return pd.Series([None if x is None else decode(x.tolist()) for x in sequences], dtype=object)
-
-    return of(ids)
+        end = np.array([pieces.model.eos_id()], "i4")
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                ids = [np.append(pieces.encode(x or ""), end) for x in rows["text"].to_pylist()]
+                offsets = np.cumsum([0, *map(len, ids)], dtype="i4")
+                columns = [rows["doc_id"], pa.ListArray.from_arrays(offsets, np.concatenate(ids))]
+                if decode:
+                    columns.append(pa.array([pieces.model.decode(x.tolist()) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][:len(columns)])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, ids array<int>" + ", decoded string" * decode)
 
 
 def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
@@ -209,17 +219,10 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
         return file.read()
 
 
-def tokenize(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id`` and ``ids`` of every row of ``docs``; its other columns are ignored."""
-    return docs.select("doc_id", encoded(F.col("text"), model).alias("ids"))
-
-
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every text of ``documents`` encoded and decoded: number of ids, and digests of the
     ids and of the decoded text."""
-    model = read_model()
-    ids = tokenize(read_table(spark, folder, "documents"), model)
-    both = ids.select("doc_id", "ids", decoded(F.col("ids"), model).alias("decoded"))
+    both = tokenize(read_table(spark, folder, "documents"), read_model(), decode=True)
     spelled = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     return both.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                        F.sha2(spelled, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
