@@ -4,10 +4,11 @@ a restart from the checkpoint in between; the result must equal the batch answer
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from helpers import data_dir, duck, sql_rows, spark_rows
 from viewsmith.plans import chain_view, change_log, order_sync
-from viewsmith.plans.chain_view import ChainState
+from viewsmith.plans.chain_view import CHAIN_NAMES, ChainState
 from viewsmith.sources.store import TableStore
 from viewsmith.sources.tables import Sources
 from viewsmith.streaming import log_ingest, order_stream, view_maintenance
@@ -103,3 +104,50 @@ def test_order_stream_each_line_once(spark, scratch):
     con = duck(os.path.join(data_dir(), SF))
     sql = f"SELECT * EXCLUDE (run_id) FROM ({order_sync.FIRST_SYNC_ROWS_SQL})"
     assert spark_rows(got, drop=("synced_at",)) == sql_rows(con, sql, drop=("synced_at",))
+
+
+@pytest.mark.parametrize("stream, table", [
+    (view_maintenance.stream_view_maintenance, "change_triggers"),
+    (log_ingest.stream_dedup_change_log, "change_triggers"),
+    (log_ingest.stream_change_counts, "change_triggers"),
+    (log_ingest.stream_log_volume, "change_triggers"),
+    (order_stream.stream_order_sync, "order_items"),
+])
+def test_streams_read_a_table_that_is_a_folder_of_part_files(spark, scratch, stream, table):
+    given = os.path.join(data_dir(), "sf0.001")
+    for name in ("customers", "products", "shop_orders", "order_items", "change_triggers", *CHAIN_NAMES):
+        if name == table:
+            spark.read.parquet(f"{given}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+        else:
+            os.symlink(f"{given}/{name}.parquet", f"{scratch}/{name}.parquet")
+    rows = spark_rows(stream(spark, scratch), drop=("synced_at",))
+    assert rows and rows == spark_rows(stream(spark, given), drop=("synced_at",))
+
+
+def test_hourly_volume_counts_entries_that_arrive_newest_first(spark, scratch):
+    rows = pq.read_table(os.path.join(data_dir(), SF, "change_triggers.parquet")).sort_by([("created_at", "descending")])
+    log_dir = f"{scratch}/change_triggers.parquet"
+    os.makedirs(log_dir)
+    size = -(-rows.num_rows // 6)
+    for i in range(6):
+        path = f"{log_dir}/part-{i}.parquet"
+        pq.write_table(rows.slice(i * size, size), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = log_ingest.stream_log_volume(spark, scratch, max_files_per_trigger=1)
+    assert spark_rows(got) == sql_rows(duck(os.path.join(data_dir(), SF)), change_log.HOURLY_VOLUME_SQL)
+
+
+def test_a_new_checkpoint_on_the_same_store_loses_no_entry(spark, scratch):
+    log_dir = f"{scratch}/log"
+    files = split("change_triggers", log_dir, 2)
+    hide(files[1:])
+    store = TableStore(spark, f"{scratch}/store")
+    state = ChainState(spark, os.path.join(data_dir(), SF), store)
+    view_maintenance.maintain_view(state, log_dir, f"{scratch}/first")
+    hide(files[:1])
+    arrive(files[1:])
+    view_maintenance.maintain_view(state, log_dir, f"{scratch}/second")
+    store.entries(refresh=True)
+    con = duck(os.path.join(data_dir(), SF))
+    assert (spark_rows(state.view(), drop=("synced_at",))
+            == sql_rows(con, chain_view.DRAINED_ROWS_SQL, drop=("synced_at",)))

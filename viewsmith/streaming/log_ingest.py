@@ -2,10 +2,8 @@
 
 Deduplication keeps the ids seen so far in the streaming state store, keyed and
 partitioned by id, so a copy arriving in a later micro-batch, or after a restart,
-is still recognised. Without a bound on how late a copy can arrive this state
-holds every id ever seen; give ``within`` (a lateness bound on ``created_at``)
-to let the watermark expire old ids. For large state use the RocksDB state
-store provider.
+is still recognised. A copy may arrive at any time, so this state holds every id
+ever seen. The streams keep it in RocksDB, on the executors' disks.
 """
 
 from __future__ import annotations
@@ -15,35 +13,29 @@ from pyspark.sql import functions as F
 
 from viewsmith.model import CHANGE_TRIGGERS, LOG_COLUMNS
 from viewsmith.sources.store import TableStore
-from viewsmith.sources.tables import table_path
-from viewsmith.streaming import file_stream, run_query
+from viewsmith.streaming import batch_tag, file_stream, keep_state_on_disk, run_query, table_files
 
 COUNTS = "change_counts"
 
 
-def _first_deliveries(stream: DataFrame, within: str | None) -> DataFrame:
-    if within:
-        return stream.withWatermark("created_at", within).dropDuplicatesWithinWatermark(["id"])
-    return stream.dropDuplicates(["id"])
-
-
 def dedup_stream(spark: SparkSession, log_path: str, output: str, checkpoint: str,
-                 glob: str | None = None, within: str | None = None, available_now: bool = True,
+                 glob: str | None = None, available_now: bool = True,
                  max_files_per_trigger: int | None = None):
     """Append the first delivery of each entry id to Parquet files under ``output``.
 
     The file sink records committed batches in its own log, so a restarted query
     neither loses nor repeats rows.
     """
+    keep_state_on_disk(spark)
     stream = file_stream(spark, log_path, CHANGE_TRIGGERS.schema, glob, max_files_per_trigger)
-    writer = (_first_deliveries(stream, within).select(*LOG_COLUMNS).writeStream
+    writer = (stream.dropDuplicates(["id"]).select(*LOG_COLUMNS).writeStream
               .format("parquet").option("path", output).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     return run_query(writer, available_now)
 
 
-def _publish_counts(store: TableStore, counts: DataFrame, batch_id: int, query_name: str) -> None:
-    txn = f"{query_name}:{batch_id}"
+def _publish_counts(store: TableStore, counts: DataFrame, batch_id: int) -> None:
+    txn = batch_tag(counts, batch_id)
     if not store.committed_txn(txn):
         store.write(COUNTS, counts, kind="snapshot", txn=txn)
 
@@ -57,44 +49,37 @@ def counts_stream(spark: SparkSession, log_path: str, store: TableStore, checkpo
     streaming aggregation, both kept in the checkpoint; each micro-batch publishes
     the complete counts as a new snapshot, so replays leave them unchanged.
     """
+    keep_state_on_disk(spark)
     stream = file_stream(spark, log_path, CHANGE_TRIGGERS.schema, glob, max_files_per_trigger)
     counts = (stream.dropDuplicates(["id"]).groupBy("source_table", "op").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count(F.when(F.col("processed_at").isNull(), F.lit(1))).alias("pending")))
     writer = (counts.writeStream.outputMode("complete").queryName(query_name)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: _publish_counts(store, df, batch_id, query_name)))
+              .foreachBatch(lambda df, batch_id: _publish_counts(store, df, batch_id)))
     return run_query(writer, available_now)
 
 
 VOLUME = "hourly_volume"
 
 
-# Upserts of the volume table folded into a snapshot after this many.
-COMPACT_EVERY = 64
-
-
-def _publish_volume(store: TableStore, rows: DataFrame, batch_id: int, query_name: str) -> None:
-    txn = f"{query_name}:{batch_id}"
+def _publish_volume(store: TableStore, rows: DataFrame, batch_id: int) -> None:
+    txn = batch_tag(rows, batch_id)
     if not store.committed_txn(txn):
         store.write(VOLUME, rows, kind="upsert", key="_window_key", txn=txn, skip_empty=True)
-        if store.deltas_since_snapshot(VOLUME)[0] >= COMPACT_EVERY:
-            store.compact(VOLUME)
 
 
 def volume_stream(spark: SparkSession, log_path: str, store: TableStore, checkpoint: str,
-                  lateness: str = "6 hours", glob: str | None = None, available_now: bool = True,
+                  glob: str | None = None, available_now: bool = True,
                   max_files_per_trigger: int | None = None, query_name: str = "hourly_volume"):
     """Entries per hour of ``created_at`` and table name, as a windowed stream.
 
-    The watermark lets each hour's state be dropped once entries more than
-    ``lateness`` older than the newest seen can no longer arrive; entries later
-    than that are not counted. Repeated deliveries are dropped within the same
-    watermark. Each micro-batch upserts the windows it changed (update mode).
+    Every entry counts, however late it arrives, and repeated deliveries count once.
+    Each micro-batch upserts the windows it changed (update mode).
     """
+    keep_state_on_disk(spark)
     stream = file_stream(spark, log_path, CHANGE_TRIGGERS.schema, glob, max_files_per_trigger)
-    timed = stream.withWatermark("created_at", lateness)
-    counts = (timed.dropDuplicatesWithinWatermark(["id"])
+    counts = (stream.dropDuplicates(["id"])
               .groupBy(F.window("created_at", "1 hour"), "source_table")
               .agg(F.count(F.lit(1)).alias("entries")))
     rows = counts.select(
@@ -104,7 +89,7 @@ def volume_stream(spark: SparkSession, log_path: str, store: TableStore, checkpo
         .alias("_window_key"))
     writer = (rows.writeStream.outputMode("update").queryName(query_name)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: _publish_volume(store, df, batch_id, query_name)))
+              .foreachBatch(lambda df, batch_id: _publish_volume(store, df, batch_id)))
     return run_query(writer, available_now)
 
 
@@ -112,8 +97,8 @@ def stream_log_volume(spark: SparkSession, folder: str, store: TableStore | None
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the folder's log into hourly volumes per table name; returns them."""
     store = store or TableStore.fresh(spark, "stream_log_volume")
-    volume_stream(spark, folder, store, f"{store.root}/checkpoints/volume",
-                  glob=table_path("", "change_triggers").lstrip("/"),
+    path, glob = table_files(spark, folder, "change_triggers")
+    volume_stream(spark, path, store, f"{store.root}/checkpoints/volume", glob=glob,
                   max_files_per_trigger=max_files_per_trigger)
     store.entries(refresh=True)
     schema = "window_start timestamp, window_end timestamp, source_table string, entries bigint"
@@ -127,8 +112,8 @@ def stream_dedup_change_log(spark: SparkSession, folder: str, store: TableStore
     """Stream the folder's log through deduplication; returns the first deliveries."""
     store = store or TableStore.fresh(spark, "stream_dedup_change_log")
     output = f"{store.root}/streams/dedup_output"
-    dedup_stream(spark, folder, output, f"{store.root}/checkpoints/dedup",
-                 glob=table_path("", "change_triggers").lstrip("/"),
+    path, glob = table_files(spark, folder, "change_triggers")
+    dedup_stream(spark, path, output, f"{store.root}/checkpoints/dedup", glob=glob,
                  max_files_per_trigger=max_files_per_trigger)
     return spark.read.schema(CHANGE_TRIGGERS.schema).parquet(output)
 
@@ -137,8 +122,8 @@ def stream_change_counts(spark: SparkSession, folder: str, store: TableStore | N
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the folder's log into running counts; returns the final counts."""
     store = store or TableStore.fresh(spark, "stream_change_counts")
-    counts_stream(spark, folder, store, f"{store.root}/checkpoints/counts",
-                  glob=table_path("", "change_triggers").lstrip("/"),
+    path, glob = table_files(spark, folder, "change_triggers")
+    counts_stream(spark, path, store, f"{store.root}/checkpoints/counts", glob=glob,
                   max_files_per_trigger=max_files_per_trigger)
     store.entries(refresh=True)
     return store.read(COUNTS, schema="source_table string, op string, entries bigint, pending bigint")

@@ -18,22 +18,21 @@ from viewsmith.functions.columns import now_text, run_stamp_ntz
 from viewsmith.model import ORDER_ANALYTICS, ORDER_ITEMS
 from viewsmith.operators import orders as ops
 from viewsmith.sources.store import TableStore
-from viewsmith.sources.tables import Sources, table_path
-from viewsmith.streaming import file_stream, run_query
+from viewsmith.sources.tables import Sources
+from viewsmith.streaming import batch_tag, file_stream, run_query, table_files
 
 TARGET = ORDER_ANALYTICS.name
 STREAM_COLUMNS = [c for c in ORDER_ANALYTICS.columns if c != "run_id"]
 
 
-def sync_line_batch(sources: Sources, store: TableStore, lines: DataFrame, batch_id: int,
-                    query_name: str) -> int:
+def sync_line_batch(sources: Sources, store: TableStore, lines: DataFrame, batch_id: int) -> int:
     """Join one micro-batch of lines to the dimension tables as they stand now.
 
     Only the orders, customers and products the batch references take part
     (semi-joins against the batch's keys), so a batch never shuffles the
     dimension tables whole. The batch is cached while it is used four times.
     """
-    txn = f"{query_name}:{batch_id}"
+    txn = batch_tag(lines, batch_id)
     if store.committed_txn(txn):
         return 0
     sources.refresh()
@@ -57,7 +56,7 @@ def order_sync_stream(sources: Sources, store: TableStore, items_path: str, chec
     """Start (or resume) the order sync stream over the line files under ``items_path``."""
     stream = file_stream(sources.spark, items_path, ORDER_ITEMS.schema, glob, max_files_per_trigger)
     writer = (stream.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: sync_line_batch(sources, store, df, batch_id, query_name)))
+              .foreachBatch(lambda df, batch_id: sync_line_batch(sources, store, df, batch_id)))
     return run_query(writer, available_now)
 
 
@@ -65,8 +64,9 @@ def stream_order_sync(spark: SparkSession, folder: str, store: TableStore | None
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the folder's order lines into a fresh target; returns the rows appended."""
     store = store or TableStore.fresh(spark, "stream_order_sync")
-    order_sync_stream(Sources(spark, folder), store, folder, f"{store.root}/checkpoints/order_sync",
-                      glob=table_path("", "order_items").lstrip("/"),
+    path, glob = table_files(spark, folder, "order_items")
+    order_sync_stream(Sources(spark, folder), store, path, f"{store.root}/checkpoints/order_sync",
+                      glob=glob,
                       max_files_per_trigger=max_files_per_trigger)
     store.entries(refresh=True)
     return store.read(TARGET, schema=ORDER_ANALYTICS.schema).select(*STREAM_COLUMNS)

@@ -19,14 +19,13 @@ from viewsmith.model import CHANGE_TRIGGERS, MV_JOINED
 from viewsmith.operators import changelog as clog
 from viewsmith.plans.chain_view import LOG_ACKS, VIEW, ChainState, impacted_view_rows
 from viewsmith.sources.store import TableStore
-from viewsmith.sources.tables import table_path
-from viewsmith.streaming import file_stream, run_query
+from viewsmith.streaming import batch_tag, file_stream, run_query, table_files
 
 
-def apply_log_batch(state: ChainState, batch: DataFrame, batch_id: int, query_name: str) -> int:
+def apply_log_batch(state: ChainState, batch: DataFrame, batch_id: int) -> int:
     """Refresh the view for one micro-batch of log entries; returns rows upserted."""
     store = state.store
-    txn = f"{query_name}:{batch_id}"
+    txn = batch_tag(batch, batch_id)
     if store.committed_txn(txn):
         return 0
     state.sources.refresh()
@@ -46,7 +45,6 @@ def apply_log_batch(state: ChainState, batch: DataFrame, batch_id: int, query_na
     if not upsert.rows:
         store.discard(upsert)
     store.commit(publish, txn=txn)
-    state.maybe_compact()
     return upsert.rows
 
 
@@ -57,7 +55,7 @@ def maintain_view(state: ChainState, log_path: str, checkpoint: str, glob: str |
     stream = file_stream(state.spark, log_path, CHANGE_TRIGGERS.schema, glob, max_files_per_trigger)
     writer = (stream.writeStream.queryName(query_name)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_log_batch(state, df, batch_id, query_name)))
+              .foreachBatch(lambda df, batch_id: apply_log_batch(state, df, batch_id)))
     return run_query(writer, available_now)
 
 
@@ -67,8 +65,9 @@ def stream_view_maintenance(spark: SparkSession, folder: str, store: TableStore
     the view rows it wrote (the store starts with an empty view)."""
     store = store or TableStore.fresh(spark, "stream_view_maintenance")
     state = ChainState(spark, folder, store)
-    maintain_view(state, folder, f"{store.root}/checkpoints/view_maintenance",
-                  glob=table_path("", "change_triggers").lstrip("/"),
+    path, glob = table_files(spark, folder, "change_triggers")
+    maintain_view(state, path, f"{store.root}/checkpoints/view_maintenance",
+                  glob=glob,
                   max_files_per_trigger=max_files_per_trigger)
     store.entries(refresh=True)
     return store.read(VIEW, schema=MV_JOINED.schema)
