@@ -8,14 +8,10 @@ zoned timestamps print the same everywhere.
 
 from __future__ import annotations
 
-import logging
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -44,33 +40,12 @@ def build_session(app_name: str = "viewsmith", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder where jobs keep their stores and stream checkpoints.
-
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session that names
-    none gets a private temporary folder (registered as its checkpoint folder, so
-    later calls agree); on a cluster a missing setting is an error, since a
-    folder on the driver's disk is not visible to executors.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    """The shared folder where jobs keep their stores, checkpoints and written tables:
+    ``spark.checkpoint.dir``, or what ``SparkContext.setCheckpointDir`` was given.
+    There is no default, since a folder on one machine is not visible to the others."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        try:
-            local = spark.sparkContext.master.startswith("local")
-        except Exception:
-            local = False
-        if not local:
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-        root = tempfile.mkdtemp(prefix="viewsmith-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     return root.rstrip("/")
 
 

@@ -28,6 +28,8 @@ import datetime as dt
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -97,13 +99,6 @@ class TableStore:
         except Exception:
             return None
 
-    def _exists(self, path: str) -> bool:
-        handle = self._fs()
-        if handle is None:
-            return True
-        jvm, fs = handle
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
-
     def entries(self, refresh: bool = False) -> list:
         """All commit records in order. Each commit is one small JSON-lines file
         named by its number; readers skip anything else (such as temp files)."""
@@ -263,7 +258,8 @@ class TableStore:
     # ------------------------------------------------------------ reading
     def read(self, table: str, schema: T.StructType | None = None,
              base: DataFrame | None = None) -> DataFrame:
-        """Current contents of ``table``: its last snapshot plus later appends and upserts.
+        """Current contents of ``table``: its last snapshot, then appends and upserts in the
+        order of their commits.
 
         ``base`` stands for the table's contents before its first commit here (a
         table kept elsewhere that this store only amends).
@@ -284,37 +280,23 @@ class TableStore:
             base = None
         elif base is not None and schema is None:
             reader = self.spark.read.schema(base.schema)
-        appends: list[str] = []
-        upserts: list = []
-        for e in base_entries:
-            if e.kind == "snapshot":
-                base = reader.parquet(e.path)
-            elif e.kind == "append":
-                appends.append(e.path)
-            else:
-                upserts.append(e)
-        if appends:
-            extra = reader.parquet(*appends)
-            base = extra if base is None else base.unionByName(extra)
-        if upserts:
-            key = upserts[-1].key
-            if len(upserts) == 1:
-                latest = reader.parquet(upserts[0].path)
-            else:
-                parts = [reader.parquet(e.path).withColumn("_order", F.lit(e.seq * 100_000 + e.pos))
-                         for e in upserts]
-                stacked = parts[0]
-                for part in parts[1:]:
-                    stacked = stacked.unionByName(part)
+        for kind, group in groupby(base_entries, key=lambda e: e.kind):
+            group = list(group)
+            if kind != "upsert":
+                rows = reader.parquet(*[e.path for e in group])
+                base = rows if base is None or kind == "snapshot" else base.unionByName(rows)
+                continue
+            latest = reader.parquet(group[0].path)
+            if len(group) > 1:
+                stacked = reduce(DataFrame.unionByName, [
+                    reader.parquet(e.path).withColumn("_order", F.lit(i)) for i, e in enumerate(group)])
                 cols = [c for c in stacked.columns if c != "_order"]
-                latest = (stacked.groupBy(key)
-                          .agg(F.max_by(F.struct(*cols), F.col("_order")).alias("_row"))
+                latest = (stacked.groupBy(group[0].key).agg(F.max_by(F.struct(*cols), F.col("_order")).alias("_row"))
                           .select("_row.*"))
-            if base is None:
-                base = latest
-            else:
-                kept = base.join(latest.select(key), key, "left_anti").select(*base.columns)
-                base = kept.unionByName(latest)
+            if base is not None:
+                kept = base.join(latest.select(group[0].key), group[0].key, "left_anti").select(*base.columns)
+                latest = kept.unionByName(latest)
+            base = latest
         return base
 
     def deltas_since_snapshot(self, table: str) -> tuple[int, int, int]:
