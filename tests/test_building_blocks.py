@@ -124,3 +124,16 @@ def test_lowest_distinct_matches_sorted_set(spark, values, n):
     df = spark.createDataFrame(rows, "id bigint").repartition(4)
     got = [r.id for r in lowest_distinct(df, "id", n).orderBy("id").collect()]
     assert got == sorted(set(values))[:n]
+
+
+def test_numbering_many_rows_gives_every_number_once(spark):
+    rows = spark.range(2_000_000).select((F.col("id") * 7919 % 2_000_003).alias("id"))
+    numbered = assign_sequence(rows, ["id"], F.lit(1), "seq", 8)
+    found = numbered.agg(F.countDistinct("seq"), F.min("seq"), F.max("seq"), F.sum("id")).first()
+    assert tuple(found)[:3] == (2_000_000, 1, 2_000_000)
+
+
+def test_a_refresh_with_nothing_pending_returns_no_rows(spark, scratch):
+    state = ChainState(spark, os.path.join(data_dir(), "sf0.001"), TableStore(spark, f"{scratch}/store"))
+    chain_view.drain(state)
+    assert chain_view.refresh(state).result.count() == 0

@@ -7,11 +7,12 @@ Every update time is before the mark unless a case says otherwise.
 
 import datetime as dt
 import decimal
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import write_tables
+from helpers import data_dir, spark_rows, write_tables
 from viewsmith.operators import orders as ops
 from viewsmith.plans import order_sync
 from viewsmith.plans.order_sync import OrderState
@@ -173,7 +174,7 @@ def test_repeated_syncs_read_through_compaction_equal_the_join(spark, narrow_abo
     assert order_sync.sync(state, run_ts="2024-05-04 00:00:00").rows_written == 0
 
 
-def test_later_merges_are_keyed_upserts(spark, scratch):
+def test_every_merge_writes_a_snapshot(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
     write_tables(spark, scratch, {**tables(), "order_analytics": [
         (1, 9, 4, "gone", "Nice", "pen", "food", 1, 1.0, dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 6))]})
@@ -187,7 +188,31 @@ def test_later_merges_are_keyed_upserts(spark, scratch):
     second = order_sync.sync_merge(state, run_ts="2024-05-02 00:00:00")
     assert second.rows_written == 1 and second.run_id == 3
     kinds = [e.kind for e in store.entries() if e.table_name == "order_analytics"]
-    assert kinds == ["snapshot", "upsert"]
+    assert kinds == ["snapshot", "snapshot"]
     rows = {r.item_id: r for r in second.result.collect()}
     assert sorted(rows) == [1, 2, 9] and rows[2].product_name == "shawl" and rows[2].run_id == 3
     assert rows[1].run_id == 2
+
+
+def test_merges_keep_one_row_per_line_after_appends_and_idle_runs(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    store = TableStore.fresh(spark, "merge-append-merge")
+    state = OrderState(spark, folder, store, given_target=True)
+    first = spark_rows(order_sync.sync_merge(state).result)
+    assert len({row[1] for row in first}) == len(first) > 0
+    assert spark_rows(order_sync.sync_merge(state).result) == first
+    state.set_mark("2024-04-20 00:00:00")
+    appended = order_sync.sync(state)
+    assert appended.rows_written > 0
+    assert state.target().where(F.col("run_id") == appended.run_id).count() == appended.rows_written
+    state.set_mark("2024-04-20 00:00:00")
+    merged = order_sync.sync_merge(state).result
+    assert merged.count() == merged.select("item_id").distinct().count() == len(first)
+
+
+def test_looking_back_never_moves_the_mark_back(spark):
+    state = OrderState(spark, os.path.join(data_dir(), "sf0.001"), TableStore.fresh(spark, "lookback"))
+    latest = order_sync.sync(state).mark_after
+    state.set_mark("2100-01-01 00:00:00.000000")
+    order_sync.sync(state, lookback=dt.timedelta(days=40_000))
+    assert latest < state.mark() == "2100-01-01 00:00:00.000000"

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewsmith.session import default_partitions, work_root
+from viewsmith.session import default_partitions
 
 # Up to this many rows, the first n are taken as a top-k: each partition keeps n
 # candidates and one task merges them. Beyond it, rows are numbered across the
@@ -20,7 +20,7 @@ TOP_K_LIMIT = 100_000
 
 
 def assign_sequence(df: DataFrame, order_cols: list[str], start: Column, name: str,
-                    partitions: int, stable_input: bool = False) -> DataFrame:
+                    partitions: int) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_cols`` order, without a
     single-partition window.
 
@@ -31,15 +31,12 @@ def assign_sequence(df: DataFrame, order_cols: list[str], start: Column, name: s
 
     Range bounds are sampled, and the sizes must describe the very partitions
     that are numbered. A shuffled input can arrive in a different order on each
-    evaluation and so partition differently; it is checkpointed first (to the
-    cluster's checkpoint folder). With ``stable_input`` (a scan of written
-    files, which reads the same way every time) that step is skipped.
+    evaluation, and bounds are sampled anew, so the rows are checkpointed first (to the
+    cluster's checkpoint folder).
     """
     ranged = (df.repartitionByRange(partitions, *order_cols)
               .withColumn("_part", F.spark_partition_id()))
-    if not stable_input:
-        work_root(df.sparkSession)
-        ranged = ranged.checkpoint()
+    ranged = ranged.checkpoint()
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))

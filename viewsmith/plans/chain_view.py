@@ -209,7 +209,7 @@ def refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str
                                               stamp.alias("processed_at")), kind="append")
     if acks.rows == 0:
         store.discard(acks)
-        return Run(None, 0, 0)
+        return Run(state.spark.createDataFrame([], MV_JOINED.schema), 0, 0)
     claimed = store.read_staged(acks)
     rows, scratch = impacted_view_rows(state, claimed, run_ts)
     upsert = store.stage(VIEW, rows, kind="upsert", key="e_id")

@@ -47,8 +47,6 @@ NARROW_ABOVE_BYTES = 256 * 1024 * 1024
 # Commit properties holding the sync state.
 MARK = "sync_mark"
 RUN_ID = "sync_run_id"
-# Set once the target holds one row per line, so merges can be keyed upserts.
-COMPACTED = "target_compacted"
 
 
 class OrderState:
@@ -151,9 +149,10 @@ def _lines(state: OrderState, mark: str, lookback: dt.timedelta | None = None) -
     return lines, scratch
 
 
-def _run_properties(run_id: int, new_mark, run_ts: str, rows: int) -> dict:
-    mark = new_mark.strftime("%Y-%m-%d %H:%M:%S.%f") if hasattr(new_mark, "strftime") else str(new_mark)
-    return {MARK: mark, RUN_ID: run_id, "sync_run_ts": run_ts, "sync_rows": rows}
+def _run_properties(run_id: int, mark: str, latest: dt.datetime, run_ts: str, rows: int) -> dict:
+    """State to commit with a run's rows. The mark never moves back, even if a run that
+    looked back found only rows from before it."""
+    return {MARK: max(mark, latest.strftime("%Y-%m-%d %H:%M:%S.%f")), RUN_ID: run_id, "sync_run_ts": run_ts, "sync_rows": rows}
 
 
 def sync(state: OrderState, run_ts: str | None = None, run_id: int | None = None,
@@ -177,7 +176,7 @@ def sync(state: OrderState, run_ts: str | None = None, run_id: int | None = None
         state.store.discard(staged)
         log.info("sync run %d: nothing changed after %s", run_id, mark)
         return SyncRun(state.spark.createDataFrame([], ORDER_ANALYTICS.schema), run_id, mark, mark, 0)
-    props = _run_properties(run_id, staged.metrics["new_mark"], run_ts, staged.rows)
+    props = _run_properties(run_id, mark, staged.metrics["new_mark"], run_ts, staged.rows)
     state.store.commit([staged], properties=props)
     log.info("sync run %d wrote %d rows; mark %s -> %s", run_id, staged.rows, mark, props[MARK])
     return SyncRun(state.store.read_staged(staged), run_id, mark, props[MARK], staged.rows)
@@ -189,11 +188,9 @@ def sync_merge(state: OrderState, run_ts: str | None = None, run_id: int | None
     the same lines (all columns, unconditionally), new lines are added, and the
     rest of the compacted target is kept, including lines deleted at the source.
 
-    The run's lines are staged first; if there are none nothing is written. The
-    first merge into a target compacts it and writes the merged rows as a new
-    snapshot; later merges publish only the run's lines as a keyed upsert of
-    that snapshot (merged on read, folded by :func:`compact`), so a run costs
-    its own size rather than the target's. Rows and mark are one commit.
+    The merged target is written as a new snapshot with one row per line, and
+    committed together with the mark. If no line changed nothing is written, and
+    the result is the target as it is, compacted.
     """
     run_ts = run_ts or now_text()
     run_id = run_id or state.next_run_id()
@@ -206,23 +203,19 @@ def sync_merge(state: OrderState, run_ts: str | None = None, run_id: int | None
         state.store.discard(scratch)
     if delta.rows == 0:
         state.store.discard(delta)
-        return SyncRun(state.spark.createDataFrame([], ORDER_ANALYTICS.schema), run_id, mark, mark, 0)
-    props = _run_properties(run_id, delta.metrics["new_mark"], run_ts, delta.rows)
+        return SyncRun(ops.compact_target(state.target()), run_id, mark, mark, 0)
+    props = _run_properties(run_id, mark, delta.metrics["new_mark"], run_ts, delta.rows)
     delta_rows = state.store.read_staged(delta)
-    if state.store.latest_property(COMPACTED):
-        upsert = state.store.stage(TARGET, delta_rows, kind="upsert", key="item_id")
-        state.store.commit([upsert, delta], properties=props)
-        return SyncRun(state.target(), run_id, mark, props[MARK], delta.rows)
     merged = ops.keyed_upsert(ops.compact_target(state.target()), delta_rows, "item_id")
     snapshot = state.store.stage(TARGET, merged, kind="snapshot")
-    state.store.commit([snapshot, delta], properties={**props, COMPACTED: True})
+    state.store.commit([snapshot, delta], properties=props)
     return SyncRun(state.store.read_staged(snapshot), run_id, mark, props[MARK], delta.rows)
 
 
 def compact(state: OrderState) -> DataFrame:
     """Replace the target by its latest row per line, as one new snapshot."""
     staged = state.store.stage(TARGET, ops.compact_target(state.target()), kind="snapshot")
-    state.store.commit([staged], properties={COMPACTED: True})
+    state.store.commit([staged])
     return state.store.read_staged(staged)
 
 
