@@ -30,7 +30,7 @@ from viewsmith.sources.tables import read_table
 
 COSINE = 0.93
 CODEWORDS = 256  # per half of the dimensions; their combinations are the filters
-HEIGHT = 3.2  # of a cap, in standard deviations of a random vector's product with a direction
+FILTERS = 48  # that catch a vector, on average
 BLOCK = 1024  # vectors of a filter compared in one go
 ROWS_AT_ONCE = 256
 
@@ -42,6 +42,18 @@ def codewords(size: int) -> np.ndarray:
     return words / np.linalg.norm(words, axis=1, keepdims=True)
 
 
+@lru_cache(maxsize=8)
+def cap_height(size: int) -> float:
+    """The sum of products from which a filter catches a vector of ``size`` dimensions, so
+    that random vectors are caught :data:`FILTERS` times."""
+    random = np.random.default_rng(0).standard_normal((128, size))
+    random /= np.linalg.norm(random, axis=1, keepdims=True)
+    first, second = random[:, :size // 2] @ codewords(size // 2).T, random[:, size // 2:] @ codewords(size - size // 2).T
+    sums = (first[:, :, None] + second[:, None, :]).ravel()
+    place = len(sums) - FILTERS * len(random)
+    return float(np.partition(sums, place)[place])
+
+
 def filters(vectors: np.ndarray) -> list[np.ndarray]:
     """For unit vectors, the ascending numbers of all filters that catch each one."""
     size = vectors.shape[1]
@@ -50,7 +62,7 @@ def filters(vectors: np.ndarray) -> list[np.ndarray]:
         return [np.zeros(1, np.int32)] * len(vectors)
     first = vectors[:, :half] @ codewords(half).T
     second = vectors[:, half:] @ codewords(size - half).T
-    least = HEIGHT * np.sqrt(2 / size)
+    least = cap_height(size)
     row, a = np.nonzero(first + second.max(axis=1, keepdims=True) >= least)
     pair, b = np.nonzero(first[row, a][:, None] + second[row] >= least)
     number = (a[pair] * CODEWORDS + b).astype(np.int32)
