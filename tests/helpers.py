@@ -12,7 +12,7 @@ import pandas as pd
 from viewsmith.model import ALL_TABLES
 
 TABLES = ["customers", "products", "shop_orders", "order_items", "order_analytics", "chain_a",
-          "chain_b", "chain_c", "chain_d", "chain_e", "change_triggers"]
+          "chain_b", "chain_c", "chain_d", "chain_e", "change_triggers", "mv_joined", "sync_marks"]
 
 
 def data_dir() -> str:
@@ -48,6 +48,8 @@ def _plain(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, float):
+        if abs(v) > 1e6:  # sums of doubles differ in the last digits with the order of rows
+            v = float(f"{v:.12g}")
         return int(v) if v.is_integer() else round(v, 6)
     if hasattr(v, "item"):
         return _plain(v.item())

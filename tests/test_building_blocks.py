@@ -50,7 +50,7 @@ def test_empty_write_is_not_committed(spark, scratch):
 
 def test_commit_numbers_cannot_be_taken_twice(spark, scratch):
     first, second = TableStore(spark, scratch), TableStore(spark, scratch)
-    first.entries(), second.entries()
+    first.state(), second.state()
     first.write("t", spark.createDataFrame([(1,)], "id bigint"))
     with pytest.raises(RuntimeError):
         second.write("t", spark.createDataFrame([(2,)], "id bigint"))
@@ -137,3 +137,22 @@ def test_a_refresh_with_nothing_pending_returns_no_rows(spark, scratch):
     state = ChainState(spark, os.path.join(data_dir(), "sf0.001"), TableStore(spark, f"{scratch}/store"))
     chain_view.drain(state)
     assert chain_view.refresh(state).result.count() == 0
+
+
+def test_a_read_opens_one_state_file_after_many_commits(spark, scratch, monkeypatch):
+    store = TableStore(spark, f"{scratch}/store")
+    for i in range(100):
+        store.commit([], properties={"n": i})
+    opened = []
+    original = TableStore._path
+    monkeypatch.setattr(TableStore, "_path", lambda self, name: opened.append(name) or original(self, name))
+    assert TableStore(spark, f"{scratch}/store").latest_property("n") == 99
+    assert opened == ["_commits", f"_commits/{100:020d}.json"]
+
+
+def test_later_commits_of_a_table_apply_in_order(spark, scratch):
+    store, schema = TableStore(spark, f"{scratch}/store"), "id bigint, v string"
+    for i in range(12):  # more than nine, so that the order is not that of the digits
+        store.write("t", spark.createDataFrame([(1, f"v{i}"), (i + 2, "x")], schema), kind="upsert", key="id")
+    rows = {r.id: r.v for r in store.read("t").collect()}
+    assert rows[1] == "v11" and len(rows) == 13

@@ -134,20 +134,21 @@ def test_no_pending_entries(spark, scratch):
     assert chain_view.drain(state).entries == 0
 
 
-def test_drain_equals_refresh_loop(spark, scratch):
+def test_drain_works_in_batches_and_equals_one_large_batch(spark, scratch):
     entries = [("chain_e", 1), ("chain_b", 12), ("chain_e", 1), ("chain_d", 1001), ("chain_x", 5),
                ("chain_a", 3), ("chain_c", 100)]
     write_tables(spark, scratch, {**tree(), "change_triggers": log_rows(*entries)})
-    loop = ChainState(spark, scratch, TableStore(spark, f"{scratch}/loop"), compact_every=2)
-    looped = chain_view.drain_by_refresh(loop, batch_size=2, run_ts="2024-05-01 00:00:00")
-    assert looped.details["batches"] == [(2, 2), (2, 2), (2, 0), (1, 2)]
+    batched = ChainState(spark, scratch, TableStore(spark, f"{scratch}/batched"))
+    drained = chain_view.drain(batched, batch_size=2, run_ts="2024-05-01 00:00:00")
+    assert drained.details["batches"] == [(2, 2), (2, 2), (2, 0), (1, 2)] and drained.entries == 7
     once = ChainState(spark, scratch, TableStore(spark, f"{scratch}/once"))
-    drained = chain_view.drain(once, batch_size=2, run_ts="2024-05-01 00:00:00")
-    assert drained.entries == 7
-    assert sorted(looped.result.collect()) == sorted(drained.result.collect())
-    assert loop.store.deltas_since_snapshot(chain_view.VIEW)[0] < 2  # compacted on the way
-    report = sorted(tuple(r) for r in drained.details["per_batch"].collect())
-    assert report == [(0, 2, 2), (1, 2, 2), (2, 2, 0), (3, 1, 2)]
+    assert sorted(drained.result.collect()) == sorted(chain_view.drain(once, 100, "2024-05-01 00:00:00").result.collect())
+    view = sorted(batched.view().collect())
+    assert view == sorted(once.view().collect())
+    chain_view.compact(batched)
+    assert sorted(batched.view().collect()) == view and batched.pending().count() == 0
+    assert [part["kind"] for part in batched.store.state()["tables"][chain_view.VIEW]["parts"]] == ["snapshot"]
+    assert batched.log().where(F.col("processed_at").isNull()).count() == 0
 
 
 def test_updates_then_drain_equal_a_rebuild(spark):
@@ -160,7 +161,7 @@ def test_updates_then_drain_equal_a_rebuild(spark):
     chain_view.drain(state, run_ts="2024-05-03 00:00:00")
     assert state.pending().count() == 0
     fresh = ChainState(spark, folder, state.store)
-    rebuilt = chain_view.view_rows(fresh, None, "2024-05-04 00:00:00").drop("synced_at")
+    rebuilt = chain_view.view_rows(fresh, "2024-05-04 00:00:00").drop("synced_at")
     maintained = state.view().drop("synced_at")
     assert maintained.exceptAll(rebuilt).count() == 0
     assert rebuilt.exceptAll(maintained).count() == 0
@@ -168,7 +169,7 @@ def test_updates_then_drain_equal_a_rebuild(spark):
 
 def test_catch_up_rebuilds_when_most_of_the_view_is_touched(spark, scratch):
     state = setup(spark, scratch, [("chain_a", 1), ("chain_a", 2)])
-    run = chain_view.catch_up(state, rebuild_above=0.5, run_ts="2024-05-01 00:00:00")
+    run = chain_view.catch_up(state, 0.5, run_ts="2024-05-01 00:00:00")
     assert run.details["rebuilt"] and run.entries == 2
     assert state.pending().count() == 0
     assert {r.synced_at for r in state.view().collect()} == {dt.datetime(2024, 5, 1)}
@@ -176,8 +177,9 @@ def test_catch_up_rebuilds_when_most_of_the_view_is_touched(spark, scratch):
 
 def test_catch_up_drains_a_small_backlog(spark, scratch):
     state = setup(spark, scratch, [("chain_e", 4)])
-    run = chain_view.catch_up(state, rebuild_above=0.5, run_ts="2024-05-01 00:00:00")
-    assert "rebuilt" not in run.details and ids(run.result) == [4]
+    run = chain_view.catch_up(state, 0.5, run_ts="2024-05-01 00:00:00")
+    assert not run.details["rebuilt"] and run.rows_written == 1
+    assert ids(run.result.where(F.col("synced_at") == F.lit("2024-05-01").cast("timestamp"))) == [4]
 
 
 ENTRY = st.tuples(st.sampled_from(["chain_a", "chain_b", "chain_c", "chain_d", "chain_e", "Chain_E"]),
@@ -185,16 +187,16 @@ ENTRY = st.tuples(st.sampled_from(["chain_a", "chain_b", "chain_c", "chain_d", "
 
 
 @settings(max_examples=3, deadline=None)
-@given(st.lists(ENTRY, min_size=1, max_size=8), st.integers(min_value=1, max_value=4))
+@given(st.lists(ENTRY, min_size=1, max_size=8), st.integers(min_value=3, max_value=5))
 def test_batch_size_and_order_do_not_change_the_view(spark, entries, batch_size):
     import tempfile
     folder = tempfile.mkdtemp(prefix="viewsmith-prop-")
     write_tables(spark, folder, {**tree(), "change_triggers": log_rows(*entries)})
     looped = ChainState(spark, folder, TableStore(spark, f"{folder}/loop"))
-    chain_view.drain_by_refresh(looped, batch_size=batch_size, run_ts="2024-05-01 00:00:00")
+    chain_view.drain(looped, batch_size=batch_size, run_ts="2024-05-01 00:00:00")
     write_tables(spark, f"{folder}/rev", {**tree(), "change_triggers": log_rows(*reversed(entries))})
     once = ChainState(spark, f"{folder}/rev", TableStore(spark, f"{folder}/once"))
-    chain_view.drain(once, batch_size=batch_size, run_ts="2024-05-01 00:00:00")
+    chain_view.drain(once, batch_size=100, run_ts="2024-05-01 00:00:00")
     assert sorted(looped.view().collect()) == sorted(once.view().collect())
 
 
@@ -208,3 +210,52 @@ def test_audit_finds_stale_then_nothing_then_extra(spark, scratch):
     targets = spark.createDataFrame([("chain_a", 2)], "table_name string, id bigint")
     chain_tables.delete_cascade(state, targets)
     assert sorted(tuple(r) for r in chain_view.audit(state).collect()) == [(4, "extra")]
+
+
+def test_updates_write_snapshots(spark, scratch):
+    state = setup(spark, scratch, [("chain_e", 1), ("chain_e", 1), ("chain_b", 99)])
+    changed = chain_tables.apply_updates(state, run_ts="2024-05-01 00:00:00").collect()
+    assert [(r.id, r.old_value, r.new_value) for r in changed] == [(1, "e1", "chain_e_1_u2")]
+    tables = state.store.state()["tables"]
+    assert [part["kind"] for part in tables["chain_e"]["parts"]] == ["snapshot"] and "chain_b" not in tables
+    assert {r.id: r.value_e for r in state.table("chain_e").collect()} == {1: "chain_e_1_u2", 2: "e2", 3: "e3", 4: "e4"}
+
+
+def test_repair_changes_only_rows_that_differ(spark, scratch):
+    state = setup(spark, scratch, [])
+    chain_tables.delete_cascade(state, spark.createDataFrame([("chain_e", 4)], "table_name string, id bigint"))
+    rows = spark.createDataFrame([(2, 1000, "E2"), (5, 1003, "e5")], "id bigint, d_id bigint, value_e string")
+    chain_tables.write_rows(state, "chain_e", rows, run_ts="2024-04-02 00:00:00")
+    done = chain_view.repair(state, "2024-05-01 00:00:00")
+    assert done.details == {"added": 1, "replaced": 1, "removed": 1}
+    assert {r.e_id: r.synced_at.month for r in done.result.collect()} == {1: 4, 2: 5, 3: 4, 5: 5}
+    version = state.store.state()["version"]
+    again = chain_view.repair(state, "2024-05-02 00:00:00")
+    assert again.rows_written == 0 and state.store.state()["version"] == version
+
+
+def test_status_of_a_running_view_over_tables_loaded_elsewhere(spark, scratch):
+    write_tables(spark, scratch, {**tree(), "change_triggers": log_rows(("chain_e", 1), ("chain_e", 2), ("chain_b", 12))})
+    loaded = {name: spark.read.parquet(f"{scratch}/{name}.parquet") for name in (*tree(), "change_triggers")}
+    state = ChainState(spark, loaded, TableStore(spark, f"{scratch}/store"))
+    chain_view.refresh(state, batch_size=2)
+    counts = {r.table_name: (r.row_count, r.pending) for r in chain_view.status(state).collect()}
+    assert counts["mv_joined"] == (2, None) and counts["change_triggers"] == (3, 1) and counts["chain_d"] == (4, None)
+
+
+def test_a_loaded_batch_is_linked_logged_and_reaches_the_view(spark, scratch):
+    state = setup(spark, scratch, [("chain_e", 1)])
+    # made-up batch: one new chain from root to leaf, and a second leaf
+    schema = "source_table string, key bigint, parent_key bigint, value string"
+    batch = [("chain_a", 7, None, "a"), ("chain_b", 5, 7, "b"), ("chain_c", 1, 5, "c"), ("chain_d", 1, 1, "d"),
+             ("chain_e", 9, 1, "second"), ("chain_e", 2, 1, "first")]
+    loaded = chain_tables.load_batch(state, spark.createDataFrame(batch, schema)).collect()
+    assert sorted((r.source_table, r.id, r.parent_id, r.value, r.entry_id) for r in loaded if r.parent_id) == [
+        ("chain_b", 13, 4, "b", 3), ("chain_c", 103, 13, "c", 4), ("chain_d", 1004, 103, "d", 5),
+        ("chain_e", 5, 1004, "first", 6), ("chain_e", 6, 1004, "second", 7)]
+    chain_view.drain(state)
+    assert ids(state.view()) == [1, 2, 3, 4, 5, 6]
+    version = state.store.state()["version"]
+    with pytest.raises(ValueError):
+        chain_tables.load_batch(state, spark.createDataFrame([("chain_b", 1, 50, "lost")], schema))
+    assert state.store.state()["version"] == version

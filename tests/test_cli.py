@@ -43,3 +43,12 @@ def test_stream_view_from_the_command_line(spark, scratch, capsys):
     from viewsmith.plans.chain_view import VIEW
     from viewsmith.sources.store import TableStore
     assert TableStore(spark, f"{scratch}/view").read(VIEW).count() > 0
+
+
+def test_status_repair_and_order_stream_from_the_command_line(spark, scratch, capsys):
+    where = ("--sources", os.path.join(data_dir(), "sf0.001"), "--store", f"{scratch}/view")
+    added = run(capsys, "repair", *where)["added"]
+    run(capsys, "compact-view", *where)
+    tables = {t["table_name"]: t["row_count"] for t in run(capsys, "status", *where)["tables"]}
+    assert tables["mv_joined"] == added > 0
+    assert run(capsys, "stream-orders", *where[:3], f"{scratch}/orders") == {"job": "stream-orders"}

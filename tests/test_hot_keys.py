@@ -66,3 +66,33 @@ def test_hot_customer_join_is_split(skew_session, scratch):
     plan = buffer.getvalue()
     assert "isFinalPlan=true" in plan
     assert "skew=true" in plan
+
+
+def test_changed_lines_of_a_hot_order_are_split(skew_session, scratch):
+    spark = skew_session
+    old, new = dt.datetime(2024, 3, 5), dt.datetime(2024, 4, 5)
+    n = 12000
+    # made-up lines: a third belong to order 1, and every tenth has no order
+    lines = [(i, 1 if i % 3 == 0 else None if i % 10 == 1 else 2 + i % 3000, 1, 1, decimal.Decimal("1.00"), old)
+             for i in range(1, n + 1)]
+    spark.createDataFrame(lines, ALL_TABLES["order_items"].schema).repartition(8).write.parquet(
+        f"{scratch}/order_items.parquet")
+    write_tables(spark, scratch, {"customers": [(1, "c", "city", old)], "products": [(1, "p", "tech", old)],
+                                  "shop_orders": [(o, None, old, new if o % 2 else old) for o in range(1, 3003)]})
+    src = Sources(spark, scratch)
+    found = ops.changed_items(src["shop_orders"], src["customers"], src["order_items"], src["products"],
+                              lambda table: table.where(F.col("updated_at") > F.lit("2024-04-01").cast("timestamp_ntz")))
+    assert sorted(r.id for r in found.collect()) == [i for i, order, *_ in lines if order and order % 2]
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        found.explain()
+    assert "skew=true" in buffer.getvalue()
+
+
+def test_leaves_are_counted_per_parent_before_any_join(spark, scratch):
+    from viewsmith.operators import chain
+    from test_chain_cases import tree
+    write_tables(spark, scratch, tree())
+    src = Sources(spark, scratch)
+    counts = chain.fanout_by_root(*(src[f"chain_{x}"] for x in "abcde"))
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, 2, 3), (2, 1, 1), (3, 0, 0)]

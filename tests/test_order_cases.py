@@ -58,19 +58,17 @@ def test_first_run_is_a_full_load_then_nothing_changes(spark, scratch):
     assert state.mark() == first.mark_after
 
 
-@pytest.mark.parametrize("narrow_above", [None, 0])
 @pytest.mark.parametrize("changes,expected", [
     ({"customer_at": NEW}, [1, 2]),
     ({"product2_at": NEW}, [2]),
     ({"item1_at": MARK}, []),
     ({"item1_at": None, "product1_at": NEW}, [1]),
 ])
-def test_incremental_runs_pick_changed_lines(spark, scratch, changes, expected, narrow_above):
+def test_incremental_runs_pick_changed_lines(spark, scratch, changes, expected):
     store = TableStore(spark, f"{scratch}/store")
     # A previous run (run 1) left the mark at MARK.
-    store.set_properties({order_sync.MARK: str(MARK), order_sync.RUN_ID: 1})
+    store.commit([], properties={order_sync.MARK: str(MARK), order_sync.RUN_ID: 1})
     state = state_at(spark, scratch, store, **changes)
-    state.narrow_above_bytes = narrow_above
     run = order_sync.sync(state, run_ts="2024-05-01 00:00:00")
     assert items(run.result) == expected
     assert run.run_id == 2
@@ -143,12 +141,11 @@ def test_cluster_writes_disjoint_sorted_files(spark, scratch):
     assert all(prev[1] < nxt[0] for prev, nxt in zip(ranges, ranges[1:]))
 
 
-@pytest.mark.parametrize("narrow_above", [None, 0])
-def test_repeated_syncs_read_through_compaction_equal_the_join(spark, narrow_above):
+def test_repeated_syncs_read_through_compaction_equal_the_join(spark):
     import os
     from helpers import data_dir
     folder = os.path.join(data_dir(), "sf0.01")
-    state = OrderState(spark, folder, TableStore.fresh(spark, "sync-invariant"), narrow_above_bytes=narrow_above)
+    state = OrderState(spark, folder, TableStore.fresh(spark, "sync-invariant"))
     first = order_sync.sync(state, run_ts="2024-05-01 00:00:00")
     assert first.rows_written > 0
     later = "2024-05-02 00:00:00"
@@ -182,13 +179,14 @@ def test_every_merge_writes_a_snapshot(spark, scratch):
     first = order_sync.sync_merge(state, run_ts="2024-05-01 00:00:00")
     assert sorted(r.item_id for r in first.result.collect()) == [1, 2, 9]
     # made-up change after the first merge: product 2 renamed
-    state.sources.overrides["products"] = spark.createDataFrame(
+    later = {name: spark.read.parquet(f"{scratch}/{name}.parquet") for name in (*tables(), "order_analytics")}
+    later["products"] = spark.createDataFrame(
         [(1, "lamp", "tech", OLD), (2, "shawl", "fashion", NEW)], "id bigint, name string, category string, "
         "updated_at timestamp_ntz")
+    state = OrderState(spark, later, store, given_target=True)
     second = order_sync.sync_merge(state, run_ts="2024-05-02 00:00:00")
     assert second.rows_written == 1 and second.run_id == 3
-    kinds = [e.kind for e in store.entries() if e.table_name == "order_analytics"]
-    assert kinds == ["snapshot", "snapshot"]
+    assert [part["kind"] for part in store.state()["tables"]["order_analytics"]["parts"]] == ["snapshot"]
     rows = {r.item_id: r for r in second.result.collect()}
     assert sorted(rows) == [1, 2, 9] and rows[2].product_name == "shawl" and rows[2].run_id == 3
     assert rows[1].run_id == 2
@@ -216,3 +214,19 @@ def test_looking_back_never_moves_the_mark_back(spark):
     state.set_mark("2100-01-01 00:00:00.000000")
     order_sync.sync(state, lookback=dt.timedelta(days=40_000))
     assert latest < state.mark() == "2100-01-01 00:00:00.000000"
+
+
+def test_an_idle_run_that_looks_back_writes_nothing(spark, scratch):
+    state = state_at(spark, scratch, TableStore(spark, f"{scratch}/store"))
+    first = order_sync.sync(state)
+    again = order_sync.sync(state, lookback=dt.timedelta(days=1))
+    assert first.rows_written == 2 and again.rows_written == 0 and state.mark() == first.mark_after
+
+
+def test_resync_delivers_skipped_changes_and_keeps_the_mark(spark, scratch):
+    # made-up marks: run 4 read on 1 April and saved a mark a day after product 2 changed
+    write_tables(spark, scratch, {**tables(product2_at=NEW), "sync_marks": [
+        (4, dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 3)), (5, dt.datetime(2024, 4, 4), None)]})
+    state = OrderState(spark, scratch, TableStore(spark, f"{scratch}/store"))
+    run = order_sync.resync(state)
+    assert items(run.result) == [2] and run.run_id == 6 and state.mark() == "1970-01-01 00:00:00"

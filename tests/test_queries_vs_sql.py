@@ -8,7 +8,7 @@ import pytest
 
 from helpers import data_dir, assert_same, duck
 from viewsmith.plans import chain_tables, chain_view, change_log, checks, order_sync
-from viewsmith.streaming import log_ingest, order_stream, view_maintenance
+from viewsmith.streaming import log_ingest, order_stream, sales_totals, view_maintenance
 
 CASES = {
     "rebuild_view": (chain_view.rebuild_view, chain_view.REBUILT_VIEW_SQL, ()),
@@ -44,9 +44,15 @@ CASES = {
     "analytics_drift": (order_sync.analytics_drift, order_sync.DRIFT_SQL, ()),
     "sync_run_counts": (order_sync.sync_run_counts, order_sync.RUN_COUNTS_SQL, ()),
     "sync_delta_by_source": (order_sync.sync_delta_by_source, order_sync.DELTA_BY_SOURCE_SQL, ()),
+    "catch_up": (chain_view.catch_up_view, chain_view.CAUGHT_UP_VIEW_SQL, ()),
+    "repair_view": (chain_view.repair_view, chain_view.REPAIRED_VIEW_SQL, ()),
+    "live_status": (chain_view.live_status, chain_view.LIVE_STATUS_SQL, ()),
+    "resync_skipped": (order_sync.resync_skipped, order_sync.RESYNCED_ROWS_SQL, ()),
+    "sync_mark_history": (order_sync.sync_mark_history, order_sync.MARK_HISTORY_SQL, ()),
+    "line_history": (order_sync.line_history, order_sync.LINE_HISTORY_SQL, ()),
+    "stream_sales_totals": (sales_totals.stream_sales_totals, sales_totals.SALES_TOTALS_SQL, ()),
     "stream_dedup_change_log": (log_ingest.stream_dedup_change_log, change_log.DEDUPED_LOG_SQL, ()),
     "stream_change_counts": (log_ingest.stream_change_counts, change_log.CHANGE_COUNTS_SQL, ()),
-    # One file, so one micro-batch: no entry can be later than the watermark.
     "stream_log_volume": (log_ingest.stream_log_volume, change_log.HOURLY_VOLUME_SQL, ()),
     # The micro-batch time is not fixed, so synced_at is left out of these two.
     "stream_view_maintenance": (view_maintenance.stream_view_maintenance, chain_view.DRAINED_ROWS_SQL,

@@ -11,7 +11,7 @@ from viewsmith.plans import chain_view, change_log, order_sync
 from viewsmith.plans.chain_view import CHAIN_NAMES, ChainState
 from viewsmith.sources.store import TableStore
 from viewsmith.sources.tables import Sources
-from viewsmith.streaming import log_ingest, order_stream, view_maintenance
+from viewsmith.streaming import log_ingest, order_stream, sales_totals, view_maintenance
 
 SF = "sf0.01"
 
@@ -56,7 +56,7 @@ def test_view_stream_resumes_and_equals_drain(spark, scratch):
     view_maintenance.maintain_view(state, log_dir, ckpt, max_files_per_trigger=1)
     arrive(files[3:])
     view_maintenance.maintain_view(state, log_dir, ckpt, max_files_per_trigger=2)
-    store.entries(refresh=True)
+    store.state(refresh=True)
     con = duck(os.path.join(data_dir(), SF))
     assert (spark_rows(state.view(), drop=("synced_at",))
             == sql_rows(con, chain_view.DRAINED_ROWS_SQL, drop=("synced_at",)))
@@ -84,7 +84,7 @@ def test_count_stream_survives_restart(spark, scratch):
     log_ingest.counts_stream(spark, log_dir, store, ckpt, max_files_per_trigger=1)
     arrive(files[1:])
     log_ingest.counts_stream(spark, log_dir, store, ckpt, max_files_per_trigger=1)
-    store.entries(refresh=True)
+    store.state(refresh=True)
     con = duck(os.path.join(data_dir(), SF))
     assert spark_rows(store.read(log_ingest.COUNTS)) == sql_rows(con, change_log.CHANGE_COUNTS_SQL)
 
@@ -99,7 +99,7 @@ def test_order_stream_each_line_once(spark, scratch):
     order_stream.order_sync_stream(sources, store, items_dir, ckpt, max_files_per_trigger=1)
     arrive(files[2:])
     order_stream.order_sync_stream(sources, store, items_dir, ckpt, max_files_per_trigger=1)
-    store.entries(refresh=True)
+    store.state(refresh=True)
     got = store.read(order_stream.TARGET).select(*order_stream.STREAM_COLUMNS)
     con = duck(os.path.join(data_dir(), SF))
     sql = f"SELECT * EXCLUDE (run_id) FROM ({order_sync.FIRST_SYNC_ROWS_SQL})"
@@ -147,7 +147,21 @@ def test_a_new_checkpoint_on_the_same_store_loses_no_entry(spark, scratch):
     hide(files[:1])
     arrive(files[1:])
     view_maintenance.maintain_view(state, log_dir, f"{scratch}/second")
-    store.entries(refresh=True)
+    store.state(refresh=True)
     con = duck(os.path.join(data_dir(), SF))
     assert (spark_rows(state.view(), drop=("synced_at",))
             == sql_rows(con, chain_view.DRAINED_ROWS_SQL, drop=("synced_at",)))
+
+
+def test_sales_totals_follow_replaced_lines_in_any_order_of_files(spark, scratch):
+    target = f"{scratch}/order_analytics.parquet"
+    files = split("order_analytics", target, 4)
+    for i, path in enumerate(files):  # the newest runs arrive first
+        os.utime(path, (1_700_000_000 - i, 1_700_000_000 - i))
+    hide(files[:2])
+    store, ckpt = TableStore(spark, f"{scratch}/store"), f"{scratch}/ckpt"
+    sales_totals.sales_stream(spark, target, store, ckpt, max_files_per_trigger=1)
+    arrive(files[:2])
+    sales_totals.sales_stream(spark, target, store, ckpt, max_files_per_trigger=1)
+    con = duck(os.path.join(data_dir(), SF))
+    assert spark_rows(sales_totals.totals(store)) == sql_rows(con, sales_totals.SALES_TOTALS_SQL)

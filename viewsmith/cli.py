@@ -20,9 +20,12 @@ from viewsmith.plans.order_sync import OrderState
 from viewsmith.session import build_session
 from viewsmith.sources.store import TableStore
 from viewsmith.sources.tables import Sources
+from viewsmith.streaming import table_files
+from viewsmith.streaming.order_stream import order_sync_stream
+from viewsmith.streaming.view_maintenance import maintain_view
 
-CHAIN_JOBS = ("rebuild", "refresh", "drain", "catch-up", "stream-view")
-ORDER_JOBS = ("sync", "sync-merge", "compact", "cluster")
+CHAIN_JOBS = ("rebuild", "refresh", "drain", "catch-up", "repair", "compact-view", "status", "stream-view")
+ORDER_JOBS = ("sync", "sync-merge", "resync", "compact", "cluster", "stream-orders")
 CHECK_JOBS = ("check-orders", "check-chain", "check-log")
 
 
@@ -33,12 +36,19 @@ def parse(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--store", required=True, help="folder of the job's table store")
     parser.add_argument("--batch-size", type=int, default=chain_view.DEFAULT_BATCH_SIZE)
     parser.add_argument("--run-ts", default=None, help="run time (default: now, UTC)")
-    parser.add_argument("--log", default=None, help="folder the change-log files arrive in (stream-view)")
-    parser.add_argument("--checkpoint", default=None, help="stream checkpoint folder (stream-view)")
+    parser.add_argument("--log", default=None, help="folder that the change-log files or order lines arrive in")
+    parser.add_argument("--checkpoint", default=None, help="stream checkpoint folder")
+    parser.add_argument("--interval", default="30 seconds", help="how often a continuous stream looks for files")
     parser.add_argument("--continuous", action="store_true", help="keep the stream running")
     return parser.parse_args(argv)
 
 
+def _stream(args: argparse.Namespace, query) -> dict:
+    if args.continuous:
+        query.awaitTermination()
+    return {"job": args.job}
+
+
 def run(args: argparse.Namespace, spark) -> dict:
     store = TableStore(spark, args.store)
     if args.job in CHAIN_JOBS:
@@ -50,20 +60,29 @@ def run(args: argparse.Namespace, spark) -> dict:
         elif args.job == "drain":
             done = chain_view.drain(state, args.batch_size, args.run_ts)
         elif args.job == "catch-up":
-            done = chain_view.catch_up(state, batch_size=args.batch_size, run_ts=args.run_ts)
-        else:
-            from viewsmith.streaming.view_maintenance import maintain_view
-            query = maintain_view(state, args.log or args.sources, args.checkpoint or f"{args.store}/checkpoint",
-                                  glob=None if args.log else "change_triggers.parquet",
-                                  available_now=not args.continuous)
-            if args.continuous:
-                query.awaitTermination()
+            done = chain_view.catch_up(state, run_ts=args.run_ts)
+        elif args.job == "repair":
+            return {"job": args.job, **chain_view.repair(state, args.run_ts).details}
+        elif args.job == "compact-view":
+            chain_view.compact(state)
             return {"job": args.job}
+        elif args.job == "status":
+            return {"job": args.job, "tables": [row.asDict() for row in chain_view.status(state).collect()]}
+        else:
+            path, glob = (args.log, None) if args.log else table_files(spark, args.sources, "change_triggers")
+            return _stream(args, maintain_view(state, path, args.checkpoint or f"{args.store}/checkpoint", glob=glob,
+                                               available_now=not args.continuous, processing_time=args.interval))
         return {"job": args.job, "entries": done.entries, "rows_written": done.rows_written}
+    if args.job == "stream-orders":
+        path, glob = (args.log, None) if args.log else table_files(spark, args.sources, "order_items")
+        return _stream(args, order_sync_stream(
+            Sources(spark, args.sources), store, path, args.checkpoint or f"{args.store}/checkpoint", glob=glob,
+            available_now=not args.continuous, processing_time=args.interval))
     if args.job in ORDER_JOBS:
-        state = OrderState(spark, args.sources, store, given_target=args.job != "sync")
-        if args.job in ("sync", "sync-merge"):
-            step = order_sync.sync if args.job == "sync" else order_sync.sync_merge
+        state = OrderState(spark, args.sources, store, given_target=args.job not in ("sync", "resync"))
+        steps = {"sync": order_sync.sync, "sync-merge": order_sync.sync_merge, "resync": order_sync.resync}
+        if args.job in steps:
+            step = steps[args.job]
             done = step(state, args.run_ts)
             return {"job": args.job, "run_id": done.run_id, "rows_written": done.rows_written,
                     "mark_before": done.mark_before, "mark_after": done.mark_after}

@@ -101,6 +101,9 @@ TARGET_DEFAULTS = {
     "quantity": 0, "price": 0.0, "created_at": "1970-01-01 00:00:00",
 }
 
+# One row per sync run: when it read the sources, and the mark it saved afterwards.
+SYNC_MARKS = TableSpec("sync_marks", _schema(("run_id", LONG), ("run_at", TS_NTZ), ("mark", TS_NTZ)), key="run_id")
+
 ORDER_TABLES = (CUSTOMERS, PRODUCTS, SHOP_ORDERS, ORDER_ITEMS)
 
 # ---------------------------------------------------------------- chain model
@@ -165,4 +168,4 @@ MV_JOINED = TableSpec(
 VIEW_COLUMNS = MV_JOINED.columns
 
 ALL_TABLES = {spec.name: spec for spec in
-              (*ORDER_TABLES, ORDER_ANALYTICS, *CHAIN_TABLES, CHANGE_TRIGGERS, MV_JOINED)}
+              (*ORDER_TABLES, ORDER_ANALYTICS, SYNC_MARKS, *CHAIN_TABLES, CHANGE_TRIGGERS, MV_JOINED)}

@@ -84,44 +84,41 @@ def impacted_leaves(entries: DataFrame, b: DataFrame, c: DataFrame, d: DataFrame
     return leaves.withColumnRenamed("id", "e_id")
 
 
-def impact_pairs(entries: DataFrame, b: DataFrame, c: DataFrame, d: DataFrame,
-                 e: DataFrame) -> DataFrame:
-    """``(source_table, pk_id, e_id)`` for every changed row and each leaf it impacts.
+def leaves_below(b: DataFrame, c: DataFrame, d: DataFrame, e: DataFrame) -> dict[str, DataFrame]:
+    """For each table above the leaves, ``(id, leaves)``: how many leaves hang below that
+    id through existing rows. The row itself need not exist; ids without leaves are left out.
 
-    Like :func:`impacted_leaves` but keeps which changed row reached each leaf, for
-    per-row fan-out reports. A row of a level carries at most one tag per level
-    above it, so the pairs are bounded by five times the leaves reached.
+    Leaves are counted per parent and the counts are summed level by level, so a root that
+    owns a third of the tree costs each task one number per parent, not its leaves.
     """
-    tagged = entries.select("source_table", "pk_id").distinct()
-
-    def named(table: str) -> DataFrame:
-        return (tagged.where(F.col("source_table") == F.lit(table))
-                .select("source_table", "pk_id", F.col("pk_id").alias("id")))
-
-    def down(parents: DataFrame, child: DataFrame, parent_key: str) -> DataFrame:
-        return (child.select("id", parent_key)
-                .join(parents.withColumnRenamed("id", parent_key), parent_key)
-                .select("source_table", "pk_id", "id"))
-
-    at_b = down(named(A.table), b, "a_id").unionByName(named(B.table))
-    at_c = down(at_b, c, "b_id").unionByName(named(C.table))
-    at_d = down(at_c, d, "c_id").unionByName(named(D.table))
-    at_e = down(at_d, e, "d_id").unionByName(
-        named(E.table).join(e.select("id"), "id", "left_semi"))
-    return at_e.select("source_table", "pk_id", F.col("id").alias("e_id"))
-
-
-def fanout_by_root(a: DataFrame, b: DataFrame, view: DataFrame) -> DataFrame:
-    """Per root: its direct ``chain_b`` children and the view rows below it.
-
-    Both counts are aggregated before the join to the roots (partial aggregation
-    collapses a hot root on the map side), and roots without children show 0.
-    """
-    b_rows = b.groupBy(F.col("a_id")).agg(F.count(F.lit(1)).alias("b_rows"))
-    leaves = view.groupBy("a_id").agg(F.count(F.lit(1)).alias("leaves"))
-    return (a.select(F.col("id").alias("a_id"))
-            .join(b_rows, "a_id", "left").join(leaves, "a_id", "left")
-            .select("a_id", F.coalesce("b_rows", F.lit(0)).alias("b_rows"),
+    below = e.groupBy(F.col("d_id").alias("id")).agg(F.count(F.lit(1)).alias("leaves"))
+    found = {D.table: below}
+    for level, table, parent_key in ((C, d, "c_id"), (B, c, "b_id"), (A, b, "a_id")):
+        below = (table.select("id", parent_key).join(below, "id")
+                 .groupBy(F.col(parent_key).alias("id")).agg(F.sum("leaves").alias("leaves")))
+        found[level.table] = below
+    return found
+
+
+def change_fanout(entries: DataFrame, b: DataFrame, c: DataFrame, d: DataFrame, e: DataFrame) -> DataFrame:
+    """Per changed row: distinct entries that name it, the latest one, and leaves impacted."""
+    named = entries.groupBy("source_table", "pk_id").agg(
+        F.countDistinct("id").alias("entries"), F.max("id").alias("last_id"))
+    changed_leaves = _entries_for(named, E.table)
+    counts = e.join(changed_leaves, "id", "left_semi").select(
+        F.lit(E.table).alias("source_table"), F.col("id").alias("pk_id"), F.lit(1).cast("bigint").alias("leaves"))
+    for table, below in leaves_below(b, c, d, e).items():
+        counts = counts.unionByName(below.select(F.lit(table).alias("source_table"), F.col("id").alias("pk_id"),
+                                                 "leaves"))
+    return named.join(counts, ["source_table", "pk_id"], "left").select(
+        "source_table", "pk_id", "entries", "last_id", F.coalesce("leaves", F.lit(0)).cast("bigint").alias("impacted"))
+
+
+def fanout_by_root(a: DataFrame, b: DataFrame, c: DataFrame, d: DataFrame, e: DataFrame) -> DataFrame:
+    """Per root: its direct ``chain_b`` children and the view rows below it (0 if none)."""
+    b_rows = b.groupBy(F.col("a_id").alias("id")).agg(F.count(F.lit(1)).alias("b_rows"))
+    return (a.select("id").join(b_rows, "id", "left").join(leaves_below(b, c, d, e)[A.table], "id", "left")
+            .select(F.col("id").alias("a_id"), F.coalesce("b_rows", F.lit(0)).alias("b_rows"),
                     F.coalesce("leaves", F.lit(0)).alias("leaves")))
 
 

@@ -18,16 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewsmith.model import LOG_COLUMNS
-from viewsmith.operators.ordering import TOP_K_LIMIT, assign_sequence, first_n, lowest_distinct
+from viewsmith.operators.ordering import assign_sequence, lowest_distinct
 
 LOG_SCHEMA = T.StructType([T.StructField(c, t, True) for c, t in (
     ("id", T.LongType()), ("source_table", T.StringType()), ("pk_id", T.LongType()), ("op", T.StringType()),
     ("created_at", T.TimestampType()), ("processed_at", T.TimestampType()), ("error", T.StringType()))])
 
-# Batches up to this many ids are broadcast when joined back to the log; the
-# batch size is a parameter, so this bound is known before the job runs.
-BROADCAST_BATCH_LIMIT = 1_000_000
-
 
 def dedup_log(log: DataFrame) -> DataFrame:
     """One row per entry id. Copies are identical, so any copy will do; the
@@ -72,12 +68,7 @@ def next_change_batch(pending: DataFrame, batch_size: int = 1000) -> DataFrame:
     """
     if batch_size <= 0:
         raise ValueError("batch_size must be positive")
-    if batch_size <= TOP_K_LIMIT:
-        ids = lowest_distinct(pending, "id", batch_size)
-    else:
-        ids = first_n(pending.select("id").distinct(), ["id"], batch_size)
-    if batch_size <= BROADCAST_BATCH_LIMIT:
-        ids = F.broadcast(ids)
+    ids = lowest_distinct(pending, "id", batch_size)
     return pending.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 

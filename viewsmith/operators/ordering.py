@@ -1,7 +1,6 @@
 """Ordering rows across the cluster: dense numbering and the first n rows.
 
-Neither uses a single-partition window or a top-k buffer sized by a caller's n,
-so both hold at any data size.
+Numbering uses no window over a single partition, so it holds at any data size.
 """
 
 from __future__ import annotations
@@ -11,13 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewsmith.session import default_partitions
-
-# Up to this many rows, the first n are taken as a top-k: each partition keeps n
-# candidates and one task merges them. Beyond it, rows are numbered across the
-# cluster and filtered, so no task holds more than its own partition.
-TOP_K_LIMIT = 100_000
-
 
 def assign_sequence(df: DataFrame, order_cols: list[str], start: Column, name: str,
                     partitions: int) -> DataFrame:
@@ -46,15 +38,6 @@ def assign_sequence(df: DataFrame, order_cols: list[str], start: Column, name: s
             .drop("_part", "_offset"))
 
 
-
-def first_n(df: DataFrame, order_cols: list[str], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order_cols`` order (which must be unique)."""
-    if n <= TOP_K_LIMIT:
-        return df.orderBy(*order_cols).limit(n)
-    ranked = assign_sequence(df, order_cols, F.lit(0), "_rank", default_partitions(df.sparkSession))
-    return ranked.where(F.col("_rank") < n).drop("_rank")
-
-
 def lowest_distinct(df: DataFrame, column: str, n: int) -> DataFrame:
     """The ``n`` smallest distinct non-null values of a BIGINT ``column``.
 
@@ -72,4 +55,4 @@ def lowest_distinct(df: DataFrame, column: str, n: int) -> DataFrame:
 
     values = df.select(F.col(column).cast("bigint").alias(column)).where(F.col(column).isNotNull())
     local = values.mapInArrow(keep_lowest, f"{column} bigint")
-    return first_n(local.distinct(), [column], n)
+    return local.distinct().orderBy(column).limit(n)

@@ -11,7 +11,9 @@ null keys before the shuffle, so null foreign keys never gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewsmith.functions.columns import EPOCH, as_double, latest_time, whole_seconds
@@ -54,25 +56,21 @@ def order_denormalize(orders: DataFrame, customers: DataFrame, items: DataFrame,
 
 
 def changed_items(orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame,
-                  mark: Column) -> DataFrame:
-    """Lines that may have changed after ``mark``, found table by table.
+                  changed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Lines that changed themselves, or whose order, order's customer or product did.
 
-    A line qualifies when it changed itself, or its order, its order's customer,
-    or its product did. Each table's time filter reaches its own scan; the lines
-    are scanned once and tested against the changed key sets with existence
-    joins, so an incremental run never joins the whole of the lines.
+    ``changed`` keeps the changed rows of a table. Each step is a semi-join on keys, which
+    leaves null keys out before the shuffle and which adaptive execution can split on a
+    hot key. Line and order ids are unique.
     """
-    changed_customers = customers.where(F.col("updated_at") > mark).select(F.col("id").alias("_cid"))
-    changed_orders = orders.where(
-        (F.col("updated_at") > mark)
-        | changed_customers.where(F.col("_cid") == F.col("customer_id").outer()).exists()
-    ).select(F.col("id").alias("_oid"))
-    changed_products = products.where(F.col("updated_at") > mark).select(F.col("id").alias("_pid"))
-    return items.where(
-        (F.col("updated_at") > mark)
-        | changed_orders.where(F.col("_oid") == F.col("order_id").outer()).exists()
-        | changed_products.where(F.col("_pid") == F.col("product_id").outer()).exists()
-    )
+    touched_orders = changed(orders).select("id").unionByName(
+        orders.join(changed(customers).select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+        .select("id"))
+    return (changed(items).select(*items.columns)
+            .unionByName(items.join(touched_orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"))
+            .unionByName(items.join(changed(products).select(F.col("id").alias("product_id")), "product_id",
+                                    "left_semi"))
+            .dropDuplicates(["id"]))
 
 
 def lines_for_items(orders: DataFrame, customers: DataFrame, items: DataFrame,
@@ -87,22 +85,9 @@ def lines_for_items(orders: DataFrame, customers: DataFrame, items: DataFrame,
     return order_lines(needed_orders, needed_customers, items, needed_products)
 
 
-def sync_lines(orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame,
-               mark: Column, incremental: bool = True, candidates: DataFrame | None = None) -> DataFrame:
-    """Joined lines where any of the four source times is strictly after ``mark``.
-
-    A null time never qualifies. With ``incremental`` the lines are first
-    narrowed by :func:`changed_items` (or to ``candidates``, those lines already
-    written out) and joined with :func:`lines_for_items`; a first run (mark at
-    the epoch) joins everything directly. Adds ``_changed_at``, the latest
-    qualifying time.
-    """
-    if incremental and candidates is None:
-        candidates = changed_items(orders, customers, items, products, mark)
-    if incremental:
-        lines = lines_for_items(orders, customers, candidates, products)
-    else:
-        lines = order_lines(orders, customers, items, products)
+def sync_lines(lines: DataFrame, mark: Column) -> DataFrame:
+    """Joined lines where any of the four source times is strictly after ``mark`` (a null
+    time never is). Adds ``_changed_at``, the latest of them."""
     changed_at = latest_time("_uo", "_uc", "_up", "_ui")
     return lines.withColumn("_changed_at", changed_at).where(F.col("_changed_at") > mark)
 
@@ -258,3 +243,60 @@ def sync_delta_by_source(lines: DataFrame, mark: Column) -> DataFrame:
     stacked = F.array(*[F.struct(F.lit(n).alias("source_table"), F.col(f"`{n}`").alias("rows"))
                         for n in names])
     return totals.select(F.explode(stacked).alias("_s")).select("_s.source_table", "_s.rows")
+
+
+def line_history(target: DataFrame) -> DataFrame:
+    """One row per version of each order line, with the runs and the time it held.
+
+    A version is an unbroken stretch of deliveries with equal values. All windows share
+    one partitioning, and an item has at most one delivery per run.
+    """
+    values = [c for c in TARGET_COLUMNS if c not in ("run_id", "item_id", "synced_at")]
+    item = Window.partitionBy("item_id")
+    by_run = item.orderBy("run_id")
+    version = F.struct(*values)
+    deliveries = target.dropDuplicates(["item_id", "run_id"]).select(
+        "*", F.lag("run_id").over(by_run).alias("_run_before"), F.lag(version).over(by_run).alias("_before"),
+        F.max("run_id").over(item).alias("_newest"))
+    starts = deliveries.where(F.col("_run_before").isNull() | ~F.col("_before").eqNullSafe(version))
+    return starts.select(
+        "item_id", F.col("run_id").alias("first_run"),
+        F.coalesce(F.lead("_run_before").over(by_run), "_newest").alias("last_run"),
+        F.col("synced_at").alias("valid_from"), F.lead("synced_at").over(by_run).alias("valid_to"), *values)
+
+
+def skipped_times(times: DataFrame, marks: DataFrame) -> DataFrame:
+    """``(run_id, updated_at)`` for each distinct time in ``times`` that a sync run skipped:
+    later than its ``run_at``, when it read, and not later than the ``mark`` it saved.
+
+    Runs meet the times of the hours that their gap covers, so no run is compared with
+    every row.
+    """
+    def hour(column: str) -> Column:
+        return F.substring(F.col(column).cast("string"), 1, 13)
+
+    first = F.to_timestamp_ntz(F.concat(hour("run_at"), F.lit(":00:00")))
+    gaps = marks.where(F.col("mark") > F.col("run_at")).select(
+        "run_id", "run_at", "mark", F.explode(F.sequence(first, "mark", F.expr("INTERVAL 1 HOUR"))).alias("_from"))
+    times = times.select("updated_at").where(F.col("updated_at").isNotNull()).distinct()
+    return (times.withColumn("_hour", hour("updated_at"))
+            .join(gaps.withColumn("_hour", hour("_from")), "_hour")
+            .where((F.col("updated_at") > F.col("run_at")) & (F.col("updated_at") <= F.col("mark")))
+            .select("run_id", "updated_at"))
+
+
+def sync_mark_history(marks: DataFrame, target: DataFrame, times: DataFrame) -> DataFrame:
+    """Per sync run: where it started, what it saved and delivered, and how far back the
+    source changes reach that it skipped, in seconds.
+
+    ``marks`` has one row per run, few enough for one window over all of them.
+    """
+    earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    delivered = target.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+    skipped = skipped_times(times, marks).groupBy("run_id").agg(F.min("updated_at").alias("_skipped"))
+    gap = (F.col("mark") - F.col("_skipped")).cast("interval second").cast("decimal(20,6)").cast("double")
+    started = F.coalesce(F.last("mark", ignorenulls=True).over(earlier), F.lit(EPOCH).cast("timestamp_ntz"))
+    return (marks.withColumn("from_mark", started)
+            .join(delivered, "run_id", "left").join(skipped, "run_id", "left")
+            .select("run_id", "run_at", "from_mark", "mark", F.coalesce("rows", F.lit(0)).alias("rows"),
+                    F.coalesce(gap, F.lit(0.0)).alias("largest_gap")))

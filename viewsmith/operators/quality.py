@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewsmith.operators.ordering import first_n
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,8 @@ def violating_rows(df: DataFrame, check: Check, parents: dict[str, DataFrame]) -
     def tag(rows: DataFrame, rule: str, column: str) -> DataFrame:
         return rows.select(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), *cols)
 
-    parts = [tag(df.where(F.col(c).isNull()), check.null_rule, c) for c in check.not_null]
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in check.not_null]))
+    parts = [df.select(F.lit(check.null_rule).alias("rule"), F.explode(missing).alias("column_name"), *cols)]
     repeated = (df.where(F.col(check.key).isNotNull()).groupBy(check.key).count()
                 .where(F.col("count") > 1).select(check.key))
     parts.append(tag(df.join(repeated, check.key, "left_semi"), "duplicate_key", check.key))
@@ -81,7 +81,7 @@ def top_referenced(child: DataFrame, column: str, edge: str, k: int) -> DataFram
     """
     counts = (child.where(F.col(column).isNotNull()).groupBy(column)
               .agg(F.count(F.lit(1)).alias("children")))
-    top = first_n(counts.withColumn("_neg", -F.col("children")), ["_neg", column], k).drop("_neg")
+    top = counts.orderBy(F.desc("children"), column).limit(k)
     return top.select(F.lit(edge).alias("edge"), F.col(column).alias("parent_id"), "children")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from viewsmith.functions.columns import change_label, stable_hash
 from viewsmith.model import CHAIN_LEVELS
-from viewsmith.operators.ordering import first_n
 
 
 def value_updates(batch: DataFrame) -> DataFrame:
@@ -19,24 +18,25 @@ def value_updates(batch: DataFrame) -> DataFrame:
             .groupBy("source_table", "pk_id").agg(F.max("id").alias("n")))
 
 
-def apply_value_updates(table: DataFrame, table_name: str, value_col: str, updates: DataFrame,
-                        updated_at: Column) -> tuple[DataFrame, DataFrame]:
-    """Set ``value_col`` to ``{table}_{id}_u{n}`` and ``updated_at`` on named rows.
-
-    Returns the changed rows in table form (to be published as the table's new
-    version) and the change report ``(source_table, id, old_value, new_value,
-    updated_at)``. Ids the table lacks change nothing.
-    """
+def value_changes(table: DataFrame, table_name: str, value_col: str, updates: DataFrame,
+                  updated_at: Column) -> DataFrame:
+    """``(source_table, id, old_value, new_value, updated_at)`` for the named rows that
+    ``table`` has; the new value is ``{table}_{id}_u{n}``."""
     named = (updates.where(F.col("source_table") == F.lit(table_name))
              .select(F.col("pk_id").alias("id"), "n"))
-    hit = table.join(named, "id")
     new_value = change_label(F.lit(table_name), F.col("id"), F.concat(F.lit("u"), F.col("n").cast("string")))
-    changed = hit.select(*[new_value.alias(c) if c == value_col else
-                           (updated_at.alias(c) if c == "updated_at" else F.col(c))
-                           for c in table.columns])
-    report = hit.select(F.lit(table_name).alias("source_table"), "id", F.col(value_col).alias("old_value"),
-                        new_value.alias("new_value"), updated_at.alias("updated_at"))
-    return changed, report
+    return table.join(named, "id").select(
+        F.lit(table_name).alias("source_table"), "id", F.col(value_col).alias("old_value"),
+        new_value.alias("new_value"), updated_at.alias("updated_at"))
+
+
+def with_values(table: DataFrame, value_col: str, changes: DataFrame) -> DataFrame:
+    """``table`` with the new values and times of :func:`value_changes`."""
+    new = changes.select("id", F.col("new_value").alias("_value"), F.col("updated_at").alias("_time"))
+    later = {value_col: F.coalesce("_value", value_col).alias(value_col),
+             "updated_at": F.when(F.col("_value").isNotNull(), F.col("_time")).otherwise(F.col("updated_at"))
+             .alias("updated_at")}
+    return table.join(new, "id", "left").select(*[later.get(c, F.col(c)) for c in table.columns])
 
 
 def cascade_level(table: DataFrame, table_name: str, targets: DataFrame, removed_above: DataFrame | None,
@@ -54,21 +54,6 @@ def cascade_level(table: DataFrame, table_name: str, targets: DataFrame, removed
     return here.distinct().select(F.lit(table_name).alias("table_name"), "id")
 
 
-def cascade(tables: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
-    """``(table_name, id)`` of every row removed by deleting ``targets`` and all
-    their descendants, level by level from the root (one semi-join per level,
-    whatever the number of targets)."""
-    removed = None
-    parts = []
-    for level in CHAIN_LEVELS:
-        removed = cascade_level(tables[level.table], level.table, targets, removed, level.parent_key)
-        parts.append(removed)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
 def sample_by_hash(df: DataFrame, n: int, seed: int, key: str = "id") -> DataFrame:
     """``min(n, rows)`` rows chosen by a seeded hash of the key.
 
@@ -76,7 +61,7 @@ def sample_by_hash(df: DataFrame, n: int, seed: int, key: str = "id") -> DataFra
     seed and the keys, never on partitioning or cluster size.
     """
     hashed = df.withColumn("_h", stable_hash(seed, F.col(key)))
-    return first_n(hashed, ["_h", key], n).drop("_h")
+    return hashed.orderBy("_h", key).limit(n).drop("_h")
 
 
 def max_key(df: DataFrame, key: str = "id", default: int = 0) -> Column:

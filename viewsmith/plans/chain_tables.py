@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from viewsmith.functions.columns import now_text, run_stamp_utc, sql_with_naive_times
 from viewsmith.model import CHAIN_LEVELS, CHAIN_NAMES
 from viewsmith.operators import changelog as clog
-from viewsmith.operators.tables import (apply_value_updates, cascade, cascade_level, max_key, sample_by_hash,
-                                        value_updates)
-from viewsmith.plans.chain_view import (DEFAULT_BATCH_SIZE, LOG_APPENDS, REPLAY_RUN_TS, ChainState)
+from viewsmith.operators.ordering import assign_sequence
+from viewsmith.operators.tables import (cascade_level, max_key, sample_by_hash, value_changes, value_updates,
+                                        with_values)
+from viewsmith.plans.chain_view import DEFAULT_BATCH_SIZE, LOG, REPLAY_RUN_TS, ChainState
 from viewsmith.session import default_partitions
 from viewsmith.sources.store import TableStore
 from viewsmith.sources.tables import Sources
@@ -26,21 +27,20 @@ from viewsmith.sources.tables import Sources
 log = logging.getLogger(__name__)
 
 
-def _per_table_counts(column: str = "source_table") -> dict:
-    return {t: F.count(F.when(F.col(column) == F.lit(t), F.lit(1))) for t in CHAIN_NAMES}
+def _per_table_counts() -> dict:
+    return {t: F.count(F.when(F.col("source_table") == F.lit(t), F.lit(1))) for t in CHAIN_NAMES}
 
 
 def log_changes(state: ChainState, changes: DataFrame, run_ts: str) -> DataFrame:
     """Append ``(source_table, pk_id, op)`` changes to the log as pending entries.
 
     Entry ids continue from the highest id in the log, one apart, in
-    (source_table, pk_id) order. ``stable_input`` says ``changes`` is a scan of
-    written files.
+    (source_table, pk_id) order.
     """
-    first_id = max_key(state.raw_log(), "id") + 1
+    first_id = max_key(state.table(LOG), "id") + 1
     entries = clog.entries_from_changes(changes, first_id, run_stamp_utc(run_ts),
                                         default_partitions(state.spark))
-    staged = state.store.write(LOG_APPENDS, entries, kind="append")
+    staged = state.store.write(LOG, entries, kind="append")
     return state.store.read_staged(staged)
 
 
@@ -50,37 +50,75 @@ def apply_updates(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE,
 
     Each chain row the batch names gets the value ``{table}_{id}_u{n}``, ``n``
     being the highest entry id naming it, and ``updated_at`` = the run time.
-    Changed tables get a new version, published in one commit before the log
-    entries that describe the change. Returns the change report.
+    Each changed table is written as a new snapshot; all are published in one commit,
+    before the log entries that describe the changes. Returns the changes.
     """
     run_ts = run_ts or now_text()
-    stamp = run_stamp_utc(run_ts)
-    store, spark = state.store, state.spark
-    batch = clog.next_change_batch(state.pending(), batch_size)
-    updates = store.stage("value_updates", value_updates(batch), kind="append")
-    if updates.rows == 0:
-        store.discard(updates)
-        return spark.createDataFrame([], "source_table string, id bigint, old_value string, "
-                                         "new_value string, updated_at timestamp")
-    named = store.read_staged(updates)
-    reports, rows = [], {}
+    store = state.store
+    with store.scratch() as written:
+        named = written(value_updates(clog.next_change_batch(state.pending(), batch_size)))
+        changes = None
+        for level in CHAIN_LEVELS:
+            part = value_changes(state.table(level.table), level.table, level.value, named, run_stamp_utc(run_ts))
+            changes = part if changes is None else changes.unionByName(part)
+        report = store.stage("update_reports", changes, kind="append", metrics=_per_table_counts())
+    changed = store.read_staged(report)
+    if report.rows == 0:
+        return changed
+    publish = [report]
     for level in CHAIN_LEVELS:
-        changed, report = apply_value_updates(state.table(level.table), level.table, level.value, named, stamp)
-        rows[level.table] = changed
-        reports.append(report)
-    report = reports[0]
-    for part in reports[1:]:
-        report = report.unionByName(part)
-    staged_report = store.stage("update_reports", report, kind="append", metrics=_per_table_counts())
-    publish = [staged_report]
-    for table, changed in rows.items():
-        if staged_report.metrics.get(table):
-            publish.append(store.stage(table, changed, kind="upsert", key="id"))
+        if report.metrics.get(level.table):
+            own = changed.where(F.col("source_table") == F.lit(level.table))
+            publish.append(store.stage(level.table, with_values(state.table(level.table), level.value, own)))
     store.commit(publish)
-    written = store.read_staged(staged_report)
-    log_changes(state, written.select("source_table", F.col("id").alias("pk_id"),
-                                      F.lit("UPDATE").alias("op")), run_ts)
-    return written
+    log_changes(state, changed.select("source_table", F.col("id").alias("pk_id"), F.lit("UPDATE").alias("op")), run_ts)
+    return changed
+
+
+def load_batch(state: ChainState, batch: DataFrame, run_ts: str | None = None) -> DataFrame:
+    """Insert new rows of all chain tables at once, and log every insert.
+
+    ``batch`` holds ``(source_table, key, parent_key, value)``: keys are the batch's own,
+    unique per table, and ``parent_key`` names a row of the batch one level up (null for
+    ``chain_a``). New ids follow the table's highest id in the order of the keys; log
+    entries follow the log's highest id by table, then id. Rows and entries are published
+    in one commit. Returns ``(source_table, id, parent_id, value, updated_at, entry_id)``.
+    """
+    stamp, store = run_stamp_utc(run_ts or now_text()), state.store
+    entry_id = _highest_id(state.table(LOG)) + 1
+    loaded, publish, parents = [], [], None
+    with store.scratch() as written:
+        for level in CHAIN_LEVELS:
+            first = _highest_id(state.table(level.table)) + 1
+            own = batch.where(F.col("source_table") == F.lit(level.table))
+            rows = written(assign_sequence(own, ["key"], F.lit(first), "id", default_partitions(state.spark)))
+            ids = rows.select(F.col("key").alias("parent_key"), F.col("id").alias("parent_id"))
+            if parents is None:
+                rows = rows.withColumn("parent_id", F.lit(None).cast("bigint"))
+            else:
+                rows = rows.join(parents, "parent_key", "left")
+            parents = ids
+            part = store.stage("loaded_rows", rows.select(
+                "source_table", "id", "parent_id", "value", stamp.alias("updated_at"),
+                (F.col("id") - first + entry_id).alias("entry_id")),
+                kind="append", metrics={"orphans": F.count(F.when(F.col("parent_id").isNull(), F.lit(1)))})
+            if level.parent_key and part.metrics.get("orphans"):
+                raise ValueError(f"{part.metrics['orphans']} rows of {level.table} name no parent in the batch")
+            entry_id += part.rows
+            loaded.append(part)
+            keys = [F.col("parent_id").alias(level.parent_key)] if level.parent_key else []
+            publish.append(store.stage(level.table, store.read_staged(part).select(
+                "id", *keys, F.col("value").alias(level.value), "updated_at"), kind="append"))
+    result = store.read_staged(*loaded)
+    entries = result.select(F.col("entry_id").alias("id"), "source_table", F.col("id").alias("pk_id"),
+                            F.lit("INSERT").alias("op"), F.col("updated_at").alias("created_at"),
+                            F.lit(None).cast("timestamp").alias("processed_at"), F.lit(None).cast("string").alias("error"))
+    store.commit([*publish, *loaded, store.stage(LOG, entries, kind="append")])
+    return result
+
+
+def _highest_id(table: DataFrame) -> int:
+    return table.agg(F.max("id")).first()[0] or 0
 
 
 def write_rows(state: ChainState, table: str, rows: DataFrame, run_ts: str | None = None) -> DataFrame:
@@ -129,34 +167,26 @@ def capture(state: ChainState, before: dict[str, DataFrame], run_ts: str | None
 def delete_cascade(state: ChainState, targets: DataFrame) -> DataFrame:
     """Delete ``targets`` (``table_name, id``) and all their descendants.
 
-    For large chain tables (see :meth:`ChainState.narrow`) each level's removed
-    ids are written before the next level is computed, so every step is one
-    semi-join against a set Spark sizes from its files; small tables are done
-    in one plan. Each table that loses rows is rewritten without them; the
-    report and the new table versions are published in one commit. Nothing is
-    logged and the view is left alone: deletes do not propagate to it.
+    Each level's removed ids are written before the next level is computed, so every
+    step is one semi-join against a set that Spark sizes from its files. Each table that
+    loses rows is rewritten without them; the report and the new snapshots are published
+    in one commit. Nothing is logged and the view is left alone: deletes do not
+    propagate to it.
     """
-    store, spark = state.store, state.spark
-    tables = {name: state.table(name) for name in CHAIN_NAMES}
-    if state.narrow():
-        report, removed_above = [], None
-        for level in CHAIN_LEVELS:
-            rows = cascade_level(tables[level.table], level.table, targets, removed_above, level.parent_key)
-            report.append(store.stage("deleted_rows", rows, kind="append",
-                                      metrics=_per_table_counts("table_name")))
-            removed_above = store.read_staged(report[-1])
-        removed = spark.read.schema(report[0].schema).parquet(*[part.path for part in report])
-    else:
-        report = [store.stage("deleted_rows", cascade(tables, targets), kind="append",
-                              metrics=_per_table_counts("table_name"))]
-        removed = store.read_staged(report[0])
+    store = state.store
+    report, removed = [], None
+    for level in CHAIN_LEVELS:
+        rows = cascade_level(state.table(level.table), level.table, targets, removed, level.parent_key)
+        report.append(store.stage("deleted_rows", rows, kind="append"))
+        removed = store.read_staged(report[-1])
     publish = list(report)
-    for name, table in tables.items():
-        if sum(part.metrics.get(name) or 0 for part in report):
-            gone = removed.where(F.col("table_name") == F.lit(name)).select("id")
-            publish.append(store.stage(name, table.join(gone, "id", "left_anti"), kind="snapshot"))
+    for level, part in zip(CHAIN_LEVELS, report):
+        if part.rows:
+            gone = store.read_staged(part).select("id")
+            table = state.table(level.table)
+            publish.append(store.stage(level.table, table.join(gone, "id", "left_anti").select(*table.columns)))
     store.commit(publish)
-    return removed
+    return store.read_staged(*report)
 
 
 # ---------------------------------------------------------------- queries over a folder

@@ -3,8 +3,10 @@
 * :func:`rebuild` replaces the whole view with a fresh join, as one snapshot.
 * :func:`refresh` claims the oldest pending change entries, recomputes only the
   view rows they impact, and upserts those rows together with the entries'
-  acknowledgement in one commit.
-* :func:`drain` brings the view up to date for every pending entry.
+  acknowledgement in one commit. :func:`drain` repeats it until nothing is pending.
+* :func:`catch_up` refreshes or rebuilds, whichever is cheaper.
+* :func:`repair` changes only the rows that differ from the current sources.
+* :func:`compact` folds what the other jobs added since the last snapshots.
 
 The functions named after queries (``rebuild_view``, ``refresh_view``, ...) run a
 job over a folder of given tables in a fresh store and return what it wrote,
@@ -19,19 +21,20 @@ by name; the tests compare the Spark job with it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewsmith.functions.columns import now_text, run_stamp_utc, sql_with_naive_times
-from viewsmith.model import CHAIN_NAMES, LOG_COLUMNS, MV_JOINED
+from viewsmith.model import CHAIN_NAMES, MV_JOINED, VIEW_COLUMNS
 from viewsmith.operators import changelog as clog
-from viewsmith.operators.chain import (chain_denormalize, dropped_leaves, fanout_by_root as _fanout,
-                                       impact_pairs, impacted_leaves, view_drift)
-from viewsmith.session import default_partitions
+from viewsmith.operators import chain as ops
+from viewsmith.operators.chain import chain_denormalize, impacted_leaves, view_drift
+from viewsmith.operators.orders import latest_per_key
 from viewsmith.sources.store import TableStore
-from viewsmith.sources.tables import Sources, larger_than
+from viewsmith.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
@@ -40,52 +43,24 @@ log = logging.getLogger(__name__)
 REPLAY_RUN_TS = "2024-05-01 00:00:00"
 DEFAULT_BATCH_SIZE = 1000
 
-# Above this size of chain tables, incremental jobs narrow the tables through
-# written key sets (several small writes) rather than joining them whole.
-NARROW_ABOVE_BYTES = 256 * 1024 * 1024
-
 VIEW = MV_JOINED.name
-LOG_APPENDS = "log_appends"
+LOG = "change_triggers"
 LOG_ACKS = "log_acks"
 
 
 class ChainState:
     """The chain tables, the change log and the view, as one unit of work.
 
-    Source tables come from the store when it holds a newer version, otherwise
-    from ``folder``. The log is the given log plus entries appended to the store,
-    with the store's acknowledgements applied. After ``compact_every`` upserts
-    the view is folded into a new snapshot, or sooner once the upserted rows
-    exceed ``compact_share`` of the snapshot, so a read never merges an
-    unbounded number or volume of deltas.
+    ``given`` is a folder of tables or DataFrames by name; the store holds what the jobs
+    changed since. The view starts empty, or from the given one with ``given_view``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, store: TableStore,
-                 compact_every: int = 64, compact_share: float = 0.2,
-                 narrow_above_bytes: int | None = NARROW_ABOVE_BYTES):
+    def __init__(self, spark: SparkSession, given: str | Mapping[str, DataFrame] | None, store: TableStore,
+                 given_view: bool = False):
         self.spark = spark
         self.store = store
-        self.sources = Sources(spark, folder, store)
-        self.compact_every = compact_every
-        self.compact_share = compact_share
-        self.narrow_above_bytes = narrow_above_bytes
-        self._narrow: bool | None = None
-
-    def narrow(self) -> bool:
-        """Whether incremental jobs should narrow the chain tables through written
-        key sets: when the chain tables' files exceed ``narrow_above_bytes``
-        (None: never). Checked once, from file sizes."""
-        if self._narrow is None:
-            self._narrow = larger_than(list(self.chain()), self.narrow_above_bytes)
-        return self._narrow
-
-    def maybe_compact(self) -> None:
-        """Fold the view's deltas (and the acknowledgements) into a snapshot once
-        there are too many or they hold too many rows."""
-        for table in (VIEW, LOG_ACKS):
-            count, delta_rows, base_rows = self.store.deltas_since_snapshot(table)
-            if count >= self.compact_every or (base_rows and delta_rows > self.compact_share * base_rows):
-                self.store.compact(table)
+        self.sources = Sources(spark, given, store)
+        self.given_view = given_view
 
     def table(self, name: str) -> DataFrame:
         return self.sources.table(name)
@@ -93,70 +68,43 @@ class ChainState:
     def chain(self) -> tuple[DataFrame, ...]:
         return tuple(self.table(name) for name in CHAIN_NAMES)
 
-    def raw_log(self) -> DataFrame:
-        given = self.sources.table("change_triggers") if self.sources.folder else None
-        if self.store.has(LOG_APPENDS):
-            extra = self.store.read(LOG_APPENDS).select(*LOG_COLUMNS)
-            return extra if given is None else given.unionByName(extra)
-        return given
-
     def acks(self) -> DataFrame | None:
         return self.store.read(LOG_ACKS) if self.store.has(LOG_ACKS) else None
 
     def log(self) -> DataFrame:
-        return clog.apply_acks(self.raw_log(), self.acks())
+        return clog.apply_acks(self.table(LOG), self.acks())
 
     def pending(self) -> DataFrame:
-        return clog.pending_entries(self.raw_log(), self.acks())
+        return clog.pending_entries(self.table(LOG), self.acks())
 
     def view(self) -> DataFrame:
-        return self.store.read(VIEW, schema=MV_JOINED.schema)
+        return self.table(VIEW) if self.given_view else self.store.read(VIEW, schema=MV_JOINED.schema)
 
 
 @dataclass
 class Run:
     """What a job did: its result rows and its counts."""
 
-    result: DataFrame | None
+    result: DataFrame
     entries: int = 0
     rows_written: int = 0
     details: dict = field(default_factory=dict)
 
 
-def _stamp(run_ts: str | None) -> str:
-    return run_ts or now_text()
-
-
-def view_rows(state: ChainState, leaves: DataFrame | None, run_ts: str) -> DataFrame:
-    """View rows from the current sources, for all leaves or only ``leaves``."""
-    a, b, c, d, e = state.chain()
-    if leaves is not None:
-        e = e.join(leaves.select(F.col("e_id").alias("id")), "id", "left_semi")
-    return chain_denormalize(a, b, c, d, e, run_stamp_utc(run_ts))
+def view_rows(state: ChainState, run_ts: str) -> DataFrame:
+    """All view rows, from the current sources."""
+    return chain_denormalize(*state.chain(), run_stamp_utc(run_ts))
 
 
-def impacted_view_rows(state: ChainState, claimed: DataFrame, run_ts: str) -> tuple[DataFrame, list]:
-    """View rows of the leaves the ``claimed`` entries impact, and scratch files
-    to discard once the rows are written.
+def impacted_leaf_rows(state: ChainState, entries: DataFrame, written: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``chain_e`` rows whose view rows the entries force to be recomputed.
 
-    For large chain tables (see :meth:`ChainState.narrow`) every step is a
-    semi-join against a key set written just before it: down the tree to find
-    the impacted leaves, then up from those leaves to their ancestors. Spark
-    sizes each written set from its files, so small sets are broadcast and no
-    chain table is shuffled whole for a small batch; large sets still join by
-    shuffle. Small tables skip the writes and use one plan.
+    Every step down the tree is a semi-join against a key set written just before it.
+    Spark sizes a written set from its files, so a small one is broadcast and no chain
+    table is shuffled whole for a small batch; large ones join by shuffle.
     """
-    a, b, c, d, e = state.chain()
-    if not state.narrow():
-        return view_rows(state, impacted_leaves(claimed, b, c, d, e, distinct=False), run_ts), []
-    scratch: list = []
-
-    def written(name: str, df: DataFrame) -> DataFrame:
-        staged = state.store.stage(f"scratch_{name}", df, kind="append")
-        scratch.append(staged)
-        return state.store.read_staged(staged)
-
-    named = written("named", claimed.select("source_table", "pk_id").distinct())
+    _, b, c, d, e = state.chain()
+    named = written(entries.select("source_table", "pk_id").distinct())
 
     def named_for(table: str) -> DataFrame:
         return named.where(F.col("source_table") == F.lit(table)).select(F.col("pk_id").alias("id"))
@@ -164,18 +112,21 @@ def impacted_view_rows(state: ChainState, claimed: DataFrame, run_ts: str) -> tu
     keys = named_for("chain_a")
     for table, child, parent_key in (("chain_b", b, "a_id"), ("chain_c", c, "b_id"), ("chain_d", d, "c_id")):
         below = child.join(keys.withColumnRenamed("id", parent_key), parent_key, "left_semi").select("id")
-        keys = written(f"keys_{table}", below.unionByName(named_for(table)))
+        keys = written(below.unionByName(named_for(table)))
     leaves = (e.join(keys.withColumnRenamed("id", "d_id"), "d_id", "left_semi")
               .unionByName(e.join(named_for("chain_e"), "id", "left_semi")))
-    rows = {"chain_e": written("rows_chain_e", leaves.dropDuplicates(["id"]))}
-    for table, parent, key in (("chain_d", d, "d_id"), ("chain_c", c, "c_id"), ("chain_b", b, "b_id")):
-        child_rows = rows[list(rows)[-1]]
-        needed = parent.join(child_rows.select(F.col(key).alias("id")), "id", "left_semi")
-        rows[table] = written(f"rows_{table}", needed)
-    ancestors = a.join(rows["chain_b"].select(F.col("a_id").alias("id")), "id", "left_semi")
-    view = chain_denormalize(ancestors, rows["chain_b"], rows["chain_c"], rows["chain_d"], rows["chain_e"],
-                             run_stamp_utc(run_ts))
-    return view, scratch
+    return written(leaves.dropDuplicates(["id"]))
+
+
+def view_rows_of(state: ChainState, leaves: DataFrame, run_ts: str,
+                 written: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """View rows of the given ``chain_e`` rows, joined only to the ancestors they need."""
+    a, b, c, d, _ = state.chain()
+    rows = [leaves]
+    for parent, key in ((d, "d_id"), (c, "c_id"), (b, "b_id")):
+        rows.append(written(parent.join(rows[-1].select(F.col(key).alias("id")), "id", "left_semi")))
+    roots = a.join(rows[-1].select(F.col("a_id").alias("id")), "id", "left_semi")
+    return chain_denormalize(roots, *reversed(rows), run_stamp_utc(run_ts))
 
 
 # ---------------------------------------------------------------- jobs
@@ -187,175 +138,131 @@ def rebuild(state: ChainState, run_ts: str | None = None) -> Run:
     readers see the old view until the new one is complete. Leaves that no
     longer join disappear. The change log is neither read nor changed.
     """
-    staged = state.store.write(VIEW, view_rows(state, None, _stamp(run_ts)), kind="snapshot")
+    staged = state.store.write(VIEW, view_rows(state, run_ts or now_text()))
     log.info("rebuild wrote %d view rows", staged.rows)
-    return Run(state.view(), rows_written=staged.rows)
+    return Run(state.store.read_staged(staged), rows_written=staged.rows)
 
 
-def refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str | None = None) -> Run:
-    """One incremental step over the ``batch_size`` oldest pending entries.
+def apply_entries(state: ChainState, entries: DataFrame, run_ts: str | None = None,
+                  batch: tuple[str, int] | None = None, rebuild_share: float | None = None) -> Run:
+    """Recompute the view rows that ``entries`` (one row per id) impact, and acknowledge them.
 
-    The batch is written once, as the acknowledgement rows it will become, and
-    everything else is computed from that small file. The view upsert and the
-    acknowledgement are published by a single commit: if anything fails, the
-    batch stays pending and the view unchanged, and the error propagates.
-    Returns the number of entries processed (0 when none is pending).
+    The entries are written once, as the acknowledgements they will become, and all else
+    is computed from that file. View rows and acknowledgements are published by a single
+    commit: if anything fails, the entries stay pending and the view unchanged. If the
+    entries impact at least ``rebuild_share`` of the leaves, the view is rebuilt instead.
     """
-    run_ts = _stamp(run_ts)
-    stamp = run_stamp_utc(run_ts)
+    run_ts = run_ts or now_text()
     store = state.store
-    batch = clog.next_change_batch(state.pending(), batch_size)
-    acks = store.stage(LOG_ACKS, batch.select("id", "source_table", "pk_id",
-                                              stamp.alias("processed_at")), kind="append")
+    acks = store.stage(LOG_ACKS, entries.select("id", "source_table", "pk_id",
+                                                run_stamp_utc(run_ts).alias("processed_at")), kind="append")
     if acks.rows == 0:
         store.discard(acks)
-        return Run(state.spark.createDataFrame([], MV_JOINED.schema), 0, 0)
-    claimed = store.read_staged(acks)
-    rows, scratch = impacted_view_rows(state, claimed, run_ts)
-    upsert = store.stage(VIEW, rows, kind="upsert", key="e_id")
-    for part in scratch:
-        store.discard(part)
-    publish = [acks]
-    if upsert.rows:
-        publish.insert(0, upsert)
-    else:
-        store.discard(upsert)
-    store.commit(publish)
-    state.maybe_compact()
-    log.info("refresh processed %d entries, upserted %d view rows", acks.rows, upsert.rows)
-    result = store.read_staged(upsert) if upsert.rows else rows.limit(0)
-    return Run(result, acks.rows, upsert.rows)
+        return Run(state.spark.createDataFrame([], MV_JOINED.schema))
+    with store.scratch() as written:
+        leaves = impacted_leaf_rows(state, store.read_staged(acks), written)
+        if rebuild_share is not None and leaves.count() >= rebuild_share * state.table("chain_e").count():
+            rows = store.stage(VIEW, view_rows(state, run_ts))
+        else:
+            rows = store.stage(VIEW, view_rows_of(state, leaves, run_ts, written), kind="upsert", key="e_id")
+    store.commit([rows, acks] if rows.rows or rows.kind == "snapshot" else [acks], batch)
+    log.info("processed %d entries, wrote %d view rows (%s)", acks.rows, rows.rows, rows.kind)
+    return Run(store.read_staged(rows), acks.rows, rows.rows, {"rebuilt": rows.kind == "snapshot", "written": rows})
+
+
+def refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str | None = None) -> Run:
+    """One incremental step over the ``batch_size`` oldest pending entries."""
+    return apply_entries(state, clog.next_change_batch(state.pending(), batch_size), run_ts)
 
 
 def drain(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str | None = None) -> Run:
-    """Process every pending entry, in batches of ``batch_size`` by ascending id.
-
-    Rows are recomputed from the current sources, so the order and size of the
-    batches cannot change the final view: the union of all batches' upserts is
-    the view rows of every leaf impacted by any pending entry. The job therefore
-    claims all pending entries at once, computes their impact in one pass, and
-    publishes the upsert with all acknowledgements in one commit. Entries that
-    arrive meanwhile are picked up by the next pass; it stops when a pass
-    finds nothing pending. ``details["per_batch"]`` reports entries and rows per
-    batch of ``batch_size`` (computed only when read).
+    """Repeat :func:`refresh` until nothing is pending, including entries that arrive
+    meanwhile. ``details["batches"]`` holds (entries processed, rows written) per batch.
+
+    A larger ``batch_size`` clears a large backlog in fewer steps with the same view.
     """
-    run_ts = _stamp(run_ts)
-    stamp = run_stamp_utc(run_ts)
-    store = state.store
-    spark = state.spark
-    total_entries = total_rows = 0
-    written: list = []
-    claimed_parts: list = []
+    steps = []
     while True:
-        pending = state.pending()
-        if claimed_parts and pending.isEmpty():
-            break
-        acks = store.stage(LOG_ACKS, clog.dedup_log(pending).select(
-            "id", "source_table", "pk_id", stamp.alias("processed_at")), kind="append")
-        if acks.rows == 0:
-            store.discard(acks)
+        state.sources.refresh()
+        step = refresh(state, batch_size, run_ts)
+        if step.entries == 0:
             break
-        claimed = store.read_staged(acks)
-        rows, scratch = impacted_view_rows(state, claimed, run_ts)
-        upsert = store.stage(VIEW, rows, kind="upsert", key="e_id")
-        for part in scratch:
-            store.discard(part)
-        publish = [acks]
-        if upsert.rows:
-            publish.insert(0, upsert)
-            written.append(upsert)
-        else:
-            store.discard(upsert)
-        store.commit(publish)
-        claimed_parts.append(acks)
-        total_entries += acks.rows
-        total_rows += upsert.rows
-        log.info("drain pass processed %d entries, upserted %d view rows", acks.rows, upsert.rows)
+        steps.append(step)
+    written = [step.details["written"] for step in steps if step.rows_written]
+    result = step.result
     if written:
-        result = spark.read.schema(written[0].schema).parquet(*[w.path for w in written])
-        if len(written) > 1:
-            result = result.dropDuplicates(["e_id"])
-    else:
-        result = spark.createDataFrame([], MV_JOINED.schema)
-    per_batch = None
-    if claimed_parts:
-        claimed_all = spark.read.schema(claimed_parts[0].schema).parquet(*[p.path for p in claimed_parts])
-        per_batch = batch_report(state, claimed_all, batch_size)
-    return Run(result, total_entries, total_rows, {"per_batch": per_batch})
-
-
-def catch_up(state: ChainState, rebuild_above: float = 0.3, batch_size: int = DEFAULT_BATCH_SIZE,
-             run_ts: str | None = None) -> Run:
-    """Bring the view up to date by the cheaper route.
-
-    When the pending log touches less than ``rebuild_above`` of the leaves (a
-    sketch-based estimate; see :func:`impact_estimate`), drain it incrementally.
-    Otherwise rebuild the whole view and acknowledge every pending entry, in one
-    commit: recomputing most of the view through the change log would cost more
-    than the join itself.
+        result = latest_per_key(state.store.read_staged(*written), ["e_id"], ["synced_at"])
+    return Run(result, sum(s.entries for s in steps), sum(s.rows_written for s in steps),
+               {"batches": [(s.entries, s.rows_written) for s in steps]})
+
+
+def catch_up(state: ChainState, rebuild_share: float = 0.5, run_ts: str | None = None) -> Run:
+    """Process every pending entry at once: refresh the leaves they impact if these are
+    less than ``rebuild_share`` of all leaves, otherwise rebuild the view. A refresh keeps
+    rows of deleted leaves, a rebuild drops them. The result is the whole view."""
+    done = apply_entries(state, clog.dedup_log(state.pending()), run_ts, rebuild_share=rebuild_share)
+    return Run(state.view(), done.entries, done.rows_written, done.details)
+
+
+def repair(state: ChainState, run_ts: str | None = None) -> Run:
+    """Make the view match the current sources by changing only rows that differ in any
+    column but ``synced_at``. Rows without a current leaf go. Nothing is written if no row
+    differs. ``details`` counts the rows added, replaced and removed."""
+    store = state.store
+    fresh = view_rows(state, run_ts or now_text())
+    kinds = {"missing": "added", "stale": "replaced", "extra": "removed"}
+    drift = store.stage("view_repairs", view_drift(state.view(), fresh), kind="append", metrics={
+        done: F.count(F.when(F.col("status") == status, F.lit(1))) for status, done in kinds.items()})
+    counts = {done: int(drift.metrics.get(done) or 0) for done in kinds.values()}
+    if drift.rows:
+        differing = store.read_staged(drift).select("e_id")
+        kept = state.view().join(differing, "e_id", "left_anti").select(*VIEW_COLUMNS)
+        current = fresh.join(differing, "e_id", "left_semi").select(*VIEW_COLUMNS)
+        store.write(VIEW, kept.unionByName(current))
+    store.discard(drift)
+    return Run(state.view(), rows_written=counts["added"] + counts["replaced"], details=counts)
+
+
+def compact(state: ChainState) -> None:
+    """Fold what the jobs added to the view, the chain tables and the log into snapshots.
+
+    Run it now and then, so that reads do not merge ever more changes. Acknowledgements
+    become part of the log, whose processed entries later scans skip. From then on the
+    store holds the log and new entries go there (:func:`chain_tables.log_changes`).
     """
-    run_ts = _stamp(run_ts)
-    a, b, c, d, e = state.chain()
-    share = estimate_share(state.pending(), b, c, d, e).first().share
-    if share < rebuild_above:
-        return drain(state, batch_size, run_ts)
     store = state.store
-    acks = store.stage(LOG_ACKS, clog.dedup_log(state.pending()).select(
-        "id", "source_table", "pk_id", run_stamp_utc(run_ts).alias("processed_at")), kind="append")
-    view = store.stage(VIEW, view_rows(state, None, run_ts), kind="snapshot")
-    store.commit([view, acks] if acks.rows else [view])
-    log.info("catch-up rebuilt the view (%d rows) for %d entries, share %.2f", view.rows, acks.rows, share)
-    return Run(state.view(), acks.rows, view.rows, {"rebuilt": True, "share": share})
+    staged = [store.stage(name, state.table(name)) for name in CHAIN_NAMES if store.has(name)]
+    staged.append(store.stage(VIEW, state.view()))
+    if store.has(LOG_ACKS):
+        staged += [store.stage(LOG, state.log()), store.stage(LOG_ACKS, state.acks().limit(0))]
+    store.commit(staged)
 
 
 def audit(state: ChainState) -> DataFrame:
     """Leaves whose maintained view row is missing, extra or stale against the
     current sources (a refresh skipped, or a delete that never reached the view)."""
-    return view_drift(state.view(), view_rows(state, None, REPLAY_RUN_TS))
+    return view_drift(state.view(), view_rows(state, REPLAY_RUN_TS))
 
 
-def drain_by_refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE,
-                     run_ts: str | None = None) -> Run:
-    """Drain by repeating :func:`refresh` until it processes nothing.
-
-    Gives the same view as :func:`drain` (apart from ``synced_at``) at the cost
-    of one commit per batch; useful when each batch must be published as soon
-    as it is done.
-    """
-    counts = []
-    while True:
-        step = refresh(state, batch_size, run_ts)
-        if step.entries == 0:
-            break
-        counts.append((step.entries, step.rows_written))
-    return Run(state.view(), sum(c[0] for c in counts), sum(c[1] for c in counts),
-               {"batches": counts})
+def status(state: ChainState) -> DataFrame:
+    """Rows stored in each table and the view, and entries in the log and still pending."""
+    return _status(state, state.view())
 
 
-def batch_report(state: ChainState, claimed: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Per batch of a drain: entries processed and view rows that batch writes.
-
-    Batches are consecutive runs of ``batch_size`` claimed ids in ascending
-    order, as a refresh loop would take them. Lazy; runs only when read.
-    """
-    _, b, c, d, e = state.chain()
-    numbered = clog.assign_sequence(claimed.select("id", "source_table", "pk_id"), ["id"], F.lit(0),
-                                    "_seq", default_partitions(state.spark))
-    claimed = numbered.withColumn("batch", F.floor(F.col("_seq") / batch_size).cast("bigint"))
-    entries = claimed.groupBy("batch").agg(F.count(F.lit(1)).alias("entries"))
-    pairs = impact_pairs(claimed, b, c, d, e)
-    by_batch = claimed.select("batch", "source_table", "pk_id").distinct()
-    full = view_rows(state, None, REPLAY_RUN_TS).select("e_id")
-    rows = (pairs.join(by_batch, ["source_table", "pk_id"]).select("batch", "e_id").distinct()
-            .join(full, "e_id", "left_semi").groupBy("batch").agg(F.count(F.lit(1)).alias("rows_written")))
-    return entries.join(rows, "batch", "left").select(
-        "batch", "entries", F.coalesce("rows_written", F.lit(0)).alias("rows_written"))
+def _status(state: ChainState, view: DataFrame) -> DataFrame:
+    none = F.lit(None).cast("bigint")
+    result = clog.backlog_totals(state.log()).select(F.lit(LOG).alias("table_name"), "row_count", "pending")
+    for name, table in (*zip(CHAIN_NAMES, state.chain()), (VIEW, view)):
+        result = result.unionByName(table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                                              none.alias("pending")))
+    return result
 
 
 # ---------------------------------------------------------------- queries over a folder
 
-def _state(spark: SparkSession, folder: str, job: str, store: TableStore | None) -> ChainState:
-    return ChainState(spark, folder, store or TableStore.fresh(spark, job))
+def _state(spark: SparkSession, folder: str, job: str, store: TableStore | None,
+           given_view: bool = False) -> ChainState:
+    return ChainState(spark, folder, store or TableStore.fresh(spark, job), given_view)
 
 
 def rebuild_view(spark: SparkSession, folder: str, store: TableStore | None = None,
@@ -376,6 +283,26 @@ def drain_change_log(spark: SparkSession, folder: str, store: TableStore | None
     return drain(_state(spark, folder, "drain_change_log", store), batch_size, run_ts).result
 
 
+def catch_up_view(spark: SparkSession, folder: str, store: TableStore | None = None,
+                  rebuild_share: float = 0.5, run_ts: str | None = REPLAY_RUN_TS) -> DataFrame:
+    """Bring the folder's view current by the cheaper route; returns the whole view."""
+    return catch_up(_state(spark, folder, "catch_up", store, True), rebuild_share, run_ts).result
+
+
+def repair_view(spark: SparkSession, folder: str, store: TableStore | None = None,
+                run_ts: str | None = REPLAY_RUN_TS) -> DataFrame:
+    """Repair the folder's view against the folder's chain tables; returns the whole view."""
+    return repair(_state(spark, folder, "repair_view", store, True), run_ts).result
+
+
+def live_status(spark: SparkSession, folder: str, store: TableStore | None = None,
+                batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """The state of the folder's view after one refresh step over the folder's log."""
+    state = _state(spark, folder, "live_status", store, True)
+    refresh(state, batch_size, REPLAY_RUN_TS)
+    return status(state)
+
+
 def impacted_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Leaf ids whose view rows the pending log forces to be recomputed."""
     src = _given(spark, folder)
@@ -390,28 +317,19 @@ def _given(spark: SparkSession, folder: str) -> Sources:
 def change_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Per changed row in the pending log: its entries, latest entry id and leaves impacted."""
     src = _given(spark, folder)
-    pending = clog.pending_entries(src["change_triggers"])
-    named = pending.groupBy("source_table", "pk_id").agg(
-        F.countDistinct("id").alias("entries"), F.max("id").alias("last_id"))
-    pairs = impact_pairs(pending, src["chain_b"], src["chain_c"], src["chain_d"], src["chain_e"])
-    impacted = pairs.groupBy("source_table", "pk_id").agg(F.countDistinct("e_id").alias("impacted"))
-    return named.join(impacted, ["source_table", "pk_id"], "left").select(
-        "source_table", "pk_id", "entries", "last_id",
-        F.coalesce("impacted", F.lit(0)).cast("bigint").alias("impacted"))
+    return ops.change_fanout(clog.pending_entries(src[LOG]), *(src[n] for n in CHAIN_NAMES[1:]))
 
 
 def fanout_by_root(spark: SparkSession, folder: str) -> DataFrame:
     """Per root row: its chain_b children and the view rows below it."""
     src = _given(spark, folder)
-    a, b, c, d, e = (src[n] for n in CHAIN_NAMES)
-    view = chain_denormalize(a, b, c, d, e, F.lit(None).cast("timestamp"))
-    return _fanout(a, b, view)
+    return ops.fanout_by_root(*(src[n] for n in CHAIN_NAMES))
 
 
 def view_dropped_leaves(spark: SparkSession, folder: str) -> DataFrame:
     """Leaves the view leaves out, with the first missing link."""
     src = _given(spark, folder)
-    return dropped_leaves(*(src[n] for n in CHAIN_NAMES))
+    return ops.dropped_leaves(*(src[n] for n in CHAIN_NAMES))
 
 
 def estimate_share(pending: DataFrame, b: DataFrame, c: DataFrame, d: DataFrame, e: DataFrame,
@@ -452,21 +370,8 @@ def next_change_batch(spark: SparkSession, folder: str, batch_size: int = DEFAUL
 def status_report(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the chain tables and of the view they join into, plus the
     total and pending entries of the change log."""
-    src = _given(spark, folder)
-    tables = [src[n] for n in CHAIN_NAMES]
-    null_long = F.lit(None).cast("bigint")
-    parts = [t.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-                   null_long.alias("pending"))
-             for name, t in zip(CHAIN_NAMES, tables)]
-    view = chain_denormalize(*tables, F.lit(None).cast("timestamp"))
-    parts.append(view.agg(F.lit(VIEW).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-                          null_long.alias("pending")))
-    parts.append(clog.backlog_totals(src["change_triggers"]).select(
-        F.lit("change_triggers").alias("table_name"), "row_count", "pending"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    state = _state(spark, folder, "status_report", None)
+    return _status(state, view_rows(state, REPLAY_RUN_TS))
 
 
 # ---------------------------------------------------------------- results stated in plain SQL
@@ -578,3 +483,34 @@ UNION ALL SELECT 'mv_joined', count(*), NULL FROM ({REBUILT_VIEW_SQL})
 UNION ALL SELECT 'change_triggers', count(DISTINCT id),
                  count(DISTINCT CASE WHEN processed_at IS NULL THEN id END) FROM change_triggers
 """
+
+_LATER_VIEW = f"""
+new_rows AS (SELECT * FROM ({REBUILT_VIEW_SQL}) v WHERE v.e_id IN (SELECT e_id FROM hit)),
+kept AS (SELECT * FROM ({sql_with_naive_times("SELECT * FROM mv_joined", _VIEW_TIMES)}) m)
+"""
+
+CAUGHT_UP_VIEW_SQL = f"""
+WITH x AS ({_PENDING_SQL}),
+hit AS ({_IMPACTED_SQL}), {_LATER_VIEW},
+choice AS (SELECT (SELECT count(*) FROM x) > 0
+                  AND (SELECT count(*) FROM hit) >= 0.5 * (SELECT count(*) FROM chain_e) AS whole)
+SELECT * FROM ({REBUILT_VIEW_SQL}) WHERE (SELECT whole FROM choice)
+UNION ALL SELECT * FROM new_rows WHERE NOT (SELECT whole FROM choice)
+UNION ALL SELECT * FROM kept WHERE NOT (SELECT whole FROM choice) AND e_id NOT IN (SELECT e_id FROM new_rows)
+"""
+
+REPAIRED_VIEW_SQL = f"""
+SELECT v.* REPLACE (CASE WHEN m.e_id IS NOT NULL THEN m.synced_at ELSE v.synced_at END AS synced_at)
+FROM ({REBUILT_VIEW_SQL}) v
+LEFT JOIN ({sql_with_naive_times("SELECT * FROM mv_joined", _VIEW_TIMES)}) m
+  ON {" AND ".join(f"m.{c} IS NOT DISTINCT FROM v.{c}" for c in VIEW_COLUMNS if c != "synced_at")}
+"""
+
+LIVE_STATUS_SQL = f"""
+WITH x AS (SELECT * FROM ({_PENDING_SQL}) ORDER BY id LIMIT {DEFAULT_BATCH_SIZE}),
+hit AS ({_IMPACTED_SQL}), {_LATER_VIEW}
+SELECT table_name, row_count, pending FROM ({STATUS_SQL}) WHERE table_name NOT IN ('mv_joined', 'change_triggers')
+UNION ALL SELECT 'mv_joined', (SELECT count(*) FROM (SELECT e_id FROM kept UNION SELECT e_id FROM new_rows)), NULL
+UNION ALL SELECT table_name, row_count, pending - (SELECT count(*) FROM x) FROM ({STATUS_SQL})
+          WHERE table_name = 'change_triggers'
+"""

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,8 @@ from pyspark.sql import functions as F
 from viewsmith.functions.columns import EPOCH, now_text, run_stamp_ntz
 from viewsmith.model import ORDER_ANALYTICS, TARGET_COLUMNS
 from viewsmith.operators import orders as ops
-from viewsmith.session import default_partitions
 from viewsmith.sources.store import TableStore
-from viewsmith.sources.tables import Sources, larger_than
+from viewsmith.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
@@ -41,9 +41,8 @@ log = logging.getLogger(__name__)
 REPLAY_RUN_TS = "2024-05-01 00:00:00"
 
 TARGET = ORDER_ANALYTICS.name
-# Above this size of order tables, incremental runs narrow the joins through
-# written candidate lines.
-NARROW_ABOVE_BYTES = 256 * 1024 * 1024
+# Rows of a clustered file: some 250 MB of the target's columns.
+ROWS_PER_FILE = 5_000_000
 # Commit properties holding the sync state.
 MARK = "sync_mark"
 RUN_ID = "sync_run_id"
@@ -52,23 +51,17 @@ RUN_ID = "sync_run_id"
 class OrderState:
     """The order sources, the analytics target and the sync mark.
 
-    With ``given_target`` the target starts from the folder's ``order_analytics``
-    and runs append to it; otherwise the target starts empty.
+    ``given`` is a folder of tables or DataFrames by name. With ``given_target`` the
+    target starts from the given ``order_analytics`` and runs append to it; otherwise it
+    starts empty.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, store: TableStore,
-                 given_target: bool = False, narrow_above_bytes: int | None = NARROW_ABOVE_BYTES):
+    def __init__(self, spark: SparkSession, given: str | Mapping[str, DataFrame] | None, store: TableStore,
+                 given_target: bool = False):
         self.spark = spark
         self.store = store
-        self.sources = Sources(spark, folder, store)
+        self.sources = Sources(spark, given, store)
         self.given_target = given_target
-        self.narrow_above_bytes = narrow_above_bytes
-
-    def narrow(self) -> bool:
-        """Whether incremental runs should first write their candidate lines and
-        narrow the other tables to them: when the order tables' files exceed
-        ``narrow_above_bytes`` (None: never). Smaller tables use one plan."""
-        return larger_than(list(self.tables()), self.narrow_above_bytes)
 
     def tables(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         s = self.sources
@@ -108,7 +101,7 @@ class OrderState:
 
     def set_mark(self, mark: str) -> None:
         """Move the stored mark, e.g. to sync again from an earlier time."""
-        self.store.set_properties({MARK: mark})
+        self.store.commit([], properties={MARK: mark})
 
     def next_run_id(self) -> int:
         last = self.store.latest_property(RUN_ID)
@@ -129,30 +122,40 @@ class SyncRun:
     rows_written: int
 
 
-def _lines(state: OrderState, mark: str, lookback: dt.timedelta | None = None) -> tuple[DataFrame, object]:
-    """The run's changed lines, and the scratch files to discard afterwards.
+def _lines_of_changes(state: OrderState, changed: Callable[[DataFrame], DataFrame],
+                      written: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Joined lines that the ``changed`` rows of any source table touch. The lines are
+    written first, so that the joins which follow read a small file."""
+    o, c, i, p = state.tables()
+    return ops.lines_for_items(o, c, written(ops.changed_items(o, c, i, p, changed)), p)
 
-    Over large tables an incremental run first writes the candidate lines (one
-    scan of the lines table against the changed key sets), so the joins that
-    follow read a small file instead of recomputing that scan for each table
-    they narrow. A first run, or small tables, use one plan: join, then filter.
-    """
+
+def _run_rows(state: OrderState, mark: str, lookback: dt.timedelta | None, run_id: int, run_ts: str,
+              written: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The run's changed lines in the target's form, with ``_changed_at``. A first run joins
+    all lines. Lines found only by looking back count if the target holds them otherwise."""
     read_from = mark
     if lookback:
-        read_from = (dt.datetime.fromisoformat(mark) - lookback).strftime("%Y-%m-%d %H:%M:%S.%f")
-    o, c, i, p = state.tables()
+        read_from = max(EPOCH, str(dt.datetime.fromisoformat(mark) - lookback))
     m = F.lit(read_from).cast("timestamp_ntz")
-    if read_from <= EPOCH or not state.narrow():
-        return ops.sync_lines(o, c, i, p, m, incremental=False), None
-    scratch = state.store.stage("sync_candidates", ops.changed_items(o, c, i, p, m), kind="append")
-    lines = ops.sync_lines(o, c, i, p, m, candidates=state.store.read_staged(scratch))
-    return lines, scratch
+    if read_from <= EPOCH:
+        lines = ops.order_lines(*state.tables())
+    else:
+        lines = _lines_of_changes(state, lambda table: table.where(F.col("updated_at") > m), written)
+    rows = ops.to_target(ops.sync_lines(lines, m), F.lit(run_id), run_stamp_ntz(run_ts), keep=("_changed_at",))
+    if lookback:
+        values = F.struct(*[c for c in TARGET_COLUMNS if c not in ("run_id", "item_id", "synced_at")])
+        held = ops.compact_target(state.target()).select("item_id", values.alias("_held"))
+        rows = rows.join(held, "item_id", "left").where(
+            (F.col("_changed_at") > F.lit(mark).cast("timestamp_ntz")) | ~F.col("_held").eqNullSafe(values))
+    return rows
 
 
 def _run_properties(run_id: int, mark: str, latest: dt.datetime, run_ts: str, rows: int) -> dict:
     """State to commit with a run's rows. The mark never moves back, even if a run that
     looked back found only rows from before it."""
-    return {MARK: max(mark, latest.strftime("%Y-%m-%d %H:%M:%S.%f")), RUN_ID: run_id, "sync_run_ts": run_ts, "sync_rows": rows}
+    return {MARK: max(mark, latest.strftime("%Y-%m-%d %H:%M:%S.%f")), RUN_ID: run_id, "sync_run_ts": run_ts,
+            "sync_rows": rows}
 
 
 def sync(state: OrderState, run_ts: str | None = None, run_id: int | None = None,
@@ -166,12 +169,9 @@ def sync(state: OrderState, run_ts: str | None = None, run_id: int | None = None
     run_ts = run_ts or now_text()
     run_id = run_id or state.next_run_id()
     mark = state.mark()
-    lines, scratch = _lines(state, mark, lookback)
-    rows = ops.to_target(lines, F.lit(run_id), run_stamp_ntz(run_ts), keep=("_changed_at",))
-    staged = state.store.stage(TARGET, rows, kind="append", columns=TARGET_COLUMNS,
-                               metrics={"new_mark": F.max("_changed_at")})
-    if scratch is not None:
-        state.store.discard(scratch)
+    with state.store.scratch() as written:
+        staged = state.store.stage(TARGET, _run_rows(state, mark, lookback, run_id, run_ts, written), kind="append",
+                                   columns=TARGET_COLUMNS, metrics={"new_mark": F.max("_changed_at")})
     if staged.rows == 0:
         state.store.discard(staged)
         log.info("sync run %d: nothing changed after %s", run_id, mark)
@@ -195,12 +195,9 @@ def sync_merge(state: OrderState, run_ts: str | None = None, run_id: int | None
     run_ts = run_ts or now_text()
     run_id = run_id or state.next_run_id()
     mark = state.mark()
-    lines, scratch = _lines(state, mark, lookback)
-    rows = ops.to_target(lines, F.lit(run_id), run_stamp_ntz(run_ts), keep=("_changed_at",))
-    delta = state.store.stage("sync_deltas", rows, kind="append", columns=TARGET_COLUMNS,
-                              metrics={"new_mark": F.max("_changed_at")})
-    if scratch is not None:
-        state.store.discard(scratch)
+    with state.store.scratch() as written:
+        delta = state.store.stage("sync_deltas", _run_rows(state, mark, lookback, run_id, run_ts, written),
+                                  kind="append", columns=TARGET_COLUMNS, metrics={"new_mark": F.max("_changed_at")})
     if delta.rows == 0:
         state.store.discard(delta)
         return SyncRun(ops.compact_target(state.target()), run_id, mark, mark, 0)
@@ -212,6 +209,26 @@ def sync_merge(state: OrderState, run_ts: str | None = None, run_id: int | None
     return SyncRun(state.store.read_staged(snapshot), run_id, mark, props[MARK], delta.rows)
 
 
+def resync(state: OrderState, run_ts: str | None = None) -> SyncRun:
+    """Deliver again every line with a source change that a run in ``sync_marks`` skipped:
+    one later than its read and not later than the mark it saved. Appends to the target
+    as the run after the last one, and leaves the mark alone."""
+    marks = state.sources["sync_marks"]
+    run_id = (marks.agg(F.max("run_id")).first()[0] or 0) + 1
+    mark = state.mark()
+
+    def changed(table: DataFrame) -> DataFrame:
+        return table.join(ops.skipped_times(table, marks), "updated_at", "left_semi")
+
+    with state.store.scratch() as written:
+        rows = ops.to_target(_lines_of_changes(state, changed, written), F.lit(run_id),
+                             run_stamp_ntz(run_ts or now_text()))
+        staged = state.store.write(TARGET, rows, kind="append", skip_empty=True)
+    if staged is None:
+        return SyncRun(state.spark.createDataFrame([], ORDER_ANALYTICS.schema), run_id, mark, mark, 0)
+    return SyncRun(state.store.read_staged(staged), run_id, mark, mark, staged.rows)
+
+
 def compact(state: OrderState) -> DataFrame:
     """Replace the target by its latest row per line, as one new snapshot."""
     staged = state.store.stage(TARGET, ops.compact_target(state.target()), kind="snapshot")
@@ -226,7 +243,7 @@ def cluster(state: OrderState, partitions: int | None = None) -> DataFrame:
     each task sorts its rows, so every file covers a range overlapping no other
     file and readers can skip files on min/max statistics. Rows are unchanged.
     """
-    n = partitions or default_partitions(state.spark)
+    n = partitions or -(-state.target().count() // ROWS_PER_FILE) or 1
     keys = ["order_id", "created_at"]
     ordered = state.target().repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     staged = state.store.write(TARGET, ordered, kind="snapshot")
@@ -326,9 +343,28 @@ def sync_delta_by_source(spark: SparkSession, folder: str, mark: str = EPOCH) ->
     """How many lines a sync from ``mark`` would emit, per triggering source."""
     s = _given(spark, folder)
     m = F.lit(mark).cast("timestamp_ntz")
-    lines = ops.sync_lines(s["shop_orders"], s["customers"], s["order_items"], s["products"], m,
-                           incremental=mark > EPOCH)
-    return ops.sync_delta_by_source(lines, m)
+    lines = ops.order_lines(s["shop_orders"], s["customers"], s["order_items"], s["products"])
+    return ops.sync_delta_by_source(ops.sync_lines(lines, m), m)
+
+
+def resync_skipped(spark: SparkSession, folder: str, store: TableStore | None = None,
+                   run_ts: str | None = REPLAY_RUN_TS) -> DataFrame:
+    """The lines whose changes the folder's sync runs skipped, delivered again."""
+    return resync(OrderState(spark, folder, store or TableStore.fresh(spark, "resync_skipped")), run_ts).result
+
+
+def sync_mark_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sync run: its marks, the rows it delivered, and how far back its skipped changes reach."""
+    s = _given(spark, folder)
+    times = s["shop_orders"].select("updated_at")
+    for name in ("customers", "order_items", "products"):
+        times = times.unionByName(s[name].select("updated_at"))
+    return ops.sync_mark_history(s["sync_marks"], s[TARGET], times)
+
+
+def line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every order line that the analytics target saw."""
+    return ops.line_history(_given(spark, folder)[TARGET])
 
 
 # ---------------------------------------------------------------- results stated in plain SQL
@@ -455,3 +491,36 @@ UNION ALL SELECT 'products', count(*) FILTER (WHERE up > TIMESTAMP '{EPOCH}') FR
 UNION ALL SELECT 'order_items', count(*) FILTER (WHERE ui > TIMESTAMP '{EPOCH}') FROM d
 UNION ALL SELECT 'any', count(*) FROM d
 """
+
+_SKIPPED = "EXISTS (SELECT 1 FROM sync_marks m WHERE {t}.updated_at > m.run_at AND {t}.updated_at <= m.mark)"
+
+RESYNCED_ROWS_SQL = (
+    _TARGET_SELECT.format(run_id="(SELECT max(run_id) + 1 FROM sync_marks)", run_ts=REPLAY_RUN_TS) + _LINES_FROM
+    + "WHERE " + " OR ".join(_SKIPPED.format(t=t) for t in "ocip"))
+
+MARK_HISTORY_SQL = f"""
+WITH times AS (SELECT updated_at AS t FROM shop_orders UNION SELECT updated_at FROM customers
+               UNION SELECT updated_at FROM order_items UNION SELECT updated_at FROM products)
+SELECT run_id, run_at,
+       coalesce((SELECT max_by(e.mark, e.run_id) FROM sync_marks e WHERE e.run_id < m.run_id AND e.mark IS NOT NULL),
+                TIMESTAMP '{EPOCH}') AS from_mark,
+       mark, (SELECT count(*) FROM order_analytics a WHERE a.run_id = m.run_id) AS rows,
+       coalesce((SELECT epoch_us(m.mark) - epoch_us(min(t)) FROM times WHERE t > m.run_at AND t <= m.mark), 0) / 1e6
+           AS largest_gap
+FROM sync_marks m
+"""
+
+LINE_HISTORY_SQL = """
+WITH one AS (SELECT DISTINCT * FROM order_analytics),
+told AS (SELECT *, (order_id, customer_name, city, product_name, category, quantity, price, created_at) AS v FROM one),
+marked AS (SELECT *, CASE WHEN v IS DISTINCT FROM lag(v) OVER w OR lag(run_id) OVER w IS NULL THEN 1 ELSE 0 END AS new
+           FROM told WINDOW w AS (PARTITION BY item_id ORDER BY run_id)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY item_id ORDER BY run_id) AS version FROM marked),
+versions AS (SELECT item_id, min(run_id) AS first_run, max(run_id) AS last_run, min_by(synced_at, run_id) AS valid_from,
+                    any_value(v) AS v FROM numbered GROUP BY item_id, version)
+SELECT item_id, first_run, last_run, valid_from,
+       lead(valid_from) OVER (PARTITION BY item_id ORDER BY first_run) AS valid_to,
+       v[1] AS order_id, v[2] AS customer_name, v[3] AS city, v[4] AS product_name, v[5] AS category,
+       v[6] AS quantity, v[7] AS price, v[8] AS created_at
+FROM versions
+"""

@@ -1,60 +1,38 @@
-"""A folder of Parquet tables whose changes become visible through one commit log.
-
-Plain Parquet has no atomic overwrite, upsert or multi-table transaction, yet the
-jobs need all three: a rebuilt view must replace the old one only once it is
-complete, and a refresh must upsert view rows and acknowledge change entries
-together. This store gets there with one rule: data files are written first, to
-a folder nobody reads yet, and become part of a table only when a row naming
-them lands in the ``_commits`` folder. A commit is one small JSON-lines file,
-written under a temporary name and renamed into place, so it appears whole or
-not at all, and it may name several tables at once.
-
-Each table is a sequence of commits since its latest snapshot:
-
-* ``snapshot``: replaces the table's contents;
-* ``append``: adds rows (logs, acknowledgements, analytics runs);
-* ``upsert``: adds rows that replace earlier rows with the same key
-  (merge on read; :meth:`compact` folds them into a new snapshot).
-
-One writer per store is assumed, as for any table without a lock service.
-Files of failed or empty writes are never referenced, so readers never see
-them; the store removes only staged folders it created itself in the same run.
-Where Delta Lake or Iceberg is available, ``MERGE INTO`` plays the same role.
+"""A folder of Parquet tables whose changes become visible all at once.
+
+Plain Parquet has no atomic overwrite, upsert or change of several tables, yet the jobs
+need all three: a rebuilt view must replace the old one only once it is complete, and a
+refresh must upsert view rows and acknowledge change entries together. So data files are
+written first, to a folder that nobody reads yet. A commit then writes one small file
+that lists the current files of every table; readers open only the newest such file.
+
+A table is a snapshot and what came after it, in order: ``append`` adds rows, ``upsert``
+adds rows that replace earlier ones with the same key. :meth:`TableStore.compact` folds
+them into a new snapshot.
+
+One writer per store is assumed. Files of failed or empty writes are never listed. Where
+Delta Lake or Iceberg is available, ``MERGE INTO`` plays the same role.
 """
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import groupby
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
+from viewsmith.operators.orders import keyed_upsert, latest_per_key
 from viewsmith.session import work_root
 
 KINDS = ("snapshot", "append", "upsert")
-PROPERTIES = "_properties"
-
-
-class CommitEntry(NamedTuple):
-    seq: int
-    pos: int
-    table_name: str
-    kind: str
-    path: str | None
-    key: str | None
-    txn: str | None
-    committed_at: str
-    properties: dict | None = None
-    rows: int | None = None
-    schema: str | None = None
 
 
 @dataclass
@@ -64,7 +42,7 @@ class Staged:
     table: str
     path: str
     kind: str
-    key: str | None = None
+    key: str | None
     metrics: dict = field(default_factory=dict)
     schema: T.StructType | None = None
 
@@ -77,7 +55,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._entries: list | None = None
+        self._state: dict | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> "TableStore":
@@ -85,125 +63,67 @@ class TableStore:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return cls(spark, f"{work_root(spark)}/viewsmith/{job}-{stamp}-{uuid.uuid4().hex[:8]}")
 
-    # ------------------------------------------------------------ commit log
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _fs(self):
-        """The Hadoop file system of the store's root, or None without a JVM gateway."""
-        try:
-            jvm = self.spark._jvm
-            path = jvm.org.apache.hadoop.fs.Path(self.root)
-            return jvm, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        except Exception:
-            return None
+    # ------------------------------------------------------------ current state
+    def _path(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def state(self, refresh: bool = False) -> dict:
+        """What the newest commit lists: the files of each table, properties, and the last
+        micro-batch of each stream. ``refresh`` looks for commits of other processes."""
+        if self._state is None or refresh:
+            folder, fs = self._path("_commits")
+            names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+            newest = max((n for n in names if n.endswith(".json")), default=None)
+            self._state = {"version": 0, "tables": {}, "properties": {}, "batches": {}}
+            if newest:
+                path, fs = self._path(f"_commits/{newest}")
+                stream = fs.open(path)
+                try:
+                    self._state = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+                finally:
+                    stream.close()
+        return self._state
+
+    def has(self, table: str) -> bool:
+        return table in self.state()["tables"]
 
-    def entries(self, refresh: bool = False) -> list:
-        """All commit records in order. Each commit is one small JSON-lines file
-        named by its number; readers skip anything else (such as temp files)."""
-        if self._entries is None or refresh:
-            self._entries = sorted(self._read_commits(), key=lambda r: (r.seq, r.pos))
-        return self._entries
-
-    def _read_commits(self) -> list[CommitEntry]:
-        handle = self._fs()
-        if handle is None:
-            try:
-                return [CommitEntry(**json.loads(r.value)) for r in
-                        self.spark.read.text(f"{self.commits_path}/*.json").collect()]
-            except AnalysisException:
-                return []
-        jvm, fs = handle
-        folder = jvm.org.apache.hadoop.fs.Path(self.commits_path)
-        if not fs.exists(folder):
-            return []
-        out = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if not name.endswith(".json") or name.startswith(("_", ".")):
-                continue
-            stream = fs.open(status.getPath())
-            try:
-                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                line = reader.readLine()
-                while line is not None:
-                    if line.strip():
-                        out.append(CommitEntry(**json.loads(line)))
-                    line = reader.readLine()
-            finally:
-                stream.close()
-        return out
-
-    def _write_commit(self, seq: int, lines: list[str]) -> None:
-        body = "\n".join(lines) + "\n"
-        final = f"{self.commits_path}/{seq:020d}.json"
-        handle = self._fs()
-        if handle is None:
-            (self.spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1)
-             .write.mode("errorifexists").text(final))
-            return
-        jvm, fs = handle
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.commits_path}/_tmp-{uuid.uuid4().hex}")
-        target = jvm.org.apache.hadoop.fs.Path(final)
-        out = fs.create(tmp, False)
+    def latest_property(self, name: str):
+        return self.state()["properties"].get(name)
+
+    def has_batch(self, batch: tuple[str, int]) -> bool:
+        """Whether a stream's micro-batch ``(query id, number)`` was committed before."""
+        return self.state(refresh=True)["batches"].get(batch[0], -1) >= batch[1]
+
+    def commit(self, staged: list[Staged], batch: tuple[str, int] | None = None,
+               properties: dict | None = None) -> None:
+        """Publish staged writes together, with ``properties`` that must change with them
+        (such as a sync mark) and the micro-batch that they come from."""
+        state = copy.deepcopy(self.state())
+        state["version"] += 1
+        for part in staged:
+            table = state["tables"].setdefault(part.table, {"parts": []})
+            if part.kind == "snapshot":
+                table["parts"] = []
+            table["parts"].append({"kind": part.kind, "key": part.key, "path": part.path})
+            table["schema"] = part.schema.jsonValue()
+        state["properties"].update(properties or {})
+        if batch:
+            state["batches"][batch[0]] = batch[1]
+        self._publish(state)
+        self._state = state
+
+    def _publish(self, state: dict) -> None:
+        temporary, fs = self._path(f"_commits/_{uuid.uuid4().hex}")
+        target, _ = self._path(f"_commits/{state['version']:020d}.json")
+        out = fs.create(temporary, False)
         try:
-            out.write(bytearray(body.encode("utf-8")))
+            out.write(bytearray(json.dumps(state).encode("utf-8")))
         finally:
             out.close()
-        if fs.exists(target) or not fs.rename(tmp, target):
-            fs.delete(tmp, False)
-            raise RuntimeError(f"commit {seq} of {self.root} was taken by another writer")
-
-    def set_properties(self, properties: dict) -> int:
-        """Commit properties without data, e.g. to move a sync mark by hand."""
-        seq = max((e.seq for e in self.entries()), default=0) + 1
-        now = dt.datetime.now(dt.timezone.utc).isoformat()
-        record = CommitEntry(seq, 0, PROPERTIES, "append", None, None, None, now, properties)
-        self._write_commit(seq, [json.dumps(record._asdict())])
-        if self._entries is not None:
-            self._entries = self._entries + [record]
-        return seq
-
-    def latest_property(self, name: str):
-        """The value of property ``name`` in the latest commit that set it, or None."""
-        for e in reversed(self.entries()):
-            if e.properties and name in e.properties:
-                return e.properties[name]
-        return None
-
-    def tables(self) -> set[str]:
-        return {e.table_name for e in self.entries() if e.table_name != PROPERTIES}
-
-    def has(self, name: str) -> bool:
-        return name in self.tables()
-
-    def committed_txn(self, txn: str) -> bool:
-        """True when a commit tagged ``txn`` exists (makes stream batches idempotent)."""
-        return any(e.txn == txn for e in self.entries(refresh=True))
-
-    def commit(self, staged: list[Staged], txn: str | None = None,
-               properties: dict | None = None) -> int | None:
-        """Publish staged writes together. Returns the commit number, or None if nothing to do.
-
-        ``properties`` (JSON-serialisable) are stored with the commit, for state
-        that must change atomically with the data, such as a sync mark. The
-        commit record is written under a temporary name and renamed into place; a
-        rename onto an existing number fails, so two writers cannot both take the
-        same commit number.
-        """
-        staged = [s for s in staged if s is not None]
-        if not staged:
-            return None
-        seq = max((e.seq for e in self.entries()), default=0) + 1
-        now = dt.datetime.now(dt.timezone.utc).isoformat()
-        records = [CommitEntry(seq, i, s.table, s.kind, s.path, s.key, txn, now, properties, s.rows,
-                               s.schema.json() if s.schema is not None else None)
-                   for i, s in enumerate(staged)]
-        self._write_commit(seq, [json.dumps(r._asdict()) for r in records])
-        if self._entries is not None:
-            self._entries = self._entries + records
-        return seq
+        if fs.exists(target) or not fs.rename(temporary, target):
+            fs.delete(temporary, False)
+            raise RuntimeError(f"commit {state['version']} of {self.root} was taken by another writer")
 
     # ------------------------------------------------------------ writing
     def stage(self, table: str, df: DataFrame, kind: str = "snapshot", key: str | None = None,
@@ -218,99 +138,75 @@ class TableStore:
             raise ValueError(f"unknown commit kind {kind!r}")
         if kind == "upsert" and not key:
             raise ValueError("an upsert needs a key column")
-        exprs = {"rows": F.count(F.lit(1))}
-        exprs.update(metrics or {})
-        obs = Observation(f"{table}-{uuid.uuid4().hex[:8]}")
-        observed = df.observe(obs, *[expr.alias(name) for name, expr in exprs.items()])
+        exprs = {"rows": F.count(F.lit(1)), **(metrics or {})}
+        seen = Observation(f"{table}-{uuid.uuid4().hex[:8]}")
+        observed = df.observe(seen, *[expr.alias(name) for name, expr in exprs.items()])
         if columns is not None:
             observed = observed.select(*columns)
-        path = f"{self.root}/data/{table}/{uuid.uuid4().hex}"
+        # The number puts the folders of a table in the order of their commits.
+        path = f"{self.root}/data/{table}/{self.state()['version'] + 1:020d}-{uuid.uuid4().hex}"
         observed.write.parquet(path)
-        return Staged(table, path, kind, key, dict(obs.get), observed.schema)
+        return Staged(table, path, kind, key, dict(seen.get), observed.schema)
 
-    def read_staged(self, staged: Staged) -> DataFrame:
+    def read_staged(self, *staged: Staged) -> DataFrame:
         """Read back what :meth:`stage` wrote (committed or not), without schema inference."""
-        return self.spark.read.schema(staged.schema).parquet(staged.path)
+        return self.spark.read.schema(staged[0].schema).parquet(*[part.path for part in staged])
 
     def discard(self, staged: Staged) -> None:
-        """Remove a staged folder this store wrote and never committed."""
-        if not staged.path.startswith(self.root + "/data/"):
-            raise ValueError("only staged folders of this store can be discarded")
+        """Remove a staged folder that this store wrote and never committed."""
+        path, fs = self._path(staged.path.removeprefix(self.root + "/"))
+        fs.delete(path, True)
+
+    @contextmanager
+    def scratch(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function that writes a table and reads it back, so that Spark knows its size
+        when it plans the joins that follow. The files go when the block ends."""
+        parts: list[Staged] = []
+
+        def written(df: DataFrame) -> DataFrame:
+            parts.append(self.stage("scratch", df, kind="append"))
+            return self.read_staged(parts[-1])
+
         try:
-            jvm = self.spark._jvm
-            conf = self.spark._jsc.hadoopConfiguration()
-            path = jvm.org.apache.hadoop.fs.Path(staged.path)
-            path.getFileSystem(conf).delete(path, True)
-        except Exception:
-            pass
+            yield written
+        finally:
+            for part in parts:
+                self.discard(part)
 
     def write(self, table: str, df: DataFrame, kind: str = "snapshot", key: str | None = None,
-              metrics: dict[str, Column] | None = None, skip_empty: bool = False,
-              txn: str | None = None, columns: list[str] | None = None) -> Staged | None:
+              skip_empty: bool = False, batch: tuple[str, int] | None = None) -> Staged | None:
         """Stage and commit one table. With ``skip_empty``, an empty result is not committed."""
-        staged = self.stage(table, df, kind, key, metrics, columns)
+        staged = self.stage(table, df, kind, key)
         if skip_empty and staged.rows == 0:
             self.discard(staged)
             return None
-        self.commit([staged], txn)
+        self.commit([staged], batch)
         return staged
 
     # ------------------------------------------------------------ reading
-    def read(self, table: str, schema: T.StructType | None = None,
+    def read(self, table: str, schema: T.StructType | str | None = None,
              base: DataFrame | None = None) -> DataFrame:
-        """Current contents of ``table``: its last snapshot, then appends and upserts in the
-        order of their commits.
-
-        ``base`` stands for the table's contents before its first commit here (a
-        table kept elsewhere that this store only amends).
-        """
-        entries = [e for e in self.entries() if e.table_name == table]
-        if not entries:
-            if base is not None:
-                return base
-            if schema is None:
+        """Current rows of ``table``. ``base`` holds its rows before its first commit here,
+        for a table kept elsewhere; ``schema`` describes it while it has none."""
+        if not self.has(table):
+            if base is None and schema is None:
                 raise KeyError(f"table {table!r} has no commits in {self.root}")
-            return self.spark.createDataFrame([], schema)
-        start = max((i for i, e in enumerate(entries) if e.kind == "snapshot"), default=None)
-        base_entries = entries[start:] if start is not None else entries
-        if schema is None and entries[-1].schema:
-            schema = T.StructType.fromJson(json.loads(entries[-1].schema))
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        if start is not None:
-            base = None
-        elif base is not None and schema is None:
-            reader = self.spark.read.schema(base.schema)
-        for kind, group in groupby(base_entries, key=lambda e: e.kind):
-            group = list(group)
-            if kind != "upsert":
-                rows = reader.parquet(*[e.path for e in group])
-                base = rows if base is None or kind == "snapshot" else base.unionByName(rows)
-                continue
-            latest = reader.parquet(group[0].path)
-            if len(group) > 1:
-                stacked = reduce(DataFrame.unionByName, [
-                    reader.parquet(e.path).withColumn("_order", F.lit(i)) for i, e in enumerate(group)])
-                cols = [c for c in stacked.columns if c != "_order"]
-                latest = (stacked.groupBy(group[0].key).agg(F.max_by(F.struct(*cols), F.col("_order")).alias("_row"))
-                          .select("_row.*"))
-            if base is not None:
-                kept = base.join(latest.select(group[0].key), group[0].key, "left_anti").select(*base.columns)
-                latest = kept.unionByName(latest)
-            base = latest
-        return base
-
-    def deltas_since_snapshot(self, table: str) -> tuple[int, int, int]:
-        """(commits, rows) a read of ``table`` must merge onto its snapshot, and
-        the snapshot's rows (0 when there is none)."""
-        count = delta_rows = base_rows = 0
-        for e in self.entries():
-            if e.table_name == table:
-                if e.kind == "snapshot":
-                    count, delta_rows, base_rows = 0, 0, e.rows or 0
-                else:
-                    count, delta_rows = count + 1, delta_rows + (e.rows or 0)
-        return count, delta_rows, base_rows
-
-    def compact(self, table: str) -> Staged:
+            return base if base is not None else self.spark.createDataFrame([], schema)
+        stored = self.state()["tables"][table]
+        reader = self.spark.read.schema(T.StructType.fromJson(stored["schema"]))
+        rows = None if stored["parts"][0]["kind"] == "snapshot" else base
+        for key, group in groupby(stored["parts"], key=lambda part: part["key"]):
+            paths = [part["path"] for part in group]
+            files = reader.parquet(*paths)
+            if key and len(paths) > 1:
+                files = latest_per_key(files.withColumn("_file", F.col("_metadata.file_path")),
+                                       [key], ["_file"]).drop("_file")
+            if rows is None:
+                rows = files
+            else:
+                rows = keyed_upsert(rows, files, key) if key else rows.unionByName(files)
+        return rows
+
+    def compact(self, table: str, base: DataFrame | None = None) -> Staged:
         """Fold appends and upserts into a new snapshot of ``table``."""
-        return self.write(table, self.read(table), kind="snapshot")
+        return self.write(table, self.read(table, base=base))

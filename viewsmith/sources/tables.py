@@ -28,37 +28,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def input_bytes(df: DataFrame, stop_above: int | None = None) -> int:
-    """Total size of the files ``df`` reads (0 when it reads none or sizes are
-    unknown). With ``stop_above`` the sum stops once it passes that size, so a
-    table of very many files costs only the few lookups that decide."""
-    spark = df.sparkSession
-    try:
-        jvm = spark._jvm
-        conf = spark._jsc.hadoopConfiguration()
-        total = 0
-        for name in df.inputFiles():
-            path = jvm.org.apache.hadoop.fs.Path(name)
-            total += path.getFileSystem(conf).getFileStatus(path).getLen()
-            if stop_above is not None and total > stop_above:
-                break
-        return total
-    except Exception:
-        return 0
-
-
-def larger_than(tables: list[DataFrame], limit: int | None) -> bool:
-    """Whether the tables' files together exceed ``limit`` bytes (never, for None)."""
-    if limit is None:
-        return False
-    total = 0
-    for table in tables:
-        total += input_bytes(table, stop_above=limit - total)
-        if total > limit:
-            return True
-    return False
-
-
 def read_jdbc(spark: SparkSession, url: str, table: str, *, properties: Mapping[str, str] | None = None,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
@@ -82,37 +51,31 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *, properties: Mapping[
 class Sources:
     """Current versions of the source tables.
 
-    A table comes from the store when the store holds a committed version of it
-    (for example after :func:`viewsmith.plans.chain_view.apply_chain_updates`),
-    otherwise from the folder of given tables. Explicit overrides win over both.
+    ``given`` is a folder of tables, or DataFrames by table name that the caller loaded
+    from elsewhere, such as a database. Where the store holds later changes of a table,
+    they are applied to it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, store=None,
-                 overrides: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, given: str | Mapping[str, DataFrame] | None = None, store=None):
         self.spark = spark
-        self.folder = folder
         self.store = store
-        self.overrides = dict(overrides or {})
-        self._given: dict[str, DataFrame] = {}
+        self._folder = given if isinstance(given, str) else None
+        self._loaded = {} if given is None or isinstance(given, str) else dict(given)
 
     def refresh(self) -> None:
-        """Forget the tables read so far, so the next read lists their files again
-        (for long-running jobs such as streams, once per micro-batch)."""
-        self._given.clear()
+        """Look for new files and commits, once per step of a long-running job."""
+        if self._folder is not None:
+            self._loaded.clear()
         if self.store is not None:
-            self.store.entries(refresh=True)
+            self.store.state(refresh=True)
 
     def given(self, name: str) -> DataFrame | None:
-        """The table as found in the folder (read once; the given files do not change)."""
-        if self.folder is None:
-            return None
-        if name not in self._given:
-            self._given[name] = read_table(self.spark, self.folder, name)
-        return self._given[name]
+        """The table as given, without the store's changes."""
+        if name not in self._loaded and self._folder is not None:
+            self._loaded[name] = read_table(self.spark, self._folder, name)
+        return self._loaded.get(name)
 
     def table(self, name: str) -> DataFrame:
-        if name in self.overrides:
-            return self.overrides[name]
         given = self.given(name)
         if self.store is not None and self.store.has(name):
             return self.store.read(name, base=given)

@@ -24,9 +24,9 @@ def table_files(spark: SparkSession, folder: str, table: str) -> tuple[str, str
     return (table_path(folder, table), None) if status.isDirectory() else (folder, f"{table}.parquet")
 
 
-def batch_tag(batch: DataFrame, batch_id: int) -> str:
+def batch_tag(batch: DataFrame, batch_id: int) -> tuple[str, int]:
     """A name for a micro-batch that no other query or checkpoint gives to one."""
-    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}:{batch_id}"
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id
 
 
 def keep_state_on_disk(spark: SparkSession) -> None:
@@ -51,14 +51,11 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str
     return reader.parquet(path)
 
 
-def run_query(writer, available_now: bool = True, processing_time: str | None = None,
-              timeout_s: float | None = None):
+def run_query(writer, available_now: bool = True, processing_time: str = "30 seconds"):
     """Start a stream writer. With ``available_now`` it processes what is there and
-    stops; otherwise it runs on a processing-time trigger until stopped."""
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-        return query
-    return writer.trigger(processingTime=processing_time or "10 seconds").start()
+    stops; otherwise it looks for new files every ``processing_time`` until stopped."""
+    if not available_now:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query

@@ -35,9 +35,9 @@ def dedup_stream(spark: SparkSession, log_path: str, output: str, checkpoint: st
 
 
 def _publish_counts(store: TableStore, counts: DataFrame, batch_id: int) -> None:
-    txn = batch_tag(counts, batch_id)
-    if not store.committed_txn(txn):
-        store.write(COUNTS, counts, kind="snapshot", txn=txn)
+    batch = batch_tag(counts, batch_id)
+    if not store.has_batch(batch):
+        store.write(COUNTS, counts, batch=batch)
 
 
 def counts_stream(spark: SparkSession, log_path: str, store: TableStore, checkpoint: str,
@@ -64,9 +64,9 @@ VOLUME = "hourly_volume"
 
 
 def _publish_volume(store: TableStore, rows: DataFrame, batch_id: int) -> None:
-    txn = batch_tag(rows, batch_id)
-    if not store.committed_txn(txn):
-        store.write(VOLUME, rows, kind="upsert", key="_window_key", txn=txn, skip_empty=True)
+    batch = batch_tag(rows, batch_id)
+    if not store.has_batch(batch):
+        store.write(VOLUME, rows, kind="upsert", key="_window_key", batch=batch, skip_empty=True)
 
 
 def volume_stream(spark: SparkSession, log_path: str, store: TableStore, checkpoint: str,
@@ -100,7 +100,7 @@ def stream_log_volume(spark: SparkSession, folder: str, store: TableStore | None
     path, glob = table_files(spark, folder, "change_triggers")
     volume_stream(spark, path, store, f"{store.root}/checkpoints/volume", glob=glob,
                   max_files_per_trigger=max_files_per_trigger)
-    store.entries(refresh=True)
+    store.state(refresh=True)
     schema = "window_start timestamp, window_end timestamp, source_table string, entries bigint"
     if not store.has(VOLUME):
         return spark.createDataFrame([], schema)
@@ -125,5 +125,5 @@ def stream_change_counts(spark: SparkSession, folder: str, store: TableStore | N
     path, glob = table_files(spark, folder, "change_triggers")
     counts_stream(spark, path, store, f"{store.root}/checkpoints/counts", glob=glob,
                   max_files_per_trigger=max_files_per_trigger)
-    store.entries(refresh=True)
+    store.state(refresh=True)
     return store.read(COUNTS, schema="source_table string, op string, entries bigint, pending bigint")

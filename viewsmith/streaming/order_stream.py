@@ -32,8 +32,8 @@ def sync_line_batch(sources: Sources, store: TableStore, lines: DataFrame, batch
     (semi-joins against the batch's keys), so a batch never shuffles the
     dimension tables whole. The batch is cached while it is used four times.
     """
-    txn = batch_tag(lines, batch_id)
-    if store.committed_txn(txn):
+    batch = batch_tag(lines, batch_id)
+    if store.has_batch(batch):
         return 0
     sources.refresh()
     lines = lines.persist()
@@ -46,18 +46,19 @@ def sync_line_batch(sources: Sources, store: TableStore, lines: DataFrame, batch
     if staged.rows == 0:
         store.discard(staged)
         return 0
-    store.commit([staged], txn=txn)
+    store.commit([staged], batch)
     return staged.rows
 
 
 def order_sync_stream(sources: Sources, store: TableStore, items_path: str, checkpoint: str,
                       glob: str | None = None, available_now: bool = True,
-                      max_files_per_trigger: int | None = None, query_name: str = "order_sync"):
+                      max_files_per_trigger: int | None = None, query_name: str = "order_sync",
+                      processing_time: str = "30 seconds"):
     """Start (or resume) the order sync stream over the line files under ``items_path``."""
     stream = file_stream(sources.spark, items_path, ORDER_ITEMS.schema, glob, max_files_per_trigger)
     writer = (stream.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: sync_line_batch(sources, store, df, batch_id)))
-    return run_query(writer, available_now)
+    return run_query(writer, available_now, processing_time)
 
 
 def stream_order_sync(spark: SparkSession, folder: str, store: TableStore | None = None,
@@ -68,5 +69,5 @@ def stream_order_sync(spark: SparkSession, folder: str, store: TableStore | None
     order_sync_stream(Sources(spark, folder), store, path, f"{store.root}/checkpoints/order_sync",
                       glob=glob,
                       max_files_per_trigger=max_files_per_trigger)
-    store.entries(refresh=True)
+    store.state(refresh=True)
     return store.read(TARGET, schema=ORDER_ANALYTICS.schema).select(*STREAM_COLUMNS)

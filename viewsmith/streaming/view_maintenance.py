@@ -14,49 +14,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewsmith.functions.columns import now_text, run_stamp_utc
 from viewsmith.model import CHANGE_TRIGGERS, MV_JOINED
 from viewsmith.operators import changelog as clog
-from viewsmith.plans.chain_view import LOG_ACKS, VIEW, ChainState, impacted_view_rows
+from viewsmith.plans.chain_view import VIEW, ChainState, apply_entries
 from viewsmith.sources.store import TableStore
 from viewsmith.streaming import batch_tag, file_stream, run_query, table_files
 
 
-def apply_log_batch(state: ChainState, batch: DataFrame, batch_id: int) -> int:
+def apply_log_batch(state: ChainState, entries: DataFrame, batch_id: int) -> int:
     """Refresh the view for one micro-batch of log entries; returns rows upserted."""
-    store = state.store
-    txn = batch_tag(batch, batch_id)
-    if store.committed_txn(txn):
+    batch = batch_tag(entries, batch_id)
+    if state.store.has_batch(batch):
         return 0
     state.sources.refresh()
-    run_ts = now_text()
-    pending = clog.dedup_log(batch.where(F.col("processed_at").isNull()))
-    acks = store.stage(LOG_ACKS, pending.select("id", "source_table", "pk_id",
-                                                run_stamp_utc(run_ts).alias("processed_at")), kind="append")
-    if acks.rows == 0:
-        store.discard(acks)
-        return 0
-    claimed = store.read_staged(acks)
-    rows, scratch = impacted_view_rows(state, claimed, run_ts)
-    upsert = store.stage(VIEW, rows, kind="upsert", key="e_id")
-    for part in scratch:
-        store.discard(part)
-    publish = [upsert, acks] if upsert.rows else [acks]
-    if not upsert.rows:
-        store.discard(upsert)
-    store.commit(publish, txn=txn)
-    return upsert.rows
+    pending = clog.dedup_log(entries.where(F.col("processed_at").isNull()))
+    return apply_entries(state, pending, batch=batch).rows_written
 
 
 def maintain_view(state: ChainState, log_path: str, checkpoint: str, glob: str | None = None,
                   available_now: bool = True, max_files_per_trigger: int | None = None,
-                  query_name: str = "view_maintenance"):
+                  query_name: str = "view_maintenance", processing_time: str = "10 seconds"):
     """Start (or resume) the maintenance stream over the log files under ``log_path``."""
     stream = file_stream(state.spark, log_path, CHANGE_TRIGGERS.schema, glob, max_files_per_trigger)
     writer = (stream.writeStream.queryName(query_name)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: apply_log_batch(state, df, batch_id)))
-    return run_query(writer, available_now)
+    return run_query(writer, available_now, processing_time)
 
 
 def stream_view_maintenance(spark: SparkSession, folder: str, store: TableStore | None = None,
@@ -69,5 +52,5 @@ def stream_view_maintenance(spark: SparkSession, folder: str, store: TableStore
     maintain_view(state, path, f"{store.root}/checkpoints/view_maintenance",
                   glob=glob,
                   max_files_per_trigger=max_files_per_trigger)
-    store.entries(refresh=True)
+    store.state(refresh=True)
     return store.read(VIEW, schema=MV_JOINED.schema)
