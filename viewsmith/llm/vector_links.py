@@ -2,10 +2,13 @@
 
 A filter is a direction, and catches the vectors inside a cap around it. Close vectors
 lie in common caps, so only those caught together are compared. The directions form
-a product code: each is put together from one short random codeword per block of
-dimensions, so a vector's filters are found from its products with the few codewords,
-by listing the combinations whose sum is large enough, and not by trying all
-directions.
+a product code: the space is turned at random and cut into two halves, and each
+direction is put together from one codeword per half. So a vector's filters are found
+from its products with the few codewords, by listing the combinations whose sum is
+large enough, and not by trying all directions. The turn spreads the length of
+vectors evenly that have most of it in a few dimensions, and a vector that few caps
+reach gets the ones nearest to it. Vectors of few dimensions have the cells of a grid
+as filters instead, which miss no pair.
 
 Vectors caught by the same filter meet in one task, which verifies them by their
 cosine. A pair that shares several filters counts at the first of them only. Equal
@@ -31,15 +34,24 @@ from viewsmith.sources.tables import read_table
 COSINE = 0.93
 CODEWORDS = 256  # per half of the dimensions; their combinations are the filters
 FILTERS = 48  # that catch a vector, on average
+LEAST_FILTERS = 32  # that every vector gets
+GRID_SIZE = 10  # dimensions up to which the cells of a grid are the filters
 BLOCK = 1024  # vectors of a filter compared in one go
 ROWS_AT_ONCE = 256
 
 
 @lru_cache(maxsize=8)
-def codewords(size: int) -> np.ndarray:
-    """Random unit vectors for a block of ``size`` dimensions, the same in every task."""
-    words = np.random.default_rng(size).standard_normal((CODEWORDS, size))
-    return words / np.linalg.norm(words, axis=1, keepdims=True)
+def codewords(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, as columns, in either half of a randomly turned space of
+    ``size`` dimensions; the same in every task."""
+    draw = np.random.default_rng(size)
+    turned, scale = np.linalg.qr(draw.standard_normal((size, size)))
+    turned *= np.sign(np.diag(scale))
+    halves = []
+    for axes in np.split(turned, [size // 2], axis=1):
+        words = draw.standard_normal((axes.shape[1], CODEWORDS))
+        halves.append(axes @ (words / np.linalg.norm(words, axis=0)))
+    return halves[0], halves[1]
 
 
 @lru_cache(maxsize=8)
@@ -48,28 +60,42 @@ def cap_height(size: int) -> float:
     that random vectors are caught :data:`FILTERS` times."""
     random = np.random.default_rng(0).standard_normal((128, size))
     random /= np.linalg.norm(random, axis=1, keepdims=True)
-    first, second = random[:, :size // 2] @ codewords(size // 2).T, random[:, size // 2:] @ codewords(size - size // 2).T
+    first, second = [random @ words for words in codewords(size)]
     sums = (first[:, :, None] + second[:, None, :]).ravel()
     place = len(sums) - FILTERS * len(random)
     return float(np.partition(sums, place)[place])
 
 
-def filters(vectors: np.ndarray) -> list[np.ndarray]:
+def grid_cells(vectors: np.ndarray, cosine: float) -> list[np.ndarray]:
+    """For unit vectors, the ascending numbers of all grid cells within half the distance
+    that ``cosine`` allows. The middle between two close vectors lies in a cell of both."""
+    size = vectors.shape[1]
+    width = 2 * (np.sqrt(max(2 - 2 * cosine, 0)) + 0.001)  # a little more, for rounding
+    home, place = np.divmod(vectors / width, 1)
+    step = np.where(place < 0.5, -1, 1)  # to the only neighbour near enough in a dimension
+    moves = np.arange(2 ** size)[:, None] >> np.arange(size) & 1
+    row, move = np.nonzero(np.minimum(place, 1 - place) ** 2 @ moves.T <= 1 / 16)
+    weights = np.array([pow(int(2 / width) + 4, i, 2 ** 31) for i in range(size)])
+    number = ((home.astype(np.int64) @ weights)[row] + ((step * weights) @ moves.T)[row, move]) % 2 ** 31
+    return [np.unique(x).astype(np.int32) for x in np.split(number, np.searchsorted(row, np.arange(1, len(vectors))))]
+
+
+def filters(vectors: np.ndarray, cosine: float) -> list[np.ndarray]:
     """For unit vectors, the ascending numbers of all filters that catch each one."""
     size = vectors.shape[1]
-    half = size // 2
-    if half == 0:
-        return [np.zeros(1, np.int32)] * len(vectors)
-    first = vectors[:, :half] @ codewords(half).T
-    second = vectors[:, half:] @ codewords(size - half).T
-    least = cap_height(size)
+    if size <= GRID_SIZE:
+        return grid_cells(vectors, cosine)
+    first, second = [vectors @ words for words in codewords(size)]
+    best = [np.partition(x, -LEAST_FILTERS, axis=1)[:, -LEAST_FILTERS:] for x in (first, second)]
+    sums = (best[0][:, :, None] + best[1][:, None, :]).reshape(len(vectors), -1)
+    least = np.minimum(cap_height(size), np.partition(sums, -LEAST_FILTERS, axis=1)[:, -LEAST_FILTERS])[:, None]
     row, a = np.nonzero(first + second.max(axis=1, keepdims=True) >= least)
-    pair, b = np.nonzero(first[row, a][:, None] + second[row] >= least)
+    pair, b = np.nonzero(first[row, a][:, None] + second[row] >= least[row])
     number = (a[pair] * CODEWORDS + b).astype(np.int32)
     return np.split(number, np.searchsorted(row[pair], np.arange(1, len(vectors))))
 
 
-def caught(embedding: Column) -> Column:
+def caught(embedding: Column, cosine: float) -> Column:
     """:func:`filters` of a column of vectors of any lengths."""
     @F.pandas_udf("array<int>")
     def of(column: pd.Series) -> pd.Series:
@@ -81,7 +107,7 @@ def caught(embedding: Column) -> Column:
                 block = places[start:start + ROWS_AT_ONCE]
                 vectors = np.stack(column.iloc[block].to_list()).astype(np.float64)
                 vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                for place, numbers in zip(block, filters(vectors)):
+                for place, numbers in zip(block, filters(vectors, cosine)):
                     found[place] = numbers
         return pd.Series(found)
 
@@ -135,7 +161,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     distinct = written(rows.where("content is not null").groupBy("content", "check").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"),
         F.first("label").alias("label"), F.first("embedding").alias("embedding"))
-        .withColumn("filters", caught(F.col("embedding"))), "vectors")
+        .withColumn("filters", caught(F.col("embedding"), cosine)), "vectors")
 
     caps = distinct.select("*", F.explode("filters").alias("filter"), F.size("embedding").alias("size"))
     crowded = written(caps.groupBy("label", "size", "filter").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
