@@ -4,8 +4,13 @@ Two fixed rules reject a text that is very short or mostly repeats itself. All
 other cutoffs are learned: each measure of a text (its share of symbols, its share
 of capitals, its word length) is collected in one quantile sketch per language and
 source, and a text is rejected when it lies far above what is usual there. The
-sketches merge, so they are built where the rows are, in one pass, and a group
-with few texts borrows the merged sketch of its language, or of all texts.
+sketches merge, so they are built where the rows are, in one pass. The sources of a
+language that have few texts share a sketch, or borrow that of the language or of
+all texts.
+
+Junk must not pass for usual where there is much of it. What is usual is therefore
+read from the lower part of the values, and no source may go far beyond the middle
+one of the sources of its language, each of which counts once whatever its size.
 """
 
 from __future__ import annotations
@@ -31,7 +36,8 @@ MEASURES = {
     "capitals": "try_divide(n_capitals, word_chars)",
     "word_length": "try_divide(word_chars, n_words)",
 }
-REACH = 10  # spreads above the median at which a text counts as far out
+SHARES = ["symbols", "capitals"]  # measures that are alike in all languages
+REACH = 10  # spreads above the usual at which a text counts as far out
 LEAST_SPREAD = 0.01  # where nearly all texts agree, their spread counts as this much
 ENOUGH_TEXTS = 200  # texts that a group needs for thresholds of its own
 
@@ -78,22 +84,34 @@ def learned_limits(counted: DataFrame) -> DataFrame:
     shares = counted.select("lang", "source", *[F.expr(e).alias(m) for m, e in MEASURES.items()])
     groups = shares.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    levels = F.expr("""array(struct(0 as level, string(null) as lang, string(null) as source),
-                             struct(1 as level, lang, string(null) as source),
-                             struct(2 as level, lang, source))""")
+    levels = F.expr(f"""array(struct(0 as level, string(null) as lang, struct(string(null) as source) as part),
+                              struct(1 as level, lang, struct(string(null) as source) as part),
+                              struct(2 as level, lang, if(n >= {ENOUGH_TEXTS}, struct(source), null) as part))""")
     wider = written(groups.withColumn("scope", F.explode(levels)), "quality-sketches")
     merged = wider.groupBy("scope").agg(
         F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
 
-    def limit(measure: str) -> Column:
-        low, middle, high = [F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.2, 0.5, 0.8)]
-        return middle + REACH * F.greatest(high - low, F.lit(LEAST_SPREAD))
-
-    limits = merged.select("scope", F.struct(*[F.when(F.kll_sketch_get_n_double(m) > 0, limit(m)).alias(m)
-                                               for m in MEASURES]).alias("limits"),
-                           ((F.col("n") >= ENOUGH_TEXTS) | (F.col("scope.level") == 0)).alias("enough"))
-    return (wider.select("lang", "source", "scope").join(limits, "scope").where("enough")
-            .groupBy("lang", "source").agg(F.max_by("limits", F.col("scope.level")).alias("limits")))
+    def limit(measure: str, reach: int) -> Column:
+        least, low, part, high = [F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.05, 0.2, 0.35, 0.8)]
+        found = low + reach * F.greatest(F.least(high - low, 1.5 * (part - least)), F.lit(LEAST_SPREAD))
+        return F.when(F.kll_sketch_get_n_double(measure) > 0, found).alias(measure)
+
+    limits = written(merged.where((F.col("n") >= ENOUGH_TEXTS) | (F.col("scope.level") == 0)).select(
+        "scope", F.struct(*[limit(m, REACH) for m in MEASURES]).alias("limits"),
+        F.struct(*[limit(m, 2 * REACH) for m in MEASURES]).alias("far")), "quality-scopes")
+    own = (wider.select("lang", "source", "scope").join(limits, "scope")
+           .groupBy("lang", "source").agg(F.max_by("limits", F.col("scope.level")).alias("limits")))
+
+    def middle(measures: list[str], name: str) -> Column:
+        return F.struct(*[F.percentile_approx(f"far.{m}", 0.5).alias(m)
+                          for m in measures]).alias(name)
+
+    sources = limits.where("scope.level = 2")
+    peers = sources.groupBy(F.col("scope.lang").alias("peer_lang")).agg(middle(list(MEASURES), "peers"))
+    bounds = [F.least(f"limits.{m}", f"peers.{m}", *[f"everyone.{m}"] * (m in SHARES)).alias(m) for m in MEASURES]
+    return (own.join(peers, F.col("lang").eqNullSafe(F.col("peer_lang")), "left")
+            .crossJoin(F.broadcast(sources.agg(middle(SHARES, "everyone"))))
+            .select("lang", "source", F.struct(*bounds).alias("limits")))
 
 
 def judged(counted: DataFrame) -> DataFrame:
