@@ -34,11 +34,19 @@ BASE_RULES = [
     SecretRule("hex", r"[0-9a-f]{24,}"),
 ]
 
-# Formats that services publish for their tokens, and the first line of private keys.
+# A private key runs to its last line. Where that is missing, it runs over header fields and
+# long base64 lines, and over a shorter one that ends a line.
+BETWEEN_LINES = r"""(?:\\[nrt]|[ \t\r\n"'+>#*,;|\\])*+"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{BETWEEN_LINES}(?:[A-Z][A-Za-z]*-[A-Z][A-Za-z]*:[^\n\\]*+|[A-Za-z0-9+/]{{40,}}+=*+))*+"
+    rf"(?:{BETWEEN_LINES}[A-Za-z0-9+/]++=*+(?![ \t]*+[^ \t\r\n\"'\\]))?+)")
+
+# Formats that services publish for their tokens, and private keys.
 SERVICE_RULES = [
     SecretRule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
 ]
 
 SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
