@@ -3,7 +3,8 @@
 Chat data comes as prompts with completions, as instructions with inputs, or as lists
 of messages under various names. The layout of a record shows in the paths of its
 fields, and a hash of these paths, its fingerprint, picks a declared mapping that
-turns the record into roles and texts. These are written with control strings
+turns the record into roles and texts. Fields known to only describe a record, such as
+its id, don't count; any other might carry a turn. These are written with control strings
 around each turn; the same strings inside a text are escaped so that they can be
 restored, and the spans of the assistant's texts form the loss mask.
 """
@@ -38,6 +39,8 @@ class Fields(NamedTuple):
 
 ASSISTANT = "assistant"
 ROLE_NAMES = {"human": "user", "gpt": ASSISTANT, "model": ASSISTANT}
+METADATA = {"id", "uuid", "idx", "index", "prompt_id", "conv_id", "conversation_id", "source", "dataset", "category",
+            "lang", "language", "model", "timestamp", "created_at", "tags", "score", "metadata"}
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
 
 # Beginnings of control strings, of this format and of common others, after < or [.
@@ -45,10 +48,13 @@ CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>>)"
 
 
 def field_paths(value, path: str = "") -> set[str]:
-    """Paths of all nested fields of a record; elements of a list share theirs."""
+    """Paths of all nested fields of a record; elements of a list share theirs, and an
+    empty list has one for its missing elements."""
     if isinstance(value, dict):
         return {p for name, x in value.items() for p in {f"{path}.{name}"} | field_paths(x, f"{path}.{name}")}
     if isinstance(value, list):
+        if not value:
+            return {f"{path}[]"}
         return {p for x in value for p in field_paths(x, f"{path}[]")}
     return set()
 
@@ -57,8 +63,15 @@ def fingerprint(paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode("utf-8")).hexdigest()[:16]
 
 
+def layout_of(record: dict) -> str:
+    """The fingerprint of a record without its :data:`METADATA`."""
+    return fingerprint(field_paths({name: x for name, x in record.items() if name not in METADATA}))
+
+
 def _layouts() -> dict[str, Messages | Fields]:
     declared = [
+        ({"messages": []}, Messages("messages", "role", "content")),
+        ({"conversations": []}, Messages("conversations", "from", "value")),
         ({"messages": [{"role": "", "content": ""}]}, Messages("messages", "role", "content")),
         ({"messages": [{"turn": 0, "role": "", "text": ""}]}, Messages("messages", "role", "text")),
         ({"conversations": [{"from": "", "value": ""}]}, Messages("conversations", "from", "value")),
@@ -68,7 +81,7 @@ def _layouts() -> dict[str, Messages | Fields]:
         ({"instruction": "", "input": "", "output": ""},
          Fields((("user", ("instruction", "input")), (ASSISTANT, ("output",))))),
     ]
-    return {fingerprint(field_paths(example)): mapping for example, mapping in declared}
+    return {layout_of(example): mapping for example, mapping in declared}
 
 
 LAYOUTS = _layouts()
@@ -110,10 +123,13 @@ def read_chat(formatted: str) -> list[tuple[str, str]]:
     return [(restored(role), restored(text)) for role, text in turns]
 
 
-def formatted_chat(record: Column) -> Column:
+def formatted_chat(record: Column, layouts: dict[str, Messages | Fields] | None = None) -> Column:
     """Struct of ``layout`` (fingerprint), ``formatted`` and ``loss_spans`` for records in
     JSON. Null, broken and unknown records have no formatted text; of unknown ones
-    the fingerprint tells which layout to declare."""
+    the fingerprint tells which layout to declare. ``layouts`` has mappings by
+    :func:`layout_of` besides the known :data:`LAYOUTS`."""
+    known = LAYOUTS | (layouts or {})
+
     @F.pandas_udf("layout string, formatted string, loss_spans array<struct<start: int, end: int>>")
     def of(records: pd.Series) -> pd.DataFrame:
         rows = []
@@ -122,9 +138,9 @@ def formatted_chat(record: Column) -> Column:
                 content = json.loads(source or "null")
             except ValueError:
                 content = None
-            layout = fingerprint(field_paths(content)) if isinstance(content, dict) else None
-            if layout in LAYOUTS:
-                formatted, spans = write_chat(canonical_turns(content, LAYOUTS[layout]))
+            layout = layout_of(content) if isinstance(content, dict) else None
+            if layout in known:
+                formatted, spans = write_chat(canonical_turns(content, known[layout]))
                 rows.append((layout, formatted, [{"start": a, "end": b} for a, b in spans]))
             else:
                 rows.append((layout, None, None))
@@ -142,9 +158,10 @@ def conversation_records(rows: DataFrame) -> DataFrame:
             .select("conv_id", F.to_json(F.struct("messages"), {"ignoreNullFields": "false"}).alias("record")))
 
 
-def format_chats(records: DataFrame) -> DataFrame:
-    """``conv_id``, ``layout``, ``formatted`` and ``loss_spans`` of each record."""
-    return (records.select("conv_id", formatted_chat(F.col("record")).alias("chat"))
+def format_chats(records: DataFrame, layouts: dict[str, Messages | Fields] | None = None) -> DataFrame:
+    """``conv_id``, ``layout``, ``formatted`` and ``loss_spans`` of each record; for
+    ``layouts`` see :func:`formatted_chat`."""
+    return (records.select("conv_id", formatted_chat(F.col("record"), layouts).alias("chat"))
             .select("conv_id", "chat.*"))
 
 
