@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept: low-quality texts go, one document of
 each group of near duplicates stays, secrets are blotted out, sources are mixed to
-their target weights, and the texts are encoded.
+their target weights, and the texts are encoded, and decoded again to show what the
+ids stand for.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return piece_tokens.tokenize(docs, piece_tokens.read_model())
+    return piece_tokens.tokenize(docs, piece_tokens.read_model(), decode=True)
 
 
 STAGES = [
