@@ -8,9 +8,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewsmith.session import work_root
 
+FREQUENT_KEYS = 100_000  # sent to every task at most
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared work folder and read back.
@@ -23,6 +26,25 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread_join(rows: DataFrame, keyed: DataFrame, keys: list[str], count: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined to ``keyed``, which has one row for each key and in its column
+    ``count`` how many of ``rows`` have that key. ``how`` is ``inner`` or ``left_semi``.
+
+    Rows of a frequent key would all meet in one task. Fewer than :data:`FREQUENT_KEYS`
+    keys can hold more than that part of all rows each, so these keys are sent to every
+    task instead, and only rows of other keys are shuffled. Both sides are read more than
+    once, so they should be written tables.
+    """
+    total, least = keyed.agg(F.sum(count), F.min(count)).first()
+    limit = (total or 0) // FREQUENT_KEYS
+    frequent = F.broadcast(keyed.where(F.col(count) > limit))
+    found = rows.join(frequent, keys, how)
+    if least is not None and least <= limit:
+        others = rows.join(frequent.select(*keys), keys, "left_anti")
+        found = found.unionByName(others.join(keyed.where(F.col(count) <= limit), keys, how))
+    return found
+
+
 def grouped(df: DataFrame, key: str) -> DataFrame:
     """``df`` with all rows of a key in one partition, one after the other."""
     return df.repartition(key).sortWithinPartitions(key)
