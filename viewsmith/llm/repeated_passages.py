@@ -21,11 +21,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from viewsmith.llm.tables import grouped, whole_groups, written
+from viewsmith.llm.tables import grouped, spread_join, whole_groups, written
 from viewsmith.sources.tables import read_table
 
 LENGTH = 400
@@ -119,8 +119,9 @@ ANCHORS = pa.schema([("doc", pa.int64()), ("place", pa.int32()), ("nearest", pa.
                      ("anchor", pa.int64()), ("surroundings", pa.int64())])
 CONTEXTS = pa.schema([("anchor", pa.int64()), ("surroundings", pa.int64()), ("copies", pa.int64()),
                       ("left", pa.binary()), ("right", pa.binary())])
-RUNS = pa.schema([("anchor", pa.int64()), ("surroundings", pa.int64()),
+RUNS = pa.schema([("anchor", pa.int64()), ("surroundings", pa.int64()), ("copies", pa.int64()),
                   ("runs", pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())])))])
+STRETCHES = RUNS.append(pa.field("stretch", pa.binary()))
 
 
 def _signed_hash(data, seed: int = 0) -> int:
@@ -135,9 +136,13 @@ def text_anchors(text: bytes, length: int) -> list[tuple[int, ...]]:
             for p, a, b in zip(*(x.tolist() for x in anchors(np.frombuffer(text, np.uint8), length)))]
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = LENGTH, crowd: int = CONTEXTS_AT_ONCE) -> DataFrame:
     """``doc`` and ``spans`` (start, end in bytes; they may overlap) for the rows of
-    ``texts (doc BIGINT, text BINARY)`` that hold repeated passages."""
+    ``texts (doc BIGINT, text BINARY)`` that hold repeated passages.
+
+    An anchor with more than ``crowd`` different surroundings is too much for one task.
+    Its surroundings stay where they are, and only their stretches are compared.
+    """
     def find(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -160,30 +165,77 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             for part in _parts(table):
                 yield _record_batch(expanded(part.to_pylist(), length), RUNS)
 
+    def compare(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, CONTEXTS_AT_ONCE):
+                yield _record_batch(compared(batch.slice(start, CONTEXTS_AT_ONCE).to_pylist(), length), STRETCHES)
+
     found = written(texts.mapInArrow(find, from_arrow_schema(ANCHORS)), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    found = written(found.join(again, "anchor", "left_semi"), "repeated-anchors")
+    again = written(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor-counts")
+    found = written(spread_join(found, again, ["anchor"], "n", "left_semi"), "repeated-anchors")
     # Where surroundings are equal, one copy of them stands for all.
-    one = found.groupBy("anchor", "surroundings").agg(
+    one = written(found.groupBy("anchor", "surroundings").agg(
         F.count("*").alias("copies"), F.min("doc").alias("doc"), F.min_by("place", "doc").alias("place"),
-        F.min("nearest").alias("nearest"), F.min("farthest").alias("farthest"))
-    wanted = one.groupBy("doc").agg(F.collect_list(F.struct(
-        "anchor", "surroundings", "copies", "place", "nearest", "farthest")).alias("wanted"))
-    contexts = texts.join(wanted, "doc").select("text", "wanted").mapInArrow(cut, from_arrow_schema(CONTEXTS))
-    runs = written(grouped(contexts, "anchor").mapInArrow(expand, from_arrow_schema(RUNS)), "repeated-stretches")
-    return (found.join(runs, ["anchor", "surroundings"]).select("doc", "place", F.explode("runs").alias("run"))
+        F.min("nearest").alias("nearest"), F.min("farthest").alias("farthest")), "surroundings")
+    # At most a millionth of all rows each, so at most a million anchors are told to all tasks.
+    crowd = max(crowd, one.count() // 1_000_000)
+    crowded = written(one.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("anchor"),
+                      "crowded-anchors")
+
+    def contexts(rows: DataFrame) -> DataFrame:
+        wanted = rows.groupBy("doc").agg(F.collect_list(F.struct(
+            "anchor", "surroundings", "copies", "place", "nearest", "farthest")).alias("wanted"))
+        return texts.join(wanted, "doc").select("text", "wanted").mapInArrow(cut, from_arrow_schema(CONTEXTS))
+
+    few = one.join(F.broadcast(crowded), "anchor", "left_anti")
+    runs = written(grouped(contexts(few), "anchor").mapInArrow(expand, from_arrow_schema(RUNS)), "repeated-stretches")
+    if not crowded.isEmpty():
+        many = contexts(one.join(F.broadcast(crowded), "anchor", "left_semi"))
+        stretches = written(many.mapInArrow(compare, from_arrow_schema(STRETCHES)), "stretches")
+        elsewhere = F.count("*").over(Window.partitionBy("stretch")) > 1
+        repeated = (stretches.where("stretch IS NOT NULL").withColumn("again", elsewhere).where("again")
+                    .drop("again").unionByName(stretches.where("stretch IS NULL")).where("anchor IS NOT NULL"))
+        runs = runs.unionByName(written(repeated.groupBy("anchor", "surroundings").agg(
+            F.first("copies").alias("copies"), F.flatten(F.collect_list("runs")).alias("runs")), "crowded-stretches"))
+    return (spread_join(found, runs, ["anchor", "surroundings"], "copies")
+            .select("doc", "place", F.explode("runs").alias("run"))
             .groupBy("doc").agg(F.collect_list(F.struct(
                 (F.col("place") - F.col("run.high")).alias("start"),
                 (F.col("place") - F.col("run.low") + length).alias("end"))).alias("spans")))
 
 
+def compared(contexts: list[dict], length: int) -> list[tuple]:
+    """Repeated stretches among some contexts of crowded anchors, as runs, and the stretches
+    that other tasks must know of: those found once, and without an anchor one of each
+    that was found again. So no stretch comes from a task more than once."""
+    first: dict[bytes, tuple[int, int]] = {}
+    flags = [np.zeros(len(x["left"]) + 1, bool) for x in contexts]
+    again = set()
+    for number, x in enumerate(contexts):
+        text = x["left"] + x["right"]
+        for start in range(len(text) - length + 1):
+            stretch, before = xxhash.xxh3_128_digest(text[start:start + length]), len(x["left"]) - start
+            seen = first.setdefault(stretch, (number, before))
+            if seen != (number, before) or x["copies"] > 1:
+                flags[number][before] = flags[seen[0]][seen[1]] = True
+                again.add(stretch)
+    found = [(x["anchor"], x["surroundings"], x["copies"], runs, None)
+             for x, row in zip(contexts, flags) if (runs := _runs(row))]
+    for stretch, (number, before) in first.items():
+        x = contexts[number]
+        found.append((None, None, None, None, stretch) if stretch in again else
+                     (x["anchor"], x["surroundings"], x["copies"], [{"low": before, "high": before}], stretch))
+    return found
+
+
 def expanded(contexts: list[dict], length: int) -> list[tuple]:
     """For whole groups of contexts, the runs of distances before the anchor at which a
     repeated stretch begins. Contexts of several copies take part twice."""
     contexts = list({(x["anchor"], x["surroundings"]): x for x in contexts}.values())
     doubled = contexts + [x for x in contexts if x["copies"] > 1]
     flags = repeated_stretches([x["left"] for x in doubled], [x["right"] for x in doubled], length)
-    return [(x["anchor"], x["surroundings"], runs) for x, row in zip(contexts, flags) if (runs := _runs(row))]
+    return [(x["anchor"], x["surroundings"], x["copies"], runs)
+            for x, row in zip(contexts, flags) if (runs := _runs(row))]
 
 
 def _parts(table: pa.Table):
@@ -241,7 +293,9 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of ``documents`` without its repeated passages of 400 bytes and more:
-    lengths, runs removed, and a digest of the remaining bytes."""
+    lengths, runs removed, the remaining text and a digest of its bytes. In ``text``, a
+    character that lost some of its bytes is replaced by U+FFFD."""
     clean = remove_repeated(read_table(spark, folder, "documents"), LENGTH)
     return clean.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("bigint").alias("n_removed"),
-                        "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+                        "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

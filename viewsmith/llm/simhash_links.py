@@ -182,14 +182,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, all columns
-    unchanged. Of rows with equal doc_id one stays; a null doc_id counts as the hash of
-    the text."""
-    packed = docs.select(F.struct(*docs.columns).alias("row"), "text",
-                         F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"))
-    groups = near_duplicates(packed.select("doc_id", "text"), shingle, distance)
+    """One document of each near-duplicate group, all columns unchanged: the one with the
+    smallest doc_id, a null one before all others.
+
+    Texts that share a doc_id are documents of their own. Of rows that are equal in
+    doc_id and text one stays.
+    """
+    named = docs.select(F.struct(*docs.columns).alias("row"), "text",
+                        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"))
+    groups = near_duplicates(named.select("doc_id", "text"), shingle, distance)
     first = written(groups.where("doc_id = component_id").select("doc_id").distinct(), "first-documents")
-    return packed.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+    return named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
