@@ -1,6 +1,7 @@
 """Store commits, key assignment, sampling, write capture, catalog DDL, generators."""
 
 import os
+import random
 
 import pytest
 from hypothesis import given, settings, strategies as st
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir, write_tables
 from test_chain_cases import T0, tree
+from viewsmith.operators import ordering
 from viewsmith.operators.changelog import assign_sequence
 from viewsmith.operators.tables import sample_by_hash
 from viewsmith.plans import chain_tables, chain_view, checks
@@ -29,18 +31,50 @@ def test_staged_rows_are_invisible_until_committed(spark, scratch):
     assert sorted(r.id for r in TableStore(spark, scratch).read("t").collect()) == [3]
 
 
-def test_upserts_merge_on_read_latest_wins(spark, scratch):
+def test_upserts_replace_rows_by_key(spark, scratch):
     store = TableStore(spark, scratch)
     schema = "id bigint, v string"
     store.write("t", spark.createDataFrame([(1, "a"), (2, "b")], schema))
     store.write("t", spark.createDataFrame([(2, "b2"), (3, "c")], schema), kind="upsert", key="id")
     store.write("t", spark.createDataFrame([(3, "c2")], schema), kind="upsert", key="id")
     assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b2"), (3, "c2")]
-    store.compact("t")
     assert sorted(tuple(r) for r in TableStore(spark, scratch).read("t").collect()) == [
         (1, "a"), (2, "b2"), (3, "c2")]
 
 
+def test_an_upsert_writes_only_the_buckets_it_touches(spark, scratch):
+    store, schema = TableStore(spark, scratch, rows_per_bucket=50), "id bigint, v string"
+    base = spark.range(1000).select("id", F.lit("old").alias("v"))
+    store.write("t", base.where("id < 0"), kind="upsert", key="id", base=base)
+    assert store.read("t", base=base).count() == 1000
+    store.write("t", spark.createDataFrame([(0, "new")], schema), kind="upsert", key="id", base=base)
+
+    def files():
+        return {f: os.path.getmtime(f) for f in map(lambda f: f.removeprefix("file://"), store.read("t").inputFiles())}
+
+    first = files()
+    assert len(first) == 21  # 1,001 rows given, 50 in a bucket
+    store.write("t", spark.createDataFrame([(5000, "app")], schema), kind="append")
+    store.write("t", spark.createDataFrame([(7, "new"), (1001, "new")], schema), kind="upsert", key="id")
+    later = files()
+    assert len(later) == 21 and 1 <= len(set(later) - set(first)) <= 3
+    assert all(first[f] == later[f] for f in set(first) & set(later))
+    rows = {r.id: r.v for r in store.read("t").collect()}
+    want = {i: "new" if i in (0, 7) else "old" for i in range(1000)} | {1001: "new", 5000: "app"}
+    assert rows == want and store.read("t").count() == len(want)
+
+
+@pytest.mark.parametrize("n", [0, 1, 40, 333, 999, 1000, 1001, 10**9])
+def test_the_first_rows_at_any_number(spark, monkeypatch, n):
+    monkeypatch.setattr("viewsmith.operators.ordering.SORTED_AT_ONCE", 30)
+    monkeypatch.setattr("viewsmith.operators.ordering.RANGES", 8)
+    draw = random.Random(n)
+    values = [draw.choice([draw.randint(-2**62, 2**62), draw.randint(0, 50), 7]) for _ in range(1000)]
+    rows = spark.createDataFrame(list(zip(values, range(1000))), "v bigint, k bigint").repartition(5)
+    assert sorted(tuple(r) for r in ordering.first_rows(rows, "v", n, ("k",)).collect()) == sorted(zip(values, range(1000)))[:n]
+    assert sorted(r.v for r in ordering.lowest_distinct(rows, "v", n).collect()) == sorted(set(values))[:n]
+
+
 def test_empty_write_is_not_committed(spark, scratch):
     store = TableStore(spark, scratch)
     assert store.write("t", spark.createDataFrame([], "id bigint"), skip_empty=True) is None

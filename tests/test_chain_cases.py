@@ -147,7 +147,7 @@ def test_drain_works_in_batches_and_equals_one_large_batch(spark, scratch):
     assert view == sorted(once.view().collect())
     chain_view.compact(batched)
     assert sorted(batched.view().collect()) == view and batched.pending().count() == 0
-    assert [part["kind"] for part in batched.store.state()["tables"][chain_view.VIEW]["parts"]] == ["snapshot"]
+    assert batched.acks().count() == 0 and batched.log().where("processed_at is not null").count() == 7
     assert batched.log().where(F.col("processed_at").isNull()).count() == 0
 
 

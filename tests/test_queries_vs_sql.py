@@ -7,7 +7,7 @@ import os
 import pytest
 
 from helpers import data_dir, assert_same, duck
-from viewsmith.plans import chain_tables, chain_view, change_log, checks, order_sync
+from viewsmith.plans import chain_tables, chain_view, change_log, checks, deletes, order_sync, paths
 from viewsmith.streaming import log_ingest, order_stream, sales_totals, view_maintenance
 
 CASES = {
@@ -44,6 +44,9 @@ CASES = {
     "analytics_drift": (order_sync.analytics_drift, order_sync.DRIFT_SQL, ()),
     "sync_run_counts": (order_sync.sync_run_counts, order_sync.RUN_COUNTS_SQL, ()),
     "sync_delta_by_source": (order_sync.sync_delta_by_source, order_sync.DELTA_BY_SOURCE_SQL, ()),
+    "sales_report": (order_sync.sales_report, order_sync.SALES_REPORT_SQL, ()),
+    "propagate_deletes": (deletes.propagate_deletes, deletes.OBSOLETE_KEYS_SQL, ()),
+    "ancestor_paths": (paths.ancestor_paths, paths.CURRENT_PATHS_SQL, ()),
     "catch_up": (chain_view.catch_up_view, chain_view.CAUGHT_UP_VIEW_SQL, ()),
     "repair_view": (chain_view.repair_view, chain_view.REPAIRED_VIEW_SQL, ()),
     "live_status": (chain_view.live_status, chain_view.LIVE_STATUS_SQL, ()),

@@ -231,6 +231,17 @@ def sync_run_counts(target: DataFrame) -> DataFrame:
              "first_synced_at", "last_synced_at")
 
 
+def sales_report(target: DataFrame) -> DataFrame:
+    """Lines, distinct orders, quantity and revenue of the compacted target by month, city and
+    category, with subtotals by month and city, by month, and in all. In the first three
+    columns null stands for all; the target itself holds no nulls."""
+    sold = target.select(F.trunc("created_at", "month").alias("month"), "city", "category", "order_id", "quantity",
+                         (F.col("quantity") * F.col("price")).alias("revenue"))
+    return sold.rollup("month", "city", "category").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("order_id").alias("orders"),
+        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
+
+
 def sync_delta_by_source(lines: DataFrame, mark: Column) -> DataFrame:
     """How many lines of a sync each source's changes triggered, and the total.
 

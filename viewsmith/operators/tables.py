@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from viewsmith.functions.columns import change_label, stable_hash
 from viewsmith.model import CHAIN_LEVELS
+from viewsmith.operators.ordering import first_rows
 
 
 def value_updates(batch: DataFrame) -> DataFrame:
@@ -60,8 +61,7 @@ def sample_by_hash(df: DataFrame, n: int, seed: int, key: str = "id") -> DataFra
     Every key is equally likely to be chosen, and the choice depends only on the
     seed and the keys, never on partitioning or cluster size.
     """
-    hashed = df.withColumn("_h", stable_hash(seed, F.col(key)))
-    return hashed.orderBy("_h", key).limit(n).drop("_h")
+    return first_rows(df.withColumn("_h", stable_hash(seed, F.col(key))), "_h", n, (key,)).drop("_h")
 
 
 def max_key(df: DataFrame, key: str = "id", default: int = 0) -> Column:

@@ -9,6 +9,7 @@ the table commit comes first; a crash in between loses only the entries, which
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,19 @@ from pyspark.sql import functions as F
 from viewsmith.functions.columns import now_text, run_stamp_utc, sql_with_naive_times
 from viewsmith.model import CHAIN_LEVELS, CHAIN_NAMES
 from viewsmith.operators import changelog as clog
+from viewsmith.operators.hash_tree import differing_leaves, hash_tree, tree_diff
 from viewsmith.operators.ordering import assign_sequence
 from viewsmith.operators.tables import (cascade_level, max_key, sample_by_hash, value_changes, value_updates,
                                         with_values)
 from viewsmith.plans.chain_view import DEFAULT_BATCH_SIZE, LOG, REPLAY_RUN_TS, ChainState
 from viewsmith.session import default_partitions
-from viewsmith.sources.store import TableStore
+from viewsmith.sources.store import Staged, TableStore
 from viewsmith.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
+TREES = "hash_trees"
+
 
 def _per_table_counts() -> dict:
     return {t: F.count(F.when(F.col("source_table") == F.lit(t), F.lit(1))) for t in CHAIN_NAMES}
@@ -135,7 +139,7 @@ def write_rows(state: ChainState, table: str, rows: DataFrame, run_ts: str | Non
     columns = state.table(table).columns
     rows = rows.select(*columns)
     existing = state.table(table).select("id", F.lit(True).alias("_exists"))
-    staged = state.store.stage(table, rows, kind="upsert", key="id")
+    staged = state.store.stage(table, rows, kind="upsert", key="id", base=state.sources.given(table))
     if staged.rows == 0:
         state.store.discard(staged)
         return state.spark.createDataFrame([], clog.LOG_SCHEMA)
@@ -164,6 +168,35 @@ def capture(state: ChainState, before: dict[str, DataFrame], run_ts: str | None
     return log_changes(state, diffs, run_ts)
 
 
+def _stage_trees(state: ChainState) -> Staged:
+    trees = [hash_tree(state.table(name)).select(F.lit(name).alias("source_table"), "*") for name in CHAIN_NAMES]
+    return state.store.stage(TREES, reduce(DataFrame.unionByName, trees))
+
+
+def store_trees(state: ChainState) -> None:
+    """Keep a hash tree of each chain table as it is now, for :func:`capture_since_trees`."""
+    state.store.commit([_stage_trees(state)])
+
+
+def capture_since_trees(state: ChainState, before: dict[str, DataFrame], run_ts: str | None = None) -> DataFrame:
+    """:func:`capture` for snapshots ``before`` whose hash trees were stored: the same entries, but
+    only rows in parts of a table that changed are joined. The trees of the current tables
+    take the place of the old ones once the entries are logged."""
+    store, run_ts = state.store, run_ts or now_text()
+    old = store.read(TREES)
+    staged = _stage_trees(state)
+    new, diffs = store.read_staged(staged), []
+    with store.scratch() as written:
+        for name in CHAIN_NAMES:
+            trees = (tree.where(F.col("source_table") == F.lit(name)) for tree in (old, new))
+            leaves = written(differing_leaves(*trees))
+            diffs.append(tree_diff(before[name], state.table(name), leaves)
+                         .select(F.lit(name).alias("source_table"), "pk_id", "op"))
+        entries = log_changes(state, reduce(DataFrame.unionByName, diffs), run_ts)
+    store.commit([staged])
+    return entries
+
+
 def delete_cascade(state: ChainState, targets: DataFrame) -> DataFrame:
     """Delete ``targets`` (``table_name, id``) and all their descendants.
 

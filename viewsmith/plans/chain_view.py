@@ -3,10 +3,10 @@
 * :func:`rebuild` replaces the whole view with a fresh join, as one snapshot.
 * :func:`refresh` claims the oldest pending change entries, recomputes only the
   view rows they impact, and upserts those rows together with the entries'
-  acknowledgement in one commit. :func:`drain` repeats it until nothing is pending.
+  acknowledgement in one commit. :func:`drain` does so for all batches that are waiting.
 * :func:`catch_up` refreshes or rebuilds, whichever is cheaper.
 * :func:`repair` changes only the rows that differ from the current sources.
-* :func:`compact` folds what the other jobs added since the last snapshots.
+* :func:`compact` folds acknowledgements into the log.
 
 The functions named after queries (``rebuild_view``, ``refresh_view``, ...) run a
 job over a folder of given tables in a fresh store and return what it wrote,
@@ -28,12 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewsmith.functions.columns import now_text, run_stamp_utc, sql_with_naive_times
-from viewsmith.model import CHAIN_NAMES, MV_JOINED, VIEW_COLUMNS
+from viewsmith.model import CHAIN_LEVELS, CHAIN_NAMES, MV_JOINED, VIEW_COLUMNS
 from viewsmith.operators import changelog as clog
 from viewsmith.operators import chain as ops
 from viewsmith.operators.chain import chain_denormalize, impacted_leaves, view_drift
-from viewsmith.operators.orders import latest_per_key
-from viewsmith.sources.store import TableStore
+from viewsmith.operators.orders import keyed_upsert
+from viewsmith.operators.ordering import assign_sequence
+from viewsmith.session import default_partitions
+from viewsmith.sources.store import Staged, TableStore
 from viewsmith.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -80,6 +82,11 @@ class ChainState:
     def view(self) -> DataFrame:
         return self.table(VIEW) if self.given_view else self.store.read(VIEW, schema=MV_JOINED.schema)
 
+    def stage_view_rows(self, rows: DataFrame) -> Staged:
+        """Stage view rows that replace those of the same leaves."""
+        return self.store.stage(VIEW, rows, kind="upsert", key="e_id",
+                                base=self.sources.given(VIEW) if self.given_view else None)
+
 
 @dataclass
 class Run:
@@ -164,7 +171,7 @@ def apply_entries(state: ChainState, entries: DataFrame, run_ts: str | None = No
         if rebuild_share is not None and leaves.count() >= rebuild_share * state.table("chain_e").count():
             rows = store.stage(VIEW, view_rows(state, run_ts))
         else:
-            rows = store.stage(VIEW, view_rows_of(state, leaves, run_ts, written), kind="upsert", key="e_id")
+            rows = state.stage_view_rows(view_rows_of(state, leaves, run_ts, written))
     store.commit([rows, acks] if rows.rows or rows.kind == "snapshot" else [acks], batch)
     log.info("processed %d entries, wrote %d view rows (%s)", acks.rows, rows.rows, rows.kind)
     return Run(store.read_staged(rows), acks.rows, rows.rows, {"rebuilt": rows.kind == "snapshot", "written": rows})
@@ -175,25 +182,61 @@ def refresh(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str
     return apply_entries(state, clog.next_change_batch(state.pending(), batch_size), run_ts)
 
 
+def impacted_leaves_by_batch(state: ChainState, entries: DataFrame,
+                             written: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(batch, id)`` for each leaf that the entries of a ``batch`` impact, for all batches at once."""
+    _, *tables = state.chain()
+    named = written(entries.select("batch", "source_table", "pk_id").distinct())
+
+    def named_for(table: str) -> DataFrame:
+        return named.where(F.col("source_table") == F.lit(table)).select("batch", F.col("pk_id").alias("id"))
+
+    keys = named_for(CHAIN_LEVELS[0].table)
+    for level, table in zip(CHAIN_LEVELS[1:], tables):
+        own = named_for(level.table)
+        if level is CHAIN_LEVELS[-1]:  # an entry may name a leaf that does not exist
+            own = own.join(table.select("id"), "id", "left_semi").select("batch", "id")
+        below = table.join(keys.withColumnRenamed("id", level.parent_key), level.parent_key).select("batch", "id")
+        keys = written(below.unionByName(own).distinct())
+    return keys
+
+
 def drain(state: ChainState, batch_size: int = DEFAULT_BATCH_SIZE, run_ts: str | None = None) -> Run:
-    """Repeat :func:`refresh` until nothing is pending, including entries that arrive
-    meanwhile. ``details["batches"]`` holds (entries processed, rows written) per batch.
+    """Process pending entries in batches by ascending id until none is pending, including
+    entries that arrive meanwhile. ``details["batches"]`` holds (entries processed, view
+    rows written) per batch.
 
-    A larger ``batch_size`` clears a large backlog in fewer steps with the same view.
+    The log and the chain tables are read once for all batches that are waiting, not once
+    for each. Their rows and acknowledgements are published together.
     """
-    steps = []
+    store, batches, result = state.store, [], None
     while True:
         state.sources.refresh()
-        step = refresh(state, batch_size, run_ts)
-        if step.entries == 0:
-            break
-        steps.append(step)
-    written = [step.details["written"] for step in steps if step.rows_written]
-    result = step.result
-    if written:
-        result = latest_per_key(state.store.read_staged(*written), ["e_id"], ["synced_at"])
-    return Run(result, sum(s.entries for s in steps), sum(s.rows_written for s in steps),
-               {"batches": [(s.entries, s.rows_written) for s in steps]})
+        stamp = run_ts or now_text()
+        pending = clog.dedup_log(state.pending())
+        numbered = assign_sequence(pending.select("id", "source_table", "pk_id"), ["id"], F.lit(0), "place",
+                                   default_partitions(state.spark))
+        with store.scratch() as written:
+            entries = written(numbered.withColumn("batch", F.floor(F.col("place") / batch_size)))
+            acks = store.stage(LOG_ACKS, entries.select("id", "source_table", "pk_id",
+                                                        run_stamp_utc(stamp).alias("processed_at")), kind="append")
+            if acks.rows == 0:
+                store.discard(acks)
+                break
+            reached = impacted_leaves_by_batch(state, entries, written)
+            leaves = written(state.table("chain_e").join(reached, "id", "left_semi"))
+            rows = state.stage_view_rows(view_rows_of(state, leaves, stamp, written))
+            new = store.read_staged(rows)
+            counts = dict(reached.join(new.select(F.col("e_id").alias("id")), "id", "left_semi")
+                          .groupBy("batch").count().collect())
+            batches += [(r["count"], counts.get(r.batch, 0))
+                        for r in entries.groupBy("batch").count().orderBy("batch").collect()]
+        store.commit([rows, acks] if rows.rows else [acks])
+        log.info("drained %d entries, wrote %d view rows", acks.rows, rows.rows)
+        result = new if result is None else keyed_upsert(result, new, "e_id")
+    if result is None:
+        result = state.spark.createDataFrame([], MV_JOINED.schema)
+    return Run(result, sum(n for n, _ in batches), sum(n for _, n in batches), {"batches": batches})
 
 
 def catch_up(state: ChainState, rebuild_share: float = 0.5, run_ts: str | None = None) -> Run:
@@ -224,18 +267,14 @@ def repair(state: ChainState, run_ts: str | None = None) -> Run:
 
 
 def compact(state: ChainState) -> None:
-    """Fold what the jobs added to the view, the chain tables and the log into snapshots.
+    """Fold acknowledgements into the log, whose processed entries later scans skip.
 
-    Run it now and then, so that reads do not merge ever more changes. Acknowledgements
-    become part of the log, whose processed entries later scans skip. From then on the
-    store holds the log and new entries go there (:func:`chain_tables.log_changes`).
+    Run it now and then. From then on the store holds the log and new entries go there
+    (:func:`chain_tables.log_changes`).
     """
     store = state.store
-    staged = [store.stage(name, state.table(name)) for name in CHAIN_NAMES if store.has(name)]
-    staged.append(store.stage(VIEW, state.view()))
     if store.has(LOG_ACKS):
-        staged += [store.stage(LOG, state.log()), store.stage(LOG_ACKS, state.acks().limit(0))]
-    store.commit(staged)
+        store.commit([store.stage(LOG, state.log()), store.stage(LOG_ACKS, state.acks().limit(0))])
 
 
 def audit(state: ChainState) -> DataFrame:

@@ -96,7 +96,8 @@ class OrderState:
                 filled.append(run_stamp_ntz(run_ts).alias(field_.name))
             else:
                 filled.append(F.lit(None).cast(field_.dataType).alias(field_.name))
-        staged = self.store.write(table, rows.select(*filled), kind="upsert", key="id", skip_empty=True)
+        staged = self.store.write(table, rows.select(*filled), kind="upsert", key="id", skip_empty=True,
+                                  base=self.sources.given(table))
         return staged.rows if staged else 0
 
     def set_mark(self, mark: str) -> None:
@@ -334,6 +335,11 @@ def analytics_drift(spark: SparkSession, folder: str) -> DataFrame:
     return ops.analytics_drift(current, ops.compact_target(s["order_analytics"]))
 
 
+def sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of the folder's analytics target by month, city and category, each line counted once."""
+    return ops.sales_report(ops.compact_target(_given(spark, folder)["order_analytics"]))
+
+
 def sync_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per sync run of the analytics target: rows, distinct lines and repeats."""
     return ops.sync_run_counts(_given(spark, folder)["order_analytics"])
@@ -415,6 +421,13 @@ SELECT * FROM order_analytics
 QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY run_id DESC) = 1
 """
 
+SALES_REPORT_SQL = f"""
+SELECT date_trunc('month', created_at)::DATE AS month, city, category, count(*) AS lines,
+       count(DISTINCT order_id) AS orders, sum(quantity)::BIGINT AS quantity, sum(quantity * price) AS revenue
+FROM ({COMPACTED_TARGET_SQL}) GROUP BY ROLLUP (date_trunc('month', created_at)::DATE, city, category)
+HAVING count(*) > 0
+"""
+
 COMPACTED_ON_REFERENCE_KEY_SQL = """
 SELECT * FROM order_analytics
 QUALIFY row_number() OVER (PARTITION BY order_id, created_at ORDER BY run_id DESC, item_id DESC) = 1

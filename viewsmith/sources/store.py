@@ -6,9 +6,11 @@ refresh must upsert view rows and acknowledge change entries together. So data f
 written first, to a folder that nobody reads yet. A commit then writes one small file
 that lists the current files of every table; readers open only the newest such file.
 
-A table is a snapshot and what came after it, in order: ``append`` adds rows, ``upsert``
-adds rows that replace earlier ones with the same key. :meth:`TableStore.compact` folds
-them into a new snapshot.
+A table that takes upserts is hashed by its key into buckets, each a folder of plain
+Parquet files. An upsert writes the buckets anew that hold its keys, and the next commit
+lists these in place of the old ones; files of all other buckets stay as they are, and
+readers never merge anything. A ``delete`` of keys works alike. ``append`` adds rows,
+``snapshot`` replaces all of them.
 
 One writer per store is assumed. Files of failed or empty writes are never listed. Where
 Delta Lake or Iceberg is available, ``MERGE INTO`` plays the same role.
@@ -23,21 +25,24 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from itertools import groupby
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewsmith.operators.orders import keyed_upsert, latest_per_key
+from viewsmith.operators.orders import keyed_upsert
 from viewsmith.session import work_root
 
-KINDS = ("snapshot", "append", "upsert")
+KINDS = ("snapshot", "append", "upsert", "delete")
+BUCKET = "_bucket"
+MOST_BUCKETS = 8192  # a commit lists each of them
 
 
 @dataclass
 class Staged:
-    """Data files written for ``table`` but not yet committed."""
+    """Data files written for ``table`` but not yet committed. Of an upsert or
+    delete, ``path`` has the rows it was given, and ``layout`` the buckets as they are after it."""
 
     table: str
     path: str
@@ -45,6 +50,7 @@ class Staged:
     key: str | None
     metrics: dict = field(default_factory=dict)
     schema: T.StructType | None = None
+    layout: dict | None = None
 
     @property
     def rows(self) -> int:
@@ -52,9 +58,12 @@ class Staged:
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """``rows_per_bucket`` sets how many buckets a table gets with its first upsert or delete."""
+
+    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = 1_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows_per_bucket = rows_per_bucket
         self._state: dict | None = None
 
     @classmethod
@@ -102,10 +111,15 @@ class TableStore:
         state = copy.deepcopy(self.state())
         state["version"] += 1
         for part in staged:
-            table = state["tables"].setdefault(part.table, {"parts": []})
+            if part.kind in ("upsert", "delete"):
+                if part.layout:
+                    state["tables"][part.table] = {"whole": True, "parts": [], **part.layout}
+                continue
+            table = state["tables"].setdefault(part.table, {"whole": False, "parts": []})
             if part.kind == "snapshot":
-                table["parts"] = []
-            table["parts"].append({"kind": part.kind, "key": part.key, "path": part.path})
+                table.clear()
+                table.update(whole=True, parts=[])
+            table["parts"].append(part.path)
             table["schema"] = part.schema.jsonValue()
         state["properties"].update(properties or {})
         if batch:
@@ -127,17 +141,20 @@ class TableStore:
 
     # ------------------------------------------------------------ writing
     def stage(self, table: str, df: DataFrame, kind: str = "snapshot", key: str | None = None,
-              metrics: dict[str, Column] | None = None, columns: list[str] | None = None) -> Staged:
+              metrics: dict[str, Column] | None = None, columns: list[str] | None = None,
+              base: DataFrame | None = None) -> Staged:
         """Write ``df`` to a new data folder of ``table`` without publishing it.
 
         ``metrics`` are aggregate columns observed while writing (no second pass);
         a row count is always observed as ``rows``. When ``columns`` is given, the
-        metrics see all of ``df`` but only those columns are written.
+        metrics see all of ``df`` but only those columns are written. An upsert replaces
+        the rows that have a ``key`` of ``df``, and a delete removes them, also those of
+        ``base`` (see :meth:`read`).
         """
         if kind not in KINDS:
             raise ValueError(f"unknown commit kind {kind!r}")
-        if kind == "upsert" and not key:
-            raise ValueError("an upsert needs a key column")
+        if kind in ("upsert", "delete") and not key:
+            raise ValueError(f"{kind} needs a key column")
         exprs = {"rows": F.count(F.lit(1)), **(metrics or {})}
         seen = Observation(f"{table}-{uuid.uuid4().hex[:8]}")
         observed = df.observe(seen, *[expr.alias(name) for name, expr in exprs.items()])
@@ -146,7 +163,38 @@ class TableStore:
         # The number puts the folders of a table in the order of their commits.
         path = f"{self.root}/data/{table}/{self.state()['version'] + 1:020d}-{uuid.uuid4().hex}"
         observed.write.parquet(path)
-        return Staged(table, path, kind, key, dict(seen.get), observed.schema)
+        staged = Staged(table, path, kind, key, dict(seen.get), observed.schema)
+        if kind in ("upsert", "delete") and staged.rows:
+            staged.layout = self._rewritten_buckets(staged, base)
+        return staged
+
+    def _rewritten_buckets(self, staged: Staged, base: DataFrame | None) -> dict:
+        """Write the buckets that the staged rows belong to, and list all buckets."""
+        new, key = self.read_staged(staged), staged.key
+        table = self.state()["tables"].get(staged.table, {})
+        if table.get("key") == key:
+            count, files = table["buckets"], dict(table["files"])
+            loose = self._files(table, table["parts"])  # appended since
+            changed = new.select(key) if loose is None else new.select(key).unionByName(loose.select(key))
+            touched = {r[0] for r in changed.select(_bucket_of(key, count)).distinct().collect()}  # at most all buckets
+            old = [f"{files.pop(str(i))}/{BUCKET}={i}" for i in touched if str(i) in files]
+            current = [rows for rows in (self._files(table, old), loose) if rows is not None]
+        else:
+            current = [self.read(staged.table, base=base)] if table or base is not None else []
+            rows = staged.rows + sum(df.count() for df in current)
+            count, files = min(MOST_BUCKETS, -(-rows // self.rows_per_bucket)), {}
+        if not current:
+            current = [self.spark.createDataFrame([], staged.schema)]
+        rows = reduce(DataFrame.unionByName, current)
+        merged = keyed_upsert(rows, new, key) if staged.kind == "upsert" else rows.join(
+            new.select(key), key, "left_anti").select(*rows.columns)
+        folder = f"{staged.path}-buckets"
+        (merged.withColumn(BUCKET, _bucket_of(key, count)).repartition(BUCKET)
+         .write.partitionBy(BUCKET).parquet(folder))
+        path, fs = self._path(folder.removeprefix(self.root + "/"))
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        files |= {name.partition("=")[2]: folder for name in names if name.startswith(f"{BUCKET}=")}
+        return {"key": key, "buckets": count, "files": files, "schema": merged.schema.jsonValue()}
 
     def read_staged(self, *staged: Staged) -> DataFrame:
         """Read back what :meth:`stage` wrote (committed or not), without schema inference."""
@@ -174,9 +222,10 @@ class TableStore:
                 self.discard(part)
 
     def write(self, table: str, df: DataFrame, kind: str = "snapshot", key: str | None = None,
-              skip_empty: bool = False, batch: tuple[str, int] | None = None) -> Staged | None:
+              skip_empty: bool = False, batch: tuple[str, int] | None = None,
+              base: DataFrame | None = None) -> Staged | None:
         """Stage and commit one table. With ``skip_empty``, an empty result is not committed."""
-        staged = self.stage(table, df, kind, key)
+        staged = self.stage(table, df, kind, key, base=base)
         if skip_empty and staged.rows == 0:
             self.discard(staged)
             return None
@@ -193,20 +242,15 @@ class TableStore:
                 raise KeyError(f"table {table!r} has no commits in {self.root}")
             return base if base is not None else self.spark.createDataFrame([], schema)
         stored = self.state()["tables"][table]
-        reader = self.spark.read.schema(T.StructType.fromJson(stored["schema"]))
-        rows = None if stored["parts"][0]["kind"] == "snapshot" else base
-        for key, group in groupby(stored["parts"], key=lambda part: part["key"]):
-            paths = [part["path"] for part in group]
-            files = reader.parquet(*paths)
-            if key and len(paths) > 1:
-                files = latest_per_key(files.withColumn("_file", F.col("_metadata.file_path")),
-                                       [key], ["_file"]).drop("_file")
-            if rows is None:
-                rows = files
-            else:
-                rows = keyed_upsert(rows, files, key) if key else rows.unionByName(files)
-        return rows
-
-    def compact(self, table: str, base: DataFrame | None = None) -> Staged:
-        """Fold appends and upserts into a new snapshot of ``table``."""
-        return self.write(table, self.read(table, base=base))
+        buckets = [f"{folder}/{BUCKET}={i}" for i, folder in stored.get("files", {}).items()]
+        rows = self._files(stored, buckets + stored["parts"])
+        if rows is None:  # every one was deleted
+            rows = self.spark.createDataFrame([], T.StructType.fromJson(stored["schema"]))
+        return rows if stored["whole"] or base is None else base.unionByName(rows)
+
+    def _files(self, table: dict, paths: list[str]) -> DataFrame | None:
+        return self.spark.read.schema(T.StructType.fromJson(table["schema"])).parquet(*paths) if paths else None
+
+
+def _bucket_of(key: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias(BUCKET)
