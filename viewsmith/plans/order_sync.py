@@ -123,7 +123,7 @@ class SyncRun:
     rows_written: int
 
 
-def _lines_of_changes(state: OrderState, changed: Callable[[DataFrame], DataFrame],
+def lines_of_changes(state: OrderState, changed: Callable[[DataFrame], DataFrame],
                       written: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Joined lines that the ``changed`` rows of any source table touch. The lines are
     written first, so that the joins which follow read a small file."""
@@ -142,7 +142,7 @@ def _run_rows(state: OrderState, mark: str, lookback: dt.timedelta | None, run_i
     if read_from <= EPOCH:
         lines = ops.order_lines(*state.tables())
     else:
-        lines = _lines_of_changes(state, lambda table: table.where(F.col("updated_at") > m), written)
+        lines = lines_of_changes(state, lambda table: table.where(F.col("updated_at") > m), written)
     rows = ops.to_target(ops.sync_lines(lines, m), F.lit(run_id), run_stamp_ntz(run_ts), keep=("_changed_at",))
     if lookback:
         values = F.struct(*[c for c in TARGET_COLUMNS if c not in ("run_id", "item_id", "synced_at")])
@@ -222,7 +222,7 @@ def resync(state: OrderState, run_ts: str | None = None) -> SyncRun:
         return table.join(ops.skipped_times(table, marks), "updated_at", "left_semi")
 
     with state.store.scratch() as written:
-        rows = ops.to_target(_lines_of_changes(state, changed, written), F.lit(run_id),
+        rows = ops.to_target(lines_of_changes(state, changed, written), F.lit(run_id),
                              run_stamp_ntz(run_ts or now_text()))
         staged = state.store.write(TARGET, rows, kind="append", skip_empty=True)
     if staged is None:

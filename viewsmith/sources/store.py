@@ -142,14 +142,14 @@ class TableStore:
     # ------------------------------------------------------------ writing
     def stage(self, table: str, df: DataFrame, kind: str = "snapshot", key: str | None = None,
               metrics: dict[str, Column] | None = None, columns: list[str] | None = None,
-              base: DataFrame | None = None) -> Staged:
+              base: DataFrame | None = None, gone: DataFrame | None = None) -> Staged:
         """Write ``df`` to a new data folder of ``table`` without publishing it.
 
         ``metrics`` are aggregate columns observed while writing (no second pass);
         a row count is always observed as ``rows``. When ``columns`` is given, the
         metrics see all of ``df`` but only those columns are written. An upsert replaces
         the rows that have a ``key`` of ``df``, and a delete removes them, also those of
-        ``base`` (see :meth:`read`).
+        ``base`` (see :meth:`read`). An upsert also removes the keys in ``gone``.
         """
         if kind not in KINDS:
             raise ValueError(f"unknown commit kind {kind!r}")
@@ -164,30 +164,35 @@ class TableStore:
         path = f"{self.root}/data/{table}/{self.state()['version'] + 1:020d}-{uuid.uuid4().hex}"
         observed.write.parquet(path)
         staged = Staged(table, path, kind, key, dict(seen.get), observed.schema)
-        if kind in ("upsert", "delete") and staged.rows:
-            staged.layout = self._rewritten_buckets(staged, base)
+        if kind == "delete" and staged.rows:
+            staged.layout = self._rewritten_buckets(staged, None, self.read_staged(staged).select(key), base)
+        elif kind == "upsert" and (staged.rows or gone is not None):
+            staged.layout = self._rewritten_buckets(staged, self.read_staged(staged), gone, base)
         return staged
 
-    def _rewritten_buckets(self, staged: Staged, base: DataFrame | None) -> dict:
-        """Write the buckets that the staged rows belong to, and list all buckets."""
-        new, key = self.read_staged(staged), staged.key
-        table = self.state()["tables"].get(staged.table, {})
+    def _rewritten_buckets(self, staged: Staged, new: DataFrame | None, gone: DataFrame | None,
+                           base: DataFrame | None) -> dict:
+        """Write the buckets of all rows that are new or gone, and list all buckets."""
+        key, table = staged.key, self.state()["tables"].get(staged.table, {})
         if table.get("key") == key:
             count, files = table["buckets"], dict(table["files"])
             loose = self._files(table, table["parts"])  # appended since
-            changed = new.select(key) if loose is None else new.select(key).unionByName(loose.select(key))
+            changed = reduce(DataFrame.unionByName, [rows.select(key) for rows in (new, gone, loose) if rows is not None])
             touched = {r[0] for r in changed.select(_bucket_of(key, count)).distinct().collect()}  # at most all buckets
             old = [f"{files.pop(str(i))}/{BUCKET}={i}" for i in touched if str(i) in files]
             current = [rows for rows in (self._files(table, old), loose) if rows is not None]
         else:
             current = [self.read(staged.table, base=base)] if table or base is not None else []
             rows = staged.rows + sum(df.count() for df in current)
-            count, files = min(MOST_BUCKETS, -(-rows // self.rows_per_bucket)), {}
+            count, files = max(1, min(MOST_BUCKETS, -(-rows // self.rows_per_bucket))), {}
         if not current:
-            current = [self.spark.createDataFrame([], staged.schema)]
-        rows = reduce(DataFrame.unionByName, current)
-        merged = keyed_upsert(rows, new, key) if staged.kind == "upsert" else rows.join(
-            new.select(key), key, "left_anti").select(*rows.columns)
+            schema = T.StructType.fromJson(table["schema"]) if table else staged.schema
+            current = [self.spark.createDataFrame([], schema)]
+        merged = reduce(DataFrame.unionByName, current)
+        if gone is not None:
+            merged = merged.join(gone.select(key), key, "left_anti").select(*merged.columns)
+        if new is not None:
+            merged = keyed_upsert(merged, new, key)
         folder = f"{staged.path}-buckets"
         (merged.withColumn(BUCKET, _bucket_of(key, count)).repartition(BUCKET)
          .write.partitionBy(BUCKET).parquet(folder))
