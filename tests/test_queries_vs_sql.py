@@ -8,7 +8,7 @@ import pytest
 
 from helpers import data_dir, assert_same, duck
 from viewsmith.plans import chain_tables, chain_view, change_log, checks, deletes, order_sync, paths, source_marks
-from viewsmith.streaming import log_ingest, order_stream, sales_totals, view_maintenance
+from viewsmith.streaming import debounce, log_ingest, order_stream, sales_totals, view_maintenance
 
 CASES = {
     "rebuild_view": (chain_view.rebuild_view, chain_view.REBUILT_VIEW_SQL, ()),
@@ -48,6 +48,7 @@ CASES = {
     "propagate_deletes": (deletes.propagate_deletes, deletes.OBSOLETE_KEYS_SQL, ()),
     "ancestor_paths": (paths.ancestor_paths, paths.CURRENT_PATHS_SQL, ()),
     "source_marks": (source_marks.source_marks, source_marks.COVERED_TIMES_SQL, ()),
+    "debounced_refresh": (debounce.debounced_refresh, debounce.BURSTS_SQL, ()),
     "catch_up": (chain_view.catch_up_view, chain_view.CAUGHT_UP_VIEW_SQL, ()),
     "repair_view": (chain_view.repair_view, chain_view.REPAIRED_VIEW_SQL, ()),
     "live_status": (chain_view.live_status, chain_view.LIVE_STATUS_SQL, ()),

@@ -447,31 +447,31 @@ SELECT x.source_table, x.pk_id, e.id FROM chain_e e JOIN x ON x.source_table = '
 """
 _IMPACTED_SQL = f"SELECT DISTINCT e_id FROM ({_IMPACT_PAIRS_SQL})"
 
-_PENDING_SQL = ("SELECT DISTINCT id, source_table, pk_id, op, created_at, error FROM change_triggers "
+PENDING_SQL = ("SELECT DISTINCT id, source_table, pk_id, op, created_at, error FROM change_triggers "
                 "WHERE processed_at IS NULL")
 
 _VIEW_TIMES = ["source_updated_at", "synced_at"]
 REBUILT_VIEW_SQL = sql_with_naive_times(_VIEW_SELECT.format(run_ts=REPLAY_RUN_TS), _VIEW_TIMES)
 
 REFRESHED_BATCH_ROWS_SQL = f"""
-WITH x AS (SELECT * FROM ({_PENDING_SQL}) ORDER BY id LIMIT {DEFAULT_BATCH_SIZE}),
+WITH x AS (SELECT * FROM ({PENDING_SQL}) ORDER BY id LIMIT {DEFAULT_BATCH_SIZE}),
      hit AS ({_IMPACTED_SQL})
 SELECT * FROM ({REBUILT_VIEW_SQL}) v WHERE v.e_id IN (SELECT e_id FROM hit)
 """
 
 DRAINED_ROWS_SQL = f"""
-WITH x AS ({_PENDING_SQL}),
+WITH x AS ({PENDING_SQL}),
      hit AS ({_IMPACTED_SQL})
 SELECT * FROM ({REBUILT_VIEW_SQL}) v WHERE v.e_id IN (SELECT e_id FROM hit)
 """
 
 PENDING_IMPACT_SQL = f"""
-WITH x AS ({_PENDING_SQL})
+WITH x AS ({PENDING_SQL})
 {_IMPACTED_SQL}
 """
 
 PENDING_FANOUT_SQL = f"""
-WITH x AS ({_PENDING_SQL}),
+WITH x AS ({PENDING_SQL}),
 pairs AS ({_IMPACT_PAIRS_SQL}),
 named AS (SELECT source_table, pk_id, count(DISTINCT id) AS entries, max(id) AS last_id
           FROM x GROUP BY source_table, pk_id),
@@ -501,7 +501,7 @@ WHERE a.id IS NULL
 """
 
 IMPACT_SHARE_SQL = f"""
-WITH x AS ({_PENDING_SQL}),
+WITH x AS ({PENDING_SQL}),
      hit AS ({_IMPACTED_SQL})
 SELECT (SELECT count(*) FROM hit)::DOUBLE AS impacted,
        (SELECT count(*) FROM chain_e)::DOUBLE AS leaves,
@@ -510,7 +510,7 @@ SELECT (SELECT count(*) FROM hit)::DOUBLE AS impacted,
 """
 
 NEXT_BATCH_SQL = sql_with_naive_times(
-    f"SELECT * FROM ({_PENDING_SQL}) ORDER BY id LIMIT {DEFAULT_BATCH_SIZE}", ["created_at"])
+    f"SELECT * FROM ({PENDING_SQL}) ORDER BY id LIMIT {DEFAULT_BATCH_SIZE}", ["created_at"])
 
 STATUS_SQL = f"""
 SELECT 'chain_a' AS table_name, count(*) AS row_count, NULL::BIGINT AS pending FROM chain_a
@@ -529,7 +529,7 @@ kept AS (SELECT * FROM ({sql_with_naive_times("SELECT * FROM mv_joined", _VIEW_T
 """
 
 CAUGHT_UP_VIEW_SQL = f"""
-WITH x AS ({_PENDING_SQL}),
+WITH x AS ({PENDING_SQL}),
 hit AS ({_IMPACTED_SQL}), {_LATER_VIEW},
 choice AS (SELECT (SELECT count(*) FROM x) > 0
                   AND (SELECT count(*) FROM hit) >= 0.5 * (SELECT count(*) FROM chain_e) AS whole)
@@ -546,7 +546,7 @@ LEFT JOIN ({sql_with_naive_times("SELECT * FROM mv_joined", _VIEW_TIMES)}) m
 """
 
 LIVE_STATUS_SQL = f"""
-WITH x AS (SELECT * FROM ({_PENDING_SQL}) ORDER BY id LIMIT {DEFAULT_BATCH_SIZE}),
+WITH x AS (SELECT * FROM ({PENDING_SQL}) ORDER BY id LIMIT {DEFAULT_BATCH_SIZE}),
 hit AS ({_IMPACTED_SQL}), {_LATER_VIEW}
 SELECT table_name, row_count, pending FROM ({STATUS_SQL}) WHERE table_name NOT IN ('mv_joined', 'change_triggers')
 UNION ALL SELECT 'mv_joined', (SELECT count(*) FROM (SELECT e_id FROM kept UNION SELECT e_id FROM new_rows)), NULL
