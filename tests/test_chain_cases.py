@@ -217,7 +217,7 @@ def test_updates_write_snapshots(spark, scratch):
     changed = chain_tables.apply_updates(state, run_ts="2024-05-01 00:00:00").collect()
     assert [(r.id, r.old_value, r.new_value) for r in changed] == [(1, "e1", "chain_e_1_u2")]
     tables = state.store.state()["tables"]
-    assert [part["kind"] for part in tables["chain_e"]["parts"]] == ["snapshot"] and "chain_b" not in tables
+    assert tables["chain_e"]["whole"] and len(tables["chain_e"]["parts"]) == 1 and "chain_b" not in tables
     assert {r.id: r.value_e for r in state.table("chain_e").collect()} == {1: "chain_e_1_u2", 2: "e2", 3: "e3", 4: "e4"}
 
 

@@ -186,7 +186,8 @@ def test_every_merge_writes_a_snapshot(spark, scratch):
     state = OrderState(spark, later, store, given_target=True)
     second = order_sync.sync_merge(state, run_ts="2024-05-02 00:00:00")
     assert second.rows_written == 1 and second.run_id == 3
-    assert [part["kind"] for part in store.state()["tables"]["order_analytics"]["parts"]] == ["snapshot"]
+    target = store.state()["tables"]["order_analytics"]
+    assert target["whole"] and len(target["parts"]) == 1
     rows = {r.item_id: r for r in second.result.collect()}
     assert sorted(rows) == [1, 2, 9] and rows[2].product_name == "shawl" and rows[2].run_id == 3
     assert rows[1].run_id == 2
