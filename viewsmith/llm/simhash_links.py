@@ -188,11 +188,16 @@ def keep_first(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFram
     Texts that share a doc_id are documents of their own. Of rows that are equal in
     doc_id and text one stays.
     """
-    named = docs.select(F.struct(*docs.columns).alias("row"), "text",
-                        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"))
-    groups = near_duplicates(named.select("doc_id", "text"), shingle, distance)
-    first = written(groups.where("doc_id = component_id").select("doc_id").distinct(), "first-documents")
-    return named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+    def named(doc_id: str, text_hash: str) -> list[Column]:
+        """Two plain columns without nulls, so that the join and what follows share one shuffle."""
+        return [F.coalesce(doc_id, text_hash).alias("id"), F.xxhash64(text_hash, F.isnull(doc_id)).alias("hash")]
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates(rows.select(F.struct("doc_id", "text_hash").alias("doc_id"), "text"), shingle, distance)
+    first = written(groups.where("doc_id = component_id").select(*named("doc_id.doc_id", "doc_id.text_hash")).distinct(),
+                    "first-documents")
+    return (rows.select("row", *named("doc_id", "text_hash")).join(first, ["id", "hash"], "left_semi")
+            .dropDuplicates(["id", "hash"]).select("row.*"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
