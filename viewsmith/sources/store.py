@@ -58,7 +58,8 @@ class Staged:
 
 
 class TableStore:
-    """``rows_per_bucket`` sets how many buckets a table gets with its first upsert or delete."""
+    """``rows_per_bucket`` sets how many buckets a table gets with its first upsert or delete,
+    and again once its buckets have grown to twice that size."""
 
     def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = 1_000_000):
         self.spark = spark
@@ -174,7 +175,7 @@ class TableStore:
                            base: DataFrame | None) -> dict:
         """Write the buckets of all rows that are new or gone, and list all buckets."""
         key, table = staged.key, self.state()["tables"].get(staged.table, {})
-        if table.get("key") == key:
+        if table.get("key") == key and not table.get("crowded"):
             count, files = table["buckets"], dict(table["files"])
             loose = self._files(table, table["parts"])  # appended since
             changed = reduce(DataFrame.unionByName, [rows.select(key) for rows in (new, gone, loose) if rows is not None])
@@ -193,13 +194,17 @@ class TableStore:
             merged = merged.join(gone.select(key), key, "left_anti").select(*merged.columns)
         if new is not None:
             merged = keyed_upsert(merged, new, key)
-        folder = f"{staged.path}-buckets"
-        (merged.withColumn(BUCKET, _bucket_of(key, count)).repartition(BUCKET)
+        folder, seen = f"{staged.path}-buckets", Observation(f"buckets-{uuid.uuid4().hex[:8]}")
+        (merged.observe(seen, F.count(F.lit(1)).alias("rows")).withColumn(BUCKET, _bucket_of(key, count)).repartition(BUCKET)
          .write.partitionBy(BUCKET).parquet(folder))
         path, fs = self._path(folder.removeprefix(self.root + "/"))
         names = [status.getPath().getName() for status in fs.listStatus(path)]
-        files |= {name.partition("=")[2]: folder for name in names if name.startswith(f"{BUCKET}=")}
-        return {"key": key, "buckets": count, "files": files, "schema": merged.schema.jsonValue()}
+        new_files = {name.partition("=")[2]: folder for name in names if name.startswith(f"{BUCKET}=")}
+        # Keys are hashed, so the buckets written now are about as large as the others.
+        crowded = bool(new_files) and count < MOST_BUCKETS and (
+            seen.get["rows"] > 2 * self.rows_per_bucket * len(new_files))
+        return {"key": key, "buckets": count, "files": files | new_files, "crowded": crowded,
+                "schema": merged.schema.jsonValue()}
 
     def read_staged(self, *staged: Staged) -> DataFrame:
         """Read back what :meth:`stage` wrote (committed or not), without schema inference."""
