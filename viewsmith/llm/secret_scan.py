@@ -2,15 +2,17 @@
 
 Running every rule's regular expression over every text is what costs. Each rule is
 therefore translated into a Boolean query over trigrams: strings of three characters
-that any match must contain. The index holds, for each trigram that some rule asks
-for, one posting per text that says whether it occurs there; the postings are
-columns beside the text, so they are intersected without moving a row. Only texts
-that satisfy a rule's query are searched with its expression. A rule without
-mandatory trigrams searches all texts. All of this is built from DataFrame functions.
+that any match must contain. One pass over a text lists which of the trigrams that some
+rule asks for occur in it, however many rules there are. These postings stay beside the
+text, so the queries intersect them without moving a row. Only the rules whose query a
+text satisfies search it with their expressions; a rule without mandatory trigrams
+searches all texts. All of this is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
 from re import _constants as ops
 from re import _parser
 from typing import NamedTuple
@@ -47,6 +49,15 @@ SERVICE_RULES = [
     SecretRule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("private_key", PRIVATE_KEY),
+    SecretRule("github_fine", r"github_pat_[A-Za-z0-9_]{22,}"),
+    SecretRule("gitlab", r"glpat-[A-Za-z0-9_-]{20,}"),
+    SecretRule("google_api", r"AIza[A-Za-z0-9_-]{35}"),
+    SecretRule("stripe", r"[rs]k_live_[A-Za-z0-9]{24,}"),
+    SecretRule("sendgrid", r"SG\.[A-Za-z0-9_-]{22}\.[A-Za-z0-9_-]{43}"),
+    SecretRule("npm", r"npm_[A-Za-z0-9]{36}"),
+    SecretRule("pypi", r"pypi-AgE[A-Za-z0-9_-]{50,}"),
+    SecretRule("slack_hook", r"https://hooks\.slack\.com/services/[A-Za-z0-9/]{20,}"),
+    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 ]
 
 SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
@@ -115,30 +126,41 @@ def trigrams(need: Need | str) -> set[str]:
     return {need} if isinstance(need, str) else set().union(*map(trigrams, need.parts))
 
 
-def _satisfied(need: Need | str, posting: dict[str, Column]) -> Column:
+def any_trigram(indexed: set[str]) -> str:
+    """An expression that matches, without using it up, each of these trigrams where it
+    occurs. Common beginnings are tried once."""
+    def branches(strings: list[str]) -> str:
+        if len(strings[0]) == 1:
+            return "[" + "".join(map(re.escape, strings)) + "]"
+        return "(?:" + "|".join(re.escape(first) + branches([x[1:] for x in rest])
+                                for first, rest in groupby(strings, lambda x: x[0])) + ")"
+
+    return f"(?=({branches(sorted(indexed))}))"
+
+
+def _satisfied(need: Need | str) -> Column:
     if isinstance(need, str):
-        return posting[need]
+        return F.array_contains("postings", need)
     result = F.lit(need.all)
     for part in need.parts:
-        found = _satisfied(part, posting)
-        result = result & found if need.all else result | found
+        result = result & _satisfied(part) if need.all else result | _satisfied(part)
     return result
 
 
-def _located(text: Column, rule: SecretRule, order: int, found: Column) -> Column:
+def _located(text: Column, rule: Column, found: Column) -> Column:
     """Spans of the matches ``found``, which lie between the pieces that splitting at the
     expression leaves. The order of the rules settles which of two equal starts is first."""
     pieces = F.transform(F.split(text, rule.regex, -1), F.length)
     long_enough = F.transform(found, lambda m: F.length(
-        F.regexp_extract(m, rule.regex, rule.group) if rule.group else m) >= rule.least)
+        F.call_function("regexp_extract", m, rule.regex, rule.group)) >= rule.least)
     steps = F.arrays_zip(F.slice(pieces, 1, F.size(found)).alias("gap"), F.transform(found, F.length).alias("size"),
                          long_enough.alias("good"))
     nothing = F.array().cast(SPANS)
 
     def step(done: Column, x: Column) -> Column:
         start = done.at + x.gap
-        span = F.struct(start.alias("start"), F.lit(order).alias("rule"), (start + x.size).alias("end"),
-                        F.lit(rule.kind).alias("kind"))
+        span = F.struct(start.alias("start"), rule.number.alias("rule"), (start + x.size).alias("end"),
+                        rule.kind.alias("kind"))
         return F.struct((start + x.size).alias("at"),
                         F.when(x.good, F.concat(done.spans, F.array(span))).otherwise(done.spans).alias("spans"))
 
@@ -150,18 +172,21 @@ def with_secrets(texts: DataFrame, rules: list[SecretRule]) -> DataFrame:
     secret, by start. Positions count characters from 0, ends are exclusive; matches
     of one rule do not overlap, those of different rules may."""
     needs = [trigram_query(rule.regex) for rule in rules]
-    indexed = sorted(set().union(*map(trigrams, needs)))
-    lowered = texts.select("row", "text", F.lower("text").alias("lowered"))
-    postings = lowered.select("row", "text", F.struct(*[
-        F.contains("lowered", F.lit(x)).alias(f"t{i}") for i, x in enumerate(indexed)]).alias("postings"))
-    posting = {x: F.col(f"postings.t{i}") for i, x in enumerate(indexed)}
-    none = F.array().cast("array<string>")
-    matches = postings.select("row", "text", *[
-        F.when(_satisfied(need, posting), F.regexp_extract_all("text", F.lit(rule.regex), F.lit(0))).otherwise(none)
-        .alias(f"m{i}") for i, (rule, need) in enumerate(zip(rules, needs))])
-    spans = [F.when(F.size(f"m{i}") > 0, _located(F.col("text"), rule, i, F.col(f"m{i}")))
-             .otherwise(F.array().cast(SPANS)) for i, rule in enumerate(rules)]
-    return matches.select("row", "text", F.array_sort(F.concat(*spans)).alias("spans"))
+    indexed = set().union(*map(trigrams, needs))
+    listed = F.array().cast("array<string>")
+    if indexed:
+        listed = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(any_trigram(indexed)), F.lit(1)))
+    candidates = F.array_compact(F.array(*[
+        F.when(_satisfied(need), F.struct(F.lit(i).alias("number"), *[F.lit(x).alias(name) for name, x in rule._asdict().items()]))
+        for i, (rule, need) in enumerate(zip(rules, needs))]))
+    matches = F.transform("candidates", lambda rule: F.struct(
+        rule.alias("rule"), F.regexp_extract_all("text", rule.regex, F.lit(0)).alias("found")))
+    spans = F.flatten(F.transform(F.filter("matches", lambda x: F.size(x.found) > 0),
+                                  lambda x: _located(F.col("text"), x.rule, x.found)))
+    return (texts.select("row", "text", listed.alias("postings"))
+            .select("row", "text", candidates.alias("candidates"))
+            .select("row", "text", matches.alias("matches"))
+            .select("row", "text", F.array_sort(spans).alias("spans")))
 
 
 def find_secrets(docs: DataFrame, rules: list[SecretRule]) -> DataFrame:
