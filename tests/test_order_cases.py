@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir, spark_rows, write_tables
+from viewsmith.model import ORDER_ANALYTICS
 from viewsmith.operators import orders as ops
 from viewsmith.plans import order_sync
 from viewsmith.plans.order_sync import OrderState
@@ -231,3 +232,14 @@ def test_resync_delivers_skipped_changes_and_keeps_the_mark(spark, scratch):
     state = OrderState(spark, scratch, TableStore(spark, f"{scratch}/store"))
     run = order_sync.resync(state)
     assert items(run.result) == [2] and run.run_id == 6 and state.mark() == "1970-01-01 00:00:00"
+
+
+def test_a_large_target_is_clustered_by_several_tasks(spark, scratch):
+    values = {"created_at": F.lit(OLD).cast("timestamp_ntz"), "order_id": F.col("id")}
+    rows = spark.range(1_500_000).select(*[
+        values.get(field.name, F.lit(1)).cast(field.dataType).alias(field.name) if field.name != "synced_at"
+        else F.lit(OLD).cast("timestamp_ntz").alias("synced_at") for field in ORDER_ANALYTICS.schema])
+    rows.write.parquet(f"{scratch}/order_analytics.parquet")
+    out = order_sync.cluster_analytics(spark, scratch, TableStore(spark, f"{scratch}/store"))
+    sizes = [r["count"] for r in out.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 1 and sum(sizes) == 1_500_000 and max(sizes) < 1_200_000

@@ -42,7 +42,7 @@ REPLAY_RUN_TS = "2024-05-01 00:00:00"
 
 TARGET = ORDER_ANALYTICS.name
 # Rows of a clustered file: some 250 MB of the target's columns.
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_FILE = 1_000_000
 # Commit properties holding the sync state.
 MARK = "sync_mark"
 RUN_ID = "sync_run_id"
