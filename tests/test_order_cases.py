@@ -243,3 +243,16 @@ def test_a_large_target_is_clustered_by_several_tasks(spark, scratch):
     out = order_sync.cluster_analytics(spark, scratch, TableStore(spark, f"{scratch}/store"))
     sizes = [r["count"] for r in out.groupBy(F.input_file_name()).count().collect()]
     assert len(sizes) > 1 and sum(sizes) == 1_500_000 and max(sizes) < 1_200_000
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 1_000_000])
+def test_every_reason_of_an_unjoined_row_at_any_task_size(spark, rows_per_task):
+    orders = spark.createDataFrame([(1, 1), (2, 1), (3, None), (4, 9)], "id long, customer_id long")
+    lines = [(1, 1, 1), (2, None, 1), (3, 8, None), (4, 3, 7), (5, 4, 1), (6, 1, None), (7, 1, 7)]
+    items = spark.createDataFrame(lines, "id long, order_id long, product_id long")
+    one = spark.createDataFrame([(1,)], "id long")
+    found = ops.unjoined_orders(orders, one, items, one, rows_per_task=rows_per_task)
+    assert sorted(map(tuple, found.collect())) == [
+        ("order_items", 2, "null_order"), ("order_items", 3, "missing_order"), ("order_items", 4, "null_customer"),
+        ("order_items", 5, "missing_customer"), ("order_items", 6, "null_product"), ("order_items", 7, "missing_product"),
+        ("shop_orders", 2, "no_items")]

@@ -151,40 +151,36 @@ def target_type_violations(lines: DataFrame) -> DataFrame:
 
 
 def unjoined_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
-                    products: DataFrame) -> DataFrame:
+                    products: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
     """Why each line misses the denormalized result, plus orders without lines.
 
-    Reasons are tried in order along the join path. Rows with a null key are
-    classified by a filter before any join, and every join is an inner or anti
-    join on non-null keys, so null keys never meet in one shuffle partition.
+    Reasons are tried in order along the join path. Only the distinct customer and product
+    keys that lead nowhere are looked up, in hash tables, so a hot key needs no memory.
+    Lines and orders then meet in a single join, whose tasks sort about ``rows_per_task``
+    rows each. Lines without an order key take no part in it.
     """
-    i = items.select("id", "order_id", "product_id")
-    o = orders.select(F.col("id").alias("order_id"), "customer_id")
-    cust = customers.select(F.col("id").alias("customer_id"))
-    prod = products.select(F.col("id").alias("product_id"))
-
-    def tag(df: DataFrame, reason: str) -> DataFrame:
-        return df.select(F.lit("order_items").alias("table_name"), "id", F.lit(reason).alias("reason"))
-
-    keyed = i.where(F.col("order_id").isNotNull())
-    with_order = keyed.join(o, "order_id")
-    with_customer_key = with_order.where(F.col("customer_id").isNotNull())
-    with_customer = with_customer_key.join(cust, "customer_id", "left_semi")
-    with_product_key = with_customer.where(F.col("product_id").isNotNull())
-    parts = [
-        tag(i.where(F.col("order_id").isNull()), "null_order"),
-        tag(keyed.join(o, "order_id", "left_anti"), "missing_order"),
-        tag(with_order.where(F.col("customer_id").isNull()), "null_customer"),
-        tag(with_customer_key.join(cust, "customer_id", "left_anti"), "missing_customer"),
-        tag(with_customer.where(F.col("product_id").isNull()), "null_product"),
-        tag(with_product_key.join(prod, "product_id", "left_anti"), "missing_product"),
-        orders.select("id").join(i.select(F.col("order_id").alias("id")), "id", "left_anti")
-              .select(F.lit("shop_orders").alias("table_name"), "id", F.lit("no_items").alias("reason")),
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    def with_missing(rows: DataFrame, key: str, table: DataFrame, flag: str) -> DataFrame:
+        missing = (rows.select(key).where(F.col(key).isNotNull()).distinct()
+                   .join(table.select(F.col("id").alias(key)), key, "left_anti").withColumn(flag, F.lit(True)))
+        return rows.join(missing.hint("shuffle_hash"), key, "left")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "order_id") if tasks > 1 else rows
+
+    tasks = -(-(orders.count() + items.count()) // rows_per_task)
+    lines = items.select("id", "order_id", "product_id")
+    known = with_missing(orders.select(F.col("id").alias("order_id"), "customer_id"), "customer_id", customers,
+                         "_no_customer").withColumn("_order", F.lit(True))
+    keyed = with_missing(lines.where(F.col("order_id").isNotNull()), "product_id", products, "_no_product")
+    met = dealt(keyed).join(dealt(known), "order_id", "full")
+    of_order = F.col("id").isNull()
+    reason = (F.when(of_order, "no_items").when(F.col("_order").isNull(), "missing_order")
+              .when(F.col("customer_id").isNull(), "null_customer").when(F.col("_no_customer"), "missing_customer")
+              .when(F.col("product_id").isNull(), "null_product").when(F.col("_no_product"), "missing_product"))
+    found = met.select(F.when(of_order, "shop_orders").otherwise("order_items").alias("table_name"),
+                       F.coalesce("id", "order_id").alias("id"), reason.alias("reason")).where("reason IS NOT NULL")
+    return found.unionByName(lines.where(F.col("order_id").isNull()).select(
+        F.lit("order_items").alias("table_name"), "id", F.lit("null_order").alias("reason")))
 
 
 def with_target_defaults(df: DataFrame) -> DataFrame:
