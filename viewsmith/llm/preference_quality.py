@@ -4,10 +4,11 @@ The model follows Bradley and Terry: of two texts, the one with the higher score
 preferred, with a probability that is the logistic function of the difference. A score
 is linear in a text's features, so fitting it is logistic regression on feature
 differences of pairs of a good and a bad text. Such scores have no zero of their own:
-the cut between good and bad is the quantile of the labelled texts' scores that
-leaves as many below it as are labelled bad.
+the cut between good and bad is the score that leaves as many of the labelled texts
+below it as are labelled bad.
 
-Labels come from a bounded sample; every text is scored, as a whole.
+Every labelled text takes part in pairs and in the cut. Pairs are formed within blocks
+of texts, so no task needs more than one block at once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,22 +27,21 @@ from viewsmith.llm.quality_rules import repeated_words
 from viewsmith.llm.tables import written
 from viewsmith.sources.tables import read_table
 
-SAMPLE = 10_000  # labelled texts to learn from, at most
+BLOCK = 2048  # texts among which pairs are formed, and pairs formed of fewer texts
+OF_A_KIND = 32  # good and bad texts that a block gets, on average, at least
 PAIR_BUCKETS = 512  # for hashed pairs of neighbouring bytes
-STEPS, PAIRS_A_STEP, RATE, DECAY = 300, 2048, 0.05, 1e-3
+STEPS, DECAY = 50, 1e-4
 CUT = 0.3  # the score at which a text counts as good
 HELD_OUT_FOLDS = 5
 
 
 class PreferenceModel(NamedTuple):
-    mean: np.ndarray
-    scale: np.ndarray
     weights: np.ndarray
     threshold: float
     spread: float
 
     def raw(self, features: np.ndarray) -> np.ndarray:
-        return (features - self.mean) / self.scale @ self.weights
+        return features.astype(np.float64) @ self.weights
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1, :data:`CUT` at the threshold."""
@@ -53,31 +56,55 @@ def text_features(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8").split()
     pairs = np.bincount((data[:-1] * 263 + data[1:]) % PAIR_BUCKETS, minlength=PAIR_BUCKETS)
     shares = np.sqrt(pairs / max(1, len(data) - 1))
-    return np.append(shares, [repeated_words(words) / max(1, len(words)), np.log1p(len(words))]).astype(np.float32)
-
-
-def fit(features: np.ndarray, good: np.ndarray, seed: int = 1) -> PreferenceModel:
-    """Fit on texts of which ``good`` are preferred to the others. Without both kinds
-    there is nothing to prefer, and all texts score alike."""
-    size = features.shape[1]
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return PreferenceModel(np.zeros(size), np.ones(size), np.zeros(size), 0.0, 1.0)
-    mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
-    scaled = (features - mean) / scale
-    draw = np.random.default_rng(seed)
-    weights, momentum, square = np.zeros(size), np.zeros(size), np.zeros(size)
-    for step in range(1, STEPS + 1):
-        difference = scaled[draw.choice(better, PAIRS_A_STEP)] - scaled[draw.choice(worse, PAIRS_A_STEP)]
-        wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = DECAY * weights - wrong @ difference / PAIRS_A_STEP
-        momentum = 0.9 * momentum + 0.1 * slope
-        square = 0.99 * square + 0.01 * slope ** 2
-        weights -= RATE * (momentum / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    raw = scaled @ weights
-    threshold = float(np.quantile(raw, len(worse) / len(good)))
-    spread = float(np.median(raw[better]) - np.median(raw[worse])) / 10
-    return PreferenceModel(mean, scale, weights, threshold, max(spread, 1e-6))
+    return np.append(shares, [repeated_words(words) / max(1, len(words)), np.log1p(len(words))]).astype(np.float16)
+
+
+def paired(features: np.ndarray, good: np.ndarray, seed: int) -> np.ndarray:
+    """Feature differences of pairs of a good and a bad text. Each text is in at least one
+    pair, and texts of a kind are in equally many, give or take one."""
+    kinds = np.flatnonzero(good), np.flatnonzero(~good)
+    fewer, more = sorted(map(len, kinds))
+    if not fewer:
+        return np.zeros((0, features.shape[1]))
+    count, draw = max(more, min(fewer * more, BLOCK)), np.random.default_rng(seed)
+    better, worse = (np.concatenate([draw.permutation(x) for _ in range(-(-count // len(x)))])[:count] for x in kinds)
+    return features[better].astype(np.float64) - features[worse]
+
+
+def fit(texts: DataFrame) -> PreferenceModel:
+    """Fit on all rows of ``texts`` (``doc_id``, ``good``, and ``features`` as bytes), of which the
+    good ones are preferred to the others. Without both kinds there is nothing to prefer,
+    and all texts score alike. ``texts`` is read more than once, so it should be a written table."""
+    good, bad = texts.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    if not good or not bad:
+        return PreferenceModel(np.zeros(len(text_features(""))), 0.0, 1.0)
+    blocks = -(-(good + bad) // BLOCK)
+
+    def differences(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("features", "ascending"), ("good", "ascending")])
+        features = np.stack([np.frombuffer(x, np.float16) for x in table["features"].to_pylist()])
+        found = paired(features, table["good"].to_numpy(), key[0].as_py())
+        found[1::2] *= -1  # every other pair begins with the bad text
+        return pa.table({"difference": pa.array(list(found), pa.list_(pa.float64())),
+                         "preferred": np.arange(len(found)) % 2 == 0})
+
+    # Where one kind is rare, each of its texts goes to several blocks, so that none lacks it.
+    copies = F.when(F.col("good"), min(blocks, -(-OF_A_KIND * blocks // good))).otherwise(
+        min(blocks, -(-OF_A_KIND * blocks // bad)))
+    pairs = (texts.withColumn("turn", F.explode(F.sequence(F.lit(1), copies)))
+             .withColumn("block", F.pmod(F.xxhash64("doc_id", "features") % blocks + F.col("turn"), F.lit(blocks)))
+             .drop("turn").groupBy("block").applyInArrow(differences, "difference array<double>, preferred boolean"))
+    weights = LogisticRegression(maxIter=STEPS, regParam=DECAY, fitIntercept=False).fit(pairs.select(
+        array_to_vector("difference").alias("features"), F.col("preferred").cast("double").alias("label"))).coefficients.toArray()
+
+    @F.pandas_udf("double")
+    def raw(column: pd.Series) -> pd.Series:
+        return pd.Series([float(np.frombuffer(x, np.float16).astype(np.float64) @ weights) for x in column])
+
+    cut, high, low = texts.select("good", raw("features").alias("raw")).agg(
+        F.percentile_approx("raw", (bad + 0.5) / (good + bad)), F.percentile_approx(F.when(F.col("good"), F.col("raw")), 0.5),
+        F.percentile_approx(F.when(~F.col("good"), F.col("raw")), 0.5)).first()
+    return PreferenceModel(weights, cut, max((high - low) / 10, 1e-6))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -85,21 +112,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> PreferenceModel:
-    """A model from at most ``sample`` labelled documents, picked by the hash of their
-    doc_id among those that are not held out. Null labels are left out."""
-    @F.pandas_udf("array<float>")
+def learn(docs: DataFrame, labels: DataFrame) -> PreferenceModel:
+    """A model from all labelled documents that are not held out. Null labels are left out."""
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_features(x) for x in texts])
-
-    usable = labels.where("doc_id is not null and quality is not null").where(~held_out(F.col("doc_id")))
-    picked = written(usable.select("doc_id", (F.col("quality") == 1).alias("good"))
-                     .orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(sample), "labelled-sample")
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-            .select("doc_id", "good", features("text").alias("features")).toPandas().sort_values(["doc_id", "good"]))
-    if rows.empty:
-        return fit(np.zeros((0, len(text_features("")))), np.zeros(0, bool))
-    return fit(np.stack(rows["features"]).astype(np.float64), rows["good"].to_numpy(bool))
+        return pd.Series([text_features(x).tobytes() for x in texts])
+
+    usable = (labels.where("doc_id is not null and quality is not null").where(~held_out(F.col("doc_id")))
+              .select("doc_id", (F.col("quality") == 1).alias("good")))
+    # Features take less room than texts, so they are what is shuffled; a merge join keeps neither side in memory.
+    known = docs.where("doc_id is not null").where(~held_out(F.col("doc_id"))).select("doc_id", features("text").alias("features"))
+    return fit(written(known.join(usable.hint("merge"), "doc_id").select("doc_id", "good", "features"), "labelled-texts"))
 
 
 def score_texts(docs: DataFrame, model: PreferenceModel) -> DataFrame:
