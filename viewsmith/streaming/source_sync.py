@@ -50,7 +50,9 @@ def newest_rows(store: TableStore, name: str) -> DataFrame:
 def keep_newest(store: TableStore, name: str, versions: DataFrame, tag: str) -> None:
     """Put rows of the micro-batch ``tag`` among the newest, unless there is a later version."""
     newest = ops.latest_per_key(versions, ["id"], ["version"])
-    later = newest_rows(store, name).join(newest.select("id", F.col("version").alias("_new")), "id").where("version > _new").select("id")
+    # Whole rows are shuffled only where they are written; to find later versions, ids and versions do.
+    given = versions.groupBy("id").agg(F.max("version").alias("_new"))
+    later = newest_rows(store, name).select("id", "version").join(given, "id").where("version > _new").select("id")
     store.write(name, newest.join(later, "id", "left_anti").select(*newest.columns, F.lit(tag).alias("changed_by")),
                 kind="upsert", key="id", skip_empty=True)
 
@@ -70,8 +72,10 @@ def sync_version_batch(store: TableStore, versions: DataFrame, batch_id: int) ->
     tables = {name: newest_rows(store, name) for name in SCHEMAS}
     orders, customers, items, products = (tables[x] for x in ("shop_orders", "customers", "order_items", "products"))
     with store.scratch() as written:
-        touched = written(ops.changed_items(orders, customers, items, products,
-                                            lambda table: table.where(F.col("changed_by") == tag)))
+        # Most lines of a large batch changed themselves; only others are looked up through their keys.
+        touched = written(items.where(F.col("changed_by") == tag).unionByName(ops.changed_items(
+            orders, customers, items.where(F.col("changed_by") != tag), products,
+            lambda table: table.where(F.col("changed_by") == tag))))
         joined = ops.lines_for_items(orders, customers, touched, products)
         # A line that no longer joins leaves the target.
         staged = store.stage(TARGET, ops.to_target(joined, F.lit(batch_id), run_stamp_ntz(now_text())), kind="upsert",
